@@ -67,9 +67,14 @@ def large_groups(df: DataFrame, keys: Sequence[str], min_rows: int | None = None
     return F.broadcast(large.selectExpr(*map(quoted, keys), f"int(ceil({PIECES_PER_TASK} * _rows / {share})) AS _pieces"))
 
 
-def by_group_size(df: DataFrame, keys: Sequence[str], in_one_task: Transform, across_tasks: Transform) -> DataFrame:
-    """Send ordinary groups the cheap way and large groups the splittable way, and put the results together."""
-    large = large_groups(df, keys)
+def by_group_size(
+    df: DataFrame, keys: Sequence[str], in_one_task: Transform, across_tasks: Transform, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Send ordinary groups the cheap way and large groups the splittable way, and put the results together.
+
+    If `df` is costly to compute, its groups can be `sized_by` the rows that it was filtered or reduced from.
+    """
+    large = large_groups(df if sized_by is None else sized_by, keys)
     if large is None:
         return in_one_task(df)
     ordinary = in_one_task(join_null_safe(df, large, keys, "left_anti"))

@@ -31,7 +31,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return _positioned(df, order).selectExpr(f"_position + 1 AS {quoted(name)}", *map(quoted, df.columns))
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, str] | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    totals: Mapping[str, str] | None = None,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Add each row's `row_no` in its group, from 0, and the group's `row_count`.
 
     Rows equal in `keys` and `order` are taken for copies and count once. `totals` names aggregates over the whole
@@ -61,10 +67,12 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: str, totals: Mapping[
             numbered = _join_totals(numbered, _totals_per_stripe(numbered, keys, totals), keys)
         return numbered.drop("_position", "_stripe", "_start")
 
-    return by_group_size(df, keys, in_one_task, across_tasks)
+    return by_group_size(df, keys, in_one_task, across_tasks, sized_by)
 
 
-def with_average_ranks(df: DataFrame, group: str, member: str, measures: Mapping[str, str]) -> DataFrame:
+def with_average_ranks(
+    df: DataFrame, group: str, member: str, measures: Mapping[str, str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """Rank the members of each group, from 1 for the smallest value; ties share the mean of their places.
 
     `group` and `member` must identify a row. `measures` maps a rank's name to the ranked column; each also gets
@@ -96,7 +104,7 @@ def with_average_ranks(df: DataFrame, group: str, member: str, measures: Mapping
             columns |= {name: f"max({rank}) {ranked}", f"{name}_pct": f"max(try_divide({rank}, _count)) {ranked}"}
         return join_null_safe(rows, placed.groupBy(*identity).agg(*aggregates(columns)), [group, member], "left")
 
-    return by_group_size(df, [group], in_one_task, across_tasks)
+    return by_group_size(df, [group], in_one_task, across_tasks, sized_by)
 
 
 def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -90,6 +90,20 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     return df.withColumn("place", place).where(f"place <= {count}")
 
 
+def first_distinct_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+    """Like `first_rows`, but rows equal in `keys` and `order` are taken for copies and count once.
+
+    Copies survive the cut before a shuffle, so each input partition is first reduced by itself, however many it holds.
+    """
+    rows = df.withColumn("_input", F.spark_partition_id())
+    for group in ([*keys, "_input"], keys):
+        window = Window.partitionBy(*map(quoted, group)).orderBy(*order)
+        numbers = {"place": F.dense_rank(), "_rank": F.rank(), "_row": F.row_number()}
+        rows = rows.withColumns({name: number.over(window) for name, number in numbers.items()})
+        rows = rows.where(f"place <= {count} AND _rank = _row")
+    return rows.drop("_input", "_rank", "_row")
+
+
 def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the greatest `version` columns for each key; a null version is the oldest."""
     newest_first = Window.partitionBy(*map(quoted, keys)).orderBy(*sort_order(version, descending=version))

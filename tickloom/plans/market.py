@@ -91,7 +91,7 @@ class Market:
     def ranked_bars(self) -> DataFrame:
         """The bars of all symbols that were ever eligible, ranked per date by cap and by traded value."""
         in_calendar = self.prices.where(F.col("trade_date").between(self.first_session(), self.last_session()))
-        return rank_bars(only_symbols(in_calendar, self.universe()))
+        return rank_bars(in_calendar, self.universe())
 
     def panel_listings(self) -> DataFrame:
         """The eligible listing rows whose date and market have index figures, with `par` as a number."""
@@ -130,8 +130,9 @@ def only_symbols(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.select("symbol").distinct(), "symbol", "left_semi").select(*rows.columns)
 
 
-def rank_bars(bars: DataFrame) -> DataFrame:
-    return with_average_ranks(bars, "trade_date", "symbol", RANKED_COLUMNS)
+def rank_bars(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """The bars of the listings' symbols, with the `RANKS` among those of the same date."""
+    return with_average_ranks(only_symbols(bars, listings), "trade_date", "symbol", RANKED_COLUMNS, sized_by=bars)
 
 
 def restated(rows: DataFrame) -> DataFrame:

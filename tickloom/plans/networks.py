@@ -1,0 +1,74 @@
+"""Forecasters that all series share, trained in epochs with checkpoints and early stopping."""
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tickloom.models.linear import SharedLinear
+from tickloom.operators.forecasting import model_blocks
+from tickloom.operators.training import Network, Schedule, train
+from tickloom.plans.series import Mode, Series, Task
+from tickloom.sources.runs import Attempt, RunStore
+from tickloom.workspace import materialize
+
+# Small blocks give every task a mix of many series to learn from.
+TRAINING_BLOCK_ROWS = 1024
+
+WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
+HISTORY_COLUMNS = (
+    "run_id string, epoch int, rate_factor double, train_cases bigint, val_cases bigint, baseline_mse double, "
+    "train_mse double, val_mse double, improved boolean, is_best boolean"
+)
+
+
+def training_blocks(series: Series, task: Task, marks: str = "array()") -> DataFrame:
+    numbered = series.numbered(task.inputs).where(f"row_count >= {task.window}")
+    return materialize(model_blocks(numbered, task.inputs, task.window, marks, max(TRAINING_BLOCK_ROWS, 2 * task.window)))
+
+
+def train_run(
+    blocks: DataFrame, network: Network, schedule: Schedule, attempt: Attempt, run_id: str
+) -> tuple[DataFrame, np.ndarray | None]:
+    """Train a network, saving its `checkpoints`, its `history`, and the best checkpoint as its final `weights`.
+
+    Returns the history and those weights as reloaded, or None for them if there was nothing to train on.
+    """
+    spark = blocks.sparkSession
+
+    def save_checkpoint(epoch: int, weights: np.ndarray) -> None:
+        checkpoint = {"run_id": run_id, "network": repr(network), "epoch": epoch, "weights": weights}
+        attempt.save("checkpoints", _frame(spark, [checkpoint], WEIGHT_COLUMNS))
+
+    epochs = train(blocks, network, schedule, save_checkpoint)
+    best = max((epoch.epoch for epoch in epochs if epoch.improved), default=None)
+    rows = [asdict(epoch) | {"run_id": run_id, "is_best": epoch.epoch == best} for epoch in epochs]
+    history = attempt.save("history", _frame(spark, rows, HISTORY_COLUMNS))
+    if best is None:
+        return history, None
+    final = attempt.save("weights", attempt.load("checkpoints", WEIGHT_COLUMNS).where(f"epoch = {best}"))
+    return history, np.array(final.first().weights)
+
+
+def train_with_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    task: Task = Task(Mode.TARGET_ONLY),
+    schedule: Schedule = Schedule(),
+    runs: str | None = None,
+) -> DataFrame:
+    """Train one linear forecaster of the target on all series together, and report each epoch."""
+    run_id, attempt = f"shared_{task.name}", RunStore.at(spark, runs).new_attempt()
+    blocks = training_blocks(Series.read(spark, data_dir), task)
+    history, _ = train_run(blocks, SharedLinear(task.seq_len, task.pred_len), schedule, attempt, run_id)
+    attempt.finish([run_id])
+    return history.drop("run_id")
+
+
+def _frame(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
+    schema = T.StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

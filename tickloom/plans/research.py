@@ -14,9 +14,9 @@ from tickloom.operators.columns import aliased, with_formulas
 from tickloom.operators.joins import join_histories, per_day
 from tickloom.operators.ordering import label_dictionary, with_label_codes
 from tickloom.plans.market import IS_COMMON_STOCK, NO_PAR, WHOLE_HISTORY, market_of
-from tickloom.session import shuffle_partitions
 from tickloom.sources.inputs import BAR_KEY, read_input
-from tickloom.workspace import OVERLAPPING_SAMPLES, materialize, new_folder, write_and_read
+from tickloom.sources.samples import write_samples
+from tickloom.workspace import materialize, new_folder, write_and_read
 
 # The headline index of each main market, as the raw quotes name it.
 QUOTED_INDICES = {"코스피": "KOSPI", "코스닥지수": "KOSDAQ"}
@@ -86,9 +86,8 @@ class Research:
             .where(f"size(rows) > {length}")
             .selectExpr("symbol", "split", "rows.trade_date AS dates", "rows.close AS closes", "rows.features AS features")
         )
-        # Samples are far larger than their histories, so the histories are spread evenly and put in split order first.
-        spread = histories.repartition(shuffle_partitions(histories.sparkSession), "symbol").sortWithinPartitions("split")
-        return spread.selectExpr("*", f"explode(sequence(0, size(dates) - {length + 1})) AS start").selectExpr(
+        starts = materialize(histories).selectExpr("*", f"explode(sequence(0, size(dates) - {length + 1})) AS start")
+        return starts.selectExpr(
             "symbol",
             f"dates[start + {length}] AS label_date",
             "split",
@@ -146,15 +145,14 @@ def research_training_set(spark: SparkSession, data_dir: str, length: int = 60,
     output = output or new_folder(spark, "training-set")
     research = Research.read(spark, data_dir)
     codes = write_and_read(research.market_codes(), f"{output}/market_codes")
-    return write_and_read(research.samples(codes, length), f"{output}/samples", ["split"], **OVERLAPPING_SAMPLES)
+    return write_samples(research.samples(codes, length), f"{output}/samples", ("train", "test"))
 
 
 def next_close_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit one ridge model of the next log move on all train samples, save it, and predict the held-out closes."""
     output = output or new_folder(spark, "next-close-model")
     research = Research.read(spark, data_dir)
-    inputs = materialize(model_inputs(research.samples(research.market_codes())), ["split"])
-    inputs = inputs.withColumn("moves", array_to_vector(F.col("moves")))
+    inputs = model_inputs(research.samples(research.market_codes())).withColumn("moves", array_to_vector(F.col("moves")))
     train, test = inputs.where("split = 'train'"), inputs.where("split = 'test'")
     shown = ["symbol", "label_date", "last_close", "actual"]
     if train.isEmpty():

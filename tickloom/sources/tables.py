@@ -19,7 +19,7 @@ from tickloom.functions.text import literal, literal_list, name_list, quoted
 from tickloom.operators.joins import join_null_safe, rows_not_in
 from tickloom.operators.relational import latest_versions
 from tickloom.session import estimated_bytes
-from tickloom.workspace import any_match, new_folder, qualified
+from tickloom.workspace import matching_paths, new_folder, qualified
 
 LAYOUT_PROPERTY = "tickloom.layout"
 MAX_ROWS_PER_FILE = 1_000_000
@@ -134,11 +134,10 @@ class Table:
         """Write rows where no reader looks yet. Returns their count and the folder of each period."""
         folder = f"{self.location}/files-{uuid.uuid4().hex}"
         written = Observation()
-        observed = rows.observe(written, F.expr("count(*) AS count"), F.expr(f"collect_set({_PERIOD}) AS periods"))
+        observed = rows.observe(written, F.expr("count(*) AS count"))
         observed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(_PERIOD).parquet(folder)
-        if not any_match(self.spark, f"{folder}/{_PERIOD}=*"):
-            return 0, {}
-        return written.get["count"], {period: f"{folder}/{_PERIOD}={period}" for period in written.get["periods"]}
+        folders = {path.rpartition("=")[2]: path for path in matching_paths(self.spark, f"{folder}/{_PERIOD}=*")}
+        return written.get["count"] if folders else 0, folders
 
     def _add_partitions(self, folders: dict[str, str], prefix: str = "") -> None:
         clauses = [

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.session import is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Writer options for sliding windows. Each sample nearly repeats the one before, which the compressor only notices if
-# the values are not first packed into dictionary codes.
-OVERLAPPING_SAMPLES = {"parquet.enable.dictionary": "false", "compression": "zstd"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +28,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
-def write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+def write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the rows as stored there."""
-    df.write.options(**options).partitionBy(*partition_by).parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
     return stored.select(*df.columns) if partition_by else stored
 
@@ -53,10 +50,10 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a file or folder matches a glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in name order."""
     file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def _resolve(spark: SparkSession, location: str):
