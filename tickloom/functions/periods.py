@@ -42,6 +42,7 @@ SCALED_FIELDS = {
     "t": _MINUTE_FRACTIONS,
     "s": ("second({ts}) / 59", *_MINUTE_FRACTIONS),
 }
+MAX_SCALED_FIELDS = max(map(len, SCALED_FIELDS.values()))
 
 PERIOD_SECONDS = {"s": 1, "t": 60, "15min": 900, "h": 3600, "3h": 10800, "d": 86400}
 # Frequencies that fall on the last day of a calendar unit, with the unit's length in months.
@@ -59,6 +60,15 @@ def scaled_fields(ts: str, freq: str) -> str:
     return _by_frequency(freq, {name: _array(fields, ts, "double") for name, fields in centred.items()})
 
 
+def padded_fields(ts: str, freq: str) -> str:
+    """`scaled_fields` with zeros in front up to `MAX_SCALED_FIELDS`, for one model across frequencies.
+
+    From days down to seconds, each field then has the same place. An unsupported frequency gives only zeros.
+    """
+    fields = f"coalesce({scaled_fields(ts, freq)}, array())"
+    return f"slice(array_repeat(0D, {MAX_SCALED_FIELDS}) || {fields}, -{MAX_SCALED_FIELDS}, {MAX_SCALED_FIELDS})"
+
+
 def periods_later(ts: str, freq: str, steps: str) -> str:
     """The time `steps` (1 or more) periods after `ts`, keeping the time of day for periods of a day or longer.
 

@@ -1,0 +1,314 @@
+"""An encoder-decoder forecaster with sparse self-attention, for `tickloom.operators.training`.
+
+The encoder halves its sequence between layers. The decoder gets the last known rows followed by padding and produces
+the whole horizon in one pass. Self-attention is computed only for the few queries whose scores stand out, which takes
+L log L work for L rows; the other queries receive the mean of the values.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from math import ceil, log
+
+import numpy as np
+
+# A layer returns its output and a function from the output's gradient to the input's.
+Backward = Callable[[np.ndarray], np.ndarray]
+Traced = tuple[np.ndarray, Backward]
+Layer = Callable[[np.ndarray], Traced]
+
+NORM_EPSILON = 1e-5
+LONGEST_WAVE = 10_000
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """The network's shape. The defaults are sized for executors without accelerators.
+
+    Each entry of `encoder_depths` is an encoder, and each further one reads the later half of what the one before
+    reads. `sparsity` times the log of the length gives the number of active queries; None attends with all of them.
+    `highway` adds a linear path from each channel's own past, so that the rest only has to learn what that misses.
+    """
+
+    width: int = 16
+    heads: int = 2
+    hidden: int = 32
+    encoder_depths: Sequence[int] = (2,)
+    decoder_depth: int = 1
+    sparsity: int | None = 3
+    distil: bool = True
+    highway: bool = True
+    dropout: float = 0.0
+    padding: int = 0
+    precision: str = "float32"
+
+
+@dataclass(frozen=True)
+class AttentionNetwork:
+    """The network for windows whose columns are `marks` time features and then `inputs` channels."""
+
+    seq_len: int
+    label_len: int
+    pred_len: int
+    marks: int
+    inputs: int
+    outputs: int
+    architecture: Architecture = Architecture()
+    accepts_gaps = True
+
+    def initial_weights(self, random: np.random.Generator) -> np.ndarray:
+        run = _Pass(self, None, random, training=False)
+        run.forecast(np.zeros((1, self.seq_len + self.pred_len, self.marks + self.inputs)))
+        return np.concatenate([matrix.ravel() for matrix in run.matrices], dtype=float)
+
+    def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        return _Pass(self, weights, np.random.default_rng(0), training=False).forecast(windows)[0].astype(float)
+
+    def gradient(self, weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The gradient of the mean squared error over the horizon's known values."""
+        run = _Pass(self, weights, random, training=True)
+        preds, backward = run.forecast(windows)
+        actuals = windows[:, self.seq_len :, -self.outputs :]
+        known = ~np.isnan(actuals)
+        backward((np.where(known, preds - actuals, 0) * (2 / max(known.sum(), 1))).astype(preds.dtype))
+        return np.concatenate([gradient.ravel() for gradient in run.gradients], dtype=float)
+
+
+class _Pass:
+    """One pass over a batch. Layers take their matrices from the flat weights in the order in which they run."""
+
+    def __init__(self, network: AttentionNetwork, weights: np.ndarray | None, random: np.random.Generator, training: bool):
+        self.network, self.shape, self.random, self.training = network, network.architecture, random, training
+        self.unused = weights
+        self.matrices: list[np.ndarray] = []
+        self.gradients: list[np.ndarray] = []
+
+    def forecast(self, windows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
+        net = self.network
+        rows = np.where(np.isnan(windows), 0, windows).astype(self.shape.precision)
+        rows[:, net.seq_len :, net.marks :] = self.shape.padding
+        past = rows[:, : net.seq_len]
+        memory, back_encoder = _chain(past, self._embed, self._encode)
+        memory_gradient = np.zeros_like(memory)
+
+        decoder: list[Layer] = [self._embed]
+        for remaining in reversed(range(self.shape.decoder_depth)):
+            decoder.append(self._residual(partial(self._self_attention, causal=True)))
+            if not remaining:
+                decoder.append(partial(_last_rows, net.pred_len))
+            decoder.append(self._residual(partial(self._cross_attention, memory, memory_gradient)))
+            decoder.append(self._residual(self._feed_forward))
+        preds, back_decoder = _chain(rows[:, net.seq_len - net.label_len :], *decoder, self._dense(net.outputs, gain=0.1))
+        if self.shape.highway:
+            direct, back_highway = self._dense(net.pred_len, gain=0)(past[:, :, -net.outputs :].swapaxes(1, 2))
+            preds = preds + direct.swapaxes(1, 2)
+
+        def backward(gradient: np.ndarray) -> None:
+            back_decoder(gradient)
+            back_encoder(memory_gradient)
+            if self.shape.highway:
+                back_highway(gradient.swapaxes(1, 2))
+
+        return preds, backward
+
+    def _take(self, rows: int, columns: int, spread: float) -> tuple[np.ndarray, np.ndarray]:
+        """The next matrix and a place for its gradient. Without weights it is drawn with the given spread."""
+        if self.unused is None:
+            flat = self.random.normal(0, spread, rows * columns)
+        else:
+            flat, self.unused = self.unused[: rows * columns], self.unused[rows * columns :]
+        self.matrices.append(flat.reshape(rows, columns).astype(self.shape.precision))
+        self.gradients.append(np.zeros_like(self.matrices[-1]))
+        return self.matrices[-1], self.gradients[-1]
+
+    def _dense(self, width: int, gain: float = 1.0) -> Layer:
+        def layer(x: np.ndarray) -> Traced:
+            flat = x.reshape(-1, x.shape[-1])
+            matrix, matrix_gradient = self._take(x.shape[-1], width, gain / x.shape[-1] ** 0.5)
+            bias, bias_gradient = self._take(1, width, 0)
+
+            def backward(gradient: np.ndarray) -> np.ndarray:
+                gradient = gradient.reshape(-1, width)
+                matrix_gradient[:], bias_gradient[:] = flat.T @ gradient, np.einsum("rw->w", gradient)
+                return (gradient @ matrix.T).reshape(x.shape)
+
+            return (flat @ matrix + bias).reshape(*x.shape[:-1], width), backward
+
+        return layer
+
+    def _normalize(self, x: np.ndarray) -> Traced:
+        (gain, bias), gradients = self._take(2, x.shape[-1], 0)
+        centred = x - _row_mean(x)
+        scale = 1 / np.sqrt(_row_mean(centred * centred) + NORM_EPSILON)
+        unit = centred * scale
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            gradients[:] = np.einsum("blw,blw->w", gradient, unit), np.einsum("blw->w", gradient)
+            inner = gradient * (1 + gain)
+            return scale * (inner - _row_mean(inner) - unit * _row_mean(inner * unit))
+
+        return unit * (1 + gain) + bias, backward
+
+    def _drop(self, x: np.ndarray) -> Traced:
+        if not (self.training and self.shape.dropout):
+            return x, lambda gradient: gradient
+        kept = (self.random.random(x.shape, np.float32) >= self.shape.dropout).astype(x.dtype) / (1 - self.shape.dropout)
+        return x * kept, lambda gradient: gradient * kept
+
+    def _residual(self, inner: Layer) -> Layer:
+        def added(x: np.ndarray) -> Traced:
+            change, backward = _chain(x, inner, self._drop)
+            return x + change, lambda gradient: gradient + backward(gradient)
+
+        return lambda x: _chain(x, added, self._normalize)
+
+    def _feed_forward(self, x: np.ndarray) -> Traced:
+        return _chain(x, self._dense(self.shape.hidden), _rectify, self._dense(self.shape.width))
+
+    def _embed(self, rows: np.ndarray) -> Traced:
+        """Each row with its neighbours' channels, its time features, and waves that tell its position."""
+        marks, channels = np.split(rows, [self.network.marks], axis=2)
+        x, backward = self._dense(self.shape.width)(np.concatenate([marks, _with_neighbours(channels)[0]], axis=2))
+        place = np.arange(self.shape.width)
+        angles = np.arange(x.shape[1])[:, None] / LONGEST_WAVE ** (place // 2 * 2 / self.shape.width)
+        return x + np.sin(angles + place % 2 * np.pi / 2).astype(x.dtype), backward
+
+    def _encode(self, x: np.ndarray) -> Traced:
+        attend = [self._residual(partial(self._self_attention, causal=False)), self._residual(self._feed_forward)]
+        distil = [_with_neighbours, self._dense(self.shape.width), _halve, _rectify] if self.shape.distil else []
+        encoded = [
+            _chain(x, partial(_last_rows, max(x.shape[1] >> level, 1)), *(attend + distil) * (depth - 1), *attend)
+            for level, depth in enumerate(self.shape.encoder_depths)
+        ]
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            pieces = np.split(gradient, np.cumsum([output.shape[1] for output, _ in encoded]), axis=1)
+            return sum(back(piece) for (_, back), piece in zip(encoded, pieces))
+
+        return np.concatenate([output for output, _ in encoded], axis=1), backward
+
+    def _heads(self, x: np.ndarray) -> Traced:
+        """A projection, arranged as (case, head, row, value)."""
+        y, backward = self._dense(self.shape.width)(x)
+        return y.reshape(*y.shape[:2], self.shape.heads, -1).swapaxes(1, 2), lambda gradient: backward(gradient.swapaxes(1, 2))
+
+    def _join_heads(self, x: np.ndarray) -> Traced:
+        by_row = x.swapaxes(1, 2)
+        y, backward = self._dense(self.shape.width)(by_row.reshape(*by_row.shape[:2], -1))
+        return y, lambda gradient: backward(gradient).reshape(by_row.shape).swapaxes(1, 2)
+
+    def _cross_attention(self, memory: np.ndarray, memory_gradient: np.ndarray, x: np.ndarray) -> Traced:
+        (queries, back_queries), (keys, back_keys), (values, back_values) = map(self._heads, (x, memory, memory))
+        context, back_context = _attend(queries, keys, values)
+        y, back_joined = self._join_heads(context)
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            to_queries, to_keys, to_values = back_context(back_joined(gradient))
+            memory_gradient[:] += back_keys(to_keys) + back_values(to_values)
+            return back_queries(to_queries)
+
+        return y, backward
+
+    def _self_attention(self, x: np.ndarray, causal: bool) -> Traced:
+        (queries, back_queries), (keys, back_keys), (values, back_values) = map(self._heads, (x, x, x))
+        length = x.shape[1]
+        rows = self._active_rows(queries, keys)
+        active = (*np.indices(rows.shape, sparse=True)[:2], rows)
+        visible = np.tri(length, dtype=x.dtype) if causal else np.ones((length, length), x.dtype)
+        evenly = visible / visible.sum(axis=1, keepdims=True)
+        context = evenly @ values
+        mask = np.where(visible, 0, -np.inf).astype(x.dtype)[rows] if causal else None
+        context[active], back_active = _attend(queries[active], keys, values, mask)
+        y, back_joined = self._join_heads(context)
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            to_context, to_queries = back_joined(gradient), np.zeros_like(queries)
+            to_queries[active], to_keys, to_values = back_active(to_context[active])
+            to_context[active] = 0
+            return back_queries(to_queries) + back_keys(to_keys) + back_values(to_values + evenly.T @ to_context)
+
+        return y, backward
+
+    def _active_rows(self, queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The queries whose best score against a sample of the keys lies furthest above their mean score."""
+        length = count = keys.shape[2]
+        if self.shape.sparsity is not None:
+            count = min(length, max(self.shape.sparsity * ceil(log(length)), 1))
+        scores = keys[:, :, self.random.choice(length, count, replace=False)] @ queries.swapaxes(2, 3)
+        return np.argpartition(scores.max(axis=2) - scores.mean(axis=2), -count, axis=2)[:, :, -count:]
+
+
+def _chain(x: np.ndarray, *layers: Layer) -> Traced:
+    steps = []
+    for layer in layers:
+        x, step = layer(x)
+        steps.append(step)
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        for step in reversed(steps):
+            gradient = step(gradient)
+        return gradient
+
+    return x, backward
+
+
+def _attend(
+    queries: np.ndarray, keys: np.ndarray, values: np.ndarray, mask: np.ndarray | None = None
+) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Scaled dot-product attention, with gradients for the queries, keys and values."""
+    scale = queries.shape[-1] ** -0.5
+    shares = (queries * scale) @ keys.swapaxes(2, 3)
+    if mask is not None:
+        shares += mask
+    shares -= shares.max(axis=3, keepdims=True)
+    np.exp(shares, out=shares)
+    shares /= np.einsum("bhqk->bhq", shares)[..., None]
+    context = shares @ values
+
+    def backward(gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        to_scores = gradient @ values.swapaxes(2, 3)
+        to_scores -= np.einsum("bhqv,bhqv->bhq", gradient, context)[..., None]
+        to_scores *= shares
+        return to_scores @ keys * scale, to_scores.swapaxes(2, 3) @ queries * scale, shares.swapaxes(2, 3) @ gradient
+
+    return context, backward
+
+
+def _row_mean(x: np.ndarray) -> np.ndarray:
+    """Each row's mean in all of its places. For short rows a product is much quicker than `mean` and broadcasting."""
+    width = x.shape[-1]
+    return (x.reshape(-1, width) @ np.full((width, width), 1 / width, x.dtype)).reshape(x.shape)
+
+
+def _rectify(x: np.ndarray) -> Traced:
+    return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
+
+
+def _last_rows(count: int, x: np.ndarray) -> Traced:
+    return x[:, -count:], lambda gradient: np.pad(gradient, ((0, 0), (x.shape[1] - count, 0), (0, 0)))
+
+
+def _with_neighbours(x: np.ndarray) -> Traced:
+    """Each row beside the ones before and after it, wrapping around; a dense layer on top is a convolution."""
+    shifts = (1, 0, -1)
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        return sum(np.roll(part, -shift, axis=1) for part, shift in zip(np.split(gradient, len(shifts), axis=2), shifts))
+
+    return np.concatenate([np.roll(x, shift, axis=1) for shift in shifts], axis=2), backward
+
+
+def _halve(x: np.ndarray) -> Traced:
+    """The greater value of each pair of rows. An odd last row stays as it is."""
+    halved, later = x[:, ::2].copy(), x[:, 1::2]
+    pairs = later.shape[1]
+    later_wins = later > halved[:, :pairs]
+    np.maximum(halved[:, :pairs], later, out=halved[:, :pairs])
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        spread = np.zeros_like(x)
+        spread[:, ::2], spread[:, 1::2] = gradient, gradient[:, :pairs] * later_wins
+        spread[:, : 2 * pairs : 2] -= spread[:, 1::2]
+        return spread
+
+    return halved, backward

@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickloom.functions.periods import MAX_SCALED_FIELDS, padded_fields
+from tickloom.models.attention import Architecture, AttentionNetwork
 from tickloom.models.linear import SharedLinear
 from tickloom.operators.forecasting import model_blocks
-from tickloom.operators.training import Network, Schedule, train
+from tickloom.operators.splits import RatioSplit, SplitRule
+from tickloom.operators.training import Network, Schedule, predict_with, train
+from tickloom.plans.experiments import save_scores
 from tickloom.plans.series import Mode, Series, Task
 from tickloom.sources.runs import Attempt, RunStore
 from tickloom.workspace import materialize
 
 # Small blocks give every task a mix of many series to learn from.
-TRAINING_BLOCK_ROWS = 1024
+TRAINING_BLOCK_ROWS = 512
+ATTENTION_SCHEDULE = Schedule(learning_rate=0.005, epochs=2, passes=2)
 
 WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
 HISTORY_COLUMNS = (
@@ -69,6 +74,30 @@ def train_with_early_stopping(
     return history.drop("run_id")
 
 
+def attention_forecaster_training(
+    spark: SparkSession,
+    data_dir: str,
+    task: Task = Task(),
+    architecture: Architecture = Architecture(),
+    schedule: Schedule = ATTENTION_SCHEDULE,
+    rule: SplitRule = RatioSplit(),
+    runs: str | None = None,
+) -> DataFrame:
+    """Train the sparse-attention network on every sample of every series, and score the test split with its best epoch.
+
+    Nulls drop no sample: they enter as the train mean and stay out of the errors. Returns each series' scaled errors.
+    """
+    run_id, attempt = f"attention_{task.name}", RunStore.at(spark, runs).new_attempt()
+    lengths = (task.seq_len, task.label_len, task.pred_len)
+    network = AttentionNetwork(*lengths, MAX_SCALED_FIELDS, len(task.inputs), len(task.outputs), architecture)
+    blocks = training_blocks(Series.read(spark, data_dir, rule).with_frequency(), task, padded_fields("ts", "freq"))
+    _, weights = train_run(blocks, network, schedule, attempt, run_id)
+    scored = blocks.where("false") if weights is None else blocks
+    metrics = save_scores(predict_with(scored, network, weights, "test", run_id, task.outputs), attempt)
+    attempt.finish([run_id])
+    return metrics.drop("run_id")
+
+
 def _frame(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
     schema = T.StructType.fromDDL(columns)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

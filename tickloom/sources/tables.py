@@ -153,7 +153,7 @@ class AppendOnlyTable(Table):
 
     def append(self, batch: DataFrame, load_id: str | None = None) -> int:
         """Add all of the rows or none, and return their count. A `load_id` that is already stored adds nothing."""
-        if load_id is not None and self._partitions(f"PARTITION ({_LOAD} = {literal(load_id)})"):
+        if load_id is not None and self.has_load(load_id):
             return 0
         count, folders = self._stage(self._typed(batch))
         self._add_partitions(folders, f"{_LOAD} = {literal(load_id or uuid.uuid4().hex)}, ")
@@ -163,6 +163,9 @@ class AppendOnlyTable(Table):
         """The same as `append`: newer versions supersede older ones, and without a key nothing can be replaced."""
         return self.append(batch)
 
+    def has_load(self, load_id: str) -> bool:
+        return bool(self._partitions(f"PARTITION ({_LOAD} = {literal(load_id)})"))
+
     def latest_date(self) -> date | None:
         """The greatest value of the date column, read from the last period alone."""
         periods = {name.rpartition("=")[2] for name in self._partitions()} - {"none"}
