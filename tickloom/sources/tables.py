@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tickloom.functions.text import literal, literal_list, name_list, quoted
 from tickloom.operators.joins import join_null_safe, rows_not_in
 from tickloom.operators.relational import latest_versions
-from tickloom.session import estimated_bytes
+from tickloom.session import default_settings, estimated_bytes
 from tickloom.workspace import matching_paths, new_folder, qualified
 
 LAYOUT_PROPERTY = "tickloom.layout"
@@ -26,6 +26,8 @@ MAX_ROWS_PER_FILE = 1_000_000
 PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 _LOAD, _PERIOD = "load_id", "period"
+# By default Spark hands new partitions to the catalog a hundred at a time, and a stop could fall in between.
+_ALL_PARTITIONS_AT_ONCE = {"spark.sql.addPartitionInBatch.size": "1000000"}
 
 
 class TableLookupError(LookupError):
@@ -145,7 +147,8 @@ class Table:
             for period, folder in folders.items()
         ]
         if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
+            with default_settings(self.spark, _ALL_PARTITIONS_AT_ONCE):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
 
 
 class AppendOnlyTable(Table):
