@@ -6,17 +6,20 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
 from tests.awkward import waves
-from tests.support import frame, plan_of, session_settings, tuples, write_inputs
+from tests.support import evaluate, frame, plan_of, session_settings, tuples, write_inputs
 from tickloom import cli, workspace
+from tickloom.functions.periods import Frequencies
 from tickloom.operators.relational import combine, counts_and_bounds
 from tickloom.plans import prices, series
-from tickloom.plans.series import Mode, Series, Task
+from tickloom.plans.series import Mode, Series, Task, Units
 from tickloom.sources.csv_series import read_csv_series
 from tickloom.sources.jdbc import is_exactly, session_database
+from tickloom.sources.samples import as_matrix
 
 
 @pytest.mark.parametrize(
@@ -44,28 +47,42 @@ def test_sql_parameters_are_values_and_never_code(spark, tiny_dir):
     assert prices.sql_monthly_market_summary(spark, tiny_dir, parameters={"security_type": "' OR '' = '"}).isEmpty()
 
 
+def test_any_multiple_of_a_unit_steps_like_the_calendar(spark):
+    periods = {"30min": (30, "t"), "3B": (3, "b"), "2W": (2, "w"), "2ME": (2, "m"), "QE": (1, "q"), "YE": (1, "y")}
+    starts = pd.date_range("2023-12-20 02:30", "2024-04-02")
+    cases = [(name, start, steps) for name in periods for start in starts for steps in (1, 7)]
+    found = evaluate(spark, Frequencies(periods).later("ts", "steps"), cases, "freq string, ts timestamp_ntz, steps int")
+    assert found == [start + steps * pd.tseries.frequencies.to_offset(name) for name, start, steps in cases]
+
+
 def test_decoder_padding_can_be_one(spark, tiny_dir):
     assert series.decoder_input(spark, tiny_dir, padding=1).first().decoder_rows[48:] == [[1.0] * 7] * 24
 
 
-def test_each_split_of_a_dataset_can_be_read_alone(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("units", Units)
+def test_each_split_of_a_dataset_can_be_read_alone(spark, tmp_path, monkeypatch, units):
     monkeypatch.setattr(series, "SAMPLES_PER_BLOCK", 7)
     hours = pd.date_range("2024-01-01", periods=100, freq="h")
-    data_dir = write_inputs(tmp_path, series_readings=waves(1, hours) + waves(2, hours), series_catalog=[(1, None, "h")])
+    readings = waves(1, hours) + waves(2, hours)
+    data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[(1, None, "h")])
     task = Task(Mode.ALL_TO_TARGET, 12, 5, 3, target="load_1", channels=["load_1", "load_4"])
-    series.write_dataset(Series.read(spark, data_dir), task, f"{tmp_path}/out", scale_time=False)
+    series.write_dataset(Series.read(spark, data_dir), task, f"{tmp_path}/out", units, scaled_time=False)
 
-    readings = pd.DataFrame(waves(1, hours))
-    scaled = np.column_stack([brute_force.scale(readings[name].to_numpy()) for name in ("load_4", "load_1")])
+    raw = pd.DataFrame(waves(1, hours))[["load_4", "load_1"]].to_numpy()
+    scaled = np.apply_along_axis(brute_force.scale, 0, raw)
+    past, horizon = raw if units == Units.ORIGINAL else scaled, scaled if units == Units.SCALED else raw
     marks = np.column_stack([hours.month, hours.day, hours.weekday, hours.hour])
     for split in ("train", "val", "test"):
-        samples = spark.read.parquet(f"{tmp_path}/out/samples/split={split}").orderBy("sample_no").collect()
         rows = brute_force.case_rows(scaled[:, 0], split, 12, 5)
-        x, y = rows[:, :12], rows[:, 9:]
-        for name, expected in {"x": scaled[x], "y": scaled[y], "x_mark": marks[x], "y_mark": marks[y]}.items():
-            assert np.array([sample[name] for sample in samples]) == approx(expected)
+        y = np.hstack([past[rows[:, 9:12]], horizon[rows[:, 12:]]])
+        expected = {"x": past[rows[:, :12]], "y": y, "x_mark": marks[rows[:, :12]], "y_mark": marks[rows[:, 9:]]}
+        stored = spark.read.parquet(f"{tmp_path}/out/samples/split={split}")
+        matrices = [as_matrix(name, F.lit(matrix.shape[1])).alias(name) for name, matrix in expected.items()]
+        samples = sorted(stored.select("sample_no", *matrices).collect())
+        for name, matrix in expected.items():
+            assert np.array([sample[name] for sample in samples]) == approx(matrix)
     statistics = spark.read.parquet(f"{tmp_path}/out/scaling").where("channel = 'load_1'").first()
-    assert (statistics.mean, statistics.deviation) == approx(brute_force.train_statistics(readings["load_1"].to_numpy()))
+    assert (statistics.mean, statistics.deviation) == approx(brute_force.train_statistics(raw[:, 1]))
     assert tuples(spark.read.parquet(f"{tmp_path}/out/unsupported_series")) == [(2, None, "not in the catalog", 100)]
 
 

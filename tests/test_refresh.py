@@ -53,7 +53,7 @@ def test_incremental_runs_equal_a_full_run_even_after_a_stop(spark, database, ma
     first = refresh_features(earlier, table, STAMPS[0], settings=SETTINGS)
     assert first.mode == "full"
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -116,6 +116,23 @@ def test_a_versioned_table_shows_its_newest_rows(spark, database):
     ]
 
 
+def test_compacting_keeps_the_current_state_and_removes_no_file(spark, database):
+    table = create_table(spark, f"{database}.versions", COLUMNS, Layout(["day", "code"], ["value"], "day"))
+    table.append(frame(spark, STORED, COLUMNS), "a/b=c")
+    table.append(frame(spark, [(JANUARY, "a", 5)], COLUMNS))
+    state = tuples(table.current())
+    assert table.unused_folders() == []
+    table.compact()
+    assert tuples(table.rows()) == state
+    assert spark.read.parquet(*table.unused_folders(), recursiveFileLookup=True).count() == 4
+
+
+def test_files_of_a_table_that_the_catalog_forgot_are_not_silently_ignored(spark, database, keyed):
+    spark.sql(f"DROP TABLE {keyed.name}")
+    with pytest.raises(FileExistsError, match="persistent"):
+        create_table(spark, f"{database}.keyed", COLUMNS)
+
+
 def test_creating_a_table_again_keeps_its_rows_and_layout(spark, database, keyed):
     again = create_table(spark, f"{database}.keyed", "other int")
     assert list(again.layout.key) == ["day", "code"]

@@ -62,7 +62,7 @@ def _strategy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _dataset(spark: SparkSession, options: argparse.Namespace) -> None:
     readings = series.Series.read(spark, options.data, SPLIT_RULES[options.split])
-    series.write_dataset(readings, _task(options), options.output, not options.unscaled, not options.integer_time)
+    series.write_dataset(readings, _task(options), options.output, options.units, not options.integer_time)
 
 
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         backtest.add_argument(f"--{name}", type=type(default), default=default)
 
     dataset = with_task(command("dataset", _dataset, "write train, validation and test samples"))
-    dataset.add_argument("--unscaled", action="store_true", help="keep the channels in their own units")
+    dataset.add_argument("--units", type=series.Units, choices=list(series.Units), default=series.Units.SCALED)
     dataset.add_argument("--integer-time", action="store_true", help="use integer calendar fields")
 
     experiment = with_task(command("experiment", _experiment, "fit, choose and score a forecaster"))

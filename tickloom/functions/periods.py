@@ -3,32 +3,27 @@
 Timestamps carry no zone and are taken as written.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from tickloom.functions.text import literal
 
 _DAY_NUMBERS = ("month({ts})", "dayofmonth({ts})", "weekday({ts})")
-_HOUR_NUMBERS = (*_DAY_NUMBERS, "hour({ts})")
-_MINUTE_NUMBERS = (*_HOUR_NUMBERS, "int(minute({ts}) div 15)")
 
-# The integer fields of each frequency. Weekdays count from 0 for Monday.
+# The integer fields of each unit: year, month, week, day, business day, hour and minute. Monday is weekday 0.
 CALENDAR_FIELDS = {
     "y": (),
     "m": ("month({ts})",),
     "w": ("month({ts})",),
     "d": _DAY_NUMBERS,
     "b": _DAY_NUMBERS,
-    "3h": _HOUR_NUMBERS,
-    "h": _HOUR_NUMBERS,
-    "15min": _MINUTE_NUMBERS,
-    "t": _MINUTE_NUMBERS,
+    "h": (*_DAY_NUMBERS, "hour({ts})"),
+    "t": (*_DAY_NUMBERS, "hour({ts})", "int(minute({ts}) div 15)"),
 }
 
 _DAY_FRACTIONS = ("weekday({ts}) / 6", "(dayofmonth({ts}) - 1) / 30", "(dayofyear({ts}) - 1) / 365")
-_HOUR_FRACTIONS = ("hour({ts}) / 23", *_DAY_FRACTIONS)
-_MINUTE_FRACTIONS = ("minute({ts}) / 59", *_HOUR_FRACTIONS)
 
-# The fields of each frequency as fractions from 0 to 1.
+# The fields of each unit as fractions from 0 to 1. Quarters and seconds have only these.
 SCALED_FIELDS = {
     "y": (),
     "q": ("(month({ts}) - 1) / 11",),
@@ -36,60 +31,83 @@ SCALED_FIELDS = {
     "w": ("(dayofmonth({ts}) - 1) / 30", "(weekofyear({ts}) - 1) / 52"),
     "d": _DAY_FRACTIONS,
     "b": _DAY_FRACTIONS,
-    "3h": _HOUR_FRACTIONS,
-    "h": _HOUR_FRACTIONS,
-    "15min": _MINUTE_FRACTIONS,
-    "t": _MINUTE_FRACTIONS,
-    "s": ("second({ts}) / 59", *_MINUTE_FRACTIONS),
+    "h": ("hour({ts}) / 23", *_DAY_FRACTIONS),
+    "t": ("minute({ts}) / 59", "hour({ts}) / 23", *_DAY_FRACTIONS),
+    "s": ("second({ts}) / 59", "minute({ts}) / 59", "hour({ts}) / 23", *_DAY_FRACTIONS),
 }
 MAX_SCALED_FIELDS = max(map(len, SCALED_FIELDS.values()))
 
-PERIOD_SECONDS = {"s": 1, "t": 60, "15min": 900, "h": 3600, "3h": 10800, "d": 86400}
-# Frequencies that fall on the last day of a calendar unit, with the unit's length in months.
-PERIOD_ENDS = {"m": ("month", 1), "q": ("quarter", 3), "y": ("year", 12)}
+UNIT_SECONDS = {"s": 1, "t": 60, "h": 3600, "d": 86400}
+# Units that fall on the last day of a calendar period, with that period's name and length in months.
+UNIT_ENDS = {"m": ("month", 1), "q": ("quarter", 3), "y": ("year", 12)}
 
+USUAL_PERIODS = {**{unit: (1, unit) for unit in SCALED_FIELDS}, "15min": (15, "t"), "3h": (3, "h")}
 
-def calendar_fields(ts: str, freq: str) -> str:
-    """An array of integer calendar fields; null for a frequency outside `CALENDAR_FIELDS`."""
-    return _by_frequency(freq, {name: _array(fields, ts, "int") for name, fields in CALENDAR_FIELDS.items()})
 
+@dataclass(frozen=True)
+class Frequencies:
+    """The frequency names that a catalog uses, each as (multiple, unit), and the formulas that depend on them.
 
-def scaled_fields(ts: str, freq: str) -> str:
-    """An array of calendar fields between -0.5 and 0.5; null for a frequency outside `SCALED_FIELDS`."""
-    centred = {name: [f"{field} - 0.5D" for field in fields] for name, fields in SCALED_FIELDS.items()}
-    return _by_frequency(freq, {name: _array(fields, ts, "double") for name, fields in centred.items()})
+    The formulas read the name from the column `freq`, and give null for one that they do not know.
+    """
 
+    periods: Mapping[str, tuple[int, str]] = field(default_factory=USUAL_PERIODS.copy)
 
-def padded_fields(ts: str, freq: str) -> str:
-    """`scaled_fields` with zeros in front up to `MAX_SCALED_FIELDS`, for one model across frequencies.
+    def with_fields(self, scaled: bool = True) -> list[str]:
+        """The names that have scaled fields, or integer ones."""
+        return [name for name, (_, unit) in self.periods.items() if scaled or unit in CALENDAR_FIELDS]
 
-    From days down to seconds, each field then has the same place. An unsupported frequency gives only zeros.
-    """
-    fields = f"coalesce({scaled_fields(ts, freq)}, array())"
-    return f"slice(array_repeat(0D, {MAX_SCALED_FIELDS}) || {fields}, -{MAX_SCALED_FIELDS}, {MAX_SCALED_FIELDS})"
+    def fields(self, ts: str, scaled: bool = True) -> str:
+        """An array of calendar fields, between -0.5 and 0.5 or as integers."""
 
+        def of_period(_: int, unit: str) -> str:
+            if scaled:
+                return _array([f"{fraction} - 0.5D" for fraction in SCALED_FIELDS[unit]], ts, "double")
+            return _array(CALENDAR_FIELDS[unit], ts, "int") if unit in CALENDAR_FIELDS else "NULL"
 
-def periods_later(ts: str, freq: str, steps: str) -> str:
-    """The time `steps` (1 or more) periods after `ts`, keeping the time of day for periods of a day or longer.
+        return self._by_name(of_period)
 
-    From a day between two anchors, such as a Saturday in business days, the first step goes to the next anchor.
-    """
-    times = {name: f"timestampadd(SECOND, {seconds}L * {steps}, {ts})" for name, seconds in PERIOD_SECONDS.items()}
-    workdays = f"(least(weekday({ts}), 4) + {steps})"
-    days = {
-        "b": f"({workdays} div 5) * 7 + {workdays} % 5 - weekday({ts})",
-        "w": f"7 * {steps} - (weekday({ts}) + 1) % 7",
-    }
-    tomorrow = f"date_add(date({ts}), 1)"
-    for name, (unit, months) in PERIOD_ENDS.items():
-        days[name] = f"datediff(add_months(trunc({tomorrow}, '{unit}'), {months} * {steps}), {tomorrow})"
-    return _by_frequency(freq, times | {name: f"timestampadd(DAY, {count}, {ts})" for name, count in days.items()})
+    def fields_or_none(self, ts: str) -> str:
+        """The scaled fields, or an empty array for an unknown frequency."""
+        return f"coalesce({self.fields(ts)}, array())"
+
+    def padded_fields(self, ts: str) -> str:
+        """The scaled fields with zeros in front up to `MAX_SCALED_FIELDS`, for one model across frequencies.
+
+        From days down to seconds, each field then has the same place.
+        """
+        width = MAX_SCALED_FIELDS
+        return f"slice(array_repeat(0D, {width}) || {self.fields_or_none(ts)}, -{width}, {width})"
+
+    def later(self, ts: str, steps: str) -> str:
+        """The time `steps` (1 or more) periods after `ts`, keeping the time of day for periods of a day or longer.
+
+        From a day between two anchors, such as a Saturday in business days, the first unit goes to the next anchor.
+        """
+
+        def of_period(multiple: int, unit: str) -> str:
+            units = f"({multiple} * {steps})"
+            if unit in UNIT_SECONDS:
+                return f"timestampadd(SECOND, {UNIT_SECONDS[unit]}L * {units}, {ts})"
+            return f"timestampadd(DAY, {_days_ahead(ts, units, unit)}, {ts})"
+
+        return self._by_name(of_period)
+
+    def _by_name(self, of_period: Callable[[int, str], str]) -> str:
+        branches = " ".join(f"WHEN {literal(name)} THEN {of_period(*period)}" for name, period in self.periods.items())
+        return f"(CASE freq {branches} END)"
 
 
 def _array(fields: Sequence[str], ts: str, element_type: str) -> str:
     return f"cast(array({', '.join(fields).format(ts=ts)}) AS array<{element_type}>)"
 
 
-def _by_frequency(freq: str, values: Mapping[str, str]) -> str:
-    branches = " ".join(f"WHEN {literal(name)} THEN {value}" for name, value in values.items())
-    return f"(CASE {freq} {branches} END)"
+def _days_ahead(ts: str, units: str, unit: str) -> str:
+    if unit == "b":
+        workdays = f"(least(weekday({ts}), 4) + {units})"
+        return f"({workdays} div 5) * 7 + {workdays} % 5 - weekday({ts})"
+    if unit == "w":
+        return f"7 * {units} - (weekday({ts}) + 1) % 7"
+    period, months = UNIT_ENDS[unit]
+    tomorrow = f"date_add(date({ts}), 1)"
+    return f"datediff(add_months(trunc({tomorrow}, '{period}'), {months} * {units}), {tomorrow})"

@@ -1,15 +1,15 @@
 """Cutting each series in time order into train, validation and test rows."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.periods import PERIOD_SECONDS
 from tickloom.functions.text import literal
 
 SPLITS = ("train", "val", "test")
 DAYS_PER_MONTH = 30
-FIXED_SPLIT_FREQUENCIES = ("15min", "h", "3h", "d")
+ROWS_PER_DAY = {"15min": 96, "h": 24, "3h": 8, "d": 1}
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,6 @@ class RatioSplit:
 
     train: float = 0.7
     test: float = 0.2
-    frequencies = None
 
     @property
     def ends(self) -> dict[str, str]:
@@ -32,20 +31,23 @@ class RatioSplit:
 
 @dataclass(frozen=True)
 class FixedSplit:
-    """Splits of so many thirty-day months. Later rows are unused, and a short series fills what it reaches."""
+    """Splits of so many thirty-day months, for the frequencies in `rows_per_day`.
+
+    Later rows are unused, and a short series fills the splits as far as it reaches.
+    """
 
     train: int = 12
     val: int = 4
     test: int = 4
-    frequencies = FIXED_SPLIT_FREQUENCIES
+    rows_per_day: Mapping[str, int] = field(default_factory=ROWS_PER_DAY.copy)
 
     @property
     def ends(self) -> dict[str, str]:
         """Where each split ends, from the series' `freq`."""
-        month = DAYS_PER_MONTH * PERIOD_SECONDS["d"]
-        branches = " ".join(f"WHEN {literal(name)} THEN {month // PERIOD_SECONDS[name]}L" for name in self.frequencies)
+        branches = " ".join(f"WHEN {literal(name)} THEN {rows}L" for name, rows in self.rows_per_day.items())
+        month = f"{DAYS_PER_MONTH} * CASE freq {branches} END"
         months = (self.train, self.train + self.val, self.train + self.val + self.test)
-        return {f"{split}_end": f"{count} * CASE freq {branches} END" for split, count in zip(SPLITS, months)}
+        return {f"{split}_end": f"{count} * {month}" for split, count in zip(SPLITS, months)}
 
 
 SplitRule = RatioSplit | FixedSplit

@@ -46,7 +46,11 @@ def halving(epoch: int) -> float:
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. An epoch's cases are dealt out over its `passes`, after each of which the tasks' weights meet."""
+    """How to train.
+
+    An epoch's cases are dealt out over its `passes`, after each of which the tasks' weights are averaged.
+    `measure_train` also scores the train split after each epoch, which takes one more look at all of it.
+    """
 
     learning_rate: float = 0.003
     rate_factor: Callable[[int], float] = halving
@@ -54,6 +58,7 @@ class Schedule:
     patience: int = 3
     batch_size: int = 32
     passes: int = 1
+    measure_train: bool = True
     seed: int = 0
 
 
@@ -66,7 +71,7 @@ class Epoch:
     train_cases: int
     val_cases: int
     baseline_mse: float
-    train_mse: float
+    train_mse: float | None
     val_mse: float
     improved: bool
 
@@ -81,17 +86,19 @@ def train(
     weights = network.initial_weights(np.random.default_rng(schedule.seed))
     history: list[Epoch] = []
     for epoch in range(1, schedule.epochs + 1):
+        cases = 0
         for turn in range(schedule.passes):
-            weights = _train_once(blocks, network, weights, schedule, epoch, turn)
-        errors = _errors(blocks, network, weights)
-        if len(errors) < 2:
+            weights, learned_from = _train_once(blocks, network, weights, schedule, epoch, turn)
+            cases += learned_from
+        errors = _errors(blocks, network, weights, ("train", "val") if schedule.measure_train else ("val",))
+        if not cases or "val" not in errors:
             break
-        fitted, checked = errors["train"], errors["val"]
-        if not np.isfinite(checked.mse):
+        val, train_mse = errors["val"], errors["train"].mse if "train" in errors else None
+        if not np.isfinite(val.mse):
             raise ArithmeticError(f"Training diverged in epoch {epoch}; lower the learning rate.")
-        improved = all(checked.mse <= earlier.val_mse for earlier in history)
+        improved = all(val.mse <= earlier.val_mse for earlier in history)
         rate = schedule.rate_factor(epoch)
-        history.append(Epoch(epoch, rate, fitted.cases, checked.cases, checked.baseline, fitted.mse, checked.mse, improved))
+        history.append(Epoch(epoch, rate, cases, val.cases, val.baseline, train_mse, val.mse, improved))
         if improved:
             save_checkpoint(epoch, weights)
         elif not any(recent.improved for recent in history[-schedule.patience :]):
@@ -116,7 +123,8 @@ def predict_with(
 
 def _train_once(
     blocks: DataFrame, network: Network, weights: np.ndarray, schedule: Schedule, epoch: int, turn: int
-) -> np.ndarray:
+) -> tuple[np.ndarray, int]:
+    """The weights after one pass, and the number of cases that it learned from."""
     rate = schedule.learning_rate * schedule.rate_factor(epoch)
 
     def descend(partition: Iterator[Record]) -> Iterator[Record]:
@@ -134,8 +142,9 @@ def _train_once(
 
     train_blocks = blocks.where("first_row < train_end").drop("times")
     results = map_records(train_blocks, descend, "place int, weight double, cases bigint")
-    averaged = results.groupBy("place").agg(*aggregates({"weight": "sum(weight * cases) / sum(cases)"})).toArrow()
-    return averaged.sort_by("place")["weight"].to_numpy() if averaged.num_rows else weights
+    average = {"weight": "sum(weight * cases) / sum(cases)", "cases": "sum(cases)"}
+    merged = results.groupBy("place").agg(*aggregates(average)).toArrow().sort_by("place")
+    return (merged["weight"].to_numpy(), merged["cases"][0].as_py()) if merged.num_rows else (weights, 0)
 
 
 def _mini_batches(
@@ -165,11 +174,11 @@ def _pools(blocks: Iterable[Record]) -> Iterator[list[Record]]:
         yield pool
 
 
-def _errors(blocks: DataFrame, network: Network, weights: np.ndarray) -> dict[str, Row]:
-    """The `cases`, `mse` and `baseline` of the train and validation splits, for those that have anything to score."""
+def _errors(blocks: DataFrame, network: Network, weights: np.ndarray, splits: Sequence[str]) -> dict[str, Row]:
+    """The `cases`, `mse` and `baseline` of those of the splits that have anything to score."""
 
     def measure(partition: Iterator[Record]) -> Iterator[Record]:
-        totals = {split: np.zeros(4) for split in ("train", "val")}
+        totals = {split: np.zeros(4) for split in splits}
         for block in partition:
             for split, total in totals.items():
                 for starts, preds, actuals in _forecasts(block, network, weights, split):

@@ -199,21 +199,27 @@ class Features:
         return {"bb_mid": middle, "bb_upper": upper, "bb_lower": lower, "bb_cross": breakout}
 
 
-def feature_rows(ranked_panel: DataFrame, settings: FeatureSettings, stamp: datetime, carry: Sequence[str] = ()) -> DataFrame:
-    """All columns of the feature table, unrounded, with prefixed symbols, whole ranks and the UTC version `stamp`."""
-    return Features(settings).select(
-        ranked_panel,
-        ["version_ts", *settings.table_columns, *carry],
-        version_ts=f"TIMESTAMP_NTZ '{stamp.isoformat()}'",
-        symbol=stored_symbol("symbol"),
-        volume="double(volume)",
+def feature_rows(
+    ranked_panel: DataFrame, settings: FeatureSettings, stamp: datetime, names: Sequence[str] = ()
+) -> DataFrame:
+    """Unrounded rows for the feature table, with prefixed symbols, whole ranks and the UTC version `stamp`.
+
+    They have all of its columns, or the stamp and the named ones.
+    """
+    names = ["version_ts", *(names or settings.table_columns)]
+    as_stored = {
+        "version_ts": f"TIMESTAMP_NTZ '{stamp.isoformat()}'",
+        "symbol": stored_symbol("symbol"),
+        "volume": "double(volume)",
         **{rank: f"int(floor({rank}))" for rank in RANKED_COLUMNS},
-    )
+    }
+    replaced = {name: formula for name, formula in as_stored.items() if name in names}
+    return Features(settings).select(ranked_panel, names, **replaced)
 
 
-def full_history(market: Market, settings: FeatureSettings, stamp: datetime) -> DataFrame:
-    """The feature rows of every eligible stock and session: one shuffle by date to rank, one by symbol for the rest."""
-    return feature_rows(replace(market, prices=market.ranked_bars()).panel(), settings, stamp)
+def full_history(market: Market, settings: FeatureSettings, stamp: datetime, names: Sequence[str] = ()) -> DataFrame:
+    """The `feature_rows` of all eligible stocks and sessions, from one shuffle by date and one by symbol."""
+    return feature_rows(replace(market, prices=market.ranked_bars()).panel(), settings, stamp, names)
 
 
 def daily_features_full(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.periods import SCALED_FIELDS, periods_later, scaled_fields
 from tickloom.functions.text import literal, literal_list, quoted
 from tickloom.operators.columns import aggregates
 from tickloom.operators.forecasting import (
@@ -29,18 +28,15 @@ log = logging.getLogger(__name__)
 TARGET_TASK = Task(Mode.TARGET_ONLY)
 DEFAULT_PENALTY = 10.0
 
-# A series without a supported frequency is fitted on its lags alone.
-_TIME_FEATURES = f"coalesce({scaled_fields('ts', 'freq')}, array())"
-
 
 def ridge_run(task: Task) -> str:
     return f"ridge_{task.name}"
 
 
 def ridge_blocks(series: Series, task: Task) -> DataFrame:
-    """Blocks whose rows hold the time features and then the target."""
+    """Blocks whose rows hold the time features and then the target. An unknown frequency leaves only the target."""
     numbered = series.with_frequency().numbered([task.target]).where(f"row_count >= {task.window}")
-    return model_blocks(numbered, [task.target], task.window, _TIME_FEATURES)
+    return model_blocks(numbered, [task.target], task.window, series.frequencies.fields_or_none("ts"))
 
 
 def fit_ridge(blocks: DataFrame, task: Task, penalties: Sequence[float]) -> DataFrame:
@@ -59,37 +55,43 @@ def load_models(store: RunStore, task: Task) -> DataFrame:
     return store.load("models", MODEL_COLUMNS, ridge_run(task))
 
 
+def latest_windows(series: Series, task: Task) -> DataFrame:
+    """Per series, its `origin`, its `freq`, and its last input window laid out like the `values` of `ridge_blocks`."""
+    target = quoted(task.target)
+    latest = replace(series, readings=series.readings.select("series_id", "ts", target)).latest(task.seq_len)
+    row_values = f"{series.frequencies.fields_or_none('row.ts')} || array(row.{target})"
+    return (
+        latest.groupBy("series_id")
+        .agg(*aggregates({"rows": f"sort_array(collect_list(struct(ts, {target})))", "origin": "max(ts)"}))
+        .join(series.catalog.select("series_id", "freq"), "series_id", "left")
+        .selectExpr(
+            "* EXCEPT (rows)",
+            f"{literal(task.target)} AS channel",
+            f"flatten(transform(rows, row -> {row_values})) AS `values`",
+        )
+    )
+
+
 def forecast_ahead(series: Series, models: DataFrame, task: Task, store: RunStore) -> DataFrame:
     """Predict the periods after each series' end, and save the `forecasts` and the `skipped` series with a reason.
 
     They form a run of their own, so that new forecasts replace the last ones and leave the models alone.
     """
-    latest = replace(series, readings=series.readings.select("series_id", "ts", quoted(task.target))).latest(task.seq_len)
-    rows = f"sort_array(collect_list(struct(ts, {quoted(task.target)} AS value)))"
-    row_values = f"coalesce({scaled_fields('row.ts', 'freq')}, array()) || array(row.value)"
-    tails = materialize(
-        latest.groupBy("series_id")
-        .agg(*aggregates({"rows": rows, "origin": "max(ts)"}))
-        .join(series.catalog.select("series_id", "freq"), "series_id", "left")
-        .selectExpr("* EXCEPT (rows)", f"{literal(task.target)} AS channel", f"flatten(transform(rows, row -> {row_values})) AS `values`")
-    )
-    has_frequency = f"coalesce(freq IN ({literal_list(SCALED_FIELDS)}), false)"
-    run_id = f"future_{task.name}"
-    forecasts = (
-        predict_ahead(tails.where(has_frequency), models, "origin timestamp_ntz, freq string")
-        .selectExpr("*", "explode(sequence(1, size(preds))) AS step")
-        .selectExpr(
-            f"{literal(run_id)} AS run_id",
-            "series_id",
-            "step",
-            "origin",
-            f"{periods_later('origin', 'freq', 'step')} AS ts",
-            "scaled_preds[step - 1] AS scaled_pred",
-            "preds[step - 1] AS pred",
-        )
+    run_id, attempt = f"future_{task.name}", store.new_attempt()
+    tails = materialize(latest_windows(series, task))
+    has_frequency = f"coalesce(freq IN ({literal_list(series.frequencies.with_fields())}), false)"
+    horizons = predict_ahead(tails.where(has_frequency), models, "origin timestamp_ntz, freq string")
+    forecasts = horizons.selectExpr("*", "explode(sequence(1, size(preds))) AS step").selectExpr(
+        f"{literal(run_id)} AS run_id",
+        "series_id",
+        "step",
+        "origin",
+        f"{series.frequencies.later('origin', 'step')} AS ts",
+        "scaled_preds[step - 1] AS scaled_pred",
+        "preds[step - 1] AS pred",
     )
-    attempt = store.new_attempt()
     saved = attempt.save("forecasts", forecasts)
+
     reason = f"""CASE
         WHEN NOT {has_frequency} THEN 'no supported frequency'
         WHEN train_cases IS NULL THEN 'no model'

@@ -6,6 +6,7 @@ per-date work goes through operators that can split it.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from tickloom.functions.text import literal, literal_list
 from tickloom.operators.columns import aliased, with_formulas
 from tickloom.operators.joins import join_histories, per_day
 from tickloom.operators.ordering import with_average_ranks
-from tickloom.operators.relational import latest_versions
 from tickloom.operators.rolling import TrailingWindows
 from tickloom.sources.inputs import BAR_KEY, read_input
 
@@ -54,14 +54,18 @@ class Market:
 
     def indices(self) -> DataFrame:
         """The newest figures of the headline indices per date and market, with both markets' totals."""
-        newest = latest_versions(self._headline().repartition("trade_date"), ["trade_date", "index_name"], ["version_ts"])
-        return newest.selectExpr(
-            "trade_date",
-            f"{market_of('index_name', HEADLINE_INDICES)} AS market",
-            *(name for name in self.index.columns if name.startswith("mkt_")),
-            "coalesce(sum(mkt_cap) OVER (PARTITION BY trade_date), 0) AS total_cap",
-            "coalesce(sum(mkt_value) OVER (PARTITION BY trade_date), 0) AS total_value",
+        figures = ", ".join(name for name in self.index.columns if name.startswith("mkt_"))
+        newest = ", ".join(
+            f"max_by(struct({literal(market)} AS market, {figures}), version_ts)"
+            f" FILTER (WHERE index_name = {literal(name)})"
+            for name, market in HEADLINE_INDICES.items()
         )
+        days = self._headline().groupBy("trade_date").agg(F.expr(f"array_compact(array({newest})) AS markets"))
+        totals = {
+            f"total_{name}": f"aggregate(markets, 0L, (total, market) -> total + coalesce(market.mkt_{name}, 0))"
+            for name in ("cap", "value")
+        }
+        return days.selectExpr("trade_date", "inline(markets)", *aliased(totals))
 
     def calendar(self) -> DataFrame:
         """The dates of the headline indices, numbered from both ends."""
@@ -74,23 +78,22 @@ class Market:
                 get(sessions, place - 1) AS previous_date)))"""
         )
 
-    def first_session(self) -> Column:
-        return self._span().getField("first")
-
-    def last_session(self) -> Column:
-        return self._span().getField("last")
+    @cached_property
+    def span(self) -> tuple[date | None, date | None]:
+        """The first and the last session."""
+        return tuple(self._headline().selectExpr("min(trade_date)", "max(trade_date)").first())
 
     def is_eligible(self) -> Column:
         """Whether a listing row is of a listed common stock with a par value on a main market."""
-        in_time = (F.col("listing_date") <= self.last_session()) & (F.col("trade_date") >= self.first_session())
-        return F.expr(IS_STOCK_WITH_PAR) & in_time
+        first, last = self.span
+        return F.expr(IS_STOCK_WITH_PAR) & (F.col("listing_date") <= last) & (F.col("trade_date") >= first)
 
     def universe(self) -> DataFrame:
         return self.listings.where(self.is_eligible())
 
     def ranked_bars(self) -> DataFrame:
         """The bars of all symbols that were ever eligible, ranked per date by cap and by traded value."""
-        in_calendar = self.prices.where(F.col("trade_date").between(self.first_session(), self.last_session()))
+        in_calendar = self.prices.where(F.col("trade_date").between(*self.span))
         return rank_bars(in_calendar, self.universe())
 
     def panel_listings(self) -> DataFrame:
@@ -116,9 +119,6 @@ class Market:
     def _headline(self) -> DataFrame:
         return self.index.where(f"index_name IN ({literal_list(HEADLINE_INDICES)})")
 
-    def _span(self) -> Column:
-        return self._headline().selectExpr("struct(min(trade_date) AS first, max(trade_date) AS last)").scalar()
-
 
 def market_of(index_name: str, markets: dict[str, str]) -> str:
     branches = " ".join(f"WHEN {literal(name)} THEN {literal(market)}" for name, market in markets.items())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickloom.functions.periods import MAX_SCALED_FIELDS, padded_fields
+from tickloom.functions.periods import MAX_SCALED_FIELDS
 from tickloom.models.attention import Architecture, AttentionNetwork
 from tickloom.models.linear import SharedLinear
 from tickloom.operators.forecasting import model_blocks
@@ -22,7 +22,7 @@ from tickloom.workspace import materialize
 
 # Small blocks give every task a mix of many series to learn from.
 TRAINING_BLOCK_ROWS = 512
-ATTENTION_SCHEDULE = Schedule(learning_rate=0.005, epochs=2, passes=2)
+ATTENTION_SCHEDULE = Schedule(learning_rate=0.005, epochs=2, passes=2, measure_train=False)
 
 WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
 HISTORY_COLUMNS = (
@@ -90,7 +90,8 @@ def attention_forecaster_training(
     run_id, attempt = f"attention_{task.name}", RunStore.at(spark, runs).new_attempt()
     lengths = (task.seq_len, task.label_len, task.pred_len)
     network = AttentionNetwork(*lengths, MAX_SCALED_FIELDS, len(task.inputs), len(task.outputs), architecture)
-    blocks = training_blocks(Series.read(spark, data_dir, rule).with_frequency(), task, padded_fields("ts", "freq"))
+    series = Series.read(spark, data_dir, rule)
+    blocks = training_blocks(series.with_frequency(), task, series.frequencies.padded_fields("ts"))
     _, weights = train_run(blocks, network, schedule, attempt, run_id)
     scored = blocks.where("false") if weights is None else blocks
     metrics = save_scores(predict_with(scored, network, weights, "test", run_id, task.outputs), attempt)

@@ -14,6 +14,7 @@ from tickloom.operators.columns import aliased, with_formulas
 from tickloom.operators.joins import join_histories, per_day
 from tickloom.operators.ordering import label_dictionary, with_label_codes
 from tickloom.plans.market import IS_COMMON_STOCK, NO_PAR, WHOLE_HISTORY, market_of
+from tickloom.session import shuffle_partitions
 from tickloom.sources.inputs import BAR_KEY, read_input
 from tickloom.sources.samples import write_samples
 from tickloom.workspace import materialize, new_folder, write_and_read
@@ -86,7 +87,9 @@ class Research:
             .where(f"size(rows) > {length}")
             .selectExpr("symbol", "split", "rows.trade_date AS dates", "rows.close AS closes", "rows.features AS features")
         )
-        starts = materialize(histories).selectExpr("*", f"explode(sequence(0, size(dates) - {length + 1})) AS start")
+        # Samples are far larger than their histories, so even few histories are worth spreading over all tasks.
+        spread = materialize(histories.repartition(shuffle_partitions(histories.sparkSession), "symbol", "split"))
+        starts = spread.selectExpr("*", f"explode(sequence(0, size(dates) - {length + 1})) AS start")
         return starts.selectExpr(
             "symbol",
             f"dates[start + {length}] AS label_date",

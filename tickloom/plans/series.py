@@ -9,8 +9,9 @@ from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.periods import CALENDAR_FIELDS, SCALED_FIELDS, calendar_fields, periods_later, scaled_fields
+from tickloom.functions.periods import Frequencies
 from tickloom.functions.text import literal_list, name_list, quoted
 from tickloom.operators.blocks import pack_blocks, rows_of, window_starts
 from tickloom.operators.columns import aggregates, aliased
@@ -20,7 +21,7 @@ from tickloom.operators.relational import first_distinct_rows
 from tickloom.operators.scaling import number_and_measure, standardized, statistics_by_channel
 from tickloom.operators.splits import SPLITS, FixedSplit, RatioSplit, SplitRule, rows_by_split
 from tickloom.sources.inputs import CHANNELS, TARGET, read_input
-from tickloom.sources.samples import write_samples
+from tickloom.sources.samples import null_count, packed, packed_rows, unpacked, write_samples
 from tickloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,14 @@ class Mode(StrEnum):
     ALL_TO_TARGET = "MS"
 
 
+class Units(StrEnum):
+    """Which values of a sample are standardized: all, all but the horizon's, or none."""
+
+    SCALED = "scaled"
+    ORIGINAL_HORIZON = "original-horizon"
+    ORIGINAL = "original"
+
+
 @dataclass(frozen=True)
 class Task:
     """A forecasting problem: `pred_len` rows from the `seq_len` before them, of which `label_len` start the decoder."""
@@ -76,11 +85,12 @@ class Task:
 
 @dataclass(frozen=True)
 class Series:
-    """Readings, the catalog that gives each series' frequency, and the rule that splits them."""
+    """Readings, the catalog that gives each series' frequency, the rule that splits them, and the known frequencies."""
 
     readings: DataFrame
     catalog: DataFrame
     rule: SplitRule = RatioSplit()
+    frequencies: Frequencies = Frequencies()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, rule: SplitRule = RatioSplit()) -> "Series":
@@ -94,28 +104,28 @@ class Series:
         how = "left" if only is None else "inner"
         return replace(self, readings=join_per_key(self.readings.drop("freq"), known, ["series_id"], how, ["ts"]))
 
-    def unsupported(self, supported: Collection[str]) -> DataFrame:
-        """The series that `with_frequency(supported)` leaves out, with the `reason` and their number of `rows`."""
+    def unsupported(self, scaled_time: bool = True) -> DataFrame:
+        """The series whose frequency has no scaled, or no integer, time features, with the `reason` and their `rows`."""
         sizes = self.readings.groupBy("series_id").agg(*aggregates({"rows": "count(*)"}))
         listed = sizes.join(self.catalog.selectExpr("series_id", "freq", "true AS listed"), "series_id", "left")
         reason = f"""CASE
             WHEN listed IS NULL THEN 'not in the catalog'
             WHEN freq IS NULL THEN 'no frequency'
-            WHEN freq NOT IN ({literal_list(supported)}) THEN 'unsupported frequency' END"""
+            WHEN freq NOT IN ({literal_list(self.frequencies.with_fields(scaled_time))}) THEN 'unsupported frequency' END"""
         return listed.selectExpr("series_id", "freq", f"{reason} AS reason", "rows").where("reason IS NOT NULL")
 
-    def supported(self, frequencies: Collection[str], report: str | None) -> "Series":
-        """The series of these frequencies, after writing the others to the folder `report`."""
+    def supported(self, report: str | None, scaled_time: bool = True) -> "Series":
+        """The other series, with their frequency, after writing the `unsupported` ones to the folder `report`."""
         report = report or new_folder(self.readings.sparkSession, "unsupported-series")
-        self.unsupported(frequencies).write.parquet(report)
+        self.unsupported(scaled_time).write.parquet(report)
         log.info("Series without a supported frequency are listed in %s.", report)
-        return self.with_frequency(frequencies)
+        return self.with_frequency(self.frequencies.with_fields(scaled_time))
 
     def numbered(self, channels: Sequence[str] = ()) -> DataFrame:
         """The distinct readings of some channels, with row numbers, the splits' ends and the train statistics."""
         readings = self.readings
-        if self.rule.frequencies is not None:
-            readings = self.with_frequency(self.rule.frequencies).readings
+        if isinstance(self.rule, FixedSplit):
+            readings = self.with_frequency(self.rule.rows_per_day).readings
         kept = [name for name in ("series_id", "ts", "freq") if name in readings.columns]
         return number_and_measure(readings.select(*kept, *map(quoted, channels)), channels, self.rule)
 
@@ -168,17 +178,17 @@ def standardize_channels(spark: SparkSession, data_dir: str, channels: Sequence[
 
 def calendar_features(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Integer calendar fields of every reading. Series whose frequency has none are listed in the folder `report`."""
-    return _time_features(Series.read(spark, data_dir).supported(CALENDAR_FIELDS, report), calendar_fields("ts", "freq"))
+    return _time_features(Series.read(spark, data_dir), report, scaled=False)
 
 
 def scaled_time_features(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Calendar fields between -0.5 and 0.5. Series whose frequency has none are listed in the folder `report`."""
-    return _time_features(Series.read(spark, data_dir).supported(SCALED_FIELDS, report), scaled_fields("ts", "freq"))
+    return _time_features(Series.read(spark, data_dir), report, scaled=True)
 
 
 def unsupported_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that get no time features, samples or future forecasts, because of their frequency."""
-    return Series.read(spark, data_dir).unsupported(SCALED_FIELDS)
+    return Series.read(spark, data_dir).unsupported()
 
 
 def head_tail_rows(spark: SparkSession, data_dir: str, head: int = 100, tail: int = 96) -> DataFrame:
@@ -224,45 +234,54 @@ def decoder_input(spark: SparkSession, data_dir: str, task: Task = Task(Mode.ALL
 
 def future_frame(spark: SparkSession, data_dir: str, task: Task = Task(Mode.TARGET_ONLY)) -> DataFrame:
     """Each series' last input window (steps up to 0) and its next timestamps (steps from 1), with time features."""
-    numbered = Series.read(spark, data_dir).with_frequency(SCALED_FIELDS).numbered([task.target])
+    series = Series.read(spark, data_dir)
+    numbered = series.with_frequency(series.frequencies.with_fields()).numbered([task.target])
     latest = numbered.where(f"row_count >= {task.seq_len} AND row_no >= row_count - {task.seq_len}")
     own_step = "int(row_no + 1 - row_count)"
     steps = latest.selectExpr("*", f"explode(sequence({own_step}, if({own_step} = 0, {task.pred_len}, {own_step}))) AS step")
     timed = steps.selectExpr(
         "series_id",
         "step",
-        f"if(step > 0, {periods_later('ts', 'freq', 'step')}, ts) AS ts",
+        f"if(step > 0, {series.frequencies.later('ts', 'step')}, ts) AS ts",
         *aliased({f"scaled_{task.target}": f"if(step > 0, NULL, {standardized(task.target)})"}),
         "freq",
     )
-    return timed.selectExpr("* EXCEPT (freq)", f"{scaled_fields('ts', 'freq')} AS features")
+    return timed.selectExpr("* EXCEPT (freq)", f"{series.frequencies.fields('ts')} AS features")
 
 
-def write_dataset(series: Series, task: Task, output: str, scale: bool = True, scale_time: bool = True) -> DataFrame:
-    """Write every sample's four matrices to `<output>/samples/split=<split>`, and return them as stored.
+def write_dataset(
+    series: Series, task: Task, output: str, units: Units = Units.SCALED, scaled_time: bool = True
+) -> DataFrame:
+    """Write every sample's four packed matrices to `<output>/samples/split=<split>`, and return them as stored.
 
     `x` holds the input rows and `y` the decoder's start rows and the horizon; `x_mark` and `y_mark` are their time
     features. The train statistics go to `<output>/scaling` and the series left out to `<output>/unsupported_series`.
     """
-    frequencies, fields = (SCALED_FIELDS, scaled_fields) if scale_time else (CALENDAR_FIELDS, calendar_fields)
-    numbered = materialize(series.supported(frequencies, f"{output}/unsupported_series").numbered(task.inputs))
-    statistics_by_channel(numbered.where("row_no = 0"), task.inputs).write.parquet(f"{output}/scaling")
-
-    row = scaled_row(task.inputs) if scale else f"array({name_list(task.inputs)})"
-    per_row = {"times": "ts", "readings": row, "marks": fields("ts", "freq")}
-    blocks = pack_blocks(numbered.where(f"row_count >= {task.window}"), per_row, {}, task.window, SAMPLES_PER_BLOCK)
-    inputs, decoded = (0, task.seq_len), (task.seq_len - task.label_len, task.label_len + task.pred_len)
-    samples = window_starts(materialize(blocks), task.seq_len, task.pred_len).selectExpr(
+    matrices = {"marks": series.frequencies.fields("ts", scaled_time)}
+    if units != Units.ORIGINAL:
+        matrices["scaled"] = scaled_row(task.inputs)
+    if units != Units.SCALED:
+        matrices["raw"] = f"array({name_list(task.inputs)})"
+    blocks = series.supported(f"{output}/unsupported_series", scaled_time).sample_blocks(task, **matrices)
+    blocks = materialize(blocks.withColumns({name: packed(F.flatten(name)) for name in matrices}))
+    statistics_by_channel(blocks.where("first_row = 0"), task.inputs).write.parquet(f"{output}/scaling")
+
+    def rows(matrix: str, offset: int, count: int) -> str:
+        return packed_rows(matrix, "size(times)", f"start + {offset}", count)
+
+    past, horizon = "scaled" if "scaled" in matrices else "raw", "raw" if "raw" in matrices else "scaled"
+    decoder_start = task.seq_len - task.label_len
+    samples = window_starts(blocks, task.seq_len, task.pred_len).selectExpr(
         "series_id",
         "split",
         "sample_no",
         "times[start] AS start_ts",
         f"times[start + {task.seq_len - 1}] AS origin",
         f"times[start + {task.window - 1}] AS end_ts",
-        f"{rows_of('readings', *inputs)} AS x",
-        f"{rows_of('readings', *decoded)} AS y",
-        f"{rows_of('marks', *inputs)} AS x_mark",
-        f"{rows_of('marks', *decoded)} AS y_mark",
+        f"{rows(past, 0, task.seq_len)} AS x",
+        f"{rows(past, decoder_start, task.label_len)} || {rows(horizon, task.seq_len, task.pred_len)} AS y",
+        f"{rows('marks', 0, task.seq_len)} AS x_mark",
+        f"{rows('marks', decoder_start, task.label_len + task.pred_len)} AS y_mark",
     )
     return write_samples(samples, f"{output}/samples", SPLITS)
 
@@ -272,20 +291,22 @@ def forecast_dataset_build(
 ) -> DataFrame:
     """Write the train, validation and test samples of all series, and return an index of what was written."""
     samples = write_dataset(Series.read(spark, data_dir, rule), task, output or new_folder(spark, "dataset"))
-    return samples.selectExpr(
-        "* EXCEPT (x, y, x_mark, y_mark)",
-        "x[0] AS x_first",
-        "y[0] AS y_first",
-        "element_at(y, -1) AS y_last",
-        "x_mark[0] AS x_mark_first",
-        "element_at(y_mark, -1) AS y_mark_last",
-        "size(filter(flatten(x || y), cell -> cell IS NULL)) AS null_cells",
-    )
+    x_rows, y_rows = task.seq_len, task.label_len + task.pred_len
+    edges = {
+        "x_first": packed_rows("x", x_rows, 0),
+        "y_first": packed_rows("y", y_rows, 0),
+        "y_last": packed_rows("y", y_rows, y_rows - 1),
+        "x_mark_first": packed_rows("x_mark", x_rows, 0),
+        "y_mark_last": packed_rows("y_mark", y_rows, y_rows - 1),
+    }
+    index = {name: unpacked(F.expr(row)) for name, row in edges.items()}
+    return samples.withColumns(index | {"null_cells": null_count("x") + null_count("y")}).drop("x", "y", "x_mark", "y_mark")
 
 
 def _split(series: Series, overlap: int) -> DataFrame:
     return rows_by_split(series.numbered(), overlap).select("series_id", "ts", "split", "row_no", "position")
 
 
-def _time_features(series: Series, fields: str) -> DataFrame:
-    return series.readings.select("series_id", "ts", "freq").distinct().selectExpr("*", f"{fields} AS features")
+def _time_features(series: Series, report: str | None, scaled: bool) -> DataFrame:
+    readings = series.supported(report, scaled).readings.select("series_id", "ts", "freq").distinct()
+    return readings.selectExpr("*", f"{series.frequencies.fields('ts', scaled)} AS features")

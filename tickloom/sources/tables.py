@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 _LOAD, _PERIOD = "load_id", "period"
+_UNDATED = "undated"
 # By default Spark hands new partitions to the catalog a hundred at a time, and a stop could fall in between.
 _ALL_PARTITIONS_AT_ONCE = {"spark.sql.addPartitionInBatch.size": "1000000"}
 
@@ -52,7 +54,8 @@ class Layout:
 
     @property
     def period(self) -> str:
-        return f"coalesce({self.period_of(quoted(self.date_column))}, 'none')" if self.date_column else "'all'"
+        dated = self.period_of(quoted(self.date_column)) if self.date_column else "NULL"
+        return f"coalesce({dated}, '{_UNDATED}')"
 
     @property
     def one_row_per_key(self) -> bool:
@@ -92,6 +95,12 @@ class Table:
     def is_empty(self) -> bool:
         return not self._partitions()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of stopped and superseded writes, which an operator can remove when no job is using the table."""
+        used = {file.rpartition("/files-")[2].rpartition("/")[0] for file in self._with_partitions().inputFiles()}
+        written = matching_paths(self.spark, f"{self.location}/files-*/{_PERIOD}=*")
+        return [folder for folder in written if folder.rpartition("/files-")[2] not in used]
+
     def describe(self) -> DataFrame:
         """One row per column: position, stored type, place in the key, and how many stored rows fill it."""
         key = list(self.layout.key)
@@ -115,8 +124,9 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _partitions(self, clause: str = "") -> list[str]:
-        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}").collect()]
+    def _partitions(self, **matching: str) -> list[dict[str, str]]:
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(matching) if matching else ''}")
+        return [dict(map(unquote, pair.split("=")) for pair in name.split("/")) for (name,) in names.collect()]
 
     def _typed(self, batch: DataFrame) -> DataFrame:
         """The batch in the table's columns and types, with its period. Columns that it lacks are null."""
@@ -141,9 +151,9 @@ class Table:
         folders = {path.rpartition("=")[2]: path for path in matching_paths(self.spark, f"{folder}/{_PERIOD}=*")}
         return written.get["count"] if folders else 0, folders
 
-    def _add_partitions(self, folders: dict[str, str], prefix: str = "") -> None:
+    def _add_partitions(self, folders: dict[str, str], **load: str) -> None:
         clauses = [
-            f"PARTITION ({prefix}{_PERIOD} = {literal(period)}) LOCATION {literal(folder)}"
+            f"{_partition_clause(load | {_PERIOD: period})} LOCATION {literal(folder)}"
             for period, folder in folders.items()
         ]
         if clauses:
@@ -159,19 +169,27 @@ class AppendOnlyTable(Table):
         if load_id is not None and self.has_load(load_id):
             return 0
         count, folders = self._stage(self._typed(batch))
-        self._add_partitions(folders, f"{_LOAD} = {literal(load_id or uuid.uuid4().hex)}, ")
+        self._add_partitions(folders, load_id=load_id or uuid.uuid4().hex)
         return count
 
     def upsert(self, batch: DataFrame) -> int:
         """The same as `append`: newer versions supersede older ones, and without a key nothing can be replaced."""
         return self.append(batch)
 
+    def compact(self) -> None:
+        """Replace the loads of a versioned table by one that holds only the newest versions. Their files stay."""
+        if not self.layout.version:
+            raise ValueError(f"{self.name} keeps no versions, so it has none to compact.")
+        if earlier := self._partitions():
+            self.append(self.current())
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(_partition_clause, earlier))}")
+
     def has_load(self, load_id: str) -> bool:
-        return bool(self._partitions(f"PARTITION ({_LOAD} = {literal(load_id)})"))
+        return bool(self._partitions(load_id=load_id))
 
     def latest_date(self) -> date | None:
         """The greatest value of the date column, read from the last period alone."""
-        periods = {name.rpartition("=")[2] for name in self._partitions()} - {"none"}
+        periods = {partition[_PERIOD] for partition in self._partitions()} - {_UNDATED}
         if not periods:
             return None
         last = self._with_partitions().where(f"{_PERIOD} = {literal(max(periods))}")
@@ -191,7 +209,7 @@ class KeyedTable(Table):
         count, periods = self._check_unique(batch)
         if count == 0:
             return 0
-        touched = set(periods) & {name.partition("=")[2] for name in self._partitions()}
+        touched = set(periods) & {partition[_PERIOD] for partition in self._partitions()}
         merged = batch
         if touched:
             stored = self._with_partitions().where(f"{_PERIOD} IN ({literal_list(touched)})")
@@ -227,8 +245,7 @@ class KeyedTable(Table):
         return count, periods
 
     def _switch(self, period: str, folder: str) -> None:
-        partition = f"PARTITION ({_PERIOD} = {literal(period)})"
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {literal(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.name} {_partition_clause({_PERIOD: period})} SET LOCATION {literal(folder)}")
 
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -253,12 +270,18 @@ def create_table(
     if layout.one_row_per_key and layout.date_column not in (None, *layout.key):
         raise ValueError("A keyed table can only be divided by a date that is part of its key.")
     create_database(spark, database)
-    partitions = [_PERIOD] if layout.one_row_per_key else [_LOAD, _PERIOD]
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted(database)}.{quoted(table)} ({columns}) USING parquet"
-        f" PARTITIONED BY ({', '.join(f'{column} string' for column in partitions)})"
-        f" TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {literal(json.dumps(vars(layout)))})"
-    )
+    full_name = f"{quoted(database)}.{quoted(table)}"
+    if not spark.catalog.tableExists(full_name):
+        # With a location of its own the table is external, so the catalog never removes its files.
+        location = f"{spark.catalog.getDatabase(quoted(database)).locationUri}/{table}"
+        if matching_paths(spark, f"{location}/*"):
+            raise FileExistsError(f"{location} holds files, but the catalog has no table {name}. Is it persistent?")
+        partitions = [_PERIOD] if layout.one_row_per_key else [_LOAD, _PERIOD]
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING parquet LOCATION {literal(location)}"
+            f" PARTITIONED BY ({', '.join(f'{column} string' for column in partitions)})"
+            f" TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {literal(json.dumps(vars(layout)))})"
+        )
     return open_table(spark, name)
 
 
@@ -279,3 +302,7 @@ def open_table(spark: SparkSession, name: str) -> AppendOnlyTable | KeyedTable:
     fields = [field for field in spark.table(matches[0]).schema if field.name not in details["partition_columns"]]
     kind = KeyedTable if layout.one_row_per_key else AppendOnlyTable
     return kind(spark, matches[0], details["location"], T.StructType(fields), layout)
+
+
+def _partition_clause(values: dict[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{name} = {literal(value)}' for name, value in values.items())})"

@@ -18,7 +18,7 @@ from tickloom.plans.prices import REVISION_ORDER, newest_revisions, store_prices
 from tickloom.sources.inputs import BAR_KEY, read_input
 from tickloom.sources.tables import AppendOnlyTable, KeyedTable, Layout, create_table, grain_for, new_database
 from tickloom.streaming.runner import StreamRun, stream_input
-from tickloom.workspace import materialize
+from tickloom.workspace import materialized
 
 MEAN_LENGTH = 20
 
@@ -51,25 +51,17 @@ def restate_on_splits(market: Market, bars: AppendOnlyTable, pars: AppendOnlyTab
     """
 
     def store(listings: DataFrame, batch_id: int) -> None:
-        arriving = materialize(replace(market, listings=listings).panel_listings().select(*BAR_KEY, "par", "shares"))
-        arrived = {"arrived": "max(struct(trade_date, par)) FILTER (WHERE par IS NOT NULL)"}
-        known = pars.current().selectExpr("symbol", "latest AS known", "true AS is_stored")
-        symbols = materialize(
-            arriving.groupBy("symbol")
-            .agg(*aggregates(arrived | {"first_date": "min(trade_date)", "last_date": "max(trade_date)"}))
-            .join(known, "symbol", "left")
-            .selectExpr("*", "greatest(arrived, known) AS latest", "is_stored AND NOT latest.par <=> known.par AS changed")
-        )
-        first_date, last_date, any_changed = symbols.selectExpr("min(first_date)", "max(last_date)", "any(changed)").first()
-        if first_date is None:
-            return
-        prices = market.prices.where(F.col("trade_date").between(first_date, last_date))
-        rows = arriving.join(prices, list(BAR_KEY), "left").select(*_RAW)
-        if any_changed:
-            history = only_symbols(bars.rows(), symbols.where("changed"))
-            rows = rows.union(latest_versions(history, BAR_KEY, ["batch_id"]).select(*_RAW))
-        run.append(bars, restated(rows.join(symbols.selectExpr("symbol", "latest.par AS adj_par"), "symbol")), batch_id)
-        run.append(pars, symbols.select("symbol", "latest"), batch_id)
+        arriving = replace(market, listings=listings).panel_listings().select(*BAR_KEY, "par", "shares")
+        with materialized(_par_updates(arriving, pars)) as symbols:
+            first, last, any_changed = symbols.selectExpr("min(first_date)", "max(last_date)", "any(changed)").first()
+            prices = market.prices.where(F.col("trade_date").between(first, last))
+            rows = arriving.join(prices, list(BAR_KEY), "left").select(*_RAW)
+            if any_changed:
+                history = only_symbols(bars.rows(), symbols.where("changed"))
+                rows = rows.union(latest_versions(history, BAR_KEY, ["batch_id"]).select(*_RAW))
+            with_par = rows.join(symbols.selectExpr("symbol", "latest.par AS adj_par"), "symbol")
+            run.append(bars, restated(with_par), batch_id)
+            run.append(pars, symbols.select("symbol", "latest"), batch_id)
 
     return run.start(market.listings, store)
 
@@ -159,3 +151,16 @@ def stream_listing_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     table = totals_table(spark, f"{new_database(spark)}.market_totals")
     total_by_market(listings, bars, table, StreamRun.new(spark)).awaitTermination()
     return table.current().drop("batch_id")
+
+
+def _par_updates(arriving: DataFrame, pars: AppendOnlyTable) -> DataFrame:
+    """Per arriving symbol: its range of dates, its `latest` dated par value, and whether the stored one `changed`."""
+    summary = {
+        "arrived": "max(struct(trade_date, par)) FILTER (WHERE par IS NOT NULL)",
+        "first_date": "min(trade_date)",
+        "last_date": "max(trade_date)",
+    }
+    known = pars.current().selectExpr("symbol", "latest AS known", "true AS is_stored")
+    both = arriving.groupBy("symbol").agg(*aggregates(summary)).join(known, "symbol", "left")
+    changed = "is_stored AND latest.par IS DISTINCT FROM known.par"
+    return both.selectExpr("*", "greatest(arrived, known) AS latest", f"{changed} AS changed")

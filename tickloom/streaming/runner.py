@@ -41,6 +41,7 @@ class StreamRun:
 
     checkpoint: str
     interval: str | None = None
+    compact_every: int = 50
 
     @classmethod
     def new(cls, spark: SparkSession) -> "StreamRun":
@@ -61,8 +62,13 @@ class StreamRun:
         if table.has_load(self.load_id(batch_id)):
             # A stateful step saves its state only when its output is consumed.
             rows.write.format("noop").mode("append").save()
-        else:
-            table.append(rows.selectExpr("*", f"{batch_id}L AS batch_id") if table.layout.version else rows, self.load_id(batch_id))
+            return
+        if table.layout.version:
+            rows = rows.selectExpr("*", f"{batch_id}L AS batch_id")
+            # A table without dates is not a history but a current state, which piles up old versions quickly.
+            if not table.layout.date_column and (batch_id + 1) % self.compact_every == 0:
+                table.compact()
+        table.append(rows, self.load_id(batch_id))
 
     def publish(self, stream: DataFrame, table: AppendOnlyTable, mode: str) -> StreamingQuery:
         """Append each batch of a stream's output to a table."""

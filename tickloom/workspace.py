@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,17 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a job that runs for ever: the scratch table made here goes when the block ends."""
+    folder = new_folder(df.sparkSession, "scratch")
+    try:
+        yield write_and_read(df, folder)
+    finally:
+        file_system, path = _resolve(df.sparkSession, folder)
+        file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, path = _resolve(spark, folder)
