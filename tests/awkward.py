@@ -15,8 +15,8 @@ from tickloom.sources.inputs import CHANNELS, SCHEMAS, input_path
 
 
 def listing(day: date, symbol: str, **changes) -> dict:
-    usual = {"name": f"Stock {symbol}", "market": "KOSPI", "par": "500", "shares": 1000, "listing_date": date(2001, 1, 2)}
-    kind = {"security_type": STOCK_CERTIFICATE, "share_class": COMMON_SHARE}
+    usual = {"name": f"Stock {symbol}", "par": "500", "shares": 1000, "listing_date": date(2001, 1, 2)}
+    kind = {"market": "KOSPI", "security_type": STOCK_CERTIFICATE, "share_class": COMMON_SHARE}
     return {"trade_date": day, "symbol": symbol} | usual | kind | changes
 
 

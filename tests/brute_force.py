@@ -27,7 +27,8 @@ def case_rows(scaled: np.ndarray, split: str, seq_len: int = 96, pred_len: int =
     """The row numbers of each complete window of a split."""
     count, window = len(scaled), seq_len + pred_len
     train_end, val_end = int(count * 0.7), count - int(count * 0.2)
-    start, end = {"train": (0, train_end), "val": (train_end - seq_len, val_end), "test": (val_end - seq_len, count)}[split]
+    ranges = {"train": (0, train_end), "val": (train_end - seq_len, val_end), "test": (val_end - seq_len, count)}
+    start, end = ranges[split]
     rows = np.arange(max(start, 0), end - window + 1)[:, None] + np.arange(window)
     return rows[~np.isnan(scaled[rows]).any(axis=1)]
 

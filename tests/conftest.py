@@ -50,6 +50,10 @@ def database(spark: SparkSession) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: nothing fits a broadcast, and big groups exceed a task."""
-    settings = {MIN_LARGE_GROUP_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 24}
+    settings = {
+        MIN_LARGE_GROUP_SETTING: 1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 24,
+    }
     with session_settings(spark, settings):
         yield

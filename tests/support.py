@@ -30,7 +30,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in sortable]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name, atol)
@@ -53,7 +54,8 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, atol: f
 def arrow_table(rows: Sequence[tuple | dict], columns: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null, typed by DDL."""
     schema = to_arrow_schema(T.StructType.fromDDL(columns))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple | dict], columns: str) -> DataFrame:

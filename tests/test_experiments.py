@@ -15,12 +15,15 @@ from tickloom.operators.splits import FixedSplit
 from tickloom.plans.csv_files import csv_forecast_experiment
 from tickloom.plans.csv_files_sql import SERIES_CSV_INGEST
 from tickloom.plans.experiments import BENCHMARK_TASKS, experiment_grid, forecast_experiment
+from tickloom.plans.future import attention_future, experiment_future
+from tickloom.plans.networks import attention_forecaster_training
 from tickloom.plans.research import next_close_model
 from tickloom.plans.research_sql import RESEARCH_TRAINING_SET
 from tickloom.plans.series import Mode, Task
 from tickloom.sources.inputs import input_path
 from tickloom.sources.runs import RunStore
 
+SCORED_BY = ("train", "test")
 HOURS = pd.date_range("2023-01-01", periods=600, freq="h")
 
 
@@ -31,11 +34,14 @@ def small_blocks(monkeypatch):
 
 def scored_actuals(data_dir: str, task: Task) -> list[tuple]:
     """Per series, the number of test points and their mean square."""
-    rows, lengths = [], (task.seq_len, task.pred_len)
+    rows = []
     for series_id, readings in brute_force.each_series(data_dir):
-        channels = (brute_force.scale(readings[name].to_numpy()) for name in task.outputs if len(readings) >= task.window)
-        trained = [scaled for scaled in channels if len(brute_force.case_rows(scaled, "train", *lengths))]
-        actuals = [scaled[brute_force.case_rows(scaled, "test", *lengths)[:, task.seq_len :]].ravel() for scaled in trained]
+        actuals = []
+        for channel in task.outputs if len(readings) >= task.window else ():
+            scaled = brute_force.scale(readings[channel].to_numpy())
+            train, test = (brute_force.case_rows(scaled, split, task.seq_len, task.pred_len) for split in SCORED_BY)
+            if len(train):
+                actuals.append(scaled[test[:, task.seq_len :]].ravel())
         if sum(map(len, actuals)):
             rows.append((series_id, sum(map(len, actuals)), approx(np.mean(np.concatenate(actuals) ** 2))))
     return rows
@@ -67,7 +73,8 @@ def test_experiment_scores_every_case_and_its_metrics_fit_the_saved_predictions(
         actuals = np.vstack(horizons["actuals"])
         errors = np.vstack(horizons["preds"]) - actuals
         assert (metrics.mae, metrics.rmse) == approx((np.abs(errors).mean(), np.sqrt(np.mean(errors**2))))
-        assert (metrics.mape, metrics.mspe) == approx((np.abs(errors / actuals).mean(), np.mean((errors / actuals) ** 2)))
+        relative = errors / actuals
+        assert (metrics.mape, metrics.mspe) == approx((np.abs(relative).mean(), np.mean(relative**2)))
 
 
 def test_grid_scores_every_setting(spark, awkward_dir):
@@ -84,14 +91,41 @@ def test_test_rows_never_reach_a_model_and_a_rerun_leaves_other_runs_alone(spark
     tasks = [Task(mode, 48, 6) for mode in Mode]
     store, outcomes = RunStore(spark, f"{tmp_path}/runs"), []
     for name, rows, chosen in (("first", readings, tasks), ("second", disturbed, tasks[1:])):
-        experiment_grid(spark, write_inputs(tmp_path / name, series_readings=rows, series_catalog=[]), chosen, runs=store.folder)
-        models = tuples(store.load("models", "run_id string, channel string, parameters array<double>"), "run_id", "channel")
-        outcomes.append((np.concatenate([row[2] for row in models]), dict(tuples(store.load("metrics", "mode string, mse double")))))
+        data_dir = write_inputs(tmp_path / name, series_readings=rows, series_catalog=[])
+        experiment_grid(spark, data_dir, chosen, runs=store.folder)
+        models = store.load("models", forecasting.MODEL_COLUMNS).orderBy("run_id", "channel").collect()
+        errors = dict(tuples(store.load("metrics", "mode string, mse double")))
+        outcomes.append((np.concatenate([model.parameters for model in models]), errors))
     (first_models, first_errors), (second_models, second_errors) = outcomes
     assert second_models == approx(first_models)
     assert [second_errors[mode] == first_errors[mode] for mode in Mode] == [True, False, False]
 
 
+@pytest.mark.parametrize(
+    ("experiment", "ahead", "mode"),
+    [
+        (forecast_experiment, experiment_future, Mode.ALL_TO_ALL),
+        (forecast_experiment, experiment_future, Mode.ALL_TO_TARGET),
+        (attention_forecaster_training, attention_future, Mode.ALL_TO_ALL),
+    ],
+)
+def test_the_future_of_a_shortened_series_is_what_was_predicted_there(spark, tmp_path, experiment, ahead, mode):
+    task, readings, runs = Task(mode, 48, 6, 12, channels=["temperature", "load_2"]), waves(1, HOURS), str(tmp_path)
+    whole, shortened = (
+        write_inputs(tmp_path / str(count), series_readings=readings[:count], series_catalog=[(1, None, "h")])
+        for count in (600, 550)
+    )
+    experiment(spark, whole, task, runs=runs)
+    predictions = RunStore(spark, runs).load("predictions", forecasting.HORIZON_COLUMNS)
+    expected = []
+    for row in predictions.where(f"origin = TIMESTAMP_NTZ '{HOURS[549]}'").orderBy("channel").collect():
+        mean, deviation = brute_force.train_statistics(np.array([reading[row.channel] for reading in readings]))
+        for ts, pred in zip(HOURS[550:], row.preds):
+            expected.append((row.channel, ts, approx(pred * deviation + mean, abs=1e-4)))
+    assert len(expected) == 6 * len(task.outputs)
+    assert tuples(ahead(spark, shortened, task, runs).select("channel", "ts", "pred")) == expected
+
+
 def test_fixed_splits_score_only_their_own_months(spark, tmp_path):
     days = pd.date_range("2022-01-01", periods=700, freq="D")
     readings = waves(1, days) + waves(2, days[:500]) + waves(3, days[:400]) + waves(4, days)
@@ -105,7 +139,7 @@ def test_csv_files_are_scored_in_original_units(spark, awkward_dir):
     expected = []
     for file_id, cells in run_duckdb(SERIES_CSV_INGEST, awkward_dir).to_pandas().sort_values("ts").groupby("file_id"):
         target = cells.query("channel == 'target'")["value"].to_numpy()
-        train, test = (brute_force.case_rows(brute_force.scale(target), split) for split in ("train", "test"))
+        train, test = (brute_force.case_rows(brute_force.scale(target), split) for split in SCORED_BY)
         if len(train) and len(test):
             baseline = np.mean((target[test[:, 96:]] - brute_force.train_statistics(target)[0]) ** 2)
             expected.append((file_id, cells["channel"].nunique(), len(test), approx(baseline)))
@@ -114,12 +148,12 @@ def test_csv_files_are_scored_in_original_units(spark, awkward_dir):
 
 
 def test_next_close_model_covers_the_usable_samples_and_is_no_worse_than_standing_still(spark, awkward_dir):
-    result = next_close_model(spark, awkward_dir).toArrow().to_pandas().sort_values(["symbol", "label_date"], ignore_index=True)
+    result = next_close_model(spark, awkward_dir).orderBy("symbol", "label_date").toArrow().to_pandas()
     usable = f"""
         SELECT symbol, label_date, features[60][8] AS last_close, label AS actual FROM ({RESEARCH_TRAINING_SET})
         WHERE split = 'test' AND label > 0 AND last_close > 0 ORDER BY symbol, label_date"""
     pd.testing.assert_frame_equal(result.drop(columns="pred"), run_duckdb(usable, awkward_dir).to_pandas())
-    model_error, standing_error = (np.mean(np.abs(result[name] / result["actual"] - 1)) for name in ("pred", "last_close"))
+    model_error, standing_error = (result[["pred", "last_close"]].div(result["actual"], axis=0) - 1).abs().mean()
     assert np.isfinite(result["pred"]).all() and (result["pred"] != result["last_close"]).all()
     assert model_error < 1.02 * standing_error
 

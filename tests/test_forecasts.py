@@ -9,10 +9,12 @@ from tests import brute_force
 from tests.support import arrow_table, assert_same_rows, run_duckdb, tuples
 from tickloom.operators import forecasting
 from tickloom.plans import forecasts
+from tickloom.plans.future import forecast_future
 from tickloom.plans.series_sql import FUTURE_FRAME, SCALED_TIME_FEATURES
 from tickloom.sources.runs import RunStore
 
 STEPS = range(1, 25)
+PENALTIES = (0.1, 1, 10, 100, 1000)
 
 
 @dataclass
@@ -36,10 +38,10 @@ class WholeSeries:
 def fitted(awkward_dir) -> list[WholeSeries]:
     features = run_duckdb(SCALED_TIME_FEATURES, awkward_dir).to_pandas().sort_values("ts")
     marks = {series_id: np.vstack(rows["features"]) for series_id, rows in features.groupby("series_id")}
-    every = (
-        WholeSeries(series_id, list(rows["ts"]), rows["temperature"].to_numpy(), marks.get(series_id, np.empty((len(rows), 0))))
-        for series_id, rows in brute_force.each_series(awkward_dir)
-    )
+    every = []
+    for series_id, rows in brute_force.each_series(awkward_dir):
+        own_marks = marks.get(series_id, np.empty((len(rows), 0)))
+        every.append(WholeSeries(series_id, list(rows["ts"]), rows["temperature"].to_numpy(), own_marks))
     return [series for series in every if len(series.cases("train")[0])]
 
 
@@ -58,8 +60,8 @@ def scored_points(fitted: list[WholeSeries], penalty: float) -> list[tuple]:
     for series in fitted:
         rows, features, targets = series.cases("test")
         for case, preds, actuals in zip(rows, series.predict(features, penalty), targets):
-            times = [series.times[row] for row in case[95:]]
-            points += [(series.series_id, times[0], step, times[step], preds[step - 1], actuals[step - 1]) for step in STEPS]
+            origin, *times = (series.times[row] for row in case[95:])
+            points += [(series.series_id, origin, *point) for point in zip(STEPS, times, preds, actuals)]
     return points
 
 
@@ -68,7 +70,8 @@ def test_coefficients(spark, awkward_dir, fitted):
     for series in fitted:
         _, features, targets = series.cases("train")
         intercepts, weights = brute_force.ridge(features, targets, 10)
-        expected += [(series.series_id, step, len(features), intercepts[step - 1], weights[:, step - 1]) for step in STEPS]
+        for step, intercept, step_weights in zip(STEPS, intercepts, weights.T):
+            expected.append((series.series_id, step, len(features), intercept, step_weights))
     check(forecasts.fit_forecaster(spark, awkward_dir), expected)
 
 
@@ -89,8 +92,9 @@ def test_the_penalty_with_the_lowest_validation_error_is_saved(spark, awkward_di
     for series in fitted:
         _, features, targets = series.cases("val")
         if len(features):
-            errors = {penalty: np.mean((series.predict(features, penalty) - targets) ** 2) for penalty in (0.1, 1, 10, 100, 1000)}
-            expected += [(series.series_id, penalty, len(features), mse, mse == min(errors.values())) for penalty, mse in errors.items()]
+            errors = [np.mean((series.predict(features, penalty) - targets) ** 2) for penalty in PENALTIES]
+            for penalty, mse in zip(PENALTIES, errors):
+                expected.append((series.series_id, penalty, len(features), mse, mse == min(errors)))
     result = forecasts.select_ridge_penalty(spark, awkward_dir, runs=str(tmp_path))
     check(result.withColumn("penalty", result["penalty"].cast("double")), expected)
     saved = forecasts.load_models(RunStore(spark, str(tmp_path)), forecasts.TARGET_TASK)
@@ -104,10 +108,11 @@ def test_every_series_gets_a_future_or_a_reason(spark, awkward_dir, fitted, tmp_
         key, latest = series.series_id, brute_force.scale(series.raw)[-96:]
         if (key, 0) in times and not np.isnan(latest).any():
             mean, deviation = brute_force.train_statistics(series.raw)
-            preds = zip(STEPS, series.predict(np.concatenate([latest, series.marks[-1]])))
-            expected += [(key, step, times[key, 0], times[key, step], pred, pred * deviation + mean) for step, pred in preds]
-    check(forecasts.forecast_future(spark, awkward_dir, runs=str(tmp_path)), expected)
+            for step, pred in zip(STEPS, series.predict(np.concatenate([latest, series.marks[-1]]))):
+                expected.append((key, step, times[key, 0], times[key, step], pred, pred * deviation + mean))
+    check(forecast_future(spark, awkward_dir, runs=str(tmp_path)), expected)
 
     skipped = dict(tuples(RunStore(spark, str(tmp_path)).load("skipped", "series_id bigint, reason string")))
-    assert set(skipped) == {series_id for series_id, _ in brute_force.each_series(awkward_dir)} - {row[0] for row in expected}
+    all_series = {series_id for series_id, _ in brute_force.each_series(awkward_dir)}
+    assert set(skipped) == all_series - {row[0] for row in expected}
     assert [skipped[key] for key in (-99, -8, -11)] == ["no supported frequency", "no model", "incomplete last window"]

@@ -20,6 +20,7 @@ from tickloom.plans.series import Mode, Series, Task, Units
 from tickloom.sources.csv_series import read_csv_series
 from tickloom.sources.jdbc import is_exactly, session_database
 from tickloom.sources.samples import as_matrix
+from tickloom.sources.tables import DuplicateKeyError
 
 
 @pytest.mark.parametrize(
@@ -51,7 +52,8 @@ def test_any_multiple_of_a_unit_steps_like_the_calendar(spark):
     periods = {"30min": (30, "t"), "3B": (3, "b"), "2W": (2, "w"), "2ME": (2, "m"), "QE": (1, "q"), "YE": (1, "y")}
     starts = pd.date_range("2023-12-20 02:30", "2024-04-02")
     cases = [(name, start, steps) for name in periods for start in starts for steps in (1, 7)]
-    found = evaluate(spark, Frequencies(periods).later("ts", "steps"), cases, "freq string, ts timestamp_ntz, steps int")
+    later = Frequencies(periods).later("ts", "steps")
+    found = evaluate(spark, later, cases, "freq string, ts timestamp_ntz, steps int")
     assert found == [start + steps * pd.tseries.frequencies.to_offset(name) for name, start, steps in cases]
 
 
@@ -93,7 +95,8 @@ def test_a_csv_file_read_by_many_tasks_keeps_its_line_order(spark, tmp_path):
     (folder / "plant a+b.csv").write_text("\n".join(["date,power,other", *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         rows = read_csv_series(spark, str(folder), target="power").rows()
-    assert tuples(rows.select("file", "row_no", "values"), "row_no") == [("plant a+b.csv", hour, [0, hour]) for hour in range(20)]
+    first_lines = [("plant a+b.csv", hour, [0, hour]) for hour in range(20)]
+    assert tuples(rows.select("file", "row_no", "values"), "row_no") == first_lines
 
 
 def test_database_filters_are_pushed_down_and_exact(spark):
@@ -103,12 +106,31 @@ def test_database_filters_are_pushed_down_and_exact(spark):
     found = database.read(spark, "texts", split_by="id").where(is_exactly("text", "가%", "IT"))
     assert "StringStartsWith" in plan_of(found)
     assert tuples(found) == [(4, "가%")] * 2
-    assert tuples(database.read(spark, "texts", "id").where(is_exactly("text", "it's")).distinct()) == [(0, "it's"), (None, "it's")]
+    quoted_text = database.read(spark, "texts", split_by="id").where(is_exactly("text", "it's"))
+    assert tuples(quoted_text.distinct()) == [(0, "it's"), (None, "it's")]
+
+
+def test_database_upsert_follows_the_declared_key_and_is_all_or_nothing(spark):
+    database, columns = session_database(spark), "CODE string, PLACE int, PRICE double"
+    definition = "code VARCHAR(6) NOT NULL, place INT NOT NULL, price DOUBLE CHECK (price > 0)"
+    database.execute(spark, f"CREATE TABLE keyed ({definition}, PRIMARY KEY (place, code))")
+    database.execute(spark, f"CREATE TABLE keyless ({definition})")
+    for table in ("keyed", "keyless"):
+        database.upsert(frame(spark, [("a", 1, 1.0), ("b", 1, 2.0)], columns), table)
+        database.upsert(frame(spark, [("a", 1, None), ("a", 2, 3.0)], columns), table)
+    with pytest.raises(DuplicateKeyError):
+        database.upsert(frame(spark, [("c", 1, 1.0), ("c", 1, 2.0)], columns), "keyed")
+    with pytest.raises(Exception, match="check constraint"):
+        database.upsert(frame(spark, [("b", 1, -1.0)], columns), "keyed")
+    assert database.primary_key(spark, "keyed") == ["PLACE", "CODE"]
+    assert tuples(database.read(spark, "keyed")) == [("a", 1, None), ("a", 2, 3), ("b", 1, 2)]
+    assert database.read(spark, "keyless").count() == 4
 
 
 def test_the_working_folder_comes_from_the_session_and_is_never_local_on_a_cluster():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert workspace.shared_folder(cluster({workspace.CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="all executors share"):

@@ -17,7 +17,9 @@ ROWS = 6000
 def skewed(spark, as_if_huge):
     """The null key holds a third of the rows, half of all values are tied at 0, and some are null."""
     rows = spark.range(0, ROWS, 1, 6).selectExpr(
-        "if(id % 3 = 0, NULL, id % 200) AS key", "id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 11 > 0 THEN id % 97 END AS value"
+        "if(id % 3 = 0, NULL, id % 200) AS key",
+        "id",
+        "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 11 > 0 THEN id % 97 END AS value",
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield rows
@@ -77,7 +79,10 @@ def test_salted_join(spark, skewed, how):
 
 def test_an_often_repeated_row_is_split_when_looking_for_new_rows(spark, as_if_huge):
     batch = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS note")
-    tiny = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1}
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    }
     with session_settings(spark, tiny):
         missing = rows_not_in(batch, spark.range(300_000).selectExpr("id AS key"))
         assert missing.toArrow().num_rows == 100_000
@@ -91,8 +96,8 @@ def test_first_rows_are_cut_before_every_shuffle_and_count_copies_once(skewed):
 
 
 def test_joining_histories_is_a_left_join(spark):
-    left = frame(spark, [("a", 1, "l1"), ("a", 3, "l3"), ("a", 4, "l4"), ("b", 4, "l5")], "key string, day int, l string")
-    right = frame(spark, [("a", 1, "r1"), ("a", 2, "r2"), ("a", 4, "r4"), ("c", 1, "r5")], "key string, day int, r string")
+    left = frame(spark, [("a", 1, 11), ("a", 3, 13), ("a", 4, 14), ("b", 4, 15)], "key string, day int, ours int")
+    right = frame(spark, [("a", 1, 21), ("a", 2, 22), ("a", 4, 24), ("c", 1, 25)], "key string, day int, theirs int")
     assert tuples(join_histories(left, right, "key", "day")) == tuples(left.join(right, ["key", "day"], "left"))
     with pytest.raises(ValueError, match="Both sides"):
         join_histories(left, left, "key", "day")

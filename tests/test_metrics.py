@@ -52,7 +52,8 @@ def test_error_quantiles(spark, awkward_dir):
     errors = {key: values.to_numpy() for key, values in points.groupby(["run_id", "split", "step"])["error"]}
     found = tuples(approx_error_quantiles(spark, awkward_dir))
     assert {row[:3]: row[3] for row in found} == {key: len(values) for key, values in errors.items()}
-    assert all(is_quantile(value, errors[row[:3]], share, 0.005) for row in found for share, value in zip((0.5, 0.9, 0.99), row[4:]))
+    for row in found:
+        assert all(is_quantile(value, errors[row[:3]], share, 0.005) for share, value in zip((0.5, 0.9, 0.99), row[4:]))
 
 
 def test_duplicate_rate(spark, awkward_dir):
@@ -65,6 +66,8 @@ def test_duplicate_rate(spark, awkward_dir):
 
 
 def test_sketches_keep_their_bounds_when_they_have_to_compress(spark):
-    rows = spark.range(0, 1_000_000, 1, 16).selectExpr("'g' AS g", "id % 700000 AS key", "double(id) AS pred", "0D AS actual")
+    rows = spark.range(0, 1_000_000, 1, 16).selectExpr(
+        "'g' AS g", "id % 700000 AS key", "double(id) AS pred", "0D AS actual"
+    )
     assert estimate_duplicates(rows, ["key"], ["g"]).first().approx_keys == approx(700_000, rel=0.02)
     assert error_quantiles(rows, ["g"], {"p99": 0.99}).first().p99 == approx(990_000, abs=1000)

@@ -15,10 +15,12 @@ from tickloom.plans.networks import WEIGHT_COLUMNS, attention_forecaster_trainin
 from tickloom.plans.series import Mode, Task
 from tickloom.sources.runs import RunStore
 
+PLAIN = Architecture(precision="float64", sparsity=None, distil=False, highway=False)
+STACKED = Architecture(precision="float64", sparsity=1, encoder_depths=(3, 2), decoder_depth=2)
 NETWORKS = [
     SharedLinear(13, 4),
-    AttentionNetwork(13, 6, 4, 2, 3, 3, Architecture(precision="float64", sparsity=None, distil=False, highway=False)),
-    AttentionNetwork(13, 6, 4, 2, 3, 1, Architecture(precision="float64", sparsity=1, encoder_depths=(3, 2), decoder_depth=2)),
+    AttentionNetwork(13, 6, 4, marks=2, inputs=3, outputs=3, architecture=PLAIN),
+    AttentionNetwork(13, 6, 4, marks=2, inputs=3, outputs=1, architecture=STACKED),
 ]
 
 
@@ -68,7 +70,8 @@ def test_history_describes_the_reloaded_best_checkpoint(spark, awkward_dir, tmp_
 def test_training_stops_after_three_epochs_without_improvement(spark, tiny_dir, tmp_path):
     overshooting = Schedule(rate_factor=lambda epoch: 1.0 if epoch == 1 else 1000.0)
     history = train_with_early_stopping(spark, tiny_dir, schedule=overshooting, runs=str(tmp_path))
-    assert tuples(history.select("epoch", "improved", "is_best")) == [(epoch, epoch == 1, epoch == 1) for epoch in (1, 2, 3, 4)]
+    only_the_first_improves = [(epoch, epoch == 1, epoch == 1) for epoch in (1, 2, 3, 4)]
+    assert tuples(history.select("epoch", "improved", "is_best")) == only_the_first_improves
     assert tuples(RunStore(spark, str(tmp_path)).load("checkpoints", "epoch int")) == [(1,)]
 
 
@@ -86,6 +89,7 @@ def test_attention_network_learns_held_out_waves_and_drops_no_sample(spark, tmp_
     data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[(1, None, "h")])
     task = Task(Mode.ALL_TO_ALL, 24, 6, 12, channels=["load_1", "temperature"])
     schedule = Schedule(learning_rate=0.01, epochs=3, batch_size=8)
-    result = attention_forecaster_training(spark, data_dir, task, Architecture(highway=highway), schedule).orderBy("series_id").collect()
+    metrics = attention_forecaster_training(spark, data_dir, task, Architecture(highway=highway), schedule)
+    result = metrics.orderBy("series_id").collect()
     assert [row.test_points for row in result] == [295 * 6 * 2, 295 * 6]
     assert all(row.mse < 0.3 * row.baseline_mse for row in result)

@@ -10,7 +10,8 @@ from tickloom.plans import features, prices, screens, series, strategy
 
 @pytest.fixture(autouse=True)
 def no_broadcast_by_size(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    with session_settings(spark, settings):
         yield
 
 
@@ -40,4 +41,5 @@ def test_leaders_and_versions_are_cut_before_their_shuffle(spark, sample_dir):
 def test_samples_are_sliced_in_the_step_that_generates_them(spark, tiny_dir, report):
     samples = report(spark, tiny_dir)
     samples.toArrow()
-    assert re.search(r"ResultQueryStage \d+\s+\+- \*\((\d+)\) Project .*slice.*\s+\+- \*\(\1\) Generate", plan_of(samples))
+    fused = r"ResultQueryStage \d+\s+\+- \*\((\d+)\) Project .*slice.*\s+\+- \*\(\1\) Generate"
+    assert re.search(fused, plan_of(samples))

@@ -36,7 +36,8 @@ def market(spark, tmp_path):
     listings, prices = [], []
     for number, (day, close) in enumerate(zip(DAYS, closes)):
         split = 5 if number <= CUT + 5 else 1
-        stocks = {"STEADY": (close, 500), "SPLIT": (close * split, 100 * split), "FROZEN": (closes[min(number, 100)], 500)}
+        stocks = {"STEADY": (close, 500), "SPLIT": (close * split, 100 * split)}
+        stocks["FROZEN"] = (closes[min(number, 100)], 500)
         if number > CUT + 2:
             stocks["NEW"] = (close + 1, 500)
         if not 300 < number < 400:
@@ -63,7 +64,8 @@ def test_incremental_runs_equal_a_full_run_even_after_a_stop(spark, database, ma
 
     new_days = len(DAYS) - CUT - 1
     appended = {"AFROZEN": new_days, "AGAP": new_days, "ANEW": new_days - 2, "ASPLIT": len(DAYS), "ASTEADY": new_days}
-    assert refresh_features(market, table, STAMPS[2], settings=SETTINGS) == RefreshResult("incremental", sum(appended.values()))
+    resumed = refresh_features(market, table, STAMPS[2], settings=SETTINGS)
+    assert resumed == RefreshResult("incremental", sum(appended.values()))
     assert refresh_features(market, table, STAMPS[3], settings=SETTINGS) == RefreshResult("none", 0)
     later_versions = table.rows().where(f"version_ts > TIMESTAMP_NTZ '{STAMPS[0]}'")
     assert dict(tuples(later_versions.groupBy("symbol").count())) == appended
@@ -91,7 +93,7 @@ def test_the_stored_table_describes_itself(spark, tiny_dir):
     described = {row.column_name: row for row in feature_table_describe(spark, tiny_dir).orderBy("position").collect()}
     features = run_duckdb(DAILY_FEATURES_FULL, tiny_dir)
     assert list(described) == features.column_names
-    assert [row.filled_rows for row in described.values()] == [len(values) - values.null_count for values in features.columns]
+    assert [row.filled_rows for row in described.values()] == [len(values.drop_null()) for values in features.columns]
     assert pd.Series([row.data_type for row in described.values()]).value_counts().to_dict() == {
         "decimal(18,3)": 75,
         "decimal(18,6)": 42,
@@ -104,5 +106,6 @@ def test_the_stored_table_describes_itself(spark, tiny_dir):
         "date": 2,
         "timestamp_ntz": 1,
     }
-    assert {name: row.key_position for name, row in described.items() if row.key_position} == {"trade_date": 1, "symbol": 2}
+    key = {name: row.key_position for name, row in described.items() if row.key_position}
+    assert key == {"trade_date": 1, "symbol": 2}
     assert [name for name, row in described.items() if row.is_version] == ["version_ts"]

@@ -23,7 +23,8 @@ def over(spark, values, formula_of) -> list:
 
 
 def panel_of(spark, closes, opens=None):
-    rows = [(date(2024, 1, 1) + timedelta(day), "S", *prices) for day, prices in enumerate(zip(opens or closes, closes))]
+    bars = enumerate(zip(opens or closes, closes))
+    rows = [(date(2024, 1, 1) + timedelta(day), "S", *prices) for day, prices in bars]
     return frame(spark, rows, "trade_date date, symbol string, adj_open double, adj_close double")
 
 
@@ -60,7 +61,8 @@ def test_any_lengths_equal_brute_force(spark, lengths):
             ("deviation", windows.deviation("x", length, sample=False), np.std),
         ):
             formulas[f"{name}_{length}"], expected[f"{name}_{length}"] = formula, function(frames, axis=2).ravel()
-    result = windows.select(frame(spark, rows, "key int, place int, x double"), formulas).orderBy("key", "place").toArrow()
+    histories = frame(spark, rows, "key int, place int, x double")
+    result = windows.select(histories, formulas).orderBy("key", "place").toArrow()
     for name, wanted in expected.items():
         np.testing.assert_allclose(result[name].to_numpy(), wanted, rtol=1e-12, err_msg=name)
 
@@ -90,7 +92,8 @@ def test_macd_warms_up_for_26_and_34_rows():
 
 def test_momentum_spans_batches_and_ignores_later_filters(spark):
     closes = np.random.default_rng(2).normal(100, 5, (20, 45))
-    rows = frame(spark, [(key, day, close) for (key, day), close in np.ndenumerate(closes)][::-1], "key int, day int, x double")
+    newest_first = [(key, day, close) for (key, day), close in np.ndenumerate(closes)][::-1]
+    rows = frame(spark, newest_first, "key int, day int, x double")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
         result = with_momentum(rows, "key", "day", "x", lagged=["rsi"]).where("day = 44")
         found = tuples(result.select("key", "macd_signal", "previous_rsi"))
@@ -108,7 +111,8 @@ def test_any_two_features_can_be_a_crossover_pair(spark):
 @pytest.mark.parametrize(("convention", "signal"), [(Convention.HOUSE, 0), (Convention.STANDARD, -1)])
 def test_only_the_standard_convention_signals_a_fall_out_of_the_bands(spark, convention, signal):
     features = Features(FeatureSettings(convention=convention))
-    assert column(features.select(panel_of(spark, [100] * 20 + [50]), ["trade_date", "bb_cross"]), "bb_cross")[-1] == signal
+    result = features.select(panel_of(spark, [100] * 20 + [50]), ["trade_date", "bb_cross"])
+    assert column(result, "bb_cross")[-1] == signal
 
 
 def test_annualized_returns(spark):

@@ -89,8 +89,8 @@ def test_rows_must_fit_the_tables_columns(spark, keyed):
 
 def test_without_a_key_an_upsert_appends_and_a_load_is_stored_once(spark, database):
     table, batch = create_table(spark, f"{database}.log", COLUMNS), frame(spark, STORED, COLUMNS)
-    counts = [table.upsert(batch), table.append(batch, "it's 1"), table.append(batch, "it's 1"), table.append(batch.limit(0))]
-    assert counts == [3, 3, 0, 0]
+    assert table.upsert(batch) == 3
+    assert [table.append(batch, "it's 1"), table.append(batch, "it's 1"), table.append(batch.limit(0))] == [3, 0, 0]
     assert tuples(table.current()) == sorted(STORED * 2)
 
 
@@ -152,7 +152,8 @@ def test_a_name_must_match_exactly_one_table(spark, database):
 
 def test_writing_a_run_again_replaces_only_that_run_and_only_when_finished(spark, tmp_path):
     def points(*runs):
-        return frame(spark, [{"run_id": run, "pred": pred, "actual": 1.0} for run, pred in runs], SCHEMAS["forecast_points"])
+        rows = [{"run_id": run, "pred": pred, "actual": 1.0} for run, pred in runs]
+        return frame(spark, rows, SCHEMAS["forecast_points"])
 
     store = RunStore(spark, str(tmp_path))
     archive_forecasts(points(("a", 2.0), ("a", 4.0), ("A", 5.0)), store)

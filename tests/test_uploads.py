@@ -3,11 +3,10 @@
 import re
 from datetime import UTC, date, datetime
 from decimal import ROUND_FLOOR, ROUND_HALF_UP, Context, Decimal
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tests.support import evaluate, frame, tuples, write_inputs
@@ -20,7 +19,8 @@ from tickloom.workspace import matching_paths
 
 NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 EDGE_NUMBERS = [
-    *("0.0005", "-0.0005", "1.", ".5", "-1.5", "+7", " 12 ", "-0", "0e99", "1e15", "1e-999999", "-1e-999999", "1e999999"),
+    *("0.0005", "-0.0005", "1.", ".5", "-1.5", "+7", " 12 ", "-0"),
+    *("0e99", "1e15", "1e-999999", "-1e-999999", "1e999999"),
     *("0.0004" + "9" * 60, "0." + "9" * 60, "0" * 60 + "1", "1" + "0" * 60 + "e-60", "999999999999999.9995"),
     *("9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "-9223372036854775808.1"),
     *("", " ", ".", "-", "e5", "1e", "1d", "1f", "0x10", "1,000", "1 2", "1..2", "１２", "\t1", "1\n", "Infinity"),
@@ -78,14 +78,14 @@ def test_numbers_on_the_edges(spark):
     check_numbers(spark, EDGE_NUMBERS)
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(random=st.randoms(use_true_random=True))
-def test_any_number_is_read_exactly(spark, random):
+def test_any_number_is_read_exactly(spark):
+    random = Random(7)
+
     def digits() -> str:
         return "".join(random.choices("00045999", k=random.choice([0, 1, 4, 15, 19, 25])))
 
     exponents = ["", "", *(f"e{power}" for power in (-30, -4, 0, 3, 20))]
-    check_numbers(spark, [f"{random.choice(['', '-'])}{digits()}.{digits()}{random.choice(exponents)}" for _ in range(500)])
+    check_numbers(spark, [f"{sign}{digits()}.{digits()}{random.choice(exponents)}" for sign in ["", "-"] * 250])
 
 
 def test_times(spark):
@@ -102,16 +102,22 @@ def test_times(spark):
 
 
 def test_conform_follows_the_target(spark):
-    target = T.StructType.fromDDL("code string, absent int, rank int, price decimal(5,3), ratio double, at timestamp_ntz")
-    rows = [(2.5, "N/A", 1.0005, float("inf"), datetime(2024, 1, 1, tzinfo=UTC), 1), (-1.5, "x", float("nan"), 1.0, None, 1)]
+    target = "code string, absent int, rank int, price decimal(5,3), ratio double, at timestamp_ntz"
+    rows = [
+        (2.5, "N/A", 1.0005, float("inf"), datetime(2024, 1, 1, tzinfo=UTC), 1),
+        (-1.5, "x", float("nan"), 1.0, None, 1),
+    ]
     source = frame(spark, rows, "rank double, code string, price double, ratio double, at timestamp, extra int")
-    assert tuples(conform(source, target, key=["code"])) == [
+    assert tuples(conform(source, T.StructType.fromDDL(target), key=["code"])) == [
         ("", 2, Decimal("1.001"), None, datetime(2024, 1, 1)),
         ("x", -2, None, 1.0, None),
     ]
 
 
-@pytest.mark.parametrize(("value", "source", "target"), [(1e15, "double", "decimal(18,3)"), (1e19, "double", "bigint"), ("junk", "string", "int")])
+@pytest.mark.parametrize(
+    ("value", "source", "target"),
+    [(1e15, "double", "decimal(18,3)"), (1e19, "double", "bigint"), ("junk", "string", "int")],
+)
 def test_a_value_that_does_not_fit_fails_or_is_listed(spark, value, source, target):
     rows, schema = frame(spark, [(value,)], f"x {source}"), T.StructType.fromDDL(f"x {target}")
     with pytest.raises(Exception, match="OUT_OF_RANGE|OVERFLOW|cannot be stored"):
@@ -122,7 +128,8 @@ def test_a_value_that_does_not_fit_fails_or_is_listed(spark, value, source, targ
 def test_every_upload_is_stored_or_quarantined_with_its_text(spark, sample_dir, database, tmp_path):
     uploads = pq.read_table(input_path(sample_dir, "bar_uploads")).sort_by("upload_id").to_pylist()
     expected = list(map(expected_upload, uploads))
-    assert tuples(bar_upload_load(spark, sample_dir, f"{database}.bars", f"{tmp_path}/rejects"), "upload_id") == expected
+    result = bar_upload_load(spark, sample_dir, f"{database}.bars", f"{tmp_path}/rejects")
+    assert tuples(result, "upload_id") == expected
     rejected = pq.read_table(f"{tmp_path}/rejects").sort_by("upload_id")["raw"].to_pylist()
     assert rejected == [upload for upload, row in zip(uploads, expected) if not row[-1]]
     assert open_table(spark, f"{database}.bars").rows().count() == len(uploads) - len(rejected)

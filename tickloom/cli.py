@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import plans, streaming
 from tickloom.functions.finance import Convention
 from tickloom.operators.splits import FixedSplit, RatioSplit
-from tickloom.plans import csv_files, experiments, forecasts, networks, refresh, series, strategy
+from tickloom.plans import csv_files, experiments, future, networks, refresh, series, strategy
 from tickloom.plans.features import FeatureSettings
 from tickloom.plans.market import Market
 from tickloom.session import build_session
@@ -21,6 +21,7 @@ from tickloom.sources.runs import RunStore
 
 SPLIT_RULES = {"ratio": RatioSplit(), "fixed": FixedSplit()}
 EXPERIMENTS = {"linear": experiments.forecast_experiment, "attention": networks.attention_forecaster_training}
+FORECASTS = {"linear": future.experiment_future, "attention": future.attention_future}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -30,7 +31,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()
-                if [given.name for given in parameters if given.default is given.empty] == ["spark", "data_dir"]:
+                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+                if required == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = function
     return found
 
@@ -71,8 +73,7 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    task = series.Task(series.Mode.TARGET_ONLY, options.seq_len, options.pred_len, 0, options.target)
-    return forecasts.forecast_future(spark, options.data, task, options.output)
+    return FORECASTS[options.model](spark, options.data, _task(options), options.output)
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -119,7 +120,6 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--mode", type=series.Mode, choices=list(series.Mode), default=task.mode)
         options.add_argument("--channels", nargs="+", default=task.channels)
         options.add_argument("--label-len", type=int, default=task.label_len, help="input rows that start the decoder")
-        options.add_argument("--split", choices=SPLIT_RULES, default="ratio")
         return with_lengths(options)
 
     daily = command("daily", _daily, "bring the feature table up to date", needs_output=False)
@@ -139,8 +139,12 @@ def _parser() -> argparse.ArgumentParser:
 
     experiment = with_task(command("experiment", _experiment, "fit, choose and score a forecaster"))
     experiment.add_argument("--model", choices=EXPERIMENTS, default="linear")
+    for splitting in (dataset, experiment):
+        splitting.add_argument("--split", choices=SPLIT_RULES, default="ratio")
+
+    forecast = with_task(command("forecast", _forecast, "predict past each series' end with an experiment's model"))
+    forecast.add_argument("--model", choices=FORECASTS, default="linear")
 
-    with_lengths(command("forecast", _forecast, "predict past the end of every series"))
     command("load-csv", _load_csv, "load a folder of CSV series").add_argument("--target", default=csv_files.CSV_TARGET)
     with_lengths(command("forecast-csv", _forecast_csv, "forecast a folder of CSV series"), csv_files.CSV_TARGET)
 

@@ -77,7 +77,9 @@ class AttentionNetwork:
 class _Pass:
     """One pass over a batch. Layers take their matrices from the flat weights in the order in which they run."""
 
-    def __init__(self, network: AttentionNetwork, weights: np.ndarray | None, random: np.random.Generator, training: bool):
+    def __init__(
+        self, network: AttentionNetwork, weights: np.ndarray | None, random: np.random.Generator, training: bool
+    ):
         self.network, self.shape, self.random, self.training = network, network.architecture, random, training
         self.unused = weights
         self.matrices: list[np.ndarray] = []
@@ -98,7 +100,8 @@ class _Pass:
                 decoder.append(partial(_last_rows, net.pred_len))
             decoder.append(self._residual(partial(self._cross_attention, memory, memory_gradient)))
             decoder.append(self._residual(self._feed_forward))
-        preds, back_decoder = _chain(rows[:, net.seq_len - net.label_len :], *decoder, self._dense(net.outputs, gain=0.1))
+        decoder.append(self._dense(net.outputs, gain=0.1))
+        preds, back_decoder = _chain(rows[:, net.seq_len - net.label_len :], *decoder)
         if self.shape.highway:
             direct, back_highway = self._dense(net.pred_len, gain=0)(past[:, :, -net.outputs :].swapaxes(1, 2))
             preds = preds + direct.swapaxes(1, 2)
@@ -152,8 +155,9 @@ class _Pass:
     def _drop(self, x: np.ndarray) -> Traced:
         if not (self.training and self.shape.dropout):
             return x, lambda gradient: gradient
-        kept = (self.random.random(x.shape, np.float32) >= self.shape.dropout).astype(x.dtype) / (1 - self.shape.dropout)
-        return x * kept, lambda gradient: gradient * kept
+        kept = self.random.random(x.shape, np.float32) >= self.shape.dropout
+        factors = kept.astype(x.dtype) / (1 - self.shape.dropout)
+        return x * factors, lambda gradient: gradient * factors
 
     def _residual(self, inner: Layer) -> Layer:
         def added(x: np.ndarray) -> Traced:
@@ -190,7 +194,8 @@ class _Pass:
     def _heads(self, x: np.ndarray) -> Traced:
         """A projection, arranged as (case, head, row, value)."""
         y, backward = self._dense(self.shape.width)(x)
-        return y.reshape(*y.shape[:2], self.shape.heads, -1).swapaxes(1, 2), lambda gradient: backward(gradient.swapaxes(1, 2))
+        by_head = y.reshape(*y.shape[:2], self.shape.heads, -1).swapaxes(1, 2)
+        return by_head, lambda gradient: backward(gradient.swapaxes(1, 2))
 
     def _join_heads(self, x: np.ndarray) -> Traced:
         by_row = x.swapaxes(1, 2)
@@ -293,7 +298,8 @@ def _with_neighbours(x: np.ndarray) -> Traced:
     shifts = (1, 0, -1)
 
     def backward(gradient: np.ndarray) -> np.ndarray:
-        return sum(np.roll(part, -shift, axis=1) for part, shift in zip(np.split(gradient, len(shifts), axis=2), shifts))
+        parts = np.split(gradient, len(shifts), axis=2)
+        return sum(np.roll(part, -shift, axis=1) for part, shift in zip(parts, shifts))
 
     return np.concatenate([np.roll(x, shift, axis=1) for shift in shifts], axis=2), backward
 

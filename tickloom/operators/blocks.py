@@ -116,7 +116,8 @@ def _records(batch: pa.RecordBatch) -> Iterator[Record]:
 
 def _batch(record: Record, schema: pa.Schema) -> pa.RecordBatch:
     values = {field.name: np.asarray(record[field.name]) for field in schema}
-    count = next((len(values[field.name]) for field in schema if values[field.name].ndim > pa.types.is_list(field.type)), 1)
+    per_row = [values[field.name] for field in schema if values[field.name].ndim > pa.types.is_list(field.type)]
+    count = len(per_row[0]) if per_row else 1
     columns = []
     for field in schema:
         value = values[field.name]

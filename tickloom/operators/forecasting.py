@@ -111,8 +111,8 @@ def fit_candidates(blocks: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     tasks = shuffle_partitions(blocks.sparkSession)
     moments = map_records(blocks.where("first_row < train_end").drop("times"), measure, _MOMENTS)
     if tasks > MAX_MOMENTS_PER_SUM:
-        lanes = moments.withColumn("_lane", F.pmod(F.spark_partition_id(), isqrt(tasks)))
-        moments = map_records(lanes.repartition(*MODEL_KEY, "_lane").sortWithinPartitions(*MODEL_KEY), _add_up, _MOMENTS)
+        lanes = moments.repartition(*MODEL_KEY, F.pmod(F.spark_partition_id(), isqrt(tasks)))
+        moments = map_records(lanes.sortWithinPartitions(*MODEL_KEY), _add_up, _MOMENTS)
     return map_records(moments.repartition(tasks, *MODEL_KEY).sortWithinPartitions(*MODEL_KEY), solve, MODEL_COLUMNS)
 
 
@@ -127,22 +127,25 @@ def split_errors(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
                 cases += len(starts)
                 sums += np.vdot(actuals, actuals), np.vdot(errors, errors), np.abs(errors, out=errors).sum()
             if cases:
-                yield pair | {"cases": cases, "sums": sums}
-
-    sums = f"{_KEY_COLUMNS}, penalty double, pred_len int, cases bigint, sums array<double>"
-    means = {name: f"sum(sums[{place}]) / sum(cases * pred_len)" for place, name in enumerate(("baseline_mse", "mse", "mae"))}
-    return (
-        map_records(_paired(blocks.drop("times"), models, split), measure, sums)
-        .groupBy(*MODEL_KEY, "penalty")
-        .agg(*aggregates({"cases": "sum(cases)", "points": "sum(cases * pred_len)"} | means))
-    )
+                yield pair | {"cases": cases, "points": cases * pair["pred_len"], "sums": sums}
+
+    columns = f"{_KEY_COLUMNS}, penalty double, cases bigint, points bigint, sums array<double>"
+    totals = {
+        "cases": "sum(cases)",
+        "points": "sum(points)",
+        "baseline_mse": "sum(sums[0]) / sum(points)",
+        "mse": "sum(sums[1]) / sum(points)",
+        "mae": "sum(sums[2]) / sum(points)",
+    }
+    per_block = map_records(_paired(blocks.drop("times"), models, split), measure, columns)
+    return per_block.groupBy(*_CANDIDATE_KEY).agg(*aggregates(totals))
 
 
 def validate(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each candidate's key and `penalty` with its `val_cases` and `val_mse`, and whether it is the `chosen` one."""
-    errors = split_errors(blocks, candidates, "val")
+    errors = split_errors(blocks, candidates, "val").selectExpr(*_CANDIDATE_KEY, "cases AS val_cases", "mse AS val_mse")
     scored = candidates.select(*_CANDIDATE_KEY).join(errors, _CANDIDATE_KEY, "left")
-    return mark_best(scored.selectExpr(*_CANDIDATE_KEY, "cases AS val_cases", "mse AS val_mse"), MODEL_KEY, "val_mse", "penalty")
+    return mark_best(scored, MODEL_KEY, "val_mse", "penalty")
 
 
 def chosen_models(candidates: DataFrame, validated: DataFrame) -> DataFrame:
@@ -192,7 +195,8 @@ def _forecaster(model: Record) -> LagRidge | StationaryRidge:
 def _block_moments(block: Record, fits: Sequence[Fit]) -> Iterator[Record]:
     train_rows = scaled_rows(block)[: block["train_end"] - block["first_row"]]
     for fit in fits:
-        if (fit.channels is None or block["channel"] in fit.channels) and block["train_end"] >= fit.seq_len + fit.pred_len:
+        is_wanted = fit.channels is None or block["channel"] in fit.channels
+        if is_wanted and block["train_end"] >= fit.seq_len + fit.pred_len:
             starts = case_starts(block, ~np.isnan(train_rows[:, -1]), "train", fit.seq_len, fit.pred_len)
             moments = _forecaster(vars(fit)).moments(train_rows, starts, block["owned"])
             yield block | {"run_id": fit.run_id, "train_cases": len(starts), "moments": moments}

@@ -64,11 +64,16 @@ def large_groups(df: DataFrame, keys: Sequence[str], min_rows: int | None = None
     if max(largest["_rows"].to_pylist()) <= share:
         return None
     large = spark.createDataFrame(largest, sizes.schema).where(f"_rows > {share}")
-    return F.broadcast(large.selectExpr(*map(quoted, keys), f"int(ceil({PIECES_PER_TASK} * _rows / {share})) AS _pieces"))
+    pieces = f"int(ceil({PIECES_PER_TASK} * _rows / {share}))"
+    return F.broadcast(large.selectExpr(*map(quoted, keys), f"{pieces} AS _pieces"))
 
 
 def by_group_size(
-    df: DataFrame, keys: Sequence[str], in_one_task: Transform, across_tasks: Transform, sized_by: DataFrame | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Transform,
+    across_tasks: Transform,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Send ordinary groups the cheap way and large groups the splittable way, and put the results together.
 

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions.text import name_list, quoted
-from tickloom.operators.columns import aggregates, aliased, with_formulas
+from tickloom.operators.columns import aggregates, with_formulas
 from tickloom.operators.joins import join_per_key
 
 IS_SCORED = "pred IS NOT NULL AND actual IS NOT NULL"
+ERROR_MEANS = {"mae": "avg(abs(error))", "mse": "avg(error * error)", "rmse": "sqrt(avg(error * error))"}
 HEADLINE_METRICS = ("mae", "mse", "rmse", "mape", "mspe")
 # Errors this close to the lowest, relatively, tie with it.
 TIE_TOLERANCE = 1e-9
@@ -27,9 +28,7 @@ def error_metrics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     measures = {
         "points": "count(error)",
         "skipped": "count(*) - count(error)",
-        "mae": "avg(abs(error))",
-        "mse": "avg(error * error)",
-        "rmse": "sqrt(avg(error * error))",
+        **ERROR_MEANS,
         "mape": f"if(any(actual = 0), NULL, avg(abs({relative})))",
         "mspe": f"if(any(actual = 0), NULL, avg({relative} * {relative}))",
         "rse": "if(min(actual) < max(actual), try_divide(sqrt(avg(error * error)), stddev_pop(actual)), NULL)",
@@ -64,9 +63,9 @@ def step_correlation(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def error_quantiles(points: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group, the count of `points` and the named quantiles of the absolute error, from mergeable sketches."""
     shares = ", ".join(f"{share!r}D" for share in quantiles.values())
-    summary = {"points": "count(*)", "errors": f"percentile_approx(abs(pred - actual), array({shares}), {QUANTILE_ACCURACY})"}
-    grouped = points.where(IS_SCORED).groupBy(*keys).agg(*aggregates(summary))
-    return grouped.selectExpr(*keys, "points", *aliased({name: f"errors[{place}]" for place, name in enumerate(quantiles)}))
+    errors = f"percentile_approx(abs(pred - actual), array({shares}), {QUANTILE_ACCURACY})"
+    summary = {"points": "count(*)"} | {name: f"{errors}[{place}]" for place, name in enumerate(quantiles)}
+    return points.where(IS_SCORED).groupBy(*keys).agg(*aggregates(summary))
 
 
 def mark_best(candidates: DataFrame, keys: Sequence[str], error: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import literal, name_list, quoted
-from tickloom.operators.columns import aggregates, aliased
+from tickloom.operators.columns import aggregates, aliased, with_formulas
 from tickloom.operators.joins import PIECES_PER_TASK, by_group_size, join_null_safe, join_per_key
 from tickloom.session import shuffle_partitions
 from tickloom.workspace import materialize
@@ -86,7 +86,7 @@ def with_average_ranks(
             whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
             rank = f"if({value} IS NULL, NULL, (rank() OVER ({ordered}) + count(*) OVER ({ordered})) / 2)"
             ranked = rows.selectExpr("*", *aliased({name: rank, "_count": f"count({value}) OVER ({whole})"}))
-            rows = ranked.selectExpr("* EXCEPT (_count)", *aliased({f"{name}_pct": f"try_divide({quoted(name)}, _count)"}))
+            rows = with_formulas(ranked, {f"{name}_pct": f"try_divide({quoted(name)}, _count)"}).drop("_count")
         return rows
 
     def across_tasks(rows: DataFrame) -> DataFrame:

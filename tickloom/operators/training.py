@@ -25,7 +25,11 @@ ADAM_EPSILON = 1e-8
 
 
 class Network(Protocol):
-    """A model with one flat weight vector. Windows are (case, row, column); the last `outputs` columns are predicted."""
+    """A model with one flat weight vector.
+
+    Windows are indexed by (case, row, column), and the last `outputs` columns are predicted. Unless the model
+    `accepts_gaps`, it only gets windows without nulls.
+    """
 
     seq_len: int
     pred_len: int
@@ -189,7 +193,11 @@ def _errors(blocks: DataFrame, network: Network, weights: np.ndarray, splits: Se
             if total[1]:
                 yield {"split": split, "sums": np.where(np.isnan(total), np.inf, total)}
 
-    means = {"cases": "bigint(sum(sums[0]))", "mse": "sum(sums[2]) / sum(sums[1])", "baseline": "sum(sums[3]) / sum(sums[1])"}
+    means = {
+        "cases": "bigint(sum(sums[0]))",
+        "mse": "sum(sums[2]) / sum(sums[1])",
+        "baseline": "sum(sums[3]) / sum(sums[1])",
+    }
     sums = map_records(blocks.where("first_row < val_end").drop("times"), measure, "split string, sums array<double>")
     return {row.split: row for row in sums.groupBy("split").agg(*aggregates(means)).collect()}
 

@@ -43,7 +43,10 @@ def forecast_files(
     fit = Fit(f"ridge_csv_in{seq_len}_out{pred_len}", "ridge", seq_len, pred_len, PENALTIES)
     attempt = store.new_attempt()
     identities = files.headers.selectExpr(
-        f"{literal(fit.run_id)} AS run_id", "file", "monotonically_increasing_id() AS series_id", "width - 1 AS channels"
+        f"{literal(fit.run_id)} AS run_id",
+        "file",
+        "monotonically_increasing_id() AS series_id",
+        "width - 1 AS channels",
     )
     identities = attempt.save("files", identities).drop("run_id")
     blocks = _blocks(files, identities, seq_len + pred_len, rule)
@@ -92,9 +95,10 @@ def _blocks(files: CsvSeries, identities: DataFrame, window: int, rule: RatioSpl
     packed = materialize(packed.withColumnRenamed("series_id", "file"))
 
     own_train_rows = "slice(`values`, 1, int(greatest(least(owned, train_end - first_row), 0)))"
-    cells = packed.selectExpr("file", f"explode({own_train_rows}) AS row").selectExpr("file", "posexplode(row) AS (place, x)")
     statistics = (
-        cells.groupBy("file", "place")
+        packed.selectExpr("file", f"explode({own_train_rows}) AS row")
+        .selectExpr("file", "posexplode(row) AS (place, x)")
+        .groupBy("file", "place")
         .agg(*aggregates(exact_statistics("avg(x)", "stddev_pop(x)", "min(x)", "max(x)")))
         .groupBy("file")
         .agg(*aggregates({"each": "sort_array(collect_list(struct(place, mean, deviation)))"}))

@@ -52,9 +52,15 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series, the run with the lowest validation error, and that run's test error."""
-    errors = {f"{split}_mse": f"avg(power(pred - actual, 2)) FILTER (WHERE split = '{split}')" for split in ("val", "test")}
-    runs = read_input(spark, data_dir, "forecast_points").groupBy("series_id", "run_id").agg(*aggregates(errors))
-    candidates = runs.where("val_mse IS NOT NULL").selectExpr("*", "int(count(*) OVER (PARTITION BY series_id)) AS candidates")
+    mse = "avg(power(pred - actual, 2))"
+    errors = {"val_mse": f"{mse} FILTER (WHERE split = 'val')", "test_mse": f"{mse} FILTER (WHERE split = 'test')"}
+    candidates = (
+        read_input(spark, data_dir, "forecast_points")
+        .groupBy("series_id", "run_id")
+        .agg(*aggregates(errors))
+        .where("val_mse IS NOT NULL")
+        .selectExpr("*", "int(count(*) OVER (PARTITION BY series_id)) AS candidates")
+    )
     best = mark_best(candidates, ["series_id"], "val_mse", "run_id").where("chosen")
     return best.select("series_id", "run_id", "candidates", *errors)
 

@@ -32,6 +32,8 @@ BENCHMARK_TASKS = (
     *(Task(Mode.TARGET_ONLY, 720, pred_len) for pred_len in (24, 48, 168, 336, 720)),
 )
 
+_GRID_METRICS = ("baseline_mse", "mae", "mse")
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -45,7 +47,8 @@ class Experiment:
     def fit(self) -> Fit:
         task = self.task
         family = "ridge" if task.mode == Mode.ALL_TO_TARGET else "stationary"
-        return Fit(f"{family}_{task.name}_{self.repeat}", family, task.seq_len, task.pred_len, self.penalties, task.outputs)
+        run_id = f"{family}_{task.name}_{self.repeat}"
+        return Fit(run_id, family, task.seq_len, task.pred_len, self.penalties, task.outputs)
 
 
 def experiment_blocks(series: Series, tasks: Sequence[Task]) -> DataFrame:
@@ -100,16 +103,21 @@ def experiment_grid(
     for task in tasks:
         block_kind = tuple(task.inputs) if task.mode == Mode.ALL_TO_TARGET else ()
         sharing.setdefault(block_kind, []).extend(Experiment(task, repeat) for repeat in range(repeats))
-    metrics = reduce(lambda left, right: left.unionByName(right), (_run_together(series, group, store) for group in sharing.values()))
-    over_repeats = {"test_points": "max(test_points)"} | {name: f"avg({name})" for name in ("baseline_mse", "mae", "mse")}
-    return metrics.groupBy("mode", "target", "seq_len", "pred_len", "series_id").agg(*aggregates(over_repeats)).drop("target")
+    groups = [_run_together(series, group, store) for group in sharing.values()]
+    over_repeats = {"test_points": "max(test_points)"} | {name: f"avg({name})" for name in _GRID_METRICS}
+    return (
+        reduce(lambda left, right: left.unionByName(right), groups)
+        .groupBy("mode", "target", "seq_len", "pred_len", "series_id")
+        .agg(*aggregates(over_repeats))
+        .drop("target")
+    )
 
 
 def _run_together(series: Series, experiments: Sequence[Experiment], store: RunStore) -> DataFrame:
     tasks = {experiment.fit.run_id: experiment.task for experiment in experiments}
     blocks, attempt = experiment_blocks(series, list(tasks.values())), store.new_attempt()
     models = fit_and_choose(blocks, [experiment.fit for experiment in experiments], attempt)
-    pooled = {name: f"sum({name} * points) / sum(points)" for name in ("baseline_mse", "mae", "mse")}
+    pooled = {name: f"sum({name} * points) / sum(points)" for name in _GRID_METRICS}
     settings = " ".join(
         f"""WHEN {literal(run_id)} THEN struct('{task.mode}' AS mode, {literal(task.target)} AS target,
             {task.seq_len} AS seq_len, {task.pred_len} AS pred_len)"""

@@ -33,6 +33,11 @@ CROSSOVERS = {
 MARKET_SHARES = ("value_to_mkt_cap", "value_to_mkt_value", "value_to_total_cap", "value_to_total_value")
 STOCHASTIC_LINES = ("fast_k", "fast_d", "slow_k", "slow_d")
 BANDS = ("bb_mid", "bb_upper", "bb_lower")
+# The features that exist once per window length.
+PRICE_MEANS = ("close_ma_{}", "close_ma_{}_disparity")
+ACTIVITY_MEANS = ("volume_ma_{}", "volume_sum_{}", "cap_ma_{}", "value_ma_{}", "value_sum_{}")
+RETURNS = ("ret_{}", "excess_ret_{}", "volatility_{}")
+YEARLY_RETURNS = ("ret_{}_ann", "volatility_{}_ann", "sharpe_{}")
 
 
 @dataclass(frozen=True)
@@ -74,19 +79,21 @@ class FeatureSettings:
             *("cap", "cap_rank", "cap_rank_pct"),
             *("market", "par", "adj_par", "shares", "adj_shares"),
             *("section", "listing_date", "days_listed", "security_type", "share_class"),
-            *self.per_length("close_ma_{}", "close_ma_{}_disparity"),
+            *self.per_length(*PRICE_MEANS),
             *self.extremes,
-            *self.per_length("volume_ma_{}", "volume_sum_{}", "cap_ma_{}", "value_ma_{}", "value_sum_{}"),
-            *self.per_length("ret_{}", "excess_ret_{}", "volatility_{}", "ret_{}_ann", "volatility_{}_ann", "sharpe_{}"),
+            *self.per_length(*ACTIVITY_MEANS, *RETURNS, *YEARLY_RETURNS),
             *("volume_surge_1", "volume_surge_5", "turnover_1", "turnover_5"),
             *(*MOMENTUM_LINES, *STOCHASTIC_LINES, *BANDS, *self.signals),
         ]
 
 
+DEFAULT_FEATURES = FeatureSettings()
+
+
 class Features:
     """The formulas of all features, by name. Reports can build further ones from them with `windows`."""
 
-    def __init__(self, settings: FeatureSettings = FeatureSettings()):
+    def __init__(self, settings: FeatureSettings = DEFAULT_FEATURES):
         self.settings = settings
         self.windows = TrailingWindows("symbol", "trade_date")
         self.formulas = self._against_market()
@@ -125,11 +132,11 @@ class Features:
         return crossover(side, side_of(*before))
 
     def _against_market(self) -> dict[str, str]:
-        standard = self.settings.convention == Convention.STANDARD
+        until = None if self.settings.convention == Convention.STANDARD else self.settings.run_date
         return {
             "excess_ret": "ret - mkt_ret",
             **{name: percent_of("traded_value", name.removeprefix("value_to_")) for name in MARKET_SHARES},
-            "days_listed": "bigint(datediff(trade_date, listing_date))" if standard else days_listed(self.settings.run_date),
+            "days_listed": days_listed(until),
         }
 
     def _averages(self, length: int) -> dict[str, str]:
@@ -222,30 +229,27 @@ def full_history(market: Market, settings: FeatureSettings, stamp: datetime, nam
     return feature_rows(replace(market, prices=market.ranked_bars()).panel(), settings, stamp, names)
 
 
-def daily_features_full(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def daily_features_full(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """The whole feature table, 145 columns per stock and session by default, stamped with the run date."""
     return full_history(Market.read(spark, data_dir), settings, datetime.combine(settings.run_date, time()))
 
 
 def market_relative_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's return against its market's, and its traded value as a share of one and of both markets."""
-    return _report(spark, data_dir, FeatureSettings(), ["market", "excess_ret", *MARKET_SHARES])
+    return _report(spark, data_dir, DEFAULT_FEATURES, ["market", "excess_ret", *MARKET_SHARES])
 
 
-def moving_averages(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def moving_averages(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Rolling means and sums of price, volume, cap and traded value, and the close as a percentage of its mean."""
-    prices = settings.per_length("close_ma_{}", "close_ma_{}_disparity")
-    activity = settings.per_length("volume_ma_{}", "volume_sum_{}", "cap_ma_{}", "value_ma_{}", "value_sum_{}")
-    return _report(spark, data_dir, settings, prices + activity)
+    return _report(spark, data_dir, settings, settings.per_length(*PRICE_MEANS, *ACTIVITY_MEANS))
 
 
-def rolling_return_risk(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def rolling_return_risk(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Compounded and excess returns, volatility, their yearly forms and the Sharpe ratio."""
-    patterns = ("ret_{}", "excess_ret_{}", "volatility_{}", "ret_{}_ann", "volatility_{}_ann", "sharpe_{}")
-    return _report(spark, data_dir, settings, settings.per_length(*patterns))
+    return _report(spark, data_dir, settings, settings.per_length(*RETURNS, *YEARLY_RETURNS))
 
 
-def rolling_high_low(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def rolling_high_low(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Yearly highs and lows, and the close as a percentage of each."""
     return _report(spark, data_dir, settings, settings.extremes)
 
@@ -253,30 +257,32 @@ def rolling_high_low(spark: SparkSession, data_dir: str, settings: FeatureSettin
 def liquidity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume surges, turnover and the growth of traded value, where 100 means unchanged."""
     names = ["volume_surge_1", "volume_surge_5", "turnover_1", "turnover_5", "value_vs_prev", "value_vs_ma5"]
-    return _report(spark, data_dir, FeatureSettings(), names)
+    return _report(spark, data_dir, DEFAULT_FEATURES, names)
 
 
-def macd_lines(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def macd_lines(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """The MACD line, its signal line and their difference over each stock's whole adjusted history."""
     return _report(spark, data_dir, settings, ["macd", "macd_signal", "macd_hist"])
 
 
-def relative_strength(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def relative_strength(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Wilder's relative strength index of the adjusted close."""
     return _report(spark, data_dir, settings, ["rsi"])
 
 
-def stochastic_oscillator(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def stochastic_oscillator(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
+) -> DataFrame:
     """Where the close stands in its recent range, raw and smoothed once and twice."""
     return _report(spark, data_dir, settings, STOCHASTIC_LINES)
 
 
-def bollinger_breakout(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def bollinger_breakout(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Bollinger bands, and the signal for a close that breaks out of wide ones."""
     return _report(spark, data_dir, settings, [*BANDS, "bb_cross"])
 
 
-def crossover_signals(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def crossover_signals(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Golden (1) and dead (-1) crosses of the settings' line pairs, which may be any two features."""
     return _report(spark, data_dir, settings, list(settings.crossovers))
 
@@ -284,8 +290,7 @@ def crossover_signals(spark: SparkSession, data_dir: str, settings: FeatureSetti
 def textbook_convention_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features whose house formulas depart from the textbook, computed the textbook way."""
     settings = FeatureSettings(convention=Convention.STANDARD)
-    yearly = settings.per_length("ret_{}_ann", "volatility_{}_ann", "sharpe_{}")
-    return _report(spark, data_dir, settings, [*yearly, "bb_cross", "days_listed"])
+    return _report(spark, data_dir, settings, [*settings.per_length(*YEARLY_RETURNS), "bb_cross", "days_listed"])
 
 
 def _report(spark: SparkSession, data_dir: str, settings: FeatureSettings, names: Sequence[str]) -> DataFrame:

@@ -1,20 +1,15 @@
-"""The per-series ridge forecaster on lags and time features: fitting, choosing its penalty, scoring and forecasting."""
+"""The per-series ridge forecaster on lags and time features: fitting it, choosing its penalty and scoring it."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.text import literal, literal_list, quoted
-from tickloom.operators.columns import aggregates
 from tickloom.operators.forecasting import (
     MODEL_COLUMNS,
     Fit,
     chosen_models,
     fit_candidates,
     model_blocks,
-    predict_ahead,
     predict_split,
     validate,
 )
@@ -23,8 +18,6 @@ from tickloom.plans.series import Mode, Series, Task
 from tickloom.sources.runs import RunStore
 from tickloom.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 TARGET_TASK = Task(Mode.TARGET_ONLY)
 DEFAULT_PENALTY = 10.0
 
@@ -39,7 +32,7 @@ def ridge_blocks(series: Series, task: Task) -> DataFrame:
     return model_blocks(numbered, [task.target], task.window, series.frequencies.fields_or_none("ts"))
 
 
-def fit_ridge(blocks: DataFrame, task: Task, penalties: Sequence[float]) -> DataFrame:
+def fit_ridge(blocks: DataFrame, task: Task, penalties: Sequence[float] = (DEFAULT_PENALTY,)) -> DataFrame:
     return fit_candidates(blocks, [Fit(ridge_run(task), "ridge", task.seq_len, task.pred_len, penalties)])
 
 
@@ -55,60 +48,12 @@ def load_models(store: RunStore, task: Task) -> DataFrame:
     return store.load("models", MODEL_COLUMNS, ridge_run(task))
 
 
-def latest_windows(series: Series, task: Task) -> DataFrame:
-    """Per series, its `origin`, its `freq`, and its last input window laid out like the `values` of `ridge_blocks`."""
-    target = quoted(task.target)
-    latest = replace(series, readings=series.readings.select("series_id", "ts", target)).latest(task.seq_len)
-    row_values = f"{series.frequencies.fields_or_none('row.ts')} || array(row.{target})"
-    return (
-        latest.groupBy("series_id")
-        .agg(*aggregates({"rows": f"sort_array(collect_list(struct(ts, {target})))", "origin": "max(ts)"}))
-        .join(series.catalog.select("series_id", "freq"), "series_id", "left")
-        .selectExpr(
-            "* EXCEPT (rows)",
-            f"{literal(task.target)} AS channel",
-            f"flatten(transform(rows, row -> {row_values})) AS `values`",
-        )
-    )
-
-
-def forecast_ahead(series: Series, models: DataFrame, task: Task, store: RunStore) -> DataFrame:
-    """Predict the periods after each series' end, and save the `forecasts` and the `skipped` series with a reason.
-
-    They form a run of their own, so that new forecasts replace the last ones and leave the models alone.
-    """
-    run_id, attempt = f"future_{task.name}", store.new_attempt()
-    tails = materialize(latest_windows(series, task))
-    has_frequency = f"coalesce(freq IN ({literal_list(series.frequencies.with_fields())}), false)"
-    horizons = predict_ahead(tails.where(has_frequency), models, "origin timestamp_ntz, freq string")
-    forecasts = horizons.selectExpr("*", "explode(sequence(1, size(preds))) AS step").selectExpr(
-        f"{literal(run_id)} AS run_id",
-        "series_id",
-        "step",
-        "origin",
-        f"{series.frequencies.later('origin', 'step')} AS ts",
-        "scaled_preds[step - 1] AS scaled_pred",
-        "preds[step - 1] AS pred",
-    )
-    saved = attempt.save("forecasts", forecasts)
-
-    reason = f"""CASE
-        WHEN NOT {has_frequency} THEN 'no supported frequency'
-        WHEN train_cases IS NULL THEN 'no model'
-        ELSE 'incomplete last window' END"""
-    skipped = (
-        tails.join(saved.where("step = 1"), "series_id", "left_anti")
-        .join(models.select("series_id", "train_cases"), "series_id", "left")
-        .selectExpr(f"{literal(run_id)} AS run_id", "series_id", f"{reason} AS reason")
-    )
-    attempt.save("skipped", skipped)
-    attempt.finish([run_id])
-    log.info("The forecasts, and the series that got none, are in run %s of %s.", run_id, store.folder)
-    return saved.drop("run_id")
-
-
 def fit_forecaster(
-    spark: SparkSession, data_dir: str, task: Task = TARGET_TASK, penalty: float = DEFAULT_PENALTY, runs: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    task: Task = TARGET_TASK,
+    penalty: float = DEFAULT_PENALTY,
+    runs: str | None = None,
 ) -> DataFrame:
     """Fit and save each series' model with its scaling, and list its intercept and weights for every step."""
     models = fit_ridge(ridge_blocks(Series.read(spark, data_dir), task), task, [penalty])
@@ -130,7 +75,7 @@ def score_test_windows(
     """Every step of every test window beside its truth, in scaled units, from saved `models` or newly fitted ones."""
     blocks = materialize(ridge_blocks(Series.read(spark, data_dir), task))
     if models is None:
-        models = save_models(RunStore.at(spark, None), task, fit_ridge(blocks, task, [DEFAULT_PENALTY]))
+        models = save_models(RunStore.at(spark, None), task, fit_ridge(blocks, task))
     points = as_points(predict_split(blocks, models, "test", with_times=True))
     return points.selectExpr("series_id", "origin", "step", "times[step - 1] AS ts", "pred", "actual")
 
@@ -147,13 +92,5 @@ def select_ridge_penalty(
     candidates = materialize(fit_ridge(blocks, task, penalties))
     compared = materialize(validate(blocks, candidates).where("val_cases > 0"))
     save_models(RunStore.at(spark, runs), task, chosen_models(candidates, compared))
-    return compared.selectExpr("series_id", "cast(penalty AS decimal(5,1)) AS penalty", "val_cases", "val_mse", "chosen")
-
-
-def forecast_future(spark: SparkSession, data_dir: str, task: Task = TARGET_TASK, runs: str | None = None) -> DataFrame:
-    """The periods after the end of every series, from the models saved in `runs`; they are fitted first if absent."""
-    series, store = Series.read(spark, data_dir), RunStore.at(spark, runs)
-    models = load_models(store, task)
-    if models.isEmpty():
-        models = save_models(store, task, fit_ridge(ridge_blocks(series, task), task, [DEFAULT_PENALTY]))
-    return forecast_ahead(series, models, task, store)
+    exact_penalty = f"element_at(map({', '.join(f'{penalty!r}D, {penalty!r}BD' for penalty in penalties)}), penalty)"
+    return compared.selectExpr("series_id", f"{exact_penalty} AS penalty", "val_cases", "val_mse", "chosen")

@@ -16,7 +16,8 @@ _CODES = ", ".join(
 LABEL_ENCODE = f"SELECT trade_date, symbol, {_CODES} FROM listings"
 
 RELATIONAL_TABLE_EXTRACT = """
-SELECT row_number() OVER (ORDER BY code, name NULLS LAST, market, par NULLS LAST, listing_date NULLS LAST) AS position, *
+SELECT row_number() OVER (ORDER BY code, name NULLS LAST, market, par NULLS LAST, listing_date NULLS LAST) AS position,
+       *
 FROM (
     SELECT DISTINCT symbol AS code, name, market, par, listing_date FROM listings
     WHERE security_type = '주권' AND share_class = '보통주' AND market IN ('KOSPI', 'KOSDAQ')

@@ -98,10 +98,8 @@ class Market:
 
     def panel_listings(self) -> DataFrame:
         """The eligible listing rows whose date and market have index figures, with `par` as a number."""
-        covered = self._headline().selectExpr(
-            f"collect_set(struct(trade_date AS session, {market_of('index_name', HEADLINE_INDICES)} AS indexed)) AS days",
-            "max(trade_date) AS last_session",
-        )
+        day = f"struct(trade_date AS session, {market_of('index_name', HEADLINE_INDICES)} AS indexed)"
+        covered = self._headline().selectExpr(f"collect_set({day}) AS days", "max(trade_date) AS last_session")
         days = per_day(covered.selectExpr("inline(days)", "last_session"))
         is_covered = F.expr("trade_date = session AND market = indexed AND listing_date <= last_session")
         eligible = self.listings.where(IS_STOCK_WITH_PAR).join(days, is_covered, "left_semi")
@@ -143,8 +141,10 @@ def restated(rows: DataFrame) -> DataFrame:
     return with_formulas(rows, prices | counts)
 
 
-def days_listed(until: date) -> str:
-    return f"bigint(datediff(DATE '{until.isoformat()}', listing_date))"
+def days_listed(until: date | None) -> str:
+    """Calendar days from the listing to a date, or without one to the row's own."""
+    end = f"DATE '{until.isoformat()}'" if until else "trade_date"
+    return f"bigint(datediff({end}, listing_date))"
 
 
 def market_indices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Forecasters that all series share, trained in epochs with checkpoints and early stopping."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.functions.periods import MAX_SCALED_FIELDS
+from tickloom.functions.text import literal
 from tickloom.models.attention import Architecture, AttentionNetwork
 from tickloom.models.linear import SharedLinear
 from tickloom.operators.forecasting import model_blocks
@@ -25,6 +27,7 @@ TRAINING_BLOCK_ROWS = 512
 ATTENTION_SCHEDULE = Schedule(learning_rate=0.005, epochs=2, passes=2, measure_train=False)
 
 WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
+SCALING_COLUMNS = "run_id string, series_id bigint, means array<double>, deviations array<double>"
 HISTORY_COLUMNS = (
     "run_id string, epoch int, rate_factor double, train_cases bigint, val_cases bigint, baseline_mse double, "
     "train_mse double, val_mse double, improved boolean, is_best boolean"
@@ -33,7 +36,8 @@ HISTORY_COLUMNS = (
 
 def training_blocks(series: Series, task: Task, marks: str = "array()") -> DataFrame:
     numbered = series.numbered(task.inputs).where(f"row_count >= {task.window}")
-    return materialize(model_blocks(numbered, task.inputs, task.window, marks, max(TRAINING_BLOCK_ROWS, 2 * task.window)))
+    block_rows = max(TRAINING_BLOCK_ROWS, 2 * task.window)
+    return materialize(model_blocks(numbered, task.inputs, task.window, marks, block_rows))
 
 
 def train_run(
@@ -46,7 +50,7 @@ def train_run(
     spark = blocks.sparkSession
 
     def save_checkpoint(epoch: int, weights: np.ndarray) -> None:
-        checkpoint = {"run_id": run_id, "network": repr(network), "epoch": epoch, "weights": weights}
+        checkpoint = {"run_id": run_id, "network": json.dumps(asdict(network)), "epoch": epoch, "weights": weights}
         attempt.save("checkpoints", _frame(spark, [checkpoint], WEIGHT_COLUMNS))
 
     epochs = train(blocks, network, schedule, save_checkpoint)
@@ -59,6 +63,20 @@ def train_run(
     return history, np.array(final.first().weights)
 
 
+def attention_run(task: Task) -> str:
+    return f"attention_{task.name}"
+
+
+def load_attention(store: RunStore, task: Task) -> tuple[AttentionNetwork, np.ndarray, DataFrame]:
+    """The attention network that was trained for a task, its weights, and the scaling of the series it saw."""
+    saved = store.load("weights", WEIGHT_COLUMNS, attention_run(task)).first()
+    if saved is None:
+        raise LookupError(f"{store.folder} has no trained run {attention_run(task)}.")
+    described = json.loads(saved.network)
+    network = AttentionNetwork(**described | {"architecture": Architecture(**described["architecture"])})
+    return network, np.array(saved.weights), store.load("scaling", SCALING_COLUMNS, attention_run(task))
+
+
 def train_with_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -87,12 +105,14 @@ def attention_forecaster_training(
 
     Nulls drop no sample: they enter as the train mean and stay out of the errors. Returns each series' scaled errors.
     """
-    run_id, attempt = f"attention_{task.name}", RunStore.at(spark, runs).new_attempt()
+    run_id, attempt = attention_run(task), RunStore.at(spark, runs).new_attempt()
     lengths = (task.seq_len, task.label_len, task.pred_len)
     network = AttentionNetwork(*lengths, MAX_SCALED_FIELDS, len(task.inputs), len(task.outputs), architecture)
     series = Series.read(spark, data_dir, rule)
     blocks = training_blocks(series.with_frequency(), task, series.frequencies.padded_fields("ts"))
     _, weights = train_run(blocks, network, schedule, attempt, run_id)
+    first_blocks = blocks.where("first_row = 0")
+    attempt.save("scaling", first_blocks.selectExpr(f"{literal(run_id)} AS run_id", "series_id", "means", "deviations"))
     scored = blocks.where("false") if weights is None else blocks
     metrics = save_scores(predict_with(scored, network, weights, "test", run_id, task.outputs), attempt)
     attempt.finish([run_id])

@@ -80,7 +80,8 @@ def load_uploads(uploads: DataFrame, table: AppendOnlyTable, quarantine: str) ->
     layout = table.layout
     prefixed = with_formulas(uploads, {"symbol": stored_symbol(without_markers("symbol")), "raw": "struct(*)"})
     typed = try_conform(prefixed, table.schema, layout.key, carry=["raw"])
-    fits = " AND ".join(["size(unfit_columns) = 0", *(f"{name} IS NOT NULL" for name in (*layout.key, *layout.version))])
+    identified = " AND ".join(f"{name} IS NOT NULL" for name in (*layout.key, *layout.version))
+    fits = f"size(unfit_columns) = 0 AND {identified}"
     judged = materialize(with_formulas(typed, {"raw": f"if({fits}, NULL, raw)", "accepted": fits}))
 
     rejected = write_and_read(judged.where("NOT accepted").drop("accepted"), quarantine)
@@ -93,7 +94,7 @@ def load_uploads(uploads: DataFrame, table: AppendOnlyTable, quarantine: str) ->
 def price_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the newest revision of each bar into the price table, replacing whole rows, and return the table."""
     stored = store_prices(read_input(spark, data_dir, "prices"), table)
-    count = stored.upsert(newest_revisions(read_input(spark, data_dir, "price_revisions")).drop(*REVISION_ORDER))
+    count = stored.upsert(_delivered_bars(spark, data_dir))
     log.info("Merged %d bars into %s.", count, stored.name)
     return stored.rows()
 
@@ -101,7 +102,7 @@ def price_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -
 def price_append_missing(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Add the delivered bars that the price table lacks, leaving stored ones alone, and return the table."""
     stored = store_prices(read_input(spark, data_dir, "prices"), table)
-    count = stored.append_missing(newest_revisions(read_input(spark, data_dir, "price_revisions")).drop(*REVISION_ORDER))
+    count = stored.append_missing(_delivered_bars(spark, data_dir))
     log.info("Appended %d bars to %s.", count, stored.name)
     return stored.rows()
 
@@ -118,7 +119,9 @@ def bar_upload_load(
     return stored.unionByName(rejected.selectExpr(*target.schema.names, "false AS accepted"))
 
 
-def latest_version_read(spark: SparkSession, data_dir: str, conditions: Sequence[Condition] = ("volume > 0",)) -> DataFrame:
+def latest_version_read(
+    spark: SparkSession, data_dir: str, conditions: Sequence[Condition] = ("volume > 0",)
+) -> DataFrame:
     """The newest revision of each bar, filtered only afterwards, so that an older one never shows in its place."""
     revisions = read_input(spark, data_dir, "price_revisions")
     values = [name for name in revisions.columns if name not in (*BAR_KEY, *REVISION_ORDER)]
@@ -143,7 +146,11 @@ def sql_monthly_market_summary(
 
 
 def table_counts_bounds(
-    spark: SparkSession, data_dir: str, scopes: Mapping[str, str] = VOLUME_SCOPES, maximum: bool = True, minimum: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    scopes: Mapping[str, str] = VOLUME_SCOPES,
+    maximum: bool = True,
+    minimum: bool = True,
 ) -> DataFrame:
     """Row counts and the bounds of date and close, in the price table and in the revisions' current state."""
     sources = {
@@ -178,3 +185,7 @@ def union_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_not_in_table(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """The delivered revisions that no stored bar equals in `columns`, by default in all that they share."""
     return rows_not_in(read_input(spark, data_dir, "price_revisions"), read_input(spark, data_dir, "prices"), columns)
+
+
+def _delivered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_revisions(read_input(spark, data_dir, "price_revisions")).drop(*REVISION_ORDER)

@@ -39,7 +39,8 @@ GROUP BY ALL
 
 TABLE_COUNTS_BOUNDS = " UNION ALL ".join(
     f"""SELECT '{source}' AS source, '{scope}' AS scope, count(*) AS row_count, count(close) AS close_count,
-               max(trade_date) AS max_date, min(trade_date) AS min_date, max(close) AS max_close, min(close) AS min_close
+               max(trade_date) AS max_date, min(trade_date) AS min_date,
+               max(close) AS max_close, min(close) AS min_close
         FROM {rows} WHERE {condition}"""
     for source, rows in (("prices", "prices"), ("revisions", NEWEST_REVISIONS))
     for scope, condition in (("all", "true"), ("halted", "volume = 0"), ("negative", "volume < 0"))

@@ -78,14 +78,15 @@ class Research:
         split = F.when(F.col("trade_date") >= test_start, "test").otherwise("train")
         days = with_label_codes(self.quotes(), market_codes, ["market"]).withColumn("split", split)
 
-        row = f"struct(trade_date, close, array({', '.join(f'double({name})' for name in SAMPLE_FEATURES)}) AS features)"
+        features = ", ".join(f"double({name})" for name in SAMPLE_FEATURES)
+        row = f"struct(trade_date, close, array({features}) AS features)"
         histories = (
             self._stocks()
             .join(per_day(days), _DAY)
             .groupBy("symbol", "split")
             .agg(F.expr(f"sort_array(collect_list({row})) AS rows"))
             .where(f"size(rows) > {length}")
-            .selectExpr("symbol", "split", "rows.trade_date AS dates", "rows.close AS closes", "rows.features AS features")
+            .selectExpr("symbol", "split", "rows.trade_date AS dates", "rows.close AS closes", "rows.features")
         )
         # Samples are far larger than their histories, so even few histories are worth spreading over all tasks.
         spread = materialize(histories.repartition(shuffle_partitions(histories.sparkSession), "symbol", "split"))
@@ -155,7 +156,8 @@ def next_close_model(spark: SparkSession, data_dir: str, output: str | None = No
     """Fit one ridge model of the next log move on all train samples, save it, and predict the held-out closes."""
     output = output or new_folder(spark, "next-close-model")
     research = Research.read(spark, data_dir)
-    inputs = model_inputs(research.samples(research.market_codes())).withColumn("moves", array_to_vector(F.col("moves")))
+    inputs = model_inputs(research.samples(research.market_codes()))
+    inputs = inputs.withColumn("moves", array_to_vector(F.col("moves")))
     train, test = inputs.where("split = 'train'"), inputs.where("split = 'test'")
     shown = ["symbol", "label_date", "last_close", "actual"]
     if train.isEmpty():

@@ -105,13 +105,14 @@ class Series:
         return replace(self, readings=join_per_key(self.readings.drop("freq"), known, ["series_id"], how, ["ts"]))
 
     def unsupported(self, scaled_time: bool = True) -> DataFrame:
-        """The series whose frequency has no scaled, or no integer, time features, with the `reason` and their `rows`."""
+        """The series whose frequency has no such time features, with the `reason` and their number of `rows`."""
+        known = literal_list(self.frequencies.with_fields(scaled_time))
         sizes = self.readings.groupBy("series_id").agg(*aggregates({"rows": "count(*)"}))
         listed = sizes.join(self.catalog.selectExpr("series_id", "freq", "true AS listed"), "series_id", "left")
         reason = f"""CASE
             WHEN listed IS NULL THEN 'not in the catalog'
             WHEN freq IS NULL THEN 'no frequency'
-            WHEN freq NOT IN ({literal_list(self.frequencies.with_fields(scaled_time))}) THEN 'unsupported frequency' END"""
+            WHEN freq NOT IN ({known}) THEN 'unsupported frequency' END"""
         return listed.selectExpr("series_id", "freq", f"{reason} AS reason", "rows").where("reason IS NOT NULL")
 
     def supported(self, report: str | None, scaled_time: bool = True) -> "Series":
@@ -153,7 +154,8 @@ def select_channels(
     """Each reading's unscaled model inputs and outputs in all three modes, with the target last."""
     tasks = [Task(mode, target=target, channels=channels) for mode in Mode]
     arrangements = ", ".join(
-        f"struct('{task.mode}' AS mode, array({name_list(task.inputs)}) AS inputs, array({name_list(task.outputs)}) AS outputs)"
+        f"""struct('{task.mode}' AS mode,
+            array({name_list(task.inputs)}) AS inputs, array({name_list(task.outputs)}) AS outputs)"""
         for task in tasks
     )
     readings = Series.read(spark, data_dir).readings.dropDuplicates(["series_id", "ts"])
@@ -216,18 +218,22 @@ def seq2seq_windows(spark: SparkSession, data_dir: str, task: Task = Task(Mode.T
     )
 
 
-def decoder_input(spark: SparkSession, data_dir: str, task: Task = Task(Mode.ALL_TO_TARGET), padding: int = 0) -> DataFrame:
+def decoder_input(
+    spark: SparkSession, data_dir: str, task: Task = Task(Mode.ALL_TO_TARGET), padding: int = 0
+) -> DataFrame:
     """For each test sample, the decoder's start rows followed by padding, and the target values it must predict."""
     if padding not in (0, 1):
         raise ValueError(f"The padding is 0 or 1, not {padding!r}.")
-    blocks = Series.read(spark, data_dir).sample_blocks(task, scaled=scaled_row(task.inputs), target=standardized(task.target))
+    series = Series.read(spark, data_dir)
+    blocks = series.sample_blocks(task, scaled=scaled_row(task.inputs), target=standardized(task.target))
+    padding_rows = f"array_repeat(array_repeat({padding:d}D, {len(task.inputs)}), {task.pred_len})"
     start_rows = rows_of("scaled", task.seq_len - task.label_len, task.label_len)
     samples = window_starts(blocks, task.seq_len, task.pred_len).where("split = 'test'")
     return samples.selectExpr(
         "series_id",
         "sample_no",
         f"times[start + {task.seq_len - 1}] AS origin",
-        f"{start_rows} || array_repeat(array_repeat({padding:d}D, {len(task.inputs)}), {task.pred_len}) AS decoder_rows",
+        f"{start_rows} || {padding_rows} AS decoder_rows",
         f"{rows_of('target', task.seq_len, task.pred_len)} AS truth",
     )
 
@@ -238,8 +244,8 @@ def future_frame(spark: SparkSession, data_dir: str, task: Task = Task(Mode.TARG
     numbered = series.with_frequency(series.frequencies.with_fields()).numbered([task.target])
     latest = numbered.where(f"row_count >= {task.seq_len} AND row_no >= row_count - {task.seq_len}")
     own_step = "int(row_no + 1 - row_count)"
-    steps = latest.selectExpr("*", f"explode(sequence({own_step}, if({own_step} = 0, {task.pred_len}, {own_step}))) AS step")
-    timed = steps.selectExpr(
+    steps = f"sequence({own_step}, if({own_step} = 0, {task.pred_len}, {own_step}))"
+    timed = latest.selectExpr("*", f"explode({steps}) AS step").selectExpr(
         "series_id",
         "step",
         f"if(step > 0, {series.frequencies.later('ts', 'step')}, ts) AS ts",
@@ -300,7 +306,8 @@ def forecast_dataset_build(
         "y_mark_last": packed_rows("y_mark", y_rows, y_rows - 1),
     }
     index = {name: unpacked(F.expr(row)) for name, row in edges.items()}
-    return samples.withColumns(index | {"null_cells": null_count("x") + null_count("y")}).drop("x", "y", "x_mark", "y_mark")
+    index["null_cells"] = null_count("x") + null_count("y")
+    return samples.withColumns(index).drop("x", "y", "x_mark", "y_mark")
 
 
 def _split(series: Series, overlap: int) -> DataFrame:

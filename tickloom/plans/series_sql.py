@@ -48,7 +48,9 @@ def _ahead(value: str, first: int, last: int) -> str:
     return f"list({value}) OVER (onward ROWS BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
 
 
-_WHOLE_WINDOWS = "WINDOW onward AS (PARTITION BY series_id, split ORDER BY ts) QUALIFY lead(ts, 119) OVER onward IS NOT NULL"
+_WHOLE_WINDOWS = """
+WINDOW onward AS (PARTITION BY series_id, split ORDER BY ts) QUALIFY lead(ts, 119) OVER onward IS NOT NULL
+"""
 
 SELECT_CHANNELS = """
 SELECT series_id, ts, unnest(['S', 'M', 'MS']) AS mode,
@@ -59,7 +61,8 @@ FROM (SELECT DISTINCT *, [load_3, load_1, load_5, temperature] AS chosen FROM se
 SPLIT_RATIO = f"SELECT series_id, ts, split, row_no, position FROM {_in_splits(NUMBERED)}"
 
 _IN_MONTHS = f"""(
-SELECT series_id, ts, row_no, CASE freq WHEN '15min' THEN 96 WHEN 'h' THEN 24 WHEN '3h' THEN 8 WHEN 'd' THEN 1 END AS daily,
+SELECT series_id, ts, row_no,
+       CASE freq WHEN '15min' THEN 96 WHEN 'h' THEN 24 WHEN '3h' THEN 8 WHEN 'd' THEN 1 END AS daily,
        360 * daily AS train_end, 480 * daily AS val_end
 FROM {NUMBERED} JOIN series_catalog USING (series_id)
 )"""

@@ -1,7 +1,8 @@
 """The exact results of `tickloom.plans.statements` in DuckDB SQL."""
 
 LINE_KEY = (
-    "company_id, filing_id, fiscal_year, report_code, consolidation, statement, account_id, account_name, account_detail"
+    "company_id, filing_id, fiscal_year, report_code, consolidation, statement, "
+    "account_id, account_name, account_detail"
 )
 HAS_WHOLE_KEY = " AND ".join(f"{name} IS NOT NULL" for name in LINE_KEY.split(", "))
 

@@ -33,12 +33,14 @@ class Strategy:
         fast, slow = windows.mean("adj_close", self.fast), windows.mean("adj_close", self.slow)
         side = side_of(fast, slow, MEAN_TOLERANCE)
         came_from = windows.previous(windows.so_far(f"last(nullif({side}, 0), true)"))
-        signal = f"CASE WHEN {side} = -{came_from} THEN -{came_from} WHEN {windows.previous(side)} IS NOT NULL THEN 0 END"
+        is_warm = f"{windows.previous(side)} IS NOT NULL"
+        signal = f"CASE WHEN {side} = -{came_from} THEN -{came_from} WHEN {is_warm} THEN 0 END"
         position = f"int({windows.so_far(f'last(nullif({signal}, 0), true)')} <=> 1)"
 
         held, held_overnight = (f"coalesce({windows.previous(position, rows)}, 0)" for rows in (1, 2))
-        overnight_move = f"coalesce(adj_open - {windows.previous('adj_close')}, 0)"
-        profit = f"{self.stake} * (if({held} = 1, adj_close - adj_open, 0) + if({held_overnight} = 1, {overnight_move}, 0))"
+        by_day = f"if({held} = 1, adj_close - adj_open, 0)"
+        by_night = f"if({held_overnight} = 1, adj_open - {windows.previous('adj_close')}, 0)"
+        profit = f"{self.stake} * ({by_day} + {by_night})"
         columns = {
             **{name: name for name in BAR_KEY},
             "fast_ma": fast,

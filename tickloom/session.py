@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,9 +27,11 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
+    """The number of tasks to spread work over: as configured, but on one machine by default only one per core."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if chosen := initial or spark.conf.get(SHUFFLE_SETTING, None):
+        return int(chosen)
+    return spark.sparkContext.defaultParallelism if is_single_process(spark) else int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def estimated_bytes(df: DataFrame) -> int:

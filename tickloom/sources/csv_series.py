@@ -17,7 +17,7 @@ from tickloom.session import shuffle_partitions
 from tickloom.workspace import materialize, qualified
 
 TIME_HEADER = "date"
-LINES_PER_PIECE = 100_000
+LINES_PER_PIECE = 10_000
 
 _CELLS = r"transform(split(line, ','), cell -> btrim(cell, ' \r'))"
 
@@ -34,7 +34,7 @@ class CsvSeries:
         return self.lines.where("reason IS NOT NULL").select("file", "line", "reason")
 
     def rows(self) -> DataFrame:
-        """One row per `file` and `ts`, from its first good line, numbered in time order; `values` has the target last."""
+        """The first good line of each `file` and `ts`, numbered in time order; `values` has the target last."""
         good = self.lines.where("reason IS NULL")
         first = good.groupBy("file", "ts").agg(*aggregates({"values": "min_by(`values`, place)"}))
         return number_rows(first, ["file"], "ts", sized_by=good)
@@ -62,7 +62,7 @@ def read_csv_series(spark: SparkSession, folder: str, target: str = "target") ->
     )
     headers = materialize(_headers(lines, target))
     shapes = headers.selectExpr("file", "header", "header_place", "width", "target_cell", "header_fault")
-    return CsvSeries(headers, materialize(_checked(join_per_key(lines, shapes, ["file"]))))
+    return CsvSeries(headers, materialize(_checked(join_per_key(lines, shapes, ["file"], spread_by=["place"]))))
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
@@ -71,7 +71,7 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
     lost_headers = first_lines.where("NOT has_header").selectExpr("file_id", "1 AS line_no", "'' AS line")
     (
         lines.unionByName(lost_headers)
-        .selectExpr("*", f"format_string('%05d', line_no div {LINES_PER_PIECE}) AS piece")
+        .selectExpr("*", f"format_string('%06d', line_no div {LINES_PER_PIECE}) AS piece")
         .repartition(shuffle_partitions(lines.sparkSession), "file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "line_no")
         .selectExpr("file_id", "piece", r"replace(coalesce(line, ''), '\n', '\\n') AS line")
@@ -106,19 +106,20 @@ def _checked(lines: DataFrame) -> DataFrame:
         "slice(cells, 2, size(cells)) AS texts",
         f"{parse_local_time('cells[0]')} AS ts",
         f"transform(texts, cell -> {parse_double('cell')}) AS numbers",
+        "size(array_remove(array_remove(texts, ''), 'NaN')) AS filled_cells",
         """CASE
             WHEN header_fault IS NOT NULL THEN header_fault
             WHEN size(cells) != width THEN 'wrong number of cells'
             WHEN ts IS NULL THEN 'unreadable time'
-            WHEN size(array_remove(array_remove(texts, ''), 'NaN')) > size(array_compact(numbers)) THEN 'unreadable number'
+            WHEN filled_cells > size(array_compact(numbers)) THEN 'unreadable number'
         END AS reason""",
     )
-    target_last = "slice(numbers, 1, target_cell - 1) || slice(numbers, target_cell + 1, width) || slice(numbers, target_cell, 1)"
+    others = "slice(numbers, 1, target_cell - 1) || slice(numbers, target_cell + 1, width)"
     return parsed.selectExpr(
         "file",
         "place",
         "ts",
-        f"if(reason IS NULL, {target_last}, NULL) AS `values`",
+        f"if(reason IS NULL, {others} || slice(numbers, target_cell, 1), NULL) AS `values`",
         "if(reason IS NULL, NULL, line) AS line",
         "reason",
     )

@@ -1,7 +1,8 @@
-"""Reading from and appending to a relational database."""
+"""Reading from, appending to and merging into a relational database."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import literal, quoted
 from tickloom.session import is_single_process
+from tickloom.sources.tables import DuplicateKeyError
 
 URL_SETTING = "spark.tickloom.jdbcUrl"
 
@@ -23,10 +25,57 @@ class Database:
     rows_per_trip: int = 10_000
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Insert rows, creating the table if it is absent. Each connection commits its rows as one transaction."""
+        """Insert rows, creating the table if it is absent. Each task commits its own rows.
+
+        A task that is lost just after its commit inserts them again; where that matters, give the table a key and
+        use `upsert`.
+        """
         limits = {"numPartitions": self.connections, "batchsize": self.rows_per_trip}
         df.write.format("jdbc").options(url=self.url, dbtable=table, **limits, **self.options).mode("append").save()
 
+    def upsert(self, df: DataFrame, table: str) -> None:
+        """Replace the rows whose primary key is in the batch and add the rest; without a key, just append.
+
+        The tasks fill a staging table in parallel, and the database then merges it in a single transaction.
+        """
+        spark = df.sparkSession
+        key = self.primary_key(spark, table)
+        if not key:
+            return self.append(df, table)
+        if repeated := df.groupBy(*map(quoted, key)).agg(F.expr("count(*) AS _rows")).where("_rows > 1").first():
+            raise DuplicateKeyError(f"The batch for {table} holds the key {repeated[:-1]} more than once.")
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(self._quoted(spark, name) for name in df.columns)
+        key_columns = (self._quoted(spark, name) for name in key)
+        same_key = " AND ".join(f"{staging}.{name} = {table}.{name}" for name in key_columns)
+        self.execute(spark, f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WITH NO DATA")
+        try:
+            self.append(df, staging)
+            self.execute(
+                spark,
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+            )
+        finally:
+            self.execute(spark, f"DROP TABLE {staging}")
+
+    def primary_key(self, spark: SparkSession, table: str) -> list[str]:
+        """The key columns of `table` or `schema.table`, as the database declares them."""
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            schema, _, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else table).rpartition(".")
+            found, columns = catalog.getPrimaryKeys(None, schema or connection.getSchema(), name), {}
+            while found.next():
+                columns[found.getInt("KEY_SEQ")] = found.getString("COLUMN_NAME")
+        return [columns[place] for place in sorted(columns)]
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in the database, all or none."""
+        with self._connection(spark) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel over ranges of the number or date column `split_by`.
 
@@ -35,13 +84,28 @@ class Database:
         whole = self._load(spark, dbtable=table)
         if split_by is None:
             return whole
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+        column = self._quoted(spark, split_by)
         low, high = self._load(spark, query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
         if low is None:
             return whole
         ranges = {"partitionColumn": split_by, "lowerBound": str(low), "upperBound": str(high)}
         return self._load(spark, dbtable=table, numPartitions=str(self.connections), **ranges)
 
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
     def _load(self, spark: SparkSession, **source: str) -> DataFrame:
         reader = spark.read.format("jdbc").options(url=self.url, fetchsize=self.rows_per_trip)
         return reader.options(**source, **self.options).load()

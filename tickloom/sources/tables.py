@@ -214,7 +214,7 @@ class KeyedTable(Table):
         if touched:
             stored = self._with_partitions().where(f"{_PERIOD} IN ({literal_list(touched)})")
             if newest_by:
-                rivals = join_null_safe(stored, batch.select(*map(quoted, self.layout.key)), self.layout.key, "left_semi")
+                rivals = join_null_safe(stored, batch, self.layout.key, "left_semi")
                 merged = latest_versions(rivals.unionByName(batch), self.layout.key, newest_by)
             merged = join_null_safe(stored, batch, self.layout.key, "left_anti").unionByName(merged)
         _, folders = self._stage(merged.hint("rebalance", _PERIOD))

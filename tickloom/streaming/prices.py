@@ -71,7 +71,9 @@ def indicator_table(spark: SparkSession, name: str) -> AppendOnlyTable:
     return create_table(spark, name, columns, Layout(["symbol"], ["batch_id"]))
 
 
-def track_indicators(bars: DataFrame, table: AppendOnlyTable, run: StreamRun, momentum: Momentum = Momentum()) -> StreamingQuery:
+def track_indicators(
+    bars: DataFrame, table: AppendOnlyTable, run: StreamRun, momentum: Momentum = Momentum()
+) -> StreamingQuery:
     """After each batch, publish the newest indicators of the symbols that it had bars for.
 
     A late bar changes every later average, so a symbol's state is all of its closes: 16 bytes per session.
@@ -101,7 +103,7 @@ def totals_table(spark: SparkSession, name: str) -> AppendOnlyTable:
 
 
 def total_by_market(listings: DataFrame, bars: DataFrame, table: AppendOnlyTable, run: StreamRun) -> StreamingQuery:
-    """Pair the common stocks' listings with their bars, whichever comes first, and add new pairs to the daily totals."""
+    """Pair common stocks' listings with their bars, whichever comes first, and add the pairs to the daily totals."""
     stocks = listings.where(IS_COMMON_STOCK).select(*BAR_KEY, "market")
     figures = bars.selectExpr(*BAR_KEY, "ret > 0 AS rose", "cap", "traded_value")
     pairs = stocks.join(figures, list(BAR_KEY)).selectExpr(
@@ -116,7 +118,8 @@ def total_by_market(listings: DataFrame, bars: DataFrame, table: AppendOnlyTable
     def add_to_totals(new_pairs: DataFrame, batch_id: int) -> None:
         both = new_pairs.unionByName(table.current().selectExpr("* EXCEPT (batch_id)", "false AS is_new"))
         sums = {name: f"sum({name})" for name in _TOTALS} | {"is_new": "any(is_new)"}
-        run.append(table, both.groupBy(*table.layout.key).agg(*aggregates(sums)).where("is_new").drop("is_new"), batch_id)
+        totals = both.groupBy(*table.layout.key).agg(*aggregates(sums))
+        run.append(table, totals.where("is_new").drop("is_new"), batch_id)
 
     return run.start(pairs, add_to_totals)
 

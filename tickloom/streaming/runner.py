@@ -9,18 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import default_settings
+from tickloom.session import SHUFFLE_SETTING, default_settings, shuffle_partitions
 from tickloom.sources.inputs import SCHEMAS, input_path, read_input
 from tickloom.sources.tables import AppendOnlyTable
 from tickloom.workspace import new_folder
 
 # These jobs keep their state for good, since a row may be late by any time, so it belongs on disk, not on the heap.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 THINNING_BYTES = 64 * 2**20
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """An input table as a file stream of several batches. One that has too few files is first copied into more."""
@@ -28,8 +32,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     if len(table.inputFiles()) < max(batches, 2):
         folder = new_folder(spark, name)
         table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
-    files = spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", ceil(len(files) / batches)).parquet(folder)
+    files_per_batch = ceil(len(spark.read.schema(table.schema).parquet(folder).inputFiles()) / batches)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -51,10 +55,11 @@ class StreamRun:
         """The same for a batch that is replayed after a stop, so that a table stores it only once."""
         return f"stream-{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        with default_settings(stream.sparkSession, STATE_ON_DISK):
+        spark = stream.sparkSession
+        with default_settings(spark, STATE_ON_DISK | {SHUFFLE_SETTING: str(shuffle_partitions(spark))}):
             return writer.start()
 
     def append(self, table: AppendOnlyTable, rows: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.text import quoted
 from tickloom.operators.columns import aggregates, with_formulas
-from tickloom.operators.metrics import IS_SCORED
+from tickloom.operators.metrics import ERROR_MEANS, IS_SCORED
 from tickloom.sources.inputs import CHANNELS
 from tickloom.sources.tables import AppendOnlyTable, Layout, create_table, new_database
 from tickloom.streaming.runner import StreamRun, stream_input, thin_out
@@ -49,7 +49,8 @@ def track_windows(
             window = {"start_ts": times[0], "origin": times[-1], "inputs": values.ravel(), "ready": ready}
             yield pd.DataFrame([{"series_id": key[0]} | window])
 
-    timed = readings.selectExpr("series_id", f"timestampdiff(MICROSECOND, {_EPOCH}, ts) AS micros", *map(quoted, channels))
+    micros = f"timestampdiff(MICROSECOND, {_EPOCH}, ts)"
+    timed = readings.selectExpr("series_id", f"{micros} AS micros", *map(quoted, channels))
     by_series = thin_out(timed, partial(_latest_readings, length)).groupBy("series_id")
     columns = "series_id bigint, start_ts bigint, origin bigint, inputs array<double>, ready boolean"
     updates = by_series.applyInPandasWithState(update, columns, "times binary, readings binary", "update", "NoTimeout")
@@ -69,8 +70,8 @@ def daily_metrics_table(spark: SparkSession, name: str) -> AppendOnlyTable:
 
 def track_daily_metrics(points: DataFrame, table: AppendOnlyTable, run: StreamRun) -> StreamingQuery:
     """Keep running error sums per run, split and day of origin, and publish the days that a batch changed."""
-    errors = points.where(IS_SCORED).selectExpr("run_id", "split", "date(origin) AS origin_date", "pred - actual AS error")
-    metrics = {"points": "count(*)", "mae": "avg(abs(error))", "mse": "avg(error * error)", "rmse": "sqrt(avg(error * error))"}
+    errors = points.where(IS_SCORED).selectExpr("*", "date(origin) AS origin_date", "pred - actual AS error")
+    metrics = {"points": "count(*)"} | ERROR_MEANS
     return run.publish(errors.groupBy(*DAILY_KEY).agg(*aggregates(metrics)), table, "update")
 
 
@@ -84,7 +85,8 @@ def stream_latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's forecast error per day of origin, after all scored points have streamed in."""
     table = daily_metrics_table(spark, f"{new_database(spark)}.daily_metrics")
-    track_daily_metrics(stream_input(spark, data_dir, "forecast_points"), table, StreamRun.new(spark)).awaitTermination()
+    points = stream_input(spark, data_dir, "forecast_points")
+    track_daily_metrics(points, table, StreamRun.new(spark)).awaitTermination()
     return table.current().drop("batch_id")
 
 
