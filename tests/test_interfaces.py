@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
@@ -39,6 +38,12 @@ def test_bad_arguments_are_refused_before_any_work(call, complaint):
         call()
 
 
+def test_tasks_share_runs_only_if_their_models_see_the_same_channels():
+    orders = [["load_1", "load_2", "temperature"], ["load_2", "load_1", "temperature"]]
+    assert len({Task(Mode.ALL_TO_TARGET, channels=channels).name for channels in orders}) == 2
+    assert len({Task(Mode.TARGET_ONLY, channels=channels).name for channels in orders}) == 1
+
+
 def test_an_empty_read_keeps_its_columns(spark, tiny_dir):
     nothing = prices.latest_version_read(spark, tiny_dir, ["volume < 0", ""])
     assert nothing.isEmpty() and nothing.schema == prices.latest_version_read(spark, tiny_dir).schema
@@ -79,7 +84,7 @@ def test_each_split_of_a_dataset_can_be_read_alone(spark, tmp_path, monkeypatch,
         y = np.hstack([past[rows[:, 9:12]], horizon[rows[:, 12:]]])
         expected = {"x": past[rows[:, :12]], "y": y, "x_mark": marks[rows[:, :12]], "y_mark": marks[rows[:, 9:]]}
         stored = spark.read.parquet(f"{tmp_path}/out/samples/split={split}")
-        matrices = [as_matrix(name, F.lit(matrix.shape[1])).alias(name) for name, matrix in expected.items()]
+        matrices = [as_matrix(name, matrix.shape[1]).alias(name) for name, matrix in expected.items()]
         samples = sorted(stored.select("sample_no", *matrices).collect())
         for name, matrix in expected.items():
             assert np.array([sample[name] for sample in samples]) == approx(matrix)

@@ -29,7 +29,7 @@ def test_reports_read_only_their_columns_and_stay_in_the_jvm_if_they_can(spark,
     plan = plan_of(features.bollinger_breakout(spark, sample_dir))
     assert "ReadSchema: struct<trade_date:date,symbol:string,close:double>" in plan
     assert "EqualTo(security_type," in plan
-    assert "Python" not in plan
+    assert "Python" not in plan and "LeftOuter" not in plan
 
 
 def test_leaders_and_versions_are_cut_before_their_shuffle(spark, sample_dir):

@@ -17,10 +17,10 @@ class _Windowed:
     pred_len: int
 
     def lags(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return sliding_window_view(rows[:, -1], self.seq_len)[starts]
+        return _stretches(rows[:, -1], starts, self.seq_len)
 
     def targets(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return sliding_window_view(rows[:, -1], self.pred_len)[starts + self.seq_len]
+        return _stretches(rows[:, -1], starts + self.seq_len, self.pred_len)
 
 
 class LagRidge(_Windowed):
@@ -68,9 +68,18 @@ class StationaryRidge(_Windowed):
         return np.concatenate(([moments[0] + penalty], moments[1:]))
 
     def weights(self, parameters: np.ndarray) -> np.ndarray:
-        mirrored = np.concatenate((parameters[self.seq_len - 1 : 0 : -1], parameters))
-        covariances = sliding_window_view(mirrored, len(parameters))[::-1]
-        return np.linalg.solve(covariances[:, : self.seq_len], covariances[:, self.seq_len :])
+        """Solve for the first step only. The equations of each later step are those of the one before, shifted."""
+        lags = self.seq_len
+        mirrored = np.concatenate((parameters[lags - 1 : 0 : -1], parameters[:lags]))
+        covariances = sliding_window_view(mirrored, lags)[::-1]
+        wanted = np.column_stack([parameters[lags:0:-1], np.arange(lags) == 0])
+        first_step, oldest_lag_only = np.linalg.solve(covariances, wanted).T.copy()
+        steps = [first_step]
+        for oldest_covariance in parameters[lags + 1 :]:
+            shifted = steps[-1][-1] * first_step
+            shifted[1:] += steps[-1][:-1]
+            steps.append(shifted + (oldest_covariance - covariances[0] @ shifted) * oldest_lag_only)
+        return np.array(steps).T
 
 
 FAMILIES = {"ridge": LagRidge, "stationary": StationaryRidge}
@@ -95,3 +104,9 @@ class SharedLinear:
     def gradient(self, weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
         errors = self.predict(weights, windows)[:, :, 0] - windows[:, self.seq_len :, -1]
         return np.vstack([errors.sum(axis=0), windows[:, : self.seq_len, -1].T @ errors]).ravel() * (2 / errors.size)
+
+
+def _stretches(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The `length` values from each of the ascending starts. Starts without gaps can be copied much faster."""
+    every = sliding_window_view(np.ascontiguousarray(values), length)
+    return every[starts[0] : starts[-1] + 1].copy() if starts[-1] - starts[0] < len(starts) else every[starts]

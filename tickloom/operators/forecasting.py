@@ -108,12 +108,12 @@ def fit_candidates(blocks: DataFrame, fits: Sequence[Fit]) -> DataFrame:
                 solutions = [_forecaster(vars(fit)).solve(total["moments"], penalty) for penalty in fit.penalties]
                 yield vars(fit) | total | {"penalty": np.array(fit.penalties, float), "parameters": np.array(solutions)}
 
-    tasks = shuffle_partitions(blocks.sparkSession)
-    moments = map_records(blocks.where("first_row < train_end").drop("times"), measure, _MOMENTS)
-    if tasks > MAX_MOMENTS_PER_SUM:
-        lanes = moments.repartition(*MODEL_KEY, F.pmod(F.spark_partition_id(), isqrt(tasks)))
-        moments = map_records(lanes.sortWithinPartitions(*MODEL_KEY), _add_up, _MOMENTS)
-    return map_records(moments.repartition(tasks, *MODEL_KEY).sortWithinPartitions(*MODEL_KEY), solve, MODEL_COLUMNS)
+    # Moments can be far larger than a short series, so those that are complete after one block are never shuffled.
+    train_blocks = blocks.where("first_row < train_end").drop("times")
+    is_whole = F.expr("train_end <= owned")
+    short = map_records(train_blocks.where(is_whole), lambda partition: solve(measure(partition)), MODEL_COLUMNS)
+    moments = _gathered(map_records(train_blocks.where(~is_whole), measure, _MOMENTS))
+    return short.union(map_records(moments, solve, MODEL_COLUMNS))
 
 
 def split_errors(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
@@ -215,6 +215,15 @@ def _add_up(parts: Iterable[Record]) -> Iterator[Record]:
         yield total
 
 
+def _gathered(moments: DataFrame) -> DataFrame:
+    """Each model's partial moments next to one another in one task."""
+    tasks = shuffle_partitions(moments.sparkSession)
+    if tasks > MAX_MOMENTS_PER_SUM:
+        lanes = moments.repartition(*MODEL_KEY, F.pmod(F.spark_partition_id(), isqrt(tasks)))
+        moments = map_records(lanes.sortWithinPartitions(*MODEL_KEY), _add_up, _MOMENTS)
+    return moments.repartition(*MODEL_KEY).sortWithinPartitions(*MODEL_KEY)
+
+
 def _paired(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     """The blocks that reach into a split, each with its channel's models, whose scaling replaces the block's own."""
     place = SPLITS.index(split)

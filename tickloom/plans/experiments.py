@@ -96,8 +96,8 @@ def experiment_grid(
 
     Tasks that can share blocks also share every pass over them, so ten cost far less than ten times one.
     """
-    if len({task.name for task in tasks}) < len(tasks):
-        raise ValueError("Two tasks have the same mode, target and lengths, and would share a run name.")
+    if len({(task.mode, task.seq_len, task.pred_len) for task in tasks}) < len(tasks):
+        raise ValueError("Two tasks have the same mode and lengths, so their results could not be told apart.")
     series, store = Series.read(spark, data_dir, rule), RunStore.at(spark, runs)
     sharing: dict[tuple[str, ...], list[Experiment]] = {}
     for task in tasks:
@@ -105,12 +105,8 @@ def experiment_grid(
         sharing.setdefault(block_kind, []).extend(Experiment(task, repeat) for repeat in range(repeats))
     groups = [_run_together(series, group, store) for group in sharing.values()]
     over_repeats = {"test_points": "max(test_points)"} | {name: f"avg({name})" for name in _GRID_METRICS}
-    return (
-        reduce(lambda left, right: left.unionByName(right), groups)
-        .groupBy("mode", "target", "seq_len", "pred_len", "series_id")
-        .agg(*aggregates(over_repeats))
-        .drop("target")
-    )
+    metrics = reduce(lambda left, right: left.unionByName(right), groups)
+    return metrics.groupBy("mode", "seq_len", "pred_len", "series_id").agg(*aggregates(over_repeats))
 
 
 def _run_together(series: Series, experiments: Sequence[Experiment], store: RunStore) -> DataFrame:
@@ -119,8 +115,7 @@ def _run_together(series: Series, experiments: Sequence[Experiment], store: RunS
     models = fit_and_choose(blocks, [experiment.fit for experiment in experiments], attempt)
     pooled = {name: f"sum({name} * points) / sum(points)" for name in _GRID_METRICS}
     settings = " ".join(
-        f"""WHEN {literal(run_id)} THEN struct('{task.mode}' AS mode, {literal(task.target)} AS target,
-            {task.seq_len} AS seq_len, {task.pred_len} AS pred_len)"""
+        f"WHEN {literal(run_id)} THEN ('{task.mode}' AS mode, {task.seq_len} AS seq_len, {task.pred_len} AS pred_len)"
         for run_id, task in tasks.items()
     )
     metrics = (

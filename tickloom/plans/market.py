@@ -112,7 +112,9 @@ class Market:
         """
         priced = join_histories(self.panel_listings(), self.prices, "symbol", "trade_date")
         rows = restated(priced.selectExpr("*", f"last(par, true) OVER ({WHOLE_HISTORY}) AS adj_par"))
-        return rows.join(per_day(self.indices()), ["trade_date", "market"], "left")
+        # Once Spark knows the index rows to be unique, it drops this join from reports that use none of their columns.
+        day = ["trade_date", "market"]
+        return rows.join(per_day(self.indices().dropDuplicates(day)), day, "left")
 
     def _headline(self) -> DataFrame:
         return self.index.where(f"index_name IN ({literal_list(HEADLINE_INDICES)})")

@@ -3,6 +3,7 @@
 A series is its distinct readings in time order. Windows count rows, whatever the time between them.
 """
 
+import hashlib
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
@@ -80,7 +81,9 @@ class Task:
 
     @property
     def name(self) -> str:
-        return f"{self.mode}_{self.target}_in{self.seq_len}_out{self.pred_len}"
+        """Names the task's runs. It ends in a digest of the inputs, as a model fits only the channels it has seen."""
+        inputs = hashlib.sha256(name_list(self.inputs).encode()).hexdigest()[:8]
+        return f"{self.mode}_{self.target}_in{self.seq_len}_out{self.pred_len}_{inputs}"
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 Spark's CSV reader wants one schema for all files, so the files are read as lines and split with column expressions.
 A series is a file, or a sub-folder whose files continue one another in name order. Large files are read in parallel.
+As everywhere in Spark, names that start with `_` or `.` are hidden.
 """
 
 from dataclasses import dataclass
