@@ -50,6 +50,7 @@ def test_an_empty_read_keeps_its_columns(spark, tiny_dir):
 
 
 def test_sql_parameters_are_values_and_never_code(spark, tiny_dir):
+    # An injection attempt, made up for the test.
     assert prices.sql_monthly_market_summary(spark, tiny_dir, parameters={"security_type": "' OR '' = '"}).isEmpty()
 
 

@@ -56,7 +56,7 @@ class Schedule:
     `measure_train` also scores the train split after each epoch, which takes one more look at all of it.
     """
 
-    learning_rate: float = 0.003
+    learning_rate: float = 0.005
     rate_factor: Callable[[int], float] = halving
     epochs: int = 6
     patience: int = 3

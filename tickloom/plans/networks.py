@@ -24,7 +24,7 @@ from tickloom.workspace import materialize
 
 # Small blocks give every task a mix of many series to learn from.
 TRAINING_BLOCK_ROWS = 512
-ATTENTION_SCHEDULE = Schedule(learning_rate=0.005, epochs=2, passes=2, measure_train=False)
+ATTENTION_SCHEDULE = Schedule(epochs=2, passes=2, measure_train=False)
 
 WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
 SCALING_COLUMNS = "run_id string, series_id bigint, means array<double>, deviations array<double>"

@@ -34,8 +34,8 @@ SAMPLE_FEATURES = ("market_code", *QUOTE_COLUMNS, *STOCK_COLUMNS)
 # The next-close model looks at moves over these numbers of rows, and treats larger log moves than this as outliers.
 MOVE_SPANS = (1, 2, 3, 5, 10, 20, 40)
 MAX_LOG_MOVE = 1.0
-# About the spread of a daily log return, at which Spark ML's ridge halves the weights; the signal is that weak.
-SHRINKAGE = 0.02
+# About ten times the spread of a daily log move, so the ridge keeps a tenth of each weight: the signal is that weak.
+SHRINKAGE = 0.2
 
 _DAY = ["trade_date", "market"]
 

@@ -224,7 +224,10 @@ class KeyedTable(Table):
         return count
 
     def append_missing(self, batch: DataFrame) -> int:
-        """Add the rows whose key is not stored yet, without rewriting any that are, and return their count."""
+        """Add the rows whose key is not stored yet, without rewriting any that are, and return their count.
+
+        The new files go straight into their periods' folders. After a stop, a rerun adds whatever is still missing.
+        """
         batch = self._typed(batch)
         count, periods = self._check_unique(batch)
         if count == 0:

@@ -11,6 +11,9 @@ from tickloom.session import is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A row can be a block of several megabytes, so the writer must not wait for a hundred before it looks at its buffers.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "8"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -31,7 +34,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the rows as stored there."""
-    df.write.partitionBy(*partition_by).parquet(folder)
+    df.write.options(**_LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
     return stored.select(*df.columns) if partition_by else stored
 
