@@ -61,11 +61,9 @@ def number_rows(
 
     def across_tasks(rows: DataFrame) -> DataFrame:
         positioned = _positioned(rows.dropDuplicates([*keys, order]), sort_order([*keys, order]))
-        extents = _totals_per_stripe(positioned, keys, {"_start": "min(_position)", "row_count": "count(*)"})
-        numbered = _join_totals(positioned, extents, keys).selectExpr("*", "_position - _start AS row_no")
-        if totals:
-            numbered = _join_totals(numbered, _totals_per_stripe(numbered, keys, totals), keys)
-        return numbered.drop("_position", "_stripe", "_start")
+        extents = {"_start": "min(_position)", "row_count": "count(*)"}
+        numbered = _with_totals(positioned, keys, extents).selectExpr("*", "_position - _start AS row_no")
+        return (_with_totals(numbered, keys, totals) if totals else numbered).drop("_position", "_stripe", "_start")
 
     return by_group_size(df, keys, in_one_task, across_tasks, sized_by)
 
@@ -90,19 +88,20 @@ def with_average_ranks(
         return rows
 
     def across_tasks(rows: DataFrame) -> DataFrame:
-        identity = [quoted(group), quoted(member)]
-        values = rows.selectExpr(*identity, f"posexplode(array({name_list(measures.values())})) AS (_measure, _value)")
         ranking, tie = [group, "_measure"], [group, "_measure", "_value"]
+        each_measure = f"posexplode(array({name_list(measures.values())})) AS (_measure, _value)"
+        values = rows.selectExpr(quoted(group), quoted(member), each_measure)
         positioned = _positioned(values, sort_order([*tie, member]))
-        extents = _totals_per_stripe(positioned, ranking, {"_start": "min(_position)", "_count": "count(_value)"})
-        ties = _totals_per_stripe(positioned, tie, {"_low": "min(_position)", "_high": "max(_position)"})
-        placed = _join_totals(_join_totals(positioned, extents, ranking), ties.where("_high > _low"), tie)
+        counted = _with_totals(positioned, ranking, {"_start": "min(_position)", "_count": "count(_value)"})
+        placed = join_null_safe(counted, _ties_per_stripe(positioned, tie), [*tie, "_stripe"], "left")
         rank = "(coalesce(_low + _high, 2 * _position) / 2 - _start + 1)"
         columns = {}
         for number, name in enumerate(measures):
             ranked = f"FILTER (WHERE _measure = {number} AND _value IS NOT NULL)"
             columns |= {name: f"max({rank}) {ranked}", f"{name}_pct": f"max(try_divide({rank}, _count)) {ranked}"}
-        return join_null_safe(rows, placed.groupBy(*identity).agg(*aggregates(columns)), [group, member], "left")
+        identity = F.struct(quoted(group), quoted(member)).alias("_identity")
+        ranks = placed.groupBy(identity).agg(*aggregates(columns))
+        return rows.select("*", identity).join(ranks, "_identity", "left").drop("_identity")
 
     return by_group_size(df, [group], in_one_task, across_tasks, sized_by)
 
@@ -136,12 +135,14 @@ def _positioned(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return stored.selectExpr("* EXCEPT (_id)", f"{position} AS _position", f"({position}) div {stripe_rows} AS _stripe")
 
 
-def _totals_per_stripe(positioned: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
-    """Aggregates of each group, repeated for every stripe that it reaches, so that joining them back has no hot key."""
-    stripes = {"_stripe": "sequence(min(_stripe), max(_stripe))"}
-    grouped = positioned.groupBy(*map(quoted, keys)).agg(*aggregates({**totals, **stripes}))
-    return grouped.withColumn("_stripe", F.explode("_stripe"))
+def _with_totals(large_rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Put each large group's aggregates on its rows. Large groups are no more than tasks, so these are broadcast."""
+    per_group = large_rows.groupBy(*map(quoted, keys)).agg(*aggregates(totals))
+    return join_null_safe(large_rows, F.broadcast(per_group), keys, "left")
 
 
-def _join_totals(positioned: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_null_safe(positioned, totals, [*keys, "_stripe"], "left")
+def _ties_per_stripe(positioned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and last position of each tie, once per stripe that it reaches, so that no tie is a hot join key."""
+    extent = {"_low": "min(_position)", "_high": "max(_position)", "_stripe": "sequence(min(_stripe), max(_stripe))"}
+    ties = positioned.groupBy(*map(quoted, keys)).agg(*aggregates(extent)).where("_high > _low")
+    return ties.withColumn("_stripe", F.explode("_stripe"))

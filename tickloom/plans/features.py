@@ -19,6 +19,7 @@ from tickloom.functions.finance import (
     percent_of,
     stored_symbol,
 )
+from tickloom.functions.parsing import without_markers
 from tickloom.functions.signals import band_breakout, crossover, side_of
 from tickloom.operators.momentum import MOMENTUM_LINES, Momentum, with_momentum
 from tickloom.operators.rolling import TrailingWindows
@@ -211,13 +212,14 @@ def feature_rows(
 ) -> DataFrame:
     """Unrounded rows for the feature table, with prefixed symbols, whole ranks and the UTC version `stamp`.
 
-    They have all of its columns, or the stamp and the named ones.
+    Texts such as `N/A` become null. The rows have all of the table's columns, or the stamp and the named ones.
     """
     names = ["version_ts", *(names or settings.table_columns)]
     as_stored = {
         "version_ts": f"TIMESTAMP_NTZ '{stamp.isoformat()}'",
         "symbol": stored_symbol("symbol"),
         "volume": "double(volume)",
+        **{text: without_markers(text) for text in ("name", "section")},
         **{rank: f"int(floor({rank}))" for rank in RANKED_COLUMNS},
     }
     replaced = {name: formula for name, formula in as_stored.items() if name in names}

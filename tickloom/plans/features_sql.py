@@ -1,5 +1,6 @@
 """The results of `tickloom.plans.features` in DuckDB SQL, with plain sliding frames and a row-by-row recursion."""
 
+from tickloom.functions.parsing import NULL_MARKERS
 from tickloom.plans.features import FeatureSettings
 from tickloom.plans.market_sql import ADJUSTED_PANEL, CROSS_SECTION_RANKS, MARKET_INDICES
 
@@ -173,6 +174,8 @@ FROM (SELECT *, {_BANDS}, {_each("100 * (pow(abs(growth_#), 240 / #) - 1) AS yea
 DAILY_FEATURES_FULL = f"""
 SELECT TIMESTAMP '2024-04-01' AS version_ts,
        * REPLACE ('A' || symbol AS symbol, volume::DOUBLE AS volume,
+                  if(name IN {NULL_MARKERS}, NULL, name) AS name,
+                  if(section IN {NULL_MARKERS}, NULL, section) AS section,
                   floor(value_rank)::INT AS value_rank, floor(cap_rank)::INT AS cap_rank)
 FROM (
     SELECT {", ".join(FeatureSettings().table_columns)}
