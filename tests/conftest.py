@@ -15,6 +15,7 @@ from tickloom.sources.tables import new_database
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -77,16 +77,10 @@ def test_salted_join(spark, skewed, how):
     assert largest_task_share(joined) < 0.2
 
 
-def test_an_often_repeated_row_is_split_when_looking_for_new_rows(spark, as_if_huge):
-    batch = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS note")
-    tiny = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
-    }
-    with session_settings(spark, tiny):
-        missing = rows_not_in(batch, spark.range(300_000).selectExpr("id AS key"))
-        assert missing.toArrow().num_rows == 100_000
-    assert "skew=true" in plan_of(missing)
+def test_an_often_repeated_row_is_split_when_looking_for_new_rows(spark, skewed):
+    missing = rows_not_in(skewed.selectExpr("string(key) AS key"), spark.range(7, 8).toDF("key"))
+    assert tuples(missing) == tuples(skewed.select("key").where("key IS DISTINCT FROM 7"))
+    assert largest_task_share(missing) < 0.2
 
 
 def test_first_rows_are_cut_before_every_shuffle_and_count_copies_once(skewed):

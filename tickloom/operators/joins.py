@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import quoted
 from tickloom.operators.columns import with_formulas
-from tickloom.session import fits_broadcast, shuffle_partitions
+from tickloom.session import fits_broadcast, on_all_cores, shuffle_partitions
 
 # Splitting a group smaller than this costs more than it saves.
 MIN_LARGE_GROUP_SETTING = "spark.tickloom.minLargeGroupRows"
@@ -38,7 +38,7 @@ def join_histories(left: DataFrame, right: DataFrame, key: str, order: str) -> D
     added = [name for name in right.columns if name not in (key, order)]
     if clashing := set(added) & set(left.columns):
         raise ValueError(f"Both sides have the column {', '.join(sorted(clashing))}.")
-    stacked = left.selectExpr("*", "true AS _left").unionByName(right, allowMissingColumns=True)
+    stacked = on_all_cores(left.selectExpr("*", "true AS _left").unionByName(right, allowMissingColumns=True), key)
     before = f"OVER (PARTITION BY {quoted(key)} ORDER BY {quoted(order)}, _left NULLS FIRST)"
     lagged = {name: f"lag({quoted(name)}) {before}" for name in added}
     paired = with_formulas(stacked, lagged | {"_matched": f"lag({quoted(order)}) {before} = {quoted(order)}"})
@@ -104,7 +104,9 @@ def join_per_key(
     large = large_groups(rows, keys, min_rows)
     if large is None:
         return join_null_safe(rows, lookup, keys, how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.expr("coalesce(_pieces, 1)"))
+    # Even identical rows get another salt in each input partition, and a task that is run again gives the same salts.
+    spread = F.hash(*map(quoted, [*keys, *spread_by])).cast("bigint") + F.spark_partition_id()
+    salt = F.pmod(spread, F.expr("coalesce(_pieces, 1)"))
     every_salt = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
     salted = join_null_safe(rows, large, keys, "left").withColumn("_salt", salt).drop("_pieces")
     repeated = join_null_safe(lookup, large, keys, "left").withColumn("_salt", every_salt).drop("_pieces")
@@ -114,8 +116,7 @@ def join_per_key(
 def rows_not_in(batch: DataFrame, table: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The batch rows that no table row equals in `columns`, by default all shared ones.
 
-    Those columns first take the table's types. Null equals null, and repeated batch rows stay repeated; adaptive
-    execution splits the join where one row is repeated very often.
+    Those columns first take the table's types. Null equals null, and repeated batch rows stay repeated.
     """
     types = dict(table.dtypes)
     columns = list(columns) or [name for name in batch.columns if name in types]
@@ -125,4 +126,4 @@ def rows_not_in(batch: DataFrame, table: DataFrame, columns: Sequence[str] = ())
     stored = table.select(*map(quoted, columns))
     if len(columns) < len(types):
         stored = stored.distinct()
-    return join_null_safe(typed, stored, columns, "left_anti")
+    return join_per_key(typed, stored, columns, "left_anti")

@@ -155,6 +155,7 @@ class Features:
     def _return_and_risk(self, length: int) -> dict[str, str]:
         growth = self.windows.product("1 + ret / 100", length)
         compounded = f"({growth} - 1) * 100"
+        # The index has returns for some lengths only; the excess return of any other is unknown.
         market_return = f"mkt_ret_{length}" if length in INDEX_RETURN_LENGTHS else "NULL"
         volatility = self.windows.deviation("ret", length, sample=True)
         yearly_return = annualized_return(growth, length, self.settings.convention)

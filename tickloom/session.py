@@ -34,6 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism if is_single_process(spark) else int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Prepare rows for heavy work per key.
+
+    Adaptive execution merges small shuffle partitions by their bytes. If every partition has a core of its own, that
+    only leaves cores idle, so their number is fixed.
+    """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get(SHUFFLE_SETTING))
+    return df.repartition(partitions, key) if partitions <= spark.sparkContext.defaultParallelism else df
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which runs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

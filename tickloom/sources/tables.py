@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.text import literal, literal_list, name_list, quoted
-from tickloom.operators.joins import join_null_safe, rows_not_in
+from tickloom.operators.joins import join_null_safe
 from tickloom.operators.relational import latest_versions
 from tickloom.session import default_settings, estimated_bytes
 from tickloom.workspace import matching_paths, new_folder, qualified
@@ -233,7 +233,7 @@ class KeyedTable(Table):
         if count == 0:
             return 0
         stored = self._with_partitions().where(f"{_PERIOD} IN ({literal_list(periods)})")
-        missing = rows_not_in(batch, stored.select(*map(quoted, self.layout.key)))
+        missing = join_null_safe(batch, stored, self.layout.key, "left_anti")
         written = Observation()
         missing.hint("rebalance", _PERIOD).observe(written, F.expr("count(*) AS count")).write.insertInto(self.name)
         return written.get["count"]
