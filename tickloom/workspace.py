@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import is_single_process
+from tickloom.session import default_settings, is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A row can be a block of several megabytes, so the writer must not wait for a hundred before it looks at its buffers.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "8"}
+# Once rows are stored, the shuffles that made them would only take up disk until the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the rows as stored there."""
-    df.write.options(**_LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.options(**_LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
     return stored.select(*df.columns) if partition_by else stored
 
