@@ -16,13 +16,15 @@ from tickloom.llm.frames import bytes_of
 THRESHOLD = 0.7
 SAMPLE_ROWS = 2000
 SAMPLE_TEXT_BYTES = 1 << 14
-DICTIONARY_BYTES = 1 << 18
+DICTIONARY_BYTES = 1 << 19
 
 _LEVEL = 3
 # A long text soon becomes its own dictionary, so texts are compressed in blocks that each start afresh.
-_BLOCK_BYTES = 4096
+_BLOCK_BYTES = 1024
 # Added to the sizes that a difference is divided by, so that a few bytes of a very short text don't decide.
 _DAMPING_BYTES = 200
+# Savings beyond these shares of the raw and of the compressed size are clear cases, and count only logarithmically.
+_CLEAR_SAVINGS = np.array([0.03, 0.06])
 _FOLDS = 4
 _RIDGE = 1e-5
 _MODEL_COLUMNS = "bad_dictionary binary, good_dictionary binary, weights array<double>"
@@ -95,7 +97,9 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text_column: str = "text"
+) -> DataFrame:
     """The rows that `score_quality` predicts to be good, as they are."""
     return docs.where(_score(model)(bytes_of(text_column)) >= threshold)
 
@@ -136,14 +140,16 @@ def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
 def _evidence(texts: Iterable[bytes], *dictionaries: bytes) -> np.ndarray:
     """Per text: 1, its shortness, and the bytes that the good dictionary saves, per raw and per compressed byte."""
     options = {"level": _LEVEL, "write_content_size": False, "write_dict_id": False}
-    packers = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(one), **options) for one in dictionaries]
+    loaded = map(zstandard.ZstdCompressionDict, dictionaries)
+    packers = [zstandard.ZstdCompressor(dict_data=dictionary, **options) for dictionary in loaded]
     sizes = []
     for text in texts:
         blocks = _blocks(text)
         sizes.append([len(text), *(sum(map(len, map(packer.compress, blocks))) for packer in packers)])
     raw, with_bad, with_good = np.array(sizes, float).reshape(-1, 3).T
     saved, raw, packed = with_bad - with_good, raw + _DAMPING_BYTES, (with_bad + with_good) / 2 + _DAMPING_BYTES
-    return np.column_stack([np.ones(len(raw)), _DAMPING_BYTES / raw, saved / raw, saved / packed])
+    savings = np.arcsinh(np.column_stack([saved / raw, saved / packed]) / _CLEAR_SAVINGS)
+    return np.column_stack([np.ones(len(raw)), _DAMPING_BYTES / raw, savings])
 
 
 def _calibrate(evidence: np.ndarray, good: np.ndarray, good_share: float) -> np.ndarray:
