@@ -49,7 +49,7 @@ def scan_licenses(
         .join(wanted.hint("broadcast" if small else "merge"), "bigram")
         .where("size BETWEEN fewest AND most")
         .groupBy("doc", "passage", "size", "template", "license", "template_size")
-        .agg(F.expr("2 * count(*) / (size + template_size) AS dice"))
+        .agg(F.expr("2 * count(DISTINCT bigram) / (size + template_size) AS dice"))
         .where(F.col("dice") >= min_dice)
     )
     best_first = F.struct((-F.col("dice")).alias("order"), "license", "dice")
