@@ -1,11 +1,14 @@
 """One folder per forecasting run, for its models, predictions and metrics.
 
 The layout is `<folder>/run=<name>/attempt=<time>/part=<kind>`. Writing a run again adds an attempt, which replaces
-the earlier one for readers only once it is finished. Nothing is overwritten, so a stop leaves the old results whole.
+the earlier one only once it is finished, so a stop leaves the old results whole. Replaced attempts go to the run's
+folder `_replaced`, which Parquet readers skip and an operator can remove.
 """
 
+import hashlib
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickloom.functions.text import literal, literal_list
-from tickloom.workspace import matching_paths, new_folder
+from tickloom.workspace import escaped, matching_paths, move, new_folder
 
 # A readable name that is safe in a path, and a digest that keeps apart the ids that it would mix up.
-_RUN_FOLDER = "concat(left(regexp_replace(run_id, '[^A-Za-z0-9_.-]', '_'), 80), '-', left(sha2(run_id, 256), 16))"
+_UNSAFE = "[^A-Za-z0-9_.-]"
+_RUN_FOLDER = f"concat(left(regexp_replace(run_id, '{_UNSAFE}', '_'), 80), '-', left(sha2(run_id, 256), 16))"
 _FINISHED = "finished"
 
 
@@ -37,15 +41,18 @@ class RunStore:
 
     def load(self, part: str, schema: T.StructType | str, run_id: str | None = None) -> DataFrame:
         """A part of the latest finished attempt of every run, or of one."""
-        finished = (path.rpartition("/")[0] for path in self.part_folders(_FINISHED))
+        run = "*" if run_id is None else _run_folder(run_id)
+        finished = (path.rpartition("/")[0] for path in self.part_folders(_FINISHED, run=run))
         latest = {attempt.rpartition("/")[0]: attempt for attempt in finished}
         wanted = {f"{attempt}/part={part}" for attempt in latest.values()}
-        rows = self.spark.read.schema(schema).parquet(*wanted.intersection(self.part_folders(part)))
-        return rows if run_id is None else rows.where(f"run_id = {literal(run_id)}")
+        return self.read(wanted.intersection(self.part_folders(part, run=run)), schema)
 
-    def part_folders(self, part: str, attempt: str = "*") -> list[str]:
-        """Every run's folders of a part, oldest attempt first."""
-        return matching_paths(self.spark, f"{self.folder}/run=*/attempt={attempt}/part={part}")
+    def part_folders(self, part: str, attempt: str = "*", run: str = "*") -> list[str]:
+        """The runs' folders of a part, oldest attempt first."""
+        return matching_paths(self.spark, self.folder, f"run={run}/attempt={attempt}/part={part}")
+
+    def read(self, folders: Iterable[str], schema: T.StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(escaped, folders))
 
 
 @dataclass(frozen=True)
@@ -63,10 +70,19 @@ class Attempt:
 
     def load(self, part: str, schema: T.StructType | str) -> DataFrame:
         """All that this attempt has saved of a part so far."""
-        return self.store.spark.read.schema(schema).parquet(*self.store.part_folders(part, self.name))
+        return self.store.read(self.store.part_folders(part, self.name), schema)
 
     def finish(self, runs: DataFrame | Sequence[str]) -> None:
         """Make this attempt the one that readers get for these runs, given by name or as a `run_id` column."""
         if not isinstance(runs, DataFrame):
             runs = self.store.spark.sql(f"SELECT explode(array({literal_list(runs)})) AS run_id")
         self.save(_FINISHED, runs.select("run_id"))
+        for finished in self.store.part_folders(_FINISHED, self.name):
+            run, own, _ = finished.rsplit("/", 2)
+            attempts = {path.rpartition("/")[2] for path in matching_paths(self.store.spark, run, "attempt=*")}
+            for attempt in attempts - {own}:
+                move(self.store.spark, f"{run}/{attempt}", f"{run}/_replaced/{attempt}")
+
+
+def _run_folder(run_id: str) -> str:
+    return f"{re.sub(_UNSAFE, '_', run_id)[:80]}-{hashlib.sha256(run_id.encode()).hexdigest()[:16]}"

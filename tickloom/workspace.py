@@ -1,5 +1,6 @@
 """Working folders on storage that every executor can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.text import quoted
 from tickloom.session import default_settings, is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "8"}
 # Once rows are stored, the shuffles that made them would only take up disk until the next garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PUBLISHED_MARK = "_PUBLISHED"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,20 +38,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet to a folder that must not exist yet, and return the rows as stored there."""
-    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        df.write.options(**_LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
-    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
-    return stored.select(*df.columns) if partition_by else stored
+    """Make these rows the Parquet output in a folder, as `publishing` does, and return them as stored there."""
+    with publishing(df.sparkSession, folder) as staging:
+        _write(df, staging, partition_by)
+    return _read(df, folder, partition_by)
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write an output to, which becomes `folder` only once the block has ended well.
+
+    So a job can be run again, after a stop or after it finished. An earlier output is kept in `_replaced` beside the
+    folder, for an operator to remove. A folder with any other content is refused.
+    """
+    target = qualified(spark, folder)
+    parent, _, name = target.rpartition("/")
+    if matching_paths(spark, target, "*") and not matching_paths(spark, target, _PUBLISHED_MARK):
+        raise FileExistsError(f"{folder} holds files that are not an earlier output.")
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    yield staging
+    file_system, mark = _resolve(spark, f"{staging}/{_PUBLISHED_MARK}")
+    file_system.createNewFile(mark)
+    if file_system.exists(_resolve(spark, target)[1]):
+        move(spark, target, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+    move(spark, staging, target)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, into a scratch table that survives lost executors and goes when the application ends."""
     folder = new_folder(df.sparkSession, "scratch")
-    stored = write_and_read(df, folder, partition_by)
+    _write(df, folder, partition_by)
     file_system, path = _resolve(df.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return stored
+    return _read(df, folder, partition_by)
 
 
 @contextmanager
@@ -56,7 +78,8 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a job that runs for ever: the scratch table made here goes when the block ends."""
     folder = new_folder(df.sparkSession, "scratch")
     try:
-        yield write_and_read(df, folder)
+        _write(df, folder)
+        yield _read(df, folder)
     finally:
         file_system, path = _resolve(df.sparkSession, folder)
         file_system.delete(path, True)
@@ -68,12 +91,35 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in name order."""
-    file_system, path = _resolve(spark, pattern)
+def escaped(path: str) -> str:
+    """A path as Spark's readers need it, which would take a name such as `out[1]` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders below a folder that match a glob pattern, in name order."""
+    file_system, path = _resolve(spark, f"{escaped(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not taken yet."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.options(**_LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
+
+
+def _read(written: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    stored = written.sparkSession.read.schema(written.schema).parquet(escaped(folder))
+    return stored.select(*map(quoted, written.columns)) if partition_by else stored
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
