@@ -18,6 +18,7 @@ from tickloom.sources.tables import (
     new_database,
     open_table,
 )
+from tickloom.workspace import escaped, write_and_read
 
 COLUMNS = "day date, code string, value int"
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -155,11 +156,49 @@ def test_writing_a_run_again_replaces_only_that_run_and_only_when_finished(spark
         rows = [{"run_id": run, "pred": pred, "actual": 1.0} for run, pred in runs]
         return frame(spark, rows, SCHEMAS["forecast_points"])
 
-    store = RunStore(spark, str(tmp_path))
+    folder = tmp_path / "out[1]"
+    store = RunStore(spark, str(folder))
     archive_forecasts(points(("a", 2.0), ("a", 4.0), ("A", 5.0)), store)
     archive_forecasts(points(("a", 7.0)), store)
+    assert spark.read.schema("pred double").parquet(escaped(store.folder)).where("part = 'points'").count() == 2
     store.new_attempt().save("points", points(("A", 0.0)))
     assert tuples(store.load("points", "run_id string, pred double")) == [("A", 5), ("a", 7)]
     assert tuples(store.load("metrics", "run_id string, mae double")) == [("A", 4), ("a", 6)]
     assert store.load("points", "run_id string", "absent").isEmpty()
-    assert len(list(tmp_path.glob("run=*"))) == 2
+    assert tuples(store.load("points", "run_id string", "a")) == [("a",)]
+    assert len(list(folder.glob("run=*"))) == 2
+
+
+def test_an_output_can_be_written_again_after_a_stop_and_after_success(spark, tmp_path):
+    folder = f"{tmp_path}/out[1]"
+    assert tuples(write_and_read(spark.range(1), folder)) == [(0,)]
+    with pytest.raises(Exception, match="task failure"):
+        write_and_read(spark.range(0, 8, 1, 8).selectExpr("if(id = 7, raise_error('task failure'), id) AS id"), folder)
+    assert tuples(spark.read.parquet(escaped(folder))) == [(0,)]
+    assert tuples(write_and_read(spark.range(5, 7), folder)) == [(5,), (6,)]
+    assert len(list(tmp_path.glob("_replaced/*"))) == 1
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        write_and_read(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize(("grain", "periods"), [("year", 1), ("month", 2), ("day", 4)])
+def test_an_append_from_many_tasks_writes_one_file_per_period(spark, database, grain, periods):
+    table = create_table(spark, f"{database}.versions", COLUMNS, Layout(["day", "code"], ["value"], "day", grain))
+    days = "date_add(DATE '2024-01-30', int(id % 4)) AS day"
+    assert table.append(spark.range(0, 400, 1, 16).selectExpr(days, "string(id) AS code", "1 AS value")) == 400
+    assert len(table.rows().inputFiles()) == periods
+    assert table.rows(since=FEBRUARY).count() == 200 and table.latest_date() == date(2024, 2, 2)
+
+
+def test_compacting_can_leave_quiet_periods_alone(spark, database):
+    table = create_table(spark, f"{database}.versions", COLUMNS, Layout(["day", "code"], ["value"], "day"))
+    table.append(frame(spark, STORED, COLUMNS))
+    table.append(frame(spark, [(JANUARY, "a", 5)], COLUMNS))
+    table.compact(min_loads=2)
+    assert tuples(table.rows()) == [(JANUARY, "a", 5), *STORED[1:]]
+    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["2024-01"] * 2

@@ -138,4 +138,13 @@ def test_every_upload_is_stored_or_quarantined_with_its_text(spark, sample_dir,
 def test_a_batch_without_acceptable_rows_writes_nothing(spark, database, tmp_path):
     data_dir = write_inputs(tmp_path, bar_uploads=[{"upload_id": 1}])
     assert [row.accepted for row in bar_upload_load(spark, data_dir, f"{database}.bars").collect()] == [False]
-    assert not matching_paths(spark, f"{open_table(spark, f'{database}.bars').location}/*")
+    assert not matching_paths(spark, open_table(spark, f"{database}.bars").location, "*")
+
+
+def test_a_second_batch_joins_the_same_table_and_quarantine(spark, database, tmp_path):
+    for number in (1, 2):
+        good = {"upload_id": number, "version_ts": "2024-01-01 00:00:00", "trade_date": "2024-01-01", "symbol": "1"}
+        data_dir = write_inputs(tmp_path / f"batch-{number}", bar_uploads=[good, {"upload_id": -number}])
+        bar_upload_load(spark, data_dir, f"{database}.bars", f"{tmp_path}/rejects")
+    assert tuples(open_table(spark, f"{database}.bars").rows().select("upload_id")) == [(1,), (2,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/rejects").select("upload_id")) == [(-2,), (-1,)]

@@ -1,6 +1,7 @@
 """Upkeep of the price table: merging revisions, loading uploads, and checking what is stored."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -23,7 +24,7 @@ from tickloom.operators.relational import (
 )
 from tickloom.plans.market import STOCK_CERTIFICATE
 from tickloom.sources.inputs import BAR_KEY, read_input, run_sql
-from tickloom.sources.tables import AppendOnlyTable, KeyedTable, Layout, create_table, grain_for, new_database
+from tickloom.sources.tables import DEFAULT_GRAIN, AppendOnlyTable, KeyedTable, Layout, create_table, new_database
 from tickloom.workspace import materialize, new_folder, write_and_read
 
 log = logging.getLogger(__name__)
@@ -62,10 +63,10 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
     return latest_versions(revisions, BAR_KEY, REVISION_ORDER)
 
 
-def store_prices(bars: DataFrame, name: str | None = None) -> KeyedTable:
+def store_prices(bars: DataFrame, name: str | None = None, grain: str = DEFAULT_GRAIN) -> KeyedTable:
     """A table keyed by date and symbol that starts out with these bars; one that already has rows is left as it is."""
     spark = bars.sparkSession
-    layout = Layout(key=BAR_KEY, date_column="trade_date", grain=grain_for(bars))
+    layout = Layout(key=BAR_KEY, date_column="trade_date", grain=grain)
     table = create_table(spark, name or f"{new_database(spark)}.prices", bars.schema.toDDL(), layout)
     if table.is_empty():
         table.upsert(bars)
@@ -73,7 +74,7 @@ def store_prices(bars: DataFrame, name: str | None = None) -> KeyedTable:
 
 
 def load_uploads(uploads: DataFrame, table: AppendOnlyTable, quarantine: str) -> tuple[int, DataFrame]:
-    """Append the text rows that fit the table's types, and write the others to the `quarantine` folder.
+    """Append the text rows that fit the table's types, and write the others to a new folder in `quarantine`.
 
     Returns the number appended and the rejected rows: what could be read, the `unfit_columns` and the `raw` texts.
     """
@@ -84,35 +85,41 @@ def load_uploads(uploads: DataFrame, table: AppendOnlyTable, quarantine: str) ->
     fits = f"size(unfit_columns) = 0 AND {identified}"
     judged = materialize(with_formulas(typed, {"raw": f"if({fits}, NULL, raw)", "accepted": fits}))
 
-    rejected = write_and_read(judged.where("NOT accepted").drop("accepted"), quarantine)
+    rejected = write_and_read(judged.where("NOT accepted").drop("accepted"), f"{quarantine}/load={uuid.uuid4().hex}")
     accepted = judged.where("accepted").drop("accepted", "raw", "unfit_columns")
     count = 0 if accepted.isEmpty() else table.append(accepted)
     log.info("Appended %d uploaded rows to %s; rejected ones are in %s.", count, table.name, quarantine)
     return count, rejected
 
 
-def price_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def price_upsert(spark: SparkSession, data_dir: str, table: str | None = None, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Merge the newest revision of each bar into the price table, replacing whole rows, and return the table."""
-    stored = store_prices(read_input(spark, data_dir, "prices"), table)
+    stored = store_prices(read_input(spark, data_dir, "prices"), table, grain)
     count = stored.upsert(_delivered_bars(spark, data_dir))
     log.info("Merged %d bars into %s.", count, stored.name)
     return stored.rows()
 
 
-def price_append_missing(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def price_append_missing(
+    spark: SparkSession, data_dir: str, table: str | None = None, grain: str = DEFAULT_GRAIN
+) -> DataFrame:
     """Add the delivered bars that the price table lacks, leaving stored ones alone, and return the table."""
-    stored = store_prices(read_input(spark, data_dir, "prices"), table)
+    stored = store_prices(read_input(spark, data_dir, "prices"), table, grain)
     count = stored.append_missing(_delivered_bars(spark, data_dir))
     log.info("Appended %d bars to %s.", count, stored.name)
     return stored.rows()
 
 
 def bar_upload_load(
-    spark: SparkSession, data_dir: str, table: str | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    quarantine: str | None = None,
+    grain: str = DEFAULT_GRAIN,
 ) -> DataFrame:
     """Load bars uploaded as text into a typed, versioned table. Returns the stored rows and the rejected ones."""
     uploads = read_input(spark, data_dir, "bar_uploads")
-    layout = Layout(BAR_KEY, ["version_ts", "upload_id"], "trade_date", grain_for(uploads))
+    layout = Layout(BAR_KEY, ["version_ts", "upload_id"], "trade_date", grain)
     target = create_table(spark, table or f"{new_database(spark)}.uploaded_bars", UPLOAD_COLUMNS, layout)
     _, rejected = load_uploads(uploads, target, quarantine or new_folder(spark, "quarantine"))
     stored = target.rows().selectExpr("*", "true AS accepted")
@@ -188,4 +195,5 @@ def rows_not_in_table(spark: SparkSession, data_dir: str, columns: Sequence[str]
 
 
 def _delivered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_revisions(read_input(spark, data_dir, "price_revisions")).drop(*REVISION_ORDER)
+    """Stored once, because a table looks at a batch twice: to check its keys, and to merge it."""
+    return materialize(newest_revisions(read_input(spark, data_dir, "price_revisions")).drop(*REVISION_ORDER))

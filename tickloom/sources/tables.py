@@ -7,6 +7,7 @@ and outlives the session only if the catalog does.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,12 +20,13 @@ from pyspark.sql import types as T
 from tickloom.functions.text import literal, literal_list, name_list, quoted
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.relational import latest_versions
-from tickloom.session import default_settings, estimated_bytes
+from tickloom.session import default_settings
 from tickloom.workspace import matching_paths, new_folder, qualified
 
 LAYOUT_PROPERTY = "tickloom.layout"
 MAX_ROWS_PER_FILE = 1_000_000
 PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+DEFAULT_GRAIN = "month"
 
 _LOAD, _PERIOD = "load_id", "period"
 _UNDATED = "undated"
@@ -47,7 +49,11 @@ class Layout:
     key: Sequence[str] = ()
     version: Sequence[str] = ()
     date_column: str | None = None
-    grain: str = "month"
+    grain: str = DEFAULT_GRAIN
+
+    def __post_init__(self):
+        if self.grain not in PERIOD_FORMATS:
+            raise ValueError(f"The grain is one of {', '.join(PERIOD_FORMATS)}, not {self.grain!r}.")
 
     def period_of(self, day: str) -> str:
         return f"date_format({day}, '{PERIOD_FORMATS[self.grain]}')"
@@ -62,12 +68,6 @@ class Layout:
         return bool(self.key) and not self.version
 
 
-def grain_for(rows: DataFrame) -> str:
-    """A period for some years of such rows that gives neither tiny files nor huge partitions."""
-    size = estimated_bytes(rows)
-    return "year" if size < 2**30 else "month" if size < 2**40 else "day"
-
-
 @dataclass(frozen=True)
 class Table:
     """A stored table as the catalog describes it. Use `create_table` or `open_table` to get one."""
@@ -95,10 +95,14 @@ class Table:
     def is_empty(self) -> bool:
         return not self._partitions()
 
+    def sibling(self, suffix: str, columns: str, layout: Layout) -> "AppendOnlyTable | KeyedTable":
+        """The table `<name>_<suffix>`, which is created if it is absent."""
+        return create_table(self.spark, f"{self.name.replace('`', '')}_{suffix}", columns, layout)
+
     def unused_folders(self) -> list[str]:
         """The folders of stopped and superseded writes, which an operator can remove when no job is using the table."""
         used = {file.rpartition("/files-")[2].rpartition("/")[0] for file in self._with_partitions().inputFiles()}
-        written = matching_paths(self.spark, f"{self.location}/files-*/{_PERIOD}=*")
+        written = matching_paths(self.spark, self.location, f"files-*/{_PERIOD}=*")
         return [folder for folder in written if folder.rpartition("/files-")[2] not in used]
 
     def describe(self) -> DataFrame:
@@ -142,13 +146,20 @@ class Table:
         ]
         return batch.selectExpr(*columns).selectExpr("*", f"{self.layout.period} AS {_PERIOD}")
 
+    def _by_period(self, rows: DataFrame) -> DataFrame:
+        """Gather each period's rows for few, full files, sorted by key so that a search for some keys can skip most."""
+        if not self.layout.date_column:
+            return rows
+        others = [quoted(name) for name in self.layout.key if name != self.layout.date_column]
+        return rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, *others)
+
     def _stage(self, rows: DataFrame) -> tuple[int, dict[str, str]]:
         """Write rows where no reader looks yet. Returns their count and the folder of each period."""
         folder = f"{self.location}/files-{uuid.uuid4().hex}"
         written = Observation()
-        observed = rows.observe(written, F.expr("count(*) AS count"))
+        observed = self._by_period(rows).observe(written, F.expr("count(*) AS count"))
         observed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(_PERIOD).parquet(folder)
-        folders = {path.rpartition("=")[2]: path for path in matching_paths(self.spark, f"{folder}/{_PERIOD}=*")}
+        folders = {path.rpartition("=")[2]: path for path in matching_paths(self.spark, folder, f"{_PERIOD}=*")}
         return written.get["count"] if folders else 0, folders
 
     def _add_partitions(self, folders: dict[str, str], **load: str) -> None:
@@ -176,12 +187,16 @@ class AppendOnlyTable(Table):
         """The same as `append`: newer versions supersede older ones, and without a key nothing can be replaced."""
         return self.append(batch)
 
-    def compact(self) -> None:
-        """Replace the loads of a versioned table by one that holds only the newest versions. Their files stay."""
+    def compact(self, min_loads: int = 1) -> None:
+        """Fold the periods that have at least `min_loads` loads into one with only the newest versions. Files stay."""
         if not self.layout.version:
             raise ValueError(f"{self.name} keeps no versions, so it has none to compact.")
-        if earlier := self._partitions():
-            self.append(self.current())
+        partitions = self._partitions()
+        loads = Counter(partition[_PERIOD] for partition in partitions)
+        if periods := {period for period, count in loads.items() if count >= min_loads}:
+            earlier = [partition for partition in partitions if partition[_PERIOD] in periods]
+            rows = self._with_partitions().where(f"{_PERIOD} IN ({literal_list(periods)})").drop(_LOAD, _PERIOD)
+            self.append(latest_versions(rows, self.layout.key, self.layout.version))
             self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(_partition_clause, earlier))}")
 
     def has_load(self, load_id: str) -> bool:
@@ -217,7 +232,7 @@ class KeyedTable(Table):
                 rivals = join_null_safe(stored, batch, self.layout.key, "left_semi")
                 merged = latest_versions(rivals.unionByName(batch), self.layout.key, newest_by)
             merged = join_null_safe(stored, batch, self.layout.key, "left_anti").unionByName(merged)
-        _, folders = self._stage(merged.hint("rebalance", _PERIOD))
+        _, folders = self._stage(merged)
         self._add_partitions({period: folder for period, folder in folders.items() if period not in touched})
         for period in sorted(touched):
             self._switch(period, folders[period])
@@ -235,7 +250,7 @@ class KeyedTable(Table):
         stored = self._with_partitions().where(f"{_PERIOD} IN ({literal_list(periods)})")
         missing = join_null_safe(batch, stored, self.layout.key, "left_anti")
         written = Observation()
-        missing.hint("rebalance", _PERIOD).observe(written, F.expr("count(*) AS count")).write.insertInto(self.name)
+        self._by_period(missing).observe(written, F.expr("count(*) AS count")).write.insertInto(self.name)
         return written.get["count"]
 
     def _check_unique(self, batch: DataFrame) -> tuple[int, list[str]]:
@@ -277,7 +292,7 @@ def create_table(
     if not spark.catalog.tableExists(full_name):
         # With a location of its own the table is external, so the catalog never removes its files.
         location = f"{spark.catalog.getDatabase(quoted(database)).locationUri}/{table}"
-        if matching_paths(spark, f"{location}/*"):
+        if matching_paths(spark, location, "*"):
             raise FileExistsError(f"{location} holds files, but the catalog has no table {name}. Is it persistent?")
         partitions = [_PERIOD] if layout.one_row_per_key else [_LOAD, _PERIOD]
         spark.sql(
