@@ -1,5 +1,6 @@
 """The daily job: an incremental run stores what a full one would, whatever happened to the runs before it."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -9,35 +10,44 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import bar, listing
-from tests.support import assert_same_rows, frame, run_duckdb, tuples, write_inputs
+from tests.support import assert_same_rows, frame, plan_of, run_duckdb, session_settings, tuples, write_inputs
+from tickloom import cli
 from tickloom.operators.conform import conform
 from tickloom.plans.features import FeatureSettings, full_history
 from tickloom.plans.features_sql import DAILY_FEATURES_FULL
 from tickloom.plans.market import Market
 from tickloom.plans.refresh import (
+    Increment,
     RefreshResult,
     create_feature_table,
     feature_table_describe,
     refresh_dates,
     refresh_features,
+    symbol_states,
 )
-from tickloom.sources.tables import Table
+from tickloom.sources.inputs import SCHEMAS
+from tickloom.sources.jdbc import session_database
+from tickloom.sources.tables import Table, open_table
+from tickloom.workspace import materialize
 
 DAYS = list(pd.bdate_range("2020-01-01", periods=900).date)
 CUT = 880
 SETTINGS = FeatureSettings(lengths=[5, 720], extreme_lengths=[252])
+TRADED = {"BIG": 3 * 10**14, "SMALL": 100}
 STAMPS = [datetime(2024, 4, day) for day in range(1, 5)]
 
 
 @pytest.fixture
 def market(spark, tmp_path):
-    """A steady stock, one that splits after the cut, one that lists then, one with a long gap, and a frozen one."""
+    """Stocks that are steady, split or list after the cut, have a long gap or unreadable pars, or stop moving."""
     closes = np.round(1000 * np.exp(np.random.default_rng(3).normal(0, 0.02, len(DAYS)).cumsum()))
     listings, prices = [], []
     for number, (day, close) in enumerate(zip(DAYS, closes)):
         split = 5 if number <= CUT + 5 else 1
         stocks = {"STEADY": (close, 500), "SPLIT": (close * split, 100 * split)}
         stocks["FROZEN"] = (closes[min(number, 100)], 500)
+        stocks["HALTED"] = (closes[min(number, CUT - 715)], 500)
+        stocks["ODDPAR"] = (close + 3, "0.5" if 150 < number < CUT - 9 else 500)
         if number > CUT + 2:
             stocks["NEW"] = (close + 1, 500)
         if not 300 < number < 400:
@@ -63,7 +73,8 @@ def test_incremental_runs_equal_a_full_run_even_after_a_stop(spark, database, ma
     assert table.rows().count() == first.stored_rows
 
     new_days = len(DAYS) - CUT - 1
-    appended = {"AFROZEN": new_days, "AGAP": new_days, "ANEW": new_days - 2, "ASPLIT": len(DAYS), "ASTEADY": new_days}
+    appended = dict.fromkeys(["AFROZEN", "AGAP", "AHALTED", "AODDPAR", "ASTEADY"], new_days)
+    appended |= {"ANEW": new_days - 2, "ASPLIT": len(DAYS)}
     resumed = refresh_features(market, table, STAMPS[2], settings=SETTINGS)
     assert resumed == RefreshResult("incremental", sum(appended.values()))
     assert refresh_features(market, table, STAMPS[3], settings=SETTINGS) == RefreshResult("none", 0)
@@ -73,6 +84,50 @@ def test_incremental_runs_equal_a_full_run_even_after_a_stop(spark, database, ma
     assert_same_rows(table.current().drop("version_ts"), expected.drop("version_ts"))
 
 
+def until(market: Market, session: int) -> Market:
+    inputs = (market.listings, market.prices, market.index)
+    return Market(*(rows.where(F.col("trade_date") <= DAYS[session]) for rows in inputs))
+
+
+def test_states_are_rebuilt_if_absent_and_carried_from_run_to_run(spark, database, market):
+    table = create_feature_table(spark, f"{database}.features", SETTINGS, "year")
+    table.append(conform(full_history(until(market, CUT), SETTINGS, STAMPS[0]), table.schema))
+    for session, stamp in zip((CUT + 8, -1), STAMPS[1:]):
+        assert refresh_features(until(market, session), table, stamp, settings=SETTINGS).mode == "incremental"
+    expected = conform(full_history(market, SETTINGS, STAMPS[0]), table.schema)
+    assert_same_rows(table.current().drop("version_ts"), expected.drop("version_ts"))
+
+
+def test_an_ordinary_day_reads_only_the_lookback_and_no_stored_features(spark, database, market):
+    steady = replace(market, listings=market.listings.where("symbol IN ('STEADY', 'HALTED')"))
+    states = materialize(symbol_states(until(steady, CUT).panel(), SETTINGS))
+    stored = create_feature_table(spark, f"{database}.features", SETTINGS).rows()
+    increment = Increment(steady, stored, states, DAYS[CUT + 1], DAYS[CUT - 719], SETTINGS)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = "".join(map(plan_of, (increment.restated_symbols(), increment.rows(STAMPS[1]), increment.next_states())))
+    scans = re.findall(r"FileScan .*/(?:listings|prices)\.parquet.*", plan)
+    assert scans and all(f"GreaterThanOrEqual(trade_date,{DAYS[CUT - 719]})" in scan for scan in scans)
+    assert database not in plan
+
+
+def test_the_daily_job_reads_a_database_and_survives_a_value_that_is_too_large(spark, database, monkeypatch, caplog):
+    source, days = session_database(spark), DAYS[:5]
+    rows = {
+        "listings": [listing(day, symbol) for day in days for symbol in ("BIG", "SMALL")],
+        "prices": [bar(day, symbol, 10.0, traded_value=value) for day in days for symbol, value in TRADED.items()],
+        "market_index": [{"version_ts": STAMPS[0], "trade_date": day, "index_name": "코스피"} for day in days],
+    }
+    for name, table_rows in rows.items():
+        typed = frame(spark, table_rows, SCHEMAS[name])
+        texts = ", ".join(f"{column} VARCHAR(40)" for column, kind in typed.dtypes if kind == "string")
+        replace(source, options={"createTableColumnTypes": texts}).append(typed.fillna(""), name)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    cli.main(["daily", "--data", source.url, "--table", f"{database}.features"])
+    last_day = open_table(spark, f"{database}.features").current(since=days[-1])
+    assert tuples(last_day.select("symbol", "close_ma_5", "value_sum_5")) == [("ABIG", 10, None), ("ASMALL", 10, 500)]
+    assert "1 values of value_sum_5 were too large" in caplog.text and "ABIG" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("latest", "full", "expected"),
     [

@@ -85,6 +85,23 @@ def test_relative_strength_worked_example():
     assert rsi == approx([np.nan, np.nan, 40, 78.571429, 85.542169, 85.542169], nan_ok=True)
 
 
+def test_macd_worked_example():
+    lines = Momentum(fast=1, slow=3, signal=3).lines(np.array([8.0, 16, 4, 12, 20, 7]))
+    assert lines["macd"] == approx([np.nan, np.nan, -4, 2, 5, -4], nan_ok=True)
+    assert lines["macd_signal"] == approx([np.nan] * 4 + [2, -1], nan_ok=True)
+    assert lines["macd_hist"] == approx([np.nan] * 4 + [3, -3], nan_ok=True)
+
+
+def test_momentum_goes_on_from_a_state_exactly_wherever_the_history_is_cut():
+    closes, momentum = np.random.default_rng(8).normal(100, 5, 70), Momentum()
+    closes[[0, 1, 9, 30, 31, 32, 50]] = np.nan
+    whole = momentum.lines(closes)
+    for cut in range(len(closes)):
+        state = momentum.state_after(closes[cut // 2 : cut], momentum.state_after(closes[: cut // 2]))
+        for name, line in momentum.lines(closes[cut:], state).items():
+            np.testing.assert_array_equal(line, whole[name][cut:])
+
+
 def test_macd_warms_up_for_26_and_34_rows():
     lines = Momentum().lines(np.arange(40.0))
     assert [np.isnan(lines[name]).sum() for name in ("macd", "macd_signal", "rsi")] == [25, 33, 13]

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOMENTUM_LINES = ("macd", "macd_signal", "macd_hist", "rsi")
+MOMENTUM_STATE = "momentum_state"
 
 
 @dataclass(frozen=True)
@@ -20,15 +22,55 @@ class Momentum:
     signal: int = 9
     strength: int = 14
 
-    def lines(self, closes: np.ndarray) -> dict[str, np.ndarray]:
-        """Every line over one history, oldest first. NaN stands for null on both sides."""
-        macd = _average(closes, self.fast) - _average(closes, self.slow)
-        signal = _average(macd, self.signal)
-        moves = np.nan_to_num(np.diff(closes, prepend=np.nan))
-        gain, loss = (_average(np.maximum(side, 0), self.strength, 1 / self.strength) for side in (moves, -moves))
+    def lines(self, closes: np.ndarray, state: bytes | None = None) -> dict[str, np.ndarray]:
+        """Every line over one history, oldest first, or over its rest after a `state`. NaN stands for null."""
+        fast, slow, signal, gain, loss = (average.shown for average in self._averages(closes, state))
         with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
             rsi = np.where(loss == 0, 100.0, 100 - 100 / (1 + gain / loss))
-        return {"macd": macd, "macd_signal": signal, "macd_hist": macd - signal, "rsi": rsi}
+        return {"macd": fast - slow, "macd_signal": signal, "macd_hist": fast - slow - signal, "rsi": rsi}
+
+    def state_after(self, closes: np.ndarray, state: bytes | None = None) -> bytes | None:
+        """All that later lines need of a history: its last close and where each average stands, unrounded."""
+        if len(closes) == 0:
+            return state
+        return np.concatenate([closes[-1:], *(average.state for average in self._averages(closes, state))]).tobytes()
+
+    def _averages(self, closes: np.ndarray, state: bytes | None) -> list["_Average"]:
+        known = np.frombuffer(state) if state else np.array([np.nan] + [0.0] * 15)
+        earlier = iter(known[1:].reshape(5, 3))
+        fast, slow = (_Average(closes, length, 2 / (length + 1), next(earlier)) for length in (self.fast, self.slow))
+        signal = _Average(fast.shown - slow.shown, self.signal, 2 / (self.signal + 1), next(earlier))
+        moves = np.nan_to_num(np.diff(closes, prepend=known[0]))
+        sides = (np.maximum(moves, 0), np.maximum(-moves, 0))
+        gain, loss = (_Average(side, self.strength, 1 / self.strength, next(earlier)) for side in sides)
+        return [fast, slow, signal, gain, loss]
+
+
+class _Average:
+    """An exponential average that shows after `length` values. Through a gap it holds, while its weight decays.
+
+    Its state is its value, how many values it has seen and the rows since the last. Repeating the value that often,
+    followed by that gap, leads to the very same state, which is how it resumes.
+    """
+
+    def __init__(self, values: np.ndarray, length: int, weight: float, earlier: np.ndarray):
+        resumed = np.repeat([earlier[0], np.nan], earlier[1:].astype(int))
+        whole = np.concatenate([resumed, values])
+        averages = pd.Series(whole).ewm(alpha=weight, adjust=False).mean().to_numpy()
+        seen = np.cumsum(~np.isnan(whole))
+        self.shown = np.where(seen >= length, averages, np.nan)[len(resumed) :]
+        self.state = (averages[-1], min(seen[-1], length), len(seen) - 1 - np.searchsorted(seen, seen[-1]))
+
+
+def momentum_state(closes: Column, state: Column, momentum: Momentum = Momentum()) -> Column:
+    """`Momentum.state_after` an array of closes that follows an earlier state, or null."""
+
+    @F.arrow_udf("binary")
+    def state_after(histories: pa.Array, states: pa.Array) -> pa.Array:
+        arrays = (history.values.to_numpy(zero_copy_only=False) for history in histories)
+        return pa.array(map(momentum.state_after, arrays, states.to_pylist()), pa.binary())
+
+    return state_after(closes, state)
 
 
 def with_momentum(
@@ -38,33 +80,30 @@ def with_momentum(
 
     Only the key, which must not be null, and the close go to Python, one history at a time. Rows that are already
     partitioned by the key and sorted stay where they are, but Spark forgets that afterwards, so do this after windows.
+    If the rows have the column `MOMENTUM_STATE`, each history goes on from the state in it.
     """
     added = [*MOMENTUM_LINES, *(f"previous_{line}" for line in lagged)]
 
-    def of_history(closes: np.ndarray) -> np.ndarray:
-        lines = momentum.lines(closes)
+    def of_history(closes: np.ndarray, state: bytes | None) -> np.ndarray:
+        lines = momentum.lines(closes, state)
         lines |= {f"previous_{line}": np.concatenate(([np.nan], lines[line][:-1])) for line in lagged}
         return np.column_stack([lines[name] for name in added])
 
     @F.pandas_udf(", ".join(f"{name} double" for name in added))
-    def momentum_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def momentum_lines(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         # A history can run on into the next batch, so the last one is kept and computed again with its continuation.
         open_key, open_history = None, np.empty(0)
-        for key_column, close_column in batches:
+        for key_column, close_column, state_column in batches:
             keys = key_column.to_numpy()
-            histories = np.split(close_column.to_numpy(dtype=float), np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+            starts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            histories, states = np.split(close_column.to_numpy(dtype=float), starts), state_column.iloc[[0, *starts]]
             if keys[0] == open_key:
                 histories[0] = np.concatenate((open_history, histories[0]))
             open_key, open_history = keys[-1], histories[-1]
-            yield pd.DataFrame(np.vstack([of_history(history) for history in histories])[-len(keys) :], columns=added)
+            yield pd.DataFrame(np.vstack(list(map(of_history, histories, states)))[-len(keys) :], columns=added)
 
+    state = F.col(MOMENTUM_STATE) if MOMENTUM_STATE in df.columns else F.lit(None).cast("binary")
     # The result depends on a row's neighbours; calling it nondeterministic keeps filters from moving below it.
-    lines = momentum_lines.asNondeterministic()(key, close)
+    lines = momentum_lines.asNondeterministic()(key, close, state)
     in_order = df.repartition(key).sortWithinPartitions(key, order)
     return in_order.withColumn("_momentum", lines).select("*", "_momentum.*").drop("_momentum")
-
-
-def _average(values: np.ndarray, length: int, weight: float | None = None) -> np.ndarray:
-    """An exponential average that shows after `length` values. Through a gap it holds, while its weight decays."""
-    average = pd.Series(values).ewm(alpha=weight or 2 / (length + 1), min_periods=length, adjust=False)
-    return average.mean().to_numpy()

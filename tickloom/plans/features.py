@@ -21,7 +21,7 @@ from tickloom.functions.finance import (
 )
 from tickloom.functions.parsing import without_markers
 from tickloom.functions.signals import band_breakout, crossover, side_of
-from tickloom.operators.momentum import MOMENTUM_LINES, Momentum, with_momentum
+from tickloom.operators.momentum import MOMENTUM_LINES, MOMENTUM_STATE, Momentum, with_momentum
 from tickloom.operators.rolling import TrailingWindows
 from tickloom.plans.market import RANKED_COLUMNS, REPORT_DATE, RESTATED_PRICES, Market, days_listed
 from tickloom.sources.inputs import BAR_KEY, INDEX_RETURN_LENGTHS
@@ -120,7 +120,7 @@ class Features:
         def add_momentum(rows: DataFrame) -> DataFrame:
             return with_momentum(rows, "symbol", "trade_date", "adj_close", self.settings.momentum, lagged)
 
-        return self.windows.select(panel, columns, add_momentum, ["adj_close"])
+        return self.windows.select(panel, columns, add_momentum, ["adj_close", MOMENTUM_STATE])
 
     def _crossover(self, line: str, other: str) -> str:
         side = side_of(self.formula(line), self.formula(other))

@@ -4,12 +4,14 @@ A symbol has at most one row per day, so per-symbol work always fits a task. A d
 per-date work goes through operators that can split it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickloom.functions.finance import par_value, restated_shares
 from tickloom.functions.text import literal, literal_list
@@ -17,7 +19,10 @@ from tickloom.operators.columns import aliased, with_formulas
 from tickloom.operators.joins import join_histories, per_day
 from tickloom.operators.ordering import with_average_ranks
 from tickloom.operators.rolling import TrailingWindows
-from tickloom.sources.inputs import BAR_KEY, read_input
+from tickloom.sources.inputs import BAR_KEY, SCHEMAS, read_input
+from tickloom.sources.jdbc import Database
+
+INPUTS = ("listings", "prices", "market_index")
 
 # The exchange's terms for a stock certificate, a common share and a share without par value.
 STOCK_CERTIFICATE = "주권"
@@ -38,6 +43,7 @@ RESTATED_PRICES = ("open", "high", "low", "close", "change")
 WHOLE_HISTORY = "PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # The day that reports count a listing's age up to, unless they are given another.
 REPORT_DATE = date(2024, 4, 1)
+MAX_NAMED_SYMBOLS = 1000
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,16 @@ class Market:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Market":
-        return cls(*(read_input(spark, data_dir, name) for name in ("listings", "prices", "market_index")))
+        return cls(*(read_input(spark, data_dir, name) for name in INPUTS))
+
+    @classmethod
+    def read_database(cls, spark: SparkSession, database: Database, tables: Sequence[str] = INPUTS) -> "Market":
+        """The listings, prices and index figures from these database tables, each read in parallel by date."""
+
+        def read(name: str, table: str) -> DataFrame:
+            return database.read(spark, table, split_by="trade_date").to(T.StructType.fromDDL(SCHEMAS[name]))
+
+        return cls(*map(read, INPUTS, tables))
 
     def indices(self) -> DataFrame:
         """The newest figures of the headline indices per date and market, with both markets' totals."""
@@ -130,6 +145,12 @@ def only_symbols(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.select("symbol").distinct(), "symbol", "left_semi").select(*rows.columns)
 
 
+def look_up_symbols(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `only_symbols`, for a stored `wanted`. A few are named in a filter, so that the source can skip the rest."""
+    named = [row.symbol for row in wanted.select("symbol").take(MAX_NAMED_SYMBOLS + 1)]
+    return rows.where(F.col("symbol").isin(named)) if len(named) <= MAX_NAMED_SYMBOLS else only_symbols(rows, wanted)
+
+
 def rank_bars(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """The bars of the listings' symbols, with the `RANKS` among those of the same date."""
     return with_average_ranks(only_symbols(bars, listings), "trade_date", "symbol", RANKED_COLUMNS, sized_by=bars)
