@@ -13,11 +13,11 @@ from pyspark.sql.streaming.state import GroupState
 from tickloom.operators.columns import aggregates, with_formulas
 from tickloom.operators.momentum import Momentum
 from tickloom.operators.relational import latest_versions
-from tickloom.plans.market import IS_COMMON_STOCK, Market, only_symbols, restated
-from tickloom.plans.prices import REVISION_ORDER, newest_revisions, store_prices
+from tickloom.plans.market import IS_COMMON_STOCK, Market, look_up_symbols, restated
+from tickloom.plans.prices import REVISION_ORDER, newest_revisions
 from tickloom.sources.inputs import BAR_KEY, read_input
-from tickloom.sources.tables import AppendOnlyTable, KeyedTable, Layout, create_table, grain_for, new_database
-from tickloom.streaming.runner import StreamRun, stream_input
+from tickloom.sources.tables import DEFAULT_GRAIN, AppendOnlyTable, Layout, create_table
+from tickloom.streaming.runner import Inbox, StreamRun, destination
 from tickloom.workspace import materialized
 
 MEAN_LENGTH = 20
@@ -32,15 +32,28 @@ _INDICATORS = f"close double, close_ma_{MEAN_LENGTH} double, macd double, macd_s
 _TOTALS = {"stocks": "bigint", "advancers": "bigint", "cap": "decimal(38,0)", "traded_value": "decimal(38,0)"}
 
 
-def merge_revisions(revisions: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Merge each batch into the table. Only a newer revision replaces a row, so replaying a batch changes nothing."""
-    return run.start(revisions, lambda batch, _: table.upsert(newest_revisions(batch), newest_by=REVISION_ORDER))
+def revised_price_table(bars: DataFrame, name: str, grain: str = DEFAULT_GRAIN) -> AppendOnlyTable:
+    """A table of bars versioned by their revisions, which starts out with these bars as never revised."""
+    never_revised = ["cast(NULL AS timestamp_ntz) AS version_ts", "bigint(NULL) AS revision_id"]
+    rows = bars.selectExpr(*BAR_KEY, *never_revised, f"* EXCEPT ({', '.join(BAR_KEY)})")
+    layout = Layout(BAR_KEY, REVISION_ORDER, "trade_date", grain)
+    table = create_table(bars.sparkSession, name, rows.schema.toDDL(), layout)
+    if table.is_empty():
+        table.append(rows)
+    return table
+
+
+def merge_revisions(revisions: DataFrame, table: AppendOnlyTable, run: StreamRun) -> StreamingQuery:
+    """Merge each batch into the table as new versions, so that it writes no more than its own rows."""
+    return run.start(revisions, lambda batch, batch_id: run.append(table, newest_revisions(batch), batch_id))
 
 
-def restatement_tables(spark: SparkSession, name: str, grain: str = "month") -> tuple[AppendOnlyTable, AppendOnlyTable]:
+def restatement_tables(
+    spark: SparkSession, name: str, grain: str = DEFAULT_GRAIN
+) -> tuple[AppendOnlyTable, AppendOnlyTable]:
     """The versioned table of adjusted bars, and the small one beside it with each symbol's latest par value."""
     bars = create_table(spark, name, _ADJUSTED_COLUMNS, Layout(BAR_KEY, ["batch_id"], "trade_date", grain))
-    return bars, create_table(spark, f"{name}_pars", _PAR_COLUMNS, Layout(["symbol"], ["batch_id"]))
+    return bars, bars.sibling("pars", _PAR_COLUMNS, Layout(["symbol"], ["batch_id"]))
 
 
 def restate_on_splits(market: Market, bars: AppendOnlyTable, pars: AppendOnlyTable, run: StreamRun) -> StreamingQuery:
@@ -57,7 +70,7 @@ def restate_on_splits(market: Market, bars: AppendOnlyTable, pars: AppendOnlyTab
             prices = market.prices.where(F.col("trade_date").between(first, last))
             rows = arriving.join(prices, list(BAR_KEY), "left").select(*_RAW)
             if any_changed:
-                history = only_symbols(bars.rows(), symbols.where("changed"))
+                history = look_up_symbols(bars.rows(), symbols.where("changed"))
                 rows = rows.union(latest_versions(history, BAR_KEY, ["batch_id"]).select(*_RAW))
             with_par = rows.join(symbols.selectExpr("symbol", "latest.par AS adj_par"), "symbol")
             run.append(bars, restated(with_par), batch_id)
@@ -124,36 +137,56 @@ def total_by_market(listings: DataFrame, bars: DataFrame, table: AppendOnlyTable
     return run.start(pairs, add_to_totals)
 
 
-def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    inbox: Inbox = Inbox(),
+    grain: str = DEFAULT_GRAIN,
+) -> DataFrame:
     """The price table after all revisions have streamed into it, each bar with the revision that it last took."""
-    prices = read_input(spark, data_dir, "prices")
-    never_revised = ["cast(NULL AS timestamp_ntz) AS version_ts", "bigint(NULL) AS revision_id"]
-    table = store_prices(prices.selectExpr(*BAR_KEY, *never_revised, f"* EXCEPT ({', '.join(BAR_KEY)})"))
-    merge_revisions(stream_input(spark, data_dir, "price_revisions"), table, StreamRun.new(spark)).awaitTermination()
-    return table.rows()
-
-
-def stream_split_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    name, run = destination(spark, table, checkpoint)
+    stored = revised_price_table(read_input(spark, data_dir, "prices"), name, grain)
+    merge_revisions(inbox.stream(spark, data_dir, "price_revisions"), stored, run).awaitTermination()
+    return stored.current()
+
+
+def stream_split_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    inbox: Inbox = Inbox(),
+    grain: str = DEFAULT_GRAIN,
+) -> DataFrame:
     """The split-adjusted bars after all listings have streamed in."""
-    market = replace(Market.read(spark, data_dir), listings=stream_input(spark, data_dir, "listings"))
-    bars, pars = restatement_tables(spark, f"{new_database(spark)}.adjusted_bars", grain_for(market.prices))
-    restate_on_splits(market, bars, pars, StreamRun.new(spark)).awaitTermination()
+    name, run = destination(spark, table, checkpoint)
+    market = replace(Market.read(spark, data_dir), listings=inbox.stream(spark, data_dir, "listings"))
+    bars, pars = restatement_tables(spark, name, grain)
+    restate_on_splits(market, bars, pars, run).awaitTermination()
     return bars.current().select(*BAR_KEY, "par", "adj_par", "adj_close", "adj_volume", "adj_shares")
 
 
-def stream_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_indicators(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
     """Each symbol's newest mean, MACD and relative strength, of raw closes, after all bars have streamed in."""
-    table = indicator_table(spark, f"{new_database(spark)}.indicators")
-    track_indicators(stream_input(spark, data_dir, "prices"), table, StreamRun.new(spark)).awaitTermination()
-    return table.current().drop("batch_id")
+    name, run = destination(spark, table, checkpoint)
+    stored = indicator_table(spark, name)
+    track_indicators(inbox.stream(spark, data_dir, "prices"), stored, run).awaitTermination()
+    return stored.current().drop("batch_id")
 
 
-def stream_listing_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listing_bar_join(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
     """Each market's daily totals after all listings and bars have streamed in."""
-    listings, bars = (stream_input(spark, data_dir, name) for name in ("listings", "prices"))
-    table = totals_table(spark, f"{new_database(spark)}.market_totals")
-    total_by_market(listings, bars, table, StreamRun.new(spark)).awaitTermination()
-    return table.current().drop("batch_id")
+    name, run = destination(spark, table, checkpoint)
+    listings, bars = (inbox.stream(spark, data_dir, source) for source in ("listings", "prices"))
+    stored = totals_table(spark, name)
+    total_by_market(listings, bars, stored, run).awaitTermination()
+    return stored.current().drop("batch_id")
 
 
 def _par_updates(arriving: DataFrame, pars: AppendOnlyTable) -> DataFrame:

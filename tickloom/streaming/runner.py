@@ -3,16 +3,15 @@
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import SHUFFLE_SETTING, default_settings, shuffle_partitions
-from tickloom.sources.inputs import SCHEMAS, input_path, read_input
-from tickloom.sources.tables import AppendOnlyTable
-from tickloom.workspace import new_folder
+from tickloom.sources.inputs import SCHEMAS, input_path
+from tickloom.sources.tables import AppendOnlyTable, new_database
+from tickloom.workspace import escaped, new_folder
 
 # These jobs keep their state for good, since a row may be late by any time, so it belongs on disk, not on the heap.
 STATE_ON_DISK = {
@@ -22,18 +21,26 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 THINNING_BYTES = 64 * 2**20
+BATCH_BYTES = 16 * 2**30
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """An input table as a file stream of several batches. One that has too few files is first copied into more."""
-    table, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        folder = new_folder(spark, name)
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
-    files_per_batch = ceil(len(spark.read.schema(table.schema).parquet(folder).inputFiles()) / batches)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+@dataclass(frozen=True)
+class Inbox:
+    """The data folder in which a job's streamed tables arrive, if not its usual one, and how much a batch may take.
+
+    A batch takes whole files, and at least one.
+    """
+
+    folder: str | None = None
+    batch_bytes: int = BATCH_BYTES
+
+    def stream(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """An input table as a file stream, read where it lies, so that a checkpoint stays valid for it."""
+        # Named by a pattern, a table may be a single file too; a plain path would have to be a folder.
+        path = input_path(escaped(self.folder or data_dir), f"{{{name}}}")
+        return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", self.batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -47,10 +54,6 @@ class StreamRun:
     interval: str | None = None
     compact_every: int = 50
 
-    @classmethod
-    def new(cls, spark: SparkSession) -> "StreamRun":
-        return cls(new_folder(spark, "stream"))
-
     def load_id(self, batch_id: int) -> str:
         """The same for a batch that is replayed after a stop, so that a table stores it only once."""
         return f"stream-{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
@@ -63,16 +66,15 @@ class StreamRun:
             return writer.start()
 
     def append(self, table: AppendOnlyTable, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows exactly once. In a versioned table, the `batch_id` is their version."""
+        """Store a batch's rows exactly once. A versioned table's busiest periods are compacted now and then."""
         if table.has_load(self.load_id(batch_id)):
             # A stateful step saves its state only when its output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        if table.layout.version:
+        if table.layout.version and (batch_id + 1) % self.compact_every == 0:
+            table.compact(min_loads=max(self.compact_every // 2, 2))
+        if "batch_id" in table.layout.version:
             rows = rows.selectExpr("*", f"{batch_id}L AS batch_id")
-            # A table without dates is not a history but a current state, which piles up old versions quickly.
-            if not table.layout.date_column and (batch_id + 1) % self.compact_every == 0:
-                table.compact()
         table.append(rows, self.load_id(batch_id))
 
     def publish(self, stream: DataFrame, table: AppendOnlyTable, mode: str) -> StreamingQuery:
@@ -80,6 +82,13 @@ class StreamRun:
         return self.start(stream, lambda rows, batch_id: self.append(table, rows, batch_id), mode)
 
 
+def destination(spark: SparkSession, table: str | None, checkpoint: str | None) -> tuple[str, StreamRun]:
+    """A job's table name and run. Given both, a job goes on where it stopped; given neither, it starts afresh."""
+    if (table is None) != (checkpoint is None):
+        raise ValueError("A checkpoint records what its table holds, so give both or neither.")
+    return table or f"{new_database(spark)}.streamed", StreamRun(checkpoint or new_folder(spark, "stream"))
+
+
 def thin_out(stream: DataFrame, reduce: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Reduce each input task's rows by themselves, so that a hot key reaches its state with few of them.
 

@@ -14,8 +14,8 @@ from tickloom.functions.text import quoted
 from tickloom.operators.columns import aggregates, with_formulas
 from tickloom.operators.metrics import ERROR_MEANS, IS_SCORED
 from tickloom.sources.inputs import CHANNELS
-from tickloom.sources.tables import AppendOnlyTable, Layout, create_table, new_database
-from tickloom.streaming.runner import StreamRun, stream_input, thin_out
+from tickloom.sources.tables import AppendOnlyTable, Layout, create_table
+from tickloom.streaming.runner import Inbox, StreamRun, destination, thin_out
 
 DAILY_KEY = ("run_id", "split", "origin_date")
 
@@ -75,19 +75,24 @@ def track_daily_metrics(points: DataFrame, table: AppendOnlyTable, run: StreamRu
     return run.publish(errors.groupBy(*DAILY_KEY).agg(*aggregates(metrics)), table, "update")
 
 
-def stream_latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_window(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
     """Every series' latest model input, and whether it is complete, after all readings have streamed in."""
-    table = window_table(spark, f"{new_database(spark)}.latest_windows")
-    track_windows(stream_input(spark, data_dir, "series_readings"), table, StreamRun.new(spark)).awaitTermination()
-    return table.current().drop("batch_id")
+    name, run = destination(spark, table, checkpoint)
+    stored = window_table(spark, name)
+    track_windows(inbox.stream(spark, data_dir, "series_readings"), stored, run).awaitTermination()
+    return stored.current().drop("batch_id")
 
 
-def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_metrics(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
     """Each run's forecast error per day of origin, after all scored points have streamed in."""
-    table = daily_metrics_table(spark, f"{new_database(spark)}.daily_metrics")
-    points = stream_input(spark, data_dir, "forecast_points")
-    track_daily_metrics(points, table, StreamRun.new(spark)).awaitTermination()
-    return table.current().drop("batch_id")
+    name, run = destination(spark, table, checkpoint)
+    stored = daily_metrics_table(spark, name)
+    track_daily_metrics(inbox.stream(spark, data_dir, "forecast_points"), stored, run).awaitTermination()
+    return stored.current().drop("batch_id")
 
 
 def _latest_readings(length: int, readings: pa.Table) -> pa.Table:

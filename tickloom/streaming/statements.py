@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.tables import AppendOnlyTable, create_table, new_database
-from tickloom.streaming.runner import StreamRun, stream_input, thin_out
+from tickloom.sources.tables import AppendOnlyTable, create_table
+from tickloom.streaming.runner import Inbox, StreamRun, destination, thin_out
 
 
 def store_unseen(lines: DataFrame, table: AppendOnlyTable, run: StreamRun) -> StreamingQuery:
@@ -18,12 +18,15 @@ def store_unseen(lines: DataFrame, table: AppendOnlyTable, run: StreamRun) -> St
     return run.publish(thin_out(digested, _first_copies).dropDuplicates(["digest"]).drop("digest"), table, "append")
 
 
-def stream_statement_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_statement_dedup(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
     """Each distinct statement line once, after all loads have streamed in."""
-    lines = stream_input(spark, data_dir, "statement_lines")
-    table = create_table(spark, f"{new_database(spark)}.distinct_lines", lines.drop("version_ts").schema.toDDL())
-    store_unseen(lines, table, StreamRun.new(spark)).awaitTermination()
-    return table.rows()
+    name, run = destination(spark, table, checkpoint)
+    lines = inbox.stream(spark, data_dir, "statement_lines")
+    stored = create_table(spark, name, lines.drop("version_ts").schema.toDDL())
+    store_unseen(lines, stored, run).awaitTermination()
+    return stored.rows()
 
 
 def _first_copies(lines: pa.Table) -> pa.Table:
