@@ -1,12 +1,14 @@
 """One key holds a third of all rows: results stay exact, and no task gets that key whole."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, session_settings, tuples
-from tickloom.operators.joins import join_histories, join_per_key, large_groups, rows_not_in
+from tickloom.operators.joins import MAX_GROUP_SETTING, join_histories, join_per_key, large_groups, rows_not_in
 from tickloom.operators.ordering import number_rows, sort_order, with_average_ranks, with_position
 from tickloom.operators.relational import first_distinct_rows
 
@@ -36,6 +38,21 @@ def test_only_keys_beyond_a_tasks_share_are_large(skewed):
     assert large_groups(skewed.where("false"), ["key"]) is None
 
 
+def test_a_key_above_the_ceiling_is_split_even_with_few_partitions(spark):
+    rows = spark.range(0, 100_000, 1, 6).selectExpr("if(id % 10 = 0, -1, id % 1000) AS key", "id")
+    assert large_groups(rows, ["key"]) is None
+    with session_settings(spark, {MAX_GROUP_SETTING: 5000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        hot = number_rows(rows, ["key"], "id").where("key = -1")
+        assert hot.where("id = 10 * row_no").count() == 10_000 and largest_task_share(hot) < 0.3
+
+
+def test_only_stored_rows_like_a_small_batchs_are_shuffled(spark):
+    batch = frame(spark, [(1, -0.0), (1, -0.0), (2, None), (3, 3.0)], "key int, value double")
+    missing = rows_not_in(batch, spark.range(10**6).selectExpr("id AS key", "if(id = 2, NULL, 0D) AS value"))
+    assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftSemi", plan_of(missing))
+    assert tuples(missing) == [(3, 3)]
+
+
 def test_numbering(skewed):
     numbered = number_rows(skewed.union(skewed.limit(900)), ["key"], "id", {"early": "sum(if(row_no < 5, id, 0))"})
     found, expected = (rows.toArrow().to_pandas().sort_values("id") for rows in (numbered, skewed))

@@ -12,6 +12,10 @@ from tickloom.session import fits_broadcast, on_all_cores, shuffle_partitions
 # Splitting a group smaller than this costs more than it saves.
 MIN_LARGE_GROUP_SETTING = "spark.tickloom.minLargeGroupRows"
 MIN_LARGE_GROUP_ROWS = 4096
+# A group larger than this is split even if it is less than a task's share, as it is when there are too few tasks.
+MAX_GROUP_SETTING = "spark.tickloom.maxGroupRows"
+MAX_GROUP_ROWS = 250_000
+MAX_LARGE_GROUPS = 10_000
 PIECES_PER_TASK = 4
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -47,9 +51,10 @@ def join_histories(left: DataFrame, right: DataFrame, key: str, order: str) -> D
 
 
 def large_groups(df: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> DataFrame | None:
-    """The keys that hold more than one task's share of the rows, each with the `_pieces` to split it into.
+    """The keys with more rows than one task's share or than the ceiling, each with the `_pieces` to split it into.
 
-    There can be no more of them than shuffle partitions, so the result is safe to broadcast. None if there are none.
+    Only the largest are returned: `MAX_LARGE_GROUPS`, or as many as there are shuffle partitions, which covers all
+    above a task's share. So the result is safe to broadcast. None if there are none.
     """
     spark = df.sparkSession
     tasks = shuffle_partitions(spark)
@@ -57,10 +62,11 @@ def large_groups(df: DataFrame, keys: Sequence[str], min_rows: int | None = None
         min_rows = int(spark.conf.get(MIN_LARGE_GROUP_SETTING, str(MIN_LARGE_GROUP_ROWS)))
     seen = Observation()
     sizes = df.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _rows")).observe(seen, F.expr("sum(_rows) AS total"))
-    largest = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows")).limit(tasks).toArrow()
+    by_size = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows"))
+    largest = by_size.limit(max(tasks, MAX_LARGE_GROUPS)).toArrow()
     if largest.num_rows == 0:
         return None
-    share = max(seen.get["total"] // tasks, 1)
+    share = max(min(seen.get["total"] // tasks, int(spark.conf.get(MAX_GROUP_SETTING, str(MAX_GROUP_ROWS)))), 1)
     if max(largest["_rows"].to_pylist()) <= share:
         return None
     large = spark.createDataFrame(largest, sizes.schema).where(f"_rows > {share}")
@@ -117,6 +123,7 @@ def rows_not_in(batch: DataFrame, table: DataFrame, columns: Sequence[str] = ())
     """The batch rows that no table row equals in `columns`, by default all shared ones.
 
     Those columns first take the table's types. Null equals null, and repeated batch rows stay repeated.
+    If the hashes of the batch are few enough to broadcast, only the table rows that have one of them are shuffled.
     """
     types = dict(table.dtypes)
     columns = list(columns) or [name for name in batch.columns if name in types]
@@ -124,6 +131,10 @@ def rows_not_in(batch: DataFrame, table: DataFrame, columns: Sequence[str] = ())
         raise ValueError("The batch and the table share no column.")
     typed = with_formulas(batch, {name: f"cast({quoted(name)} AS {types[name]})" for name in columns})
     stored = table.select(*map(quoted, columns))
+    row_hash = F.xxhash64(*map(quoted, columns))
+    if fits_broadcast(hashes := typed.select(row_hash.alias("_hash"))):
+        alike = stored.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+        return join_null_safe(typed, alike.distinct(), columns, "left_anti")
     if len(columns) < len(types):
         stored = stored.distinct()
     return join_per_key(typed, stored, columns, "left_anti")

@@ -136,7 +136,7 @@ def _positioned(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def _with_totals(large_rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
-    """Put each large group's aggregates on its rows. Large groups are no more than tasks, so these are broadcast."""
+    """Put each large group's aggregates on its rows. Their number is bounded, so the aggregates are broadcast."""
     per_group = large_rows.groupBy(*map(quoted, keys)).agg(*aggregates(totals))
     return join_null_safe(large_rows, F.broadcast(per_group), keys, "left")
 
