@@ -1,11 +1,13 @@
 """Error measures on worked examples, and the error bounds of the sketches."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_inputs
 from tickloom.operators.duplicates import estimate_duplicates
 from tickloom.operators.metrics import error_metrics, error_quantiles, mark_best, step_correlation
 from tickloom.plans.evaluation import approx_error_quantiles
@@ -47,6 +49,12 @@ def test_cap_breakpoints(spark, awkward_dir):
     assert all(is_quantile(cap, caps[day], decile / 10, 0.01) for day, decile, _, cap in found)
 
 
+def test_a_breakpoint_is_a_real_cap_even_beyond_the_precision_of_doubles(spark, tmp_path):
+    caps = {date(2024, 1, day): cap for day, cap in enumerate((2**53 + 1, 2**63 - 2, -(2**53) - 1), 1)}
+    data_dir = write_inputs(tmp_path, prices=[{"trade_date": day, "cap": cap} for day, cap in caps.items()])
+    assert dict(tuples(approx_cap_breakpoints(spark, data_dir).select("trade_date", "cap_breakpoint"))) == caps
+
+
 def test_error_quantiles(spark, awkward_dir):
     points = pd.read_parquet(input_path(awkward_dir, "forecast_points")).dropna().eval("error = abs(pred - actual)")
     errors = {key: values.to_numpy() for key, values in points.groupby(["run_id", "split", "step"])["error"]}

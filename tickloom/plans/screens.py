@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.finance import stored_symbol
 from tickloom.functions.text import literal
@@ -97,11 +98,14 @@ def approx_cap_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-cap deciles of every session from mergeable sketches, to form size groups without ranking."""
     deciles = ", ".join(f"{decile / 10}D" for decile in range(1, 10))
     summary = {"stocks": "count(*)", "caps": f"percentile_approx(cap, array({deciles}), {BREAKPOINT_ACCURACY})"}
+    caps = read_input(spark, data_dir, "prices").where("cap IS NOT NULL")
+    # A sketch holds doubles, so a breakpoint beyond their whole numbers is looked up again among the real caps.
+    rounded = caps.where(f"cap >= {2**53} OR cap <= -{2**53}").groupBy("trade_date", F.expr("double(cap) AS rounded"))
     return (
-        read_input(spark, data_dir, "prices")
-        .where("cap IS NOT NULL")
-        .groupBy("trade_date")
+        caps.groupBy("trade_date")
         .agg(*aggregates(summary))
-        .selectExpr("trade_date", "stocks", "posexplode(caps) AS (place, cap_breakpoint)")
-        .selectExpr("trade_date", "place + 1 AS decile", "stocks", "cap_breakpoint")
+        .selectExpr("trade_date", "stocks", "posexplode(caps) AS (place, sketched)")
+        .withColumn("rounded", F.expr("double(sketched)"))
+        .join(rounded.agg(F.expr("min(cap) AS cap")), ["trade_date", "rounded"], "left")
+        .selectExpr("trade_date", "place + 1 AS decile", "stocks", "coalesce(cap, sketched) AS cap_breakpoint")
     )
