@@ -1,10 +1,12 @@
 """From raw index quotes, listings and bars to training samples and a model of the next close."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tickloom.plans.market import IS_COMMON_STOCK, NO_PAR, WHOLE_HISTORY, market
 from tickloom.session import shuffle_partitions
 from tickloom.sources.inputs import BAR_KEY, read_input
 from tickloom.sources.samples import write_samples
-from tickloom.workspace import materialize, new_folder, write_and_read
+from tickloom.workspace import materialize, new_folder, publishing, write_and_read
 
 # The headline index of each main market, as the raw quotes name it.
 QUOTED_INDICES = {"코스피": "KOSPI", "코스닥지수": "KOSDAQ"}
@@ -31,11 +33,12 @@ QUOTE_COLUMNS = {
 STOCK_COLUMNS = ("par", "close", "ret", "volume", "traded_value", "cap")
 SAMPLE_FEATURES = ("market_code", *QUOTE_COLUMNS, *STOCK_COLUMNS)
 
-# The next-close model looks at moves over these numbers of rows, and treats larger log moves than this as outliers.
-MOVE_SPANS = (1, 2, 3, 5, 10, 20, 40)
-MAX_LOG_MOVE = 1.0
-# About ten times the spread of a daily log move, so the ridge keeps a tenth of each weight: the signal is that weak.
-SHRINKAGE = 0.2
+# The next-close model looks at the log moves of these levels over these numbers of rows.
+MOVING_LEVELS = ("close", "volume", "traded_value", "cap", "mkt_close", "mkt_volume", "mkt_value", "mkt_cap")
+MOVE_SPANS = (1, 2, 5, 10, 20, 59)
+# Its ridge penalty is the one of these that does best on the last part of the train period.
+NEXT_CLOSE_PENALTIES = (0.001, 0.01, 0.1, 1.0)
+VALIDATION_SHARE = 0.2
 
 _DAY = ["trade_date", "market"]
 
@@ -125,9 +128,9 @@ def model_inputs(samples: DataFrame) -> DataFrame:
         return f"try_element_at(features, {-1 - rows_back})[{SAMPLE_FEATURES.index(name)}]"
 
     def move(now: str, before: str) -> str:
-        return f"greatest(least(coalesce(ln({now}) - ln({before}), 0), {MAX_LOG_MOVE}D), -{MAX_LOG_MOVE}D)"
+        return f"coalesce(ln({now}) - ln({before}), 0)"
 
-    moves = [move(value(name), value(name, span)) for name in ("close", "mkt_close", "volume") for span in MOVE_SPANS]
+    moves = [move(value(name), value(name, span)) for name in MOVING_LEVELS for span in MOVE_SPANS]
     return samples.where(f"label > 0 AND {value('close')} > 0").selectExpr(
         "symbol",
         "label_date",
@@ -139,6 +142,26 @@ def model_inputs(samples: DataFrame) -> DataFrame:
     )
 
 
+def validation_errors(train: DataFrame, penalties: Sequence[float]) -> dict[float, float]:
+    """Each penalty's mean relative error on the end of the train period, when fitted on the `model_inputs` before it.
+
+    If there is only one date, nothing can be held out and all errors are 0.
+    """
+    dates = sorted(row.label_date for row in train.select("label_date").distinct().collect())
+    if len(dates) < 2:
+        return dict.fromkeys(penalties, 0.0)
+    is_early = F.col("label_date") < dates[-ceil(VALIDATION_SHARE * len(dates))]
+    late = train.where(~is_early)
+    for number, penalty in enumerate(penalties):
+        late = _ridge(penalty).fit(train.where(is_early)).setPredictionCol(f"move_{number}").transform(late)
+    errors = (f"avg(abs(last_close * exp(move_{number}) / actual - 1))" for number in range(len(penalties)))
+    return dict(zip(penalties, late.selectExpr(*errors).first()))
+
+
+def _ridge(penalty: float) -> LinearRegression:
+    return LinearRegression(featuresCol="moves", labelCol="next_move", regParam=penalty, solver="normal")
+
+
 def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index quotes with their stocks' adjusted bars, without the stocks that ever had no par value."""
     return Research.read(spark, data_dir).panel()
@@ -152,16 +175,23 @@ def research_training_set(spark: SparkSession, data_dir: str, length: int = 60,
     return write_samples(research.samples(codes, length), f"{output}/samples", ("train", "test"))
 
 
-def next_close_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit one ridge model of the next log move on all train samples, save it, and predict the held-out closes."""
+def next_close_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, penalties: Sequence[float] = NEXT_CLOSE_PENALTIES
+) -> DataFrame:
+    """Fit one ridge model of the next log move on all train samples, save it, and predict the held-out closes.
+
+    Its penalty is chosen within the train period, the greater one on a tie, so no held-out close has a say in it.
+    """
     output = output or new_folder(spark, "next-close-model")
     research = Research.read(spark, data_dir)
-    inputs = model_inputs(research.samples(research.market_codes()))
+    inputs = materialize(model_inputs(research.samples(research.market_codes())))
     inputs = inputs.withColumn("moves", array_to_vector(F.col("moves")))
     train, test = inputs.where("split = 'train'"), inputs.where("split = 'test'")
     shown = ["symbol", "label_date", "last_close", "actual"]
     if train.isEmpty():
         return train.selectExpr(*shown, "last_close AS pred")
-    ridge = LinearRegression(featuresCol="moves", labelCol="next_move", regParam=SHRINKAGE, solver="normal")
-    ridge.fit(train).save(output)
-    return LinearRegressionModel.load(output).transform(test).selectExpr(*shown, "last_close * exp(prediction) AS pred")
+    errors = validation_errors(train, sorted(penalties, reverse=True))
+    model = _ridge(min(errors, key=errors.get)).fit(train)
+    with publishing(spark, output) as staging:
+        model.save(staging)
+    return model.transform(test).selectExpr(*shown, "last_close * exp(prediction) AS pred")
