@@ -15,8 +15,7 @@ from tickloom.operators.splits import FixedSplit
 from tickloom.plans.csv_files import csv_forecast_experiment
 from tickloom.plans.csv_files_sql import SERIES_CSV_INGEST
 from tickloom.plans.experiments import BENCHMARK_TASKS, experiment_grid, forecast_experiment
-from tickloom.plans.future import attention_future, experiment_future
-from tickloom.plans.networks import attention_forecaster_training
+from tickloom.plans.future import experiment_future
 from tickloom.plans.research import next_close_model
 from tickloom.plans.research_sql import RESEARCH_TRAINING_SET
 from tickloom.plans.series import Mode, Task
@@ -101,21 +100,14 @@ def test_test_rows_never_reach_a_model_and_a_rerun_leaves_other_runs_alone(spark
     assert [second_errors[mode] == first_errors[mode] for mode in Mode] == [True, False, False]
 
 
-@pytest.mark.parametrize(
-    ("experiment", "ahead", "mode"),
-    [
-        (forecast_experiment, experiment_future, Mode.ALL_TO_ALL),
-        (forecast_experiment, experiment_future, Mode.ALL_TO_TARGET),
-        (attention_forecaster_training, attention_future, Mode.ALL_TO_ALL),
-    ],
-)
-def test_the_future_of_a_shortened_series_is_what_was_predicted_there(spark, tmp_path, experiment, ahead, mode):
+@pytest.mark.parametrize("mode", [Mode.ALL_TO_ALL, Mode.ALL_TO_TARGET])
+def test_the_future_of_a_shortened_series_is_what_was_predicted_there(spark, tmp_path, mode):
     task, readings, runs = Task(mode, 48, 6, 12, channels=["temperature", "load_2"]), waves(1, HOURS), str(tmp_path)
     whole, shortened = (
         write_inputs(tmp_path / str(count), series_readings=readings[:count], series_catalog=[(1, None, "h")])
         for count in (600, 550)
     )
-    experiment(spark, whole, task, runs=runs)
+    forecast_experiment(spark, whole, task, runs=runs)
     predictions = RunStore(spark, runs).load("predictions", forecasting.HORIZON_COLUMNS)
     expected = []
     for row in predictions.where(f"origin = TIMESTAMP_NTZ '{HOURS[549]}'").orderBy("channel").collect():
@@ -123,7 +115,31 @@ def test_the_future_of_a_shortened_series_is_what_was_predicted_there(spark, tmp
         for ts, pred in zip(HOURS[550:], row.preds):
             expected.append((row.channel, ts, approx(pred * deviation + mean, abs=1e-4)))
     assert len(expected) == 6 * len(task.outputs)
-    assert tuples(ahead(spark, shortened, task, runs).select("channel", "ts", "pred")) == expected
+    assert tuples(experiment_future(spark, shortened, task, runs).select("channel", "ts", "pred")) == expected
+
+
+def test_every_channel_gets_a_future_or_a_reason(spark, tmp_path):
+    readings = waves(1, HOURS[:-1], load_1=3.0) + waves(1, HOURS[-1:], load_2=None) + waves(2, HOURS)
+    data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[(1, None, "h")])
+    task = Task(Mode.ALL_TO_ALL, 48, 6, channels=["load_1", "load_2", "temperature"])
+    forecasts = experiment_future(spark, data_dir, task, f"{tmp_path}/runs")
+    assert tuples(forecasts.groupBy("series_id", "channel").count()) == [(1, "temperature", 6)]
+    skipped = RunStore(spark, f"{tmp_path}/runs").load("skipped", "series_id bigint, channel string, reason string")
+    assert tuples(skipped) == [
+        (1, "load_1", "no model"),
+        (1, "load_2", "incomplete last window"),
+        *((2, channel, "no supported frequency") for channel in task.channels),
+    ]
+
+
+def test_original_units_and_a_grid_that_leaves_the_experiment_alone(spark, tmp_path):
+    readings, task, runs = waves(1, HOURS), Task(Mode.TARGET_ONLY, 48, 6), f"{tmp_path}/runs"
+    data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[])
+    (original,) = forecast_experiment(spark, data_dir, task, runs=runs, original_units=True).collect()
+    (scaled,) = experiment_grid(spark, data_dir, [task], repeats=5, runs=runs).collect()
+    _, deviation = brute_force.train_statistics(np.array([reading["temperature"] for reading in readings]))
+    assert (original.mae, original.baseline_mse) == approx((scaled.mae * deviation, scaled.baseline_mse * deviation**2))
+    assert RunStore(spark, runs).load("predictions", forecasting.HORIZON_COLUMNS).count() == 115
 
 
 def test_fixed_splits_score_only_their_own_months(spark, tmp_path):

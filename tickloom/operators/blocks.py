@@ -20,6 +20,8 @@ from tickloom.session import shuffle_partitions
 
 Record = dict[str, Any]
 
+VALUES_PER_BATCH = 500_000
+
 
 def pack_blocks(
     numbered: DataFrame, per_row: Mapping[str, str], per_series: Mapping[str, str], window: int, block_rows: int
@@ -73,15 +75,22 @@ def rows_of(array: str, offset: int, length: int) -> str:
 def map_records(df: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
     """Run a function over each partition's rows, given as dicts in which arrays are NumPy views.
 
-    It yields dicts too. A value with one dimension more than its column gives several rows, and the other values are
-    repeated for them. NaN stands for null in both directions.
+    It yields dicts too, which are sent on in large batches. An array with one dimension more than its column gives
+    several rows, and the other values are repeated for them. NaN stands for null in both directions.
     """
     columns = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
         for record in function(record for batch in batches for record in _records(batch)):
-            yield _batch(record, arrow_schema)
+            pending.append([record[name] for name in columns.names])
+            size += sum(getattr(value, "size", 1) for value in pending[-1])
+            if size >= VALUES_PER_BATCH:
+                yield _batch(pending, arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield _batch(pending, arrow_schema)
 
     return df.mapInArrow(over_partition, columns)
 
@@ -114,19 +123,22 @@ def _records(batch: pa.RecordBatch) -> Iterator[Record]:
     return (dict(zip(names, row)) for row in zip(*columns))
 
 
-def _batch(record: Record, schema: pa.Schema) -> pa.RecordBatch:
-    values = {field.name: np.asarray(record[field.name]) for field in schema}
-    per_row = [values[field.name] for field in schema if values[field.name].ndim > pa.types.is_list(field.type)]
-    count = len(per_row[0]) if per_row else 1
-    columns = []
-    for field in schema:
-        value = values[field.name]
-        if pa.types.is_list(field.type):
-            width = value.shape[-1]
-            flat = pa.array(np.broadcast_to(value, (count, width)).ravel(), field.type.value_type, from_pandas=True)
-            columns.append(pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, flat, field.type))
-        elif value.ndim:
-            columns.append(pa.array(value, field.type, from_pandas=True))
-        else:
-            columns.append(pa.repeat(pa.scalar(record[field.name], field.type, from_pandas=True), count))
+def _batch(records: list[list], schema: pa.Schema) -> pa.RecordBatch:
+    is_list = [pa.types.is_list(field.type) for field in schema]
+    counts = [
+        next((len(value) for value, depth in zip(record, is_list) if getattr(value, "ndim", 0) > depth), 1)
+        for record in records
+    ]
+    columns = [_column(values, counts, field.type) for values, field in zip(zip(*records), schema)]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _column(values: tuple, counts: list[int], data_type: pa.DataType) -> pa.Array:
+    if pa.types.is_list(data_type):
+        widths = [value.shape[-1] for value in values]
+        flat = np.concatenate([np.broadcast_to(*given).ravel() for given in zip(values, zip(counts, widths))])
+        offsets = np.concatenate(([0], np.repeat(widths, counts).cumsum()), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(flat, data_type.value_type, from_pandas=True), data_type)
+    if any(getattr(value, "ndim", 0) for value in values):
+        return pa.array(np.concatenate(list(map(np.broadcast_to, values, counts))), data_type, from_pandas=True)
+    return pa.array(values, data_type, from_pandas=True).take(np.repeat(np.arange(len(values)), counts))

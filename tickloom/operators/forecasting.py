@@ -7,7 +7,7 @@ grow with the number of series and meet the blocks in a join. Any number of runs
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from math import isqrt
 from operator import itemgetter
 
@@ -120,7 +120,7 @@ def split_errors(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     """Per model that has `cases` in a split: its `points`, `baseline_mse`, `mae` and `mse`, in scaled units."""
 
     def measure(pairs: Iterator[Record]) -> Iterator[Record]:
-        for pair in pairs:
+        for pair in _with_weights(pairs):
             cases, sums = 0, np.zeros(3)
             for starts, preds, actuals in _forecasts(pair, split):
                 errors = preds - actuals
@@ -155,17 +155,20 @@ def chosen_models(candidates: DataFrame, validated: DataFrame) -> DataFrame:
 def predict_split(
     blocks: DataFrame, models: DataFrame, split: str, original_units: bool = False, with_times: bool = False
 ) -> DataFrame:
-    """One row per model and case of a split: its `origin`, `preds` and `actuals`, and if wanted the steps' `times`."""
+    """One row per model and case of a split: its `origin`, `preds` and `actuals`, and if wanted the steps' `times`.
+
+    In original units the rows also have their `train_mean`, which in scaled units is 0.
+    """
 
     def predict(pairs: Iterator[Record]) -> Iterator[Record]:
-        for pair in pairs:
+        for pair in _with_weights(pairs):
             mean, deviation = (pair["means"][-1], pair["deviations"][-1]) if original_units else (0.0, 1.0)
             for starts, preds, actuals in _forecasts(pair, split):
                 times = sliding_window_view(pair["times"], pair["pred_len"] + 1)[starts + pair["seq_len"] - 1]
                 values = {"preds": preds * deviation + mean, "actuals": actuals * deviation + mean}
-                yield pair | values | {"origin": times[:, 0], "times": times[:, 1:]}
+                yield pair | values | {"origin": times[:, 0], "times": times[:, 1:], "train_mean": mean}
 
-    columns = HORIZON_COLUMNS + (", times array<timestamp_ntz>" if with_times else "")
+    columns = HORIZON_COLUMNS + ", times array<timestamp_ntz>" * with_times + ", train_mean double" * original_units
     return map_records(_paired(blocks, models, split), predict, columns)
 
 
@@ -232,7 +235,16 @@ def _paired(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     spread = reaching.drop("means", "deviations").repartition(
         shuffle_partitions(blocks.sparkSession), *CHANNEL_KEY, "first_row"
     )
-    return join_per_key(spread, models, CHANNEL_KEY, "inner", spread_by=["first_row"], min_rows=1)
+    pairs = join_per_key(spread, models, CHANNEL_KEY, "inner", spread_by=["first_row"], min_rows=1)
+    return pairs.sortWithinPartitions(*_CANDIDATE_KEY)
+
+
+def _with_weights(pairs: Iterable[Record]) -> Iterator[Record]:
+    """Add `weights` to pairs that are sorted by model, solving for them once per model."""
+    for _, same_model in groupby(pairs, itemgetter(*_CANDIDATE_KEY)):
+        first = next(same_model)
+        solved = {"weights": _forecaster(first).weights(first["parameters"])}
+        yield from (pair | solved for pair in chain([first], same_model))
 
 
 def _forecasts(pair: Record, split: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -240,6 +252,5 @@ def _forecasts(pair: Record, split: str) -> Iterator[tuple[np.ndarray, np.ndarra
     forecaster, rows = _forecaster(pair), scaled_rows(pair)
     starts = case_starts(pair, ~np.isnan(rows[:, -1]), split, forecaster.seq_len, forecaster.pred_len)
     if len(starts):
-        weights = forecaster.weights(pair["parameters"])
         for some in np.split(starts, range(CASES_AT_ONCE, len(starts), CASES_AT_ONCE)):
-            yield some, forecaster.features(rows, some) @ weights, forecaster.targets(rows, some)
+            yield some, forecaster.features(rows, some) @ pair["weights"], forecaster.targets(rows, some)

@@ -21,8 +21,9 @@ def error_metrics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the count of `points` and of `skipped` rows, the `HEADLINE_METRICS`, `rse` and `baseline_mse`.
 
     One zero actual makes the two relative errors null. `rse` is the root error over the actuals' spread, and
-    `baseline_mse` the error of always predicting 0, which in scaled units is the train mean.
+    `baseline_mse` the error of always predicting the column `train_mean`, or without it 0, as in scaled units.
     """
+    off_mean = "(actual - train_mean)" if "train_mean" in points.columns else "actual"
     scored = with_formulas(points, {"error": "pred - actual", "actual": "if(pred IS NULL, NULL, actual)"})
     relative = "try_divide(error, actual)"
     measures = {
@@ -32,7 +33,7 @@ def error_metrics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         "mape": f"if(any(actual = 0), NULL, avg(abs({relative})))",
         "mspe": f"if(any(actual = 0), NULL, avg({relative} * {relative}))",
         "rse": "if(min(actual) < max(actual), try_divide(sqrt(avg(error * error)), stddev_pop(actual)), NULL)",
-        "baseline_mse": "avg(actual * actual)",
+        "baseline_mse": f"avg({off_mean} * {off_mean})",
     }
     return scored.groupBy(*map(quoted, keys)).agg(*aggregates(measures))
 

@@ -1,7 +1,7 @@
 """Whole forecasting experiments: fit on the train split, choose by validation, score the test split and save it all."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +40,20 @@ class Experiment:
     """One run of a task. Each channel is predicted from its own past; in mode MS the others help predict the target."""
 
     task: Task
-    repeat: int = 0
+    prefix: str = ""
     penalties: Sequence[float] = PENALTIES
 
     @property
     def fit(self) -> Fit:
-        task = self.task
-        family = "ridge" if task.mode == Mode.ALL_TO_TARGET else "stationary"
-        run_id = f"{family}_{task.name}_{self.repeat}"
+        task, family = self.task, family_of(self.task.mode)
+        run_id = f"{self.prefix}{family}_{task.name}"
         return Fit(run_id, family, task.seq_len, task.pred_len, self.penalties, task.outputs)
 
 
+def family_of(mode: Mode) -> str:
+    return "ridge" if mode == Mode.ALL_TO_TARGET else "stationary"
+
+
 def experiment_blocks(series: Series, tasks: Sequence[Task]) -> DataFrame:
     """Stored blocks that serve all of these tasks, which must either share their inputs in mode MS or not be in it."""
     channels = list(dict.fromkeys(name for task in tasks for name in task.inputs))
@@ -74,12 +77,21 @@ def save_scores(predictions: DataFrame, attempt: Attempt) -> DataFrame:
 
 
 def forecast_experiment(
-    spark: SparkSession, data_dir: str, task: Task = Task(), rule: SplitRule = RatioSplit(), runs: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    task: Task = Task(),
+    rule: SplitRule = RatioSplit(),
+    runs: str | None = None,
+    original_units: bool = False,
 ) -> DataFrame:
-    """Run one task on all series, saving models, predictions and metrics. Returns each series' scaled test errors."""
+    """Run one task on all series, saving models, predictions and metrics. Returns each series' test errors.
+
+    Predictions and errors are scaled, unless they are wanted in `original_units`.
+    """
     fit, attempt = Experiment(task).fit, RunStore.at(spark, runs).new_attempt()
-    blocks = experiment_blocks(Series.read(spark, data_dir, rule), [task])
-    metrics = save_scores(predict_split(blocks, fit_and_choose(blocks, [fit], attempt), "test"), attempt)
+    blocks = experiment_blocks(Series.of_task(spark, data_dir, task, rule), [task])
+    models = fit_and_choose(blocks, [fit], attempt)
+    metrics = save_scores(predict_split(blocks, models, "test", original_units), attempt)
     attempt.finish([fit.run_id])
     return metrics.drop("run_id")
 
@@ -92,24 +104,29 @@ def experiment_grid(
     rule: SplitRule = RatioSplit(),
     runs: str | None = None,
 ) -> DataFrame:
-    """Run many tasks, each repeat under its own name, and compare their test errors per series, averaged over repeats.
+    """Run many tasks, each under its own name `grid_...`, and compare their test errors per series.
 
-    Tasks that can share blocks also share every pass over them, so ten cost far less than ten times one.
+    Tasks that can share blocks also share every pass over them, so ten cost far less than ten times one. The models
+    have no random part, so all `repeats` of a task are one fit, whose saved metrics say how many they stand for.
     """
+    if repeats < 1:
+        raise ValueError("Every task must run at least once.")
     if len({(task.mode, task.seq_len, task.pred_len) for task in tasks}) < len(tasks):
         raise ValueError("Two tasks have the same mode and lengths, so their results could not be told apart.")
-    series, store = Series.read(spark, data_dir, rule), RunStore.at(spark, runs)
+    channels = list(dict.fromkeys(name for task in tasks for name in task.inputs))
+    frequencies = [name for task in tasks for name in task.frequencies]
+    combined = replace(tasks[0], mode=Mode.ALL_TO_ALL, channels=channels, frequencies=frequencies)
+    series, store = Series.of_task(spark, data_dir, combined, rule), RunStore.at(spark, runs)
     sharing: dict[tuple[str, ...], list[Experiment]] = {}
     for task in tasks:
         block_kind = tuple(task.inputs) if task.mode == Mode.ALL_TO_TARGET else ()
-        sharing.setdefault(block_kind, []).extend(Experiment(task, repeat) for repeat in range(repeats))
-    groups = [_run_together(series, group, store) for group in sharing.values()]
-    over_repeats = {"test_points": "max(test_points)"} | {name: f"avg({name})" for name in _GRID_METRICS}
+        sharing.setdefault(block_kind, []).append(Experiment(task, "grid_"))
+    groups = [_run_together(series, group, repeats, store) for group in sharing.values()]
     metrics = reduce(lambda left, right: left.unionByName(right), groups)
-    return metrics.groupBy("mode", "seq_len", "pred_len", "series_id").agg(*aggregates(over_repeats))
+    return metrics.select("mode", "seq_len", "pred_len", "series_id", "test_points", *_GRID_METRICS)
 
 
-def _run_together(series: Series, experiments: Sequence[Experiment], store: RunStore) -> DataFrame:
+def _run_together(series: Series, experiments: Sequence[Experiment], repeats: int, store: RunStore) -> DataFrame:
     tasks = {experiment.fit.run_id: experiment.task for experiment in experiments}
     blocks, attempt = experiment_blocks(series, list(tasks.values())), store.new_attempt()
     models = fit_and_choose(blocks, [experiment.fit for experiment in experiments], attempt)
@@ -122,7 +139,7 @@ def _run_together(series: Series, experiments: Sequence[Experiment], store: RunS
         split_errors(blocks, models, "test")
         .groupBy("run_id", "series_id")
         .agg(*aggregates({"test_points": "sum(points)", **pooled, "task": f"CASE run_id {settings} END"}))
-        .selectExpr("* EXCEPT (task)", "task.*")
+        .selectExpr("* EXCEPT (task)", "task.*", f"{repeats} AS repeats")
     )
     saved = attempt.save("metrics", metrics)
     attempt.finish(list(tasks))

@@ -56,7 +56,7 @@ def fit_forecaster(
     runs: str | None = None,
 ) -> DataFrame:
     """Fit and save each series' model with its scaling, and list its intercept and weights for every step."""
-    models = fit_ridge(ridge_blocks(Series.read(spark, data_dir), task), task, [penalty])
+    models = fit_ridge(ridge_blocks(Series.of_task(spark, data_dir, task), task), task, [penalty])
     steps = save_models(RunStore.at(spark, runs), task, models).selectExpr(
         "*", "int(size(parameters) div pred_len) AS width", "explode(sequence(1, pred_len)) AS step"
     )
@@ -73,7 +73,7 @@ def score_test_windows(
     spark: SparkSession, data_dir: str, task: Task = TARGET_TASK, models: DataFrame | None = None
 ) -> DataFrame:
     """Every step of every test window beside its truth, in scaled units, from saved `models` or newly fitted ones."""
-    blocks = materialize(ridge_blocks(Series.read(spark, data_dir), task))
+    blocks = materialize(ridge_blocks(Series.of_task(spark, data_dir, task), task))
     if models is None:
         models = save_models(RunStore.at(spark, None), task, fit_ridge(blocks, task))
     points = as_points(predict_split(blocks, models, "test", with_times=True))
@@ -88,7 +88,7 @@ def select_ridge_penalty(
     runs: str | None = None,
 ) -> DataFrame:
     """Compare penalties by validation error and save each series' best model. One pass over the train rows fits all."""
-    blocks = materialize(ridge_blocks(Series.read(spark, data_dir), task))
+    blocks = materialize(ridge_blocks(Series.of_task(spark, data_dir, task), task))
     candidates = materialize(fit_ridge(blocks, task, penalties))
     compared = materialize(validate(blocks, candidates).where("val_cases > 0"))
     save_models(RunStore.at(spark, runs), task, chosen_models(candidates, compared))

@@ -1,47 +1,43 @@
 """Forecasts past the end of every series, from the models that earlier runs saved.
 
 The forecasts form a run of their own, `future_<model's run>`, so new ones replace the last and leave the models alone.
-Its part `skipped` lists the series that got none, with the reason.
+Its part `skipped` lists the channels that got none, with the reason.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.periods import Frequencies
 from tickloom.functions.text import literal, literal_list, name_list, quoted
-from tickloom.operators.blocks import Record, map_records, scaled_rows
 from tickloom.operators.columns import aggregates
-from tickloom.operators.forecasting import MODEL_COLUMNS, predict_ahead
+from tickloom.operators.forecasting import CHANNEL_KEY, MODEL_COLUMNS, predict_ahead
 from tickloom.plans.experiments import Experiment, experiment_blocks, fit_and_choose
 from tickloom.plans.forecasts import TARGET_TASK, fit_ridge, load_models, ridge_blocks, ridge_run, save_models
-from tickloom.plans.networks import attention_run, load_attention
 from tickloom.plans.series import Mode, Series, Task
 from tickloom.sources.runs import RunStore
 from tickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_ORIGIN = "origin timestamp_ntz, freq string"
+ORIGIN_COLUMNS = "origin timestamp_ntz, freq string"
 
 
 def forecast_future(spark: SparkSession, data_dir: str, task: Task = TARGET_TASK, runs: str | None = None) -> DataFrame:
     """The target's next periods, in original units, from the ridge models in `runs`, which are fitted if absent."""
-    series, store = Series.read(spark, data_dir), RunStore.at(spark, runs)
+    series, store = Series.of_task(spark, data_dir, task), RunStore.at(spark, runs)
     models = load_models(store, task)
     if models.isEmpty():
         models = save_models(store, task, fit_ridge(ridge_blocks(series, task), task))
     tails = _tails(series, [task.target], task.seq_len)
     rows = f"zip_with(times, rows, (ts, row) -> {series.frequencies.fields_or_none('ts')} || row)"
-    horizons = predict_ahead(_as_values(tails, {task.target: rows}), models, _ORIGIN)
-    return _save(series, tails, horizons, models, store, ridge_run(task)).drop("channel")
+    return _forecast(series, _as_values(tails, {task.target: rows}), models, store, ridge_run(task)).drop("channel")
 
 
 def experiment_future(spark: SparkSession, data_dir: str, task: Task = Task(), runs: str | None = None) -> DataFrame:
     """Every output channel's next periods, from an experiment's models in `runs`, which are fitted if absent."""
-    series, store, fit = Series.read(spark, data_dir), RunStore.at(spark, runs), Experiment(task).fit
+    series, store, fit = Series.of_task(spark, data_dir, task), RunStore.at(spark, runs), Experiment(task).fit
     models = store.load("models", MODEL_COLUMNS, fit.run_id)
     if models.isEmpty():
         attempt = store.new_attempt()
@@ -52,28 +48,49 @@ def experiment_future(spark: SparkSession, data_dir: str, task: Task = Task(), r
         rows = {task.target: "rows"}
     else:
         rows = {name: f"transform(rows, row -> array(row[{place}]))" for place, name in enumerate(task.inputs)}
-    return _save(series, tails, predict_ahead(_as_values(tails, rows), models, _ORIGIN), models, store, fit.run_id)
+    return _forecast(series, _as_values(tails, rows), models, store, fit.run_id)
 
 
-def attention_future(spark: SparkSession, data_dir: str, task: Task, runs: str) -> DataFrame:
-    """Every output channel's next periods, from the attention network that was trained into `runs`."""
-    series, store = Series.read(spark, data_dir), RunStore(spark, runs)
-    network, weights, scaling = load_attention(store, task)
-    channels = np.array(task.outputs)
+def save_future(
+    tails: DataFrame,
+    horizons: DataFrame,
+    models: DataFrame,
+    frequencies: Frequencies,
+    store: RunStore,
+    model_run: str,
+    named_by: str = "series_id",
+) -> DataFrame:
+    """Save the horizons, one row per step, and every channel of the `tails` that has none with the reason."""
+    run_id, attempt = f"future_{model_run}", store.new_attempt()
+    identity = [f"{literal(run_id)} AS run_id", named_by, "channel"]
+    forecasts = horizons.selectExpr("*", "explode(sequence(1, size(preds))) AS step").selectExpr(
+        *identity,
+        "step",
+        "origin",
+        f"{frequencies.later('origin', 'step')} AS ts",
+        "scaled_preds[step - 1] AS scaled_pred",
+        "preds[step - 1] AS pred",
+    )
+    saved = attempt.save("forecasts", forecasts)
 
-    def predict(windows: Iterator[Record]) -> Iterator[Record]:
-        for window in windows:
-            scaled = network.predict(weights, scaled_rows(window)[None])[0]
-            preds = scaled * window["deviations"][-len(channels) :] + window["means"][-len(channels) :]
-            yield window | {"channel": channels, "scaled_preds": scaled.T, "preds": preds.T}
+    reason = """CASE
+        WHEN freq IS NULL THEN 'no supported frequency'
+        WHEN has_model THEN 'incomplete last window'
+        ELSE 'no model' END"""
+    skipped = (
+        tails.join(saved.where("step = 1"), [named_by, "channel"], "left_anti")
+        .join(models.selectExpr(*CHANNEL_KEY, "true AS has_model"), list(CHANNEL_KEY), "left")
+        .selectExpr(*identity, f"{reason} AS reason")
+    )
+    attempt.save("skipped", skipped)
+    attempt.finish([run_id])
+    log.info("The forecasts, and the channels that got none, are in run %s of %s.", run_id, store.folder)
+    return saved.drop("run_id")
 
-    tails = _tails(series, task.inputs, task.seq_len)
-    times = f"times || transform(sequence(1, {task.pred_len}), step -> {series.frequencies.later('origin', 'step')})"
-    known = f"coalesce(row, array_repeat(double(NULL), {len(task.inputs)}))"
-    rows = f"zip_with({times}, rows, (ts, row) -> {series.frequencies.padded_fields('ts')} || {known})"
-    windows = _as_values(tails.where(f"size(rows) = {task.seq_len}"), {task.target: rows}).join(scaling, "series_id")
-    columns = f"series_id bigint, channel string, {_ORIGIN}, scaled_preds array<double>, preds array<double>"
-    return _save(series, tails, map_records(windows, predict, columns), scaling, store, attention_run(task))
+
+def _forecast(series: Series, tails: DataFrame, models: DataFrame, store: RunStore, model_run: str) -> DataFrame:
+    horizons = predict_ahead(tails.where("freq IS NOT NULL"), models, ORIGIN_COLUMNS)
+    return save_future(tails, horizons, models, series.frequencies, store, model_run)
 
 
 def _tails(series: Series, channels: list[str], length: int) -> DataFrame:
@@ -92,40 +109,9 @@ def _tails(series: Series, channels: list[str], length: int) -> DataFrame:
 
 
 def _as_values(tails: DataFrame, rows_by_channel: dict[str, str]) -> DataFrame:
-    """The tails whose next times are known, once per channel, with the flat `values` that its model expects."""
+    """The tails, once per channel, with the flat `values` that its model expects."""
     each = ", ".join(
         f"struct({literal(channel)} AS channel, flatten({rows}) AS `values`)"
         for channel, rows in rows_by_channel.items()
     )
-    return tails.where("freq IS NOT NULL").selectExpr("series_id", "origin", "freq", f"inline(array({each}))")
-
-
-def _save(
-    series: Series, tails: DataFrame, horizons: DataFrame, modelled: DataFrame, store: RunStore, model_run: str
-) -> DataFrame:
-    run_id, attempt = f"future_{model_run}", store.new_attempt()
-    forecasts = horizons.selectExpr("*", "explode(sequence(1, size(preds))) AS step").selectExpr(
-        f"{literal(run_id)} AS run_id",
-        "series_id",
-        "channel",
-        "step",
-        "origin",
-        f"{series.frequencies.later('origin', 'step')} AS ts",
-        "scaled_preds[step - 1] AS scaled_pred",
-        "preds[step - 1] AS pred",
-    )
-    saved = attempt.save("forecasts", forecasts)
-
-    reason = """CASE
-        WHEN freq IS NULL THEN 'no supported frequency'
-        WHEN has_model THEN 'incomplete last window'
-        ELSE 'no model' END"""
-    skipped = (
-        tails.join(saved.where("step = 1"), "series_id", "left_anti")
-        .join(modelled.selectExpr("series_id", "true AS has_model").distinct(), "series_id", "left")
-        .selectExpr(f"{literal(run_id)} AS run_id", "series_id", f"{reason} AS reason")
-    )
-    attempt.save("skipped", skipped)
-    attempt.finish([run_id])
-    log.info("The forecasts, and the series that got none, are in run %s of %s.", run_id, store.folder)
-    return saved.drop("run_id")
+    return tails.selectExpr("series_id", "origin", "freq", f"inline(array({each}))")
