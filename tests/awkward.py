@@ -155,9 +155,12 @@ def _csv_lines() -> list[tuple]:
         -5: ["date,target,", "2024-01-01 00:00:00,4,4"],
         -6: [None, "date,target", "2024-01-01 00:00:00,4"],
         -7: ["date,target"],
+        -9: ["date,target", "2024-01-01 00:00:00,4"],
+        -10: ["\ufeffdate,target", "2024-01-01 00:00:00,4"],
     }
     lines = [(file_id, number, line) for file_id, texts in files.items() for number, line in enumerate(texts, start=1)]
-    return [*lines, (-8, 2, "date,target"), (-8, 3, "2024-01-01 00:00:00,4")]
+    strays = [(-9, 0, "2024-01-01 00:00:00,5"), (-9, -20_000, "junk"), (-9, 10_000, "\ufeff2024-01-02 00:00:00,6")]
+    return [*lines, *strays, (-8, 2, "date,target"), (-8, 3, "2024-01-01 00:00:00,4")]
 
 
 def _forecast_points() -> list[tuple]:

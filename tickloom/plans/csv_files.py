@@ -1,30 +1,94 @@
-"""Users' own CSV series, of any width: loading them into one table, and forecasting each file's target."""
+"""Users' own CSV series, of any width: loading them into one table, testing forecasts on them and forecasting ahead."""
+
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.text import literal
+from tickloom.functions.periods import Frequencies
+from tickloom.functions.text import literal, literal_list
 from tickloom.operators.blocks import pack_blocks
 from tickloom.operators.columns import aggregates, with_formulas
-from tickloom.operators.forecasting import Fit, block_rows, predict_split
+from tickloom.operators.forecasting import MODEL_COLUMNS, Fit, block_rows, predict_ahead, predict_split
 from tickloom.operators.joins import join_per_key
 from tickloom.operators.metrics import as_points, error_metrics
 from tickloom.operators.scaling import exact_statistics
-from tickloom.operators.splits import RatioSplit
-from tickloom.plans.experiments import PENALTIES, fit_and_choose
+from tickloom.operators.splits import RatioSplit, SplitRule
+from tickloom.plans.experiments import PENALTIES, family_of, fit_and_choose
+from tickloom.plans.future import ORIGIN_COLUMNS, save_future
+from tickloom.plans.series import Mode
 from tickloom.sources.csv_series import CsvSeries, read_csv_series, write_csv_files
 from tickloom.sources.inputs import read_input
-from tickloom.sources.runs import RunStore
+from tickloom.sources.runs import Attempt, RunStore
 from tickloom.workspace import materialize, new_folder, write_and_read
 
 CSV_TARGET = "target"
+FILE_COLUMNS = "file string, series_id bigint, names array<string>"
 
 _FILE_ID = "bigint(substring_index(file, '=', -1)) AS file_id"
 
 
+@dataclass(frozen=True)
+class FileTask:
+    """A forecasting problem on files that each have channels of their own.
+
+    `channels` names those to use beside the target, as far as a file has them; by default all are used. `freq` is the
+    files' period, such as `h` or `30min`. With `time_features`, the model of mode MS also sees the calendar.
+    """
+
+    mode: Mode = Mode.ALL_TO_TARGET
+    seq_len: int = 96
+    pred_len: int = 24
+    channels: Sequence[str] | None = None
+    freq: str = "h"
+    time_features: bool = False
+    rule: SplitRule = RatioSplit()
+
+    @property
+    def frequencies(self) -> Frequencies:
+        return Frequencies({}).including([self.freq])
+
+    @property
+    def fit(self) -> Fit:
+        family, seen = family_of(self.mode), hashlib.sha256(f"{self._used} {self._marks}".encode()).hexdigest()[:8]
+        run_id = f"{family}_csv_{self.mode}_in{self.seq_len}_out{self.pred_len}_{seen}"
+        return Fit(run_id, family, self.seq_len, self.pred_len, PENALTIES)
+
+    def per_model(self, stretches: DataFrame) -> DataFrame:
+        """Stretches of files, once for each predicted `channel`, with the flat `values` that its model sees.
+
+        They come with their `times`, `rows` and the channels' `names`, and maybe `means` and `deviations`.
+        """
+        seen = f"array({self._used})" if self.mode != Mode.ALL_TO_ALL else f"transform({self._used}, at -> array(at))"
+        own = {
+            "channel": "names[element_at(seen, -1)]",
+            "values": f"flatten(zip_with(times, rows, (ts, row) -> {self._marks} || transform(seen, at -> row[at])))",
+        }
+        for name, unscaled in (("means", "0D"), ("deviations", "1D")):
+            if name in stretches.columns:
+                own[name] = f"array_repeat({unscaled}, size({self._marks})) || transform(seen, at -> {name}[at])"
+        each = f"transform({seen}, seen -> named_struct({', '.join(f'{literal(key)}, {own[key]}' for key in own)}))"
+        timed = with_formulas(stretches, {"freq": literal(self.freq), "ts": "times[0]"})
+        return timed.selectExpr(*timed.drop("ts", "rows", "names", *own).columns, f"inline({each})")
+
+    @property
+    def _used(self) -> str:
+        """The places of the used channels among a file's `names`, of which the target is the last."""
+        named = "true" if self.channels is None else f"names[at] IN ({literal_list(['', *sorted(self.channels)])})"
+        other = "false" if self.mode == Mode.TARGET_ONLY else named
+        return f"filter(sequence(0, size(names) - 1), at -> at = size(names) - 1 OR {other})"
+
+    @property
+    def _marks(self) -> str:
+        return self.frequencies.fields("ts") if self.time_features and self.mode == Mode.ALL_TO_TARGET else "array()"
+
+
 def check_files(spark: SparkSession, folder: str, output: str, target: str = CSV_TARGET) -> CsvSeries:
     """Read a folder of CSV series, and write its bad lines and files with a reason to `<output>/quarantine`."""
     files = read_csv_series(spark, folder, target)
-    files.rejects().write.parquet(f"{output}/quarantine")
+    write_and_read(files.rejects(), f"{output}/quarantine")
     return files
 
 
@@ -33,36 +97,48 @@ def ingest_files(spark: SparkSession, folder: str, output: str, target: str = CS
     return write_and_read(check_files(spark, folder, output, target).cells(), f"{output}/readings")
 
 
-def forecast_files(
-    files: CsvSeries, store: RunStore, seq_len: int = 96, pred_len: int = 24, rule: RatioSplit = RatioSplit()
-) -> DataFrame:
-    """Predict each file's target from its lags and the other channels, and report test errors in original units.
+def forecast_files(files: CsvSeries, store: RunStore, task: FileTask = FileTask()) -> DataFrame:
+    """Fit each file's models, and report the test errors of every predicted channel in original units.
 
-    The run holds the models, predictions and metrics by `series_id`; its part `files` says which file that is.
+    The run holds the models and predictions by `series_id`; its part `files` says which file that is.
     """
-    fit = Fit(f"ridge_csv_in{seq_len}_out{pred_len}", "ridge", seq_len, pred_len, PENALTIES)
     attempt = store.new_attempt()
-    identities = files.headers.selectExpr(
-        f"{literal(fit.run_id)} AS run_id",
-        "file",
-        "monotonically_increasing_id() AS series_id",
-        "width - 1 AS channels",
-    )
-    identities = attempt.save("files", identities).drop("run_id")
-    blocks = _blocks(files, identities, seq_len + pred_len, rule)
-    models = fit_and_choose(blocks, [fit], attempt)
+    identities, blocks, models = _fit(files, task, attempt)
     predictions = attempt.save("predictions", predict_split(blocks, models, "test", original_units=True))
-
-    means = models.selectExpr("series_id", "element_at(means, -1) AS mean")
-    points = as_points(join_per_key(predictions, means, ["series_id"], spread_by=["origin"]))
-    centred = with_formulas(points, {"pred": "pred - mean", "actual": "actual - mean"})
-    errors = error_metrics(centred, ["run_id", "series_id"]).join(identities, "series_id")
-    shown = ["run_id", "file", "channels", f"points div {pred_len} AS test_cases", "baseline_mse", "mae", "mse"]
-    metrics = attempt.save("metrics", errors.selectExpr(*shown))
-    attempt.finish([fit.run_id])
+    errors = error_metrics(as_points(predictions), ["run_id", "series_id", "channel"]).join(identities, "series_id")
+    sizes = ["size(names) AS channels", f"points div {task.pred_len} AS test_cases"]
+    shown = errors.selectExpr("run_id", "file", "channel", *sizes, "baseline_mse", "mae", "mse")
+    metrics = attempt.save("metrics", shown)
+    attempt.finish([task.fit.run_id])
     return metrics.drop("run_id")
 
 
+def forecast_files_ahead(files: CsvSeries, store: RunStore, task: FileTask = FileTask()) -> DataFrame:
+    """The periods after each file's end in original units, from the task's saved models, which are fitted if absent.
+
+    A model only serves the file that it was fitted on, while that has the same channels. The part `skipped` of the
+    forecasts' run lists every other channel with the reason.
+    """
+    run_id = task.fit.run_id
+    if store.load("files", FILE_COLUMNS, run_id).isEmpty():
+        attempt = store.new_attempt()
+        _fit(files, task, attempt)
+        attempt.finish([run_id])
+    identities, models = store.load("files", FILE_COLUMNS, run_id), store.load("models", MODEL_COLUMNS, run_id)
+    latest = (
+        files.rows()
+        .where(f"row_no >= row_count - {task.seq_len}")
+        .groupBy("file")
+        .agg(*aggregates({"origin": "max(ts)", "each": "sort_array(collect_list(struct(ts, `values`)))"}))
+        .join(files.headers.selectExpr("file", "channels AS names"), "file")
+        .join(identities, ["file", "names"], "left")
+        .selectExpr("* EXCEPT (each)", "each.ts AS times", "each.`values` AS rows")
+    )
+    tails = materialize(task.per_model(latest))
+    horizons = predict_ahead(tails, models, f"{ORIGIN_COLUMNS}, file string")
+    return save_future(tails, horizons, models, task.frequencies, store, run_id, "file")
+
+
 def series_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay the uploaded lines out as CSV files and load them into one typed table, each file's target channel last."""
     output = output or new_folder(spark, "csv-ingest")
@@ -78,9 +154,21 @@ def csv_quarantine_summary(spark: SparkSession, data_dir: str, output: str | Non
 
 def csv_forecast_experiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast the target of every uploaded file, keeping models, predictions and metrics in `<output>/runs`."""
-    output = output or new_folder(spark, "csv-experiment")
-    files = check_files(spark, _lay_out(spark, data_dir, output), output)
-    return forecast_files(files, RunStore(spark, f"{output}/runs")).selectExpr(_FILE_ID, "* EXCEPT (file)")
+    return forecast_files(*_uploaded(spark, data_dir, output)).selectExpr(_FILE_ID, "* EXCEPT (file, channel)")
+
+
+def csv_forecast_future(
+    spark: SparkSession,
+    data_dir: str,
+    modes: Sequence[Mode] = tuple(Mode),
+    task: FileTask = FileTask(),
+    output: str | None = None,
+) -> DataFrame:
+    """The next periods of every uploaded file in each mode, in original units, from the models in `<output>/runs`."""
+    files, store = _uploaded(spark, data_dir, output)
+    forecasts = {mode: forecast_files_ahead(files, store, replace(task, mode=mode)) for mode in modes}
+    named = (rows.selectExpr(_FILE_ID, f"'{mode}' AS mode", "* EXCEPT (file)") for mode, rows in forecasts.items())
+    return reduce(lambda left, right: left.union(right), named)
 
 
 def _lay_out(spark: SparkSession, data_dir: str, output: str) -> str:
@@ -88,13 +176,29 @@ def _lay_out(spark: SparkSession, data_dir: str, output: str) -> str:
     return f"{output}/files"
 
 
-def _blocks(files: CsvSeries, identities: DataFrame, window: int, rule: RatioSplit) -> DataFrame:
-    """Stored blocks of all channels. Files differ in width, so their train statistics are taken in long form."""
-    rows = with_formulas(files.rows(), {"series_id": "file", **rule.ends}).where(f"train_end >= {window}")
-    packed = pack_blocks(rows, {"times": "ts", "values": "`values`"}, {}, window, block_rows(window))
+def _uploaded(spark: SparkSession, data_dir: str, output: str | None) -> tuple[CsvSeries, RunStore]:
+    output = output or new_folder(spark, "csv-experiment")
+    return check_files(spark, _lay_out(spark, data_dir, output), output), RunStore(spark, f"{output}/runs")
+
+
+def _fit(files: CsvSeries, task: FileTask, attempt: Attempt) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Number the files and fit their models, saving both. Returns them, with the blocks between."""
+    numbered = ["file", "monotonically_increasing_id() AS series_id", "channels AS names"]
+    identities = attempt.save("files", files.headers.selectExpr(f"{literal(task.fit.run_id)} AS run_id", *numbered))
+    blocks = _blocks(files, identities, task)
+    return identities.drop("run_id"), blocks, fit_and_choose(blocks, [task.fit], attempt)
+
+
+def _blocks(files: CsvSeries, identities: DataFrame, task: FileTask) -> DataFrame:
+    """Stored blocks for the task's models. Files differ in width, so their train statistics are taken in long form."""
+    window, ends = task.seq_len + task.pred_len, task.rule.knowing(task.frequencies.periods).ends
+    rows = with_formulas(files.rows(), {"series_id": "file", "freq": literal(task.freq), **ends})
+    packed = pack_blocks(
+        rows.where(f"train_end >= {window}"), {"times": "ts", "rows": "`values`"}, {}, window, block_rows(window)
+    )
     packed = materialize(packed.withColumnRenamed("series_id", "file"))
 
-    own_train_rows = "slice(`values`, 1, int(greatest(least(owned, train_end - first_row), 0)))"
+    own_train_rows = "slice(rows, 1, int(greatest(least(owned, train_end - first_row), 0)))"
     statistics = (
         packed.selectExpr("file", f"explode({own_train_rows}) AS row")
         .selectExpr("file", "posexplode(row) AS (place, x)")
@@ -103,7 +207,7 @@ def _blocks(files: CsvSeries, identities: DataFrame, window: int, rule: RatioSpl
         .groupBy("file")
         .agg(*aggregates({"each": "sort_array(collect_list(struct(place, mean, deviation)))"}))
         .join(identities, "file")
-        .selectExpr("file", "series_id", "each.mean AS means", "each.deviation AS deviations")
+        .selectExpr("file", "series_id", "names", "each.mean AS means", "each.deviation AS deviations")
     )
     blocks = join_per_key(packed, statistics, ["file"], "inner", spread_by=["first_row"], min_rows=1).drop("file")
-    return materialize(with_formulas(blocks, {"values": "flatten(`values`)", "channel": literal(CSV_TARGET)}))
+    return materialize(task.per_model(blocks).drop("freq"))

@@ -16,7 +16,7 @@ WITH split AS (
         WHEN NOT list_contains(names, 'target') THEN 'header lacks the target'
         WHEN line_no = 1 THEN NULL
         WHEN len(cells) != len(header) THEN 'wrong number of cells'
-        WHEN strftime(ts, '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM cells[1] THEN 'unreadable time'
+        WHEN line_no < 1 OR strftime(ts, '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM cells[1] THEN 'unreadable time'
         WHEN list_bool_or(list_transform(cells[2:], lambda cell: cell NOT IN ('', 'NaN') AND NOT (
             regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND coalesce(isfinite(try_cast(cell AS DOUBLE)), false)))) THEN 'unreadable number'
@@ -40,9 +40,11 @@ FROM long
 
 CSV_QUARANTINE_SUMMARY = rf"""{_CHECKED},
 rejects AS (
-    SELECT file_id, reason, replace(text, chr(10), '\n') AS text FROM checked WHERE reason IS NOT NULL
+    SELECT file_id, reason,
+           if(line_no < 1, '#', '') || replace(replace(text, chr(10), '\n'), chr(65279), '<BOM>') AS text
+    FROM checked WHERE reason IS NOT NULL
     UNION ALL
-    SELECT file_id, any_value(reason), '' FROM checked GROUP BY file_id HAVING min(line_no) > 1
+    SELECT file_id, any_value(reason), '' FROM checked GROUP BY file_id HAVING NOT bool_or(line_no = 1)
 )
 SELECT file_id, reason, count(*) AS lines, min(text) AS example FROM rejects GROUP BY ALL
 """

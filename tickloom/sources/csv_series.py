@@ -8,6 +8,7 @@ As everywhere in Spark, names that start with `_` or `.` are hidden.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_double, parse_local_time
 from tickloom.functions.text import literal
@@ -15,7 +16,7 @@ from tickloom.operators.columns import aggregates
 from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import number_rows
 from tickloom.session import shuffle_partitions
-from tickloom.workspace import materialize, qualified
+from tickloom.workspace import escaped, materialize, publishing, qualified
 
 TIME_HEADER = "date"
 LINES_PER_PIECE = 10_000
@@ -56,7 +57,7 @@ def read_csv_series(spark: SparkSession, folder: str, target: str = "target") ->
     """
     top_level = f"substring_index(_metadata.file_path, '/', {qualified(spark, folder).count('/') + 2})"
     piece = f"substring(_metadata.file_path, length({top_level}) + 1)"
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(escaped(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
         f"url_decode(replace(substring_index({top_level}, '/', -1), '+', '%2B')) AS file",
         f"struct({piece} AS piece, _metadata.file_block_start AS offset, monotonically_increasing_id() AS id) AS place",
         "value AS line",
@@ -67,18 +68,24 @@ def read_csv_series(spark: SparkSession, folder: str, target: str = "target") ->
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
-    """Lay rows of `(file_id, line_no, line)` out as files under `file_id=<id>`, a long one in pieces."""
+    """Lay rows of `(file_id, line_no, line)` out as files under `file_id=<id>`, a long one in pieces.
+
+    Line 1 always comes first; lines numbered below it follow behind a `#`, which makes them bad. Line feeds and
+    byte-order marks are spelt out, since a reader would not pass them on.
+    """
     first_lines = lines.groupBy("file_id").agg(*aggregates({"has_header": "any(line_no = 1)"}))
     lost_headers = first_lines.where("NOT has_header").selectExpr("file_id", "1 AS line_no", "'' AS line")
-    (
-        lines.unionByName(lost_headers)
-        .selectExpr("*", f"format_string('%06d', line_no div {LINES_PER_PIECE}) AS piece")
-        .repartition(shuffle_partitions(lines.sparkSession), "file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
-        .selectExpr("file_id", "piece", r"replace(coalesce(line, ''), '\n', '\\n') AS line")
-        .write.partitionBy("file_id", "piece")
-        .text(folder)
-    )
+    spelt_out = r"replace(replace(coalesce(line, ''), '\n', '\\n'), '\uFEFF', '<BOM>')"
+    with publishing(lines.sparkSession, folder) as staging:
+        (
+            lines.unionByName(lost_headers)
+            .selectExpr("*", f"format_string('%06d', greatest(line_no, 1) div {LINES_PER_PIECE}) AS piece")
+            .repartition(shuffle_partitions(lines.sparkSession), "file_id", "piece")
+            .sortWithinPartitions("file_id", "piece", F.expr("line_no != 1"), "line_no")
+            .selectExpr("file_id", "piece", f"if(line_no < 1, '#', '') || {spelt_out} AS line")
+            .write.partitionBy("file_id", "piece")
+            .text(staging)
+        )
 
 
 def _headers(lines: DataFrame, target: str) -> DataFrame:
