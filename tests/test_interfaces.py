@@ -18,6 +18,7 @@ from tickloom.plans import prices, series
 from tickloom.plans.series import Mode, Series, Task, Units
 from tickloom.sources.csv_series import read_csv_series
 from tickloom.sources.jdbc import is_exactly, session_database
+from tickloom.sources.runs import RunStore
 from tickloom.sources.samples import as_matrix
 from tickloom.sources.tables import DuplicateKeyError
 
@@ -28,6 +29,7 @@ from tickloom.sources.tables import DuplicateKeyError
         (lambda: Task(target="load_1", channels=["load_2"]), "not among the channels"),
         (lambda: Task("SM"), "mode is one of"),
         (lambda: Task(seq_len=10, label_len=11), "label_len"),
+        (lambda: Frequencies().including(["fortnight"]), "not a multiple"),
         (lambda: combine(["true"], "XOR"), "AND or OR"),
         (lambda: counts_and_bounds(None, {}, maximum=False, minimum=False), "maximum, the minimum"),
         (lambda: series.decoder_input(None, "", padding=2), "0 or 1"),
@@ -151,3 +153,20 @@ def test_command_line(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     assert spark.read.parquet(f"{tmp_path}/calendar").count() > 0
     cli.main(["strategy", "--data", tiny_dir, "--output", f"{tmp_path}/daily", "--stake", "0", "--cash", "5"])
     assert tuples(spark.read.parquet(f"{tmp_path}/daily").select("account_value").distinct()) == [(5,)]
+
+
+def test_an_experiment_and_its_forecast_on_other_channel_names_every_30_minutes(spark, tmp_path, monkeypatch):
+    times = pd.date_range("2024-01-01", periods=300, freq="30min", unit="us")
+    data_dir = write_inputs(tmp_path, series_catalog=[(1, None, "30min")])
+    readings = pd.DataFrame({"series_id": 1, "ts": times, "wind m/s": np.arange(300) % 7, "power": np.arange(300) % 5})
+    readings.to_parquet(tmp_path / "series_readings.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    task = ["--channels", "power", "wind m/s", "--target", "power", "--seq-len", "35", "--pred-len", "2"]
+    for job in ("experiment", "forecast"):
+        cli.main([job, "--data", data_dir, "--output", f"{tmp_path}/runs", "--freq", "30min", *task])
+    forecasts = RunStore(spark, f"{tmp_path}/runs").load("forecasts", "channel string, ts timestamp_ntz, pred double")
+    assert tuples(forecasts) == [
+        (channel, times[0] + row * pd.Timedelta("30min"), approx(row % period, abs=0.3))
+        for channel, period in (("power", 5), ("wind m/s", 7))
+        for row in (300, 301)
+    ]

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -13,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import plans, streaming
 from tickloom.functions.finance import Convention
 from tickloom.operators.splits import FixedSplit, RatioSplit
-from tickloom.plans import csv_files, experiments, future, networks, refresh, series, strategy
+from tickloom.plans import csv_files, experiments, future, refresh, series, strategy
 from tickloom.plans.features import FeatureSettings
-from tickloom.plans.market import Market
+from tickloom.plans.market import INPUTS, Market
 from tickloom.session import build_session
+from tickloom.sources.csv_series import CsvSeries
+from tickloom.sources.jdbc import Database
 from tickloom.sources.runs import RunStore
+from tickloom.sources.tables import DEFAULT_GRAIN, PERIOD_FORMATS
+from tickloom.workspace import write_and_read
 
 SPLIT_RULES = {"ratio": RatioSplit(), "fixed": FixedSplit()}
-EXPERIMENTS = {"linear": experiments.forecast_experiment, "attention": networks.attention_forecaster_training}
-FORECASTS = {"linear": future.experiment_future, "attention": future.attention_future}
+# Credentials come from the environment, since a command line is visible to other users.
+CREDENTIAL_VARIABLES = {"user": "TICKLOOM_JDBC_USER", "password": "TICKLOOM_JDBC_PASSWORD"}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -52,9 +57,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = FeatureSettings(convention=options.convention, run_date=options.run_date)
-    table = refresh.create_feature_table(spark, options.table, settings)
+    table = refresh.create_feature_table(spark, options.table, settings, options.grain)
     stamp = datetime.now(UTC).replace(tzinfo=None)
-    refresh.refresh_features(Market.read(spark, options.data), table, stamp, options.full, settings)
+    refresh.refresh_features(_market(spark, options), table, stamp, options.full, settings)
+
+
+def _market(spark: SparkSession, options: argparse.Namespace) -> Market:
+    if not options.data.startswith("jdbc:"):
+        return Market.read(spark, options.data)
+    credentials = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
+    return Market.read_database(spark, Database(options.data, credentials), options.source_tables)
 
 
 def _strategy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -63,36 +75,46 @@ def _strategy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _dataset(spark: SparkSession, options: argparse.Namespace) -> None:
-    readings = series.Series.read(spark, options.data, SPLIT_RULES[options.split])
+    readings = series.Series.of_task(spark, options.data, _task(options), SPLIT_RULES[options.split])
     series.write_dataset(readings, _task(options), options.output, options.units, not options.integer_time)
 
 
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run = EXPERIMENTS[options.model]
-    return run(spark, options.data, _task(options), rule=SPLIT_RULES[options.split], runs=options.output)
+    task, rule = _task(options), SPLIT_RULES[options.split]
+    return experiments.forecast_experiment(spark, options.data, task, rule, options.output, options.original_units)
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return FORECASTS[options.model](spark, options.data, _task(options), options.output)
+    return future.experiment_future(spark, options.data, _task(options), options.output)
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return csv_files.ingest_files(spark, options.data, options.output, options.target)
 
 
+def _experiment_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return csv_files.forecast_files(*_file_job(spark, options))
+
+
 def _forecast_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return csv_files.forecast_files_ahead(*_file_job(spark, options))
+
+
+def _file_job(spark: SparkSession, options: argparse.Namespace) -> tuple[CsvSeries, RunStore, csv_files.FileTask]:
+    shape = (options.mode, options.seq_len, options.pred_len, options.channels)
+    task = csv_files.FileTask(*shape, options.freq, options.time_features, SPLIT_RULES[options.split])
     files = csv_files.check_files(spark, options.data, options.output, options.target)
-    return csv_files.forecast_files(files, RunStore(spark, f"{options.output}/runs"), options.seq_len, options.pred_len)
+    return files, RunStore(spark, f"{options.output}/runs"), task
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = reports()[options.name](spark, options.data)
-    return result.write.parquet(options.output) if options.output else result
+    return write_and_read(result, options.output) if options.output else result
 
 
 def _task(options: argparse.Namespace) -> series.Task:
     lengths = (options.seq_len, options.pred_len, min(options.label_len, options.seq_len))
-    return series.Task(options.mode, *lengths, options.target, options.channels)
+    return series.Task(options.mode, *lengths, options.target, options.channels, options.freq)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,19 +132,27 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job, settings={})
         return options
 
-    def with_lengths(options: argparse.ArgumentParser, target: str = task.target) -> argparse.ArgumentParser:
+    def with_shape(options: argparse.ArgumentParser, defaults, target: str) -> argparse.ArgumentParser:
+        options.add_argument("--mode", type=series.Mode, choices=list(series.Mode), default=defaults.mode)
+        options.add_argument("--channels", nargs="+", default=defaults.channels, help="columns to use")
         options.add_argument("--target", default=target)
-        options.add_argument("--seq-len", type=int, default=task.seq_len, help="input rows")
-        options.add_argument("--pred-len", type=int, default=task.pred_len, help="rows to predict")
+        options.add_argument("--seq-len", type=int, default=defaults.seq_len, help="input rows")
+        options.add_argument("--pred-len", type=int, default=defaults.pred_len, help="rows to predict")
         return options
 
     def with_task(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options.add_argument("--mode", type=series.Mode, choices=list(series.Mode), default=task.mode)
-        options.add_argument("--channels", nargs="+", default=task.channels)
         options.add_argument("--label-len", type=int, default=task.label_len, help="input rows that start the decoder")
-        return with_lengths(options)
+        options.add_argument("--freq", nargs="+", default=(), help="further frequencies in the catalog, such as 30min")
+        return with_shape(options, task, task.target)
+
+    def with_file_task(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--freq", default="h", help="the files' period, such as h or 30min")
+        options.add_argument("--time-features", action="store_true", help="let mode MS see the calendar")
+        return with_shape(options, csv_files.FileTask(), csv_files.CSV_TARGET)
 
-    daily = command("daily", _daily, "bring the feature table up to date", needs_output=False)
+    daily = command("daily", _daily, "update the feature table; --data may be a JDBC address", needs_output=False)
+    daily.add_argument("--source-tables", nargs=3, default=INPUTS, metavar=INPUTS, help="their names in the database")
+    daily.add_argument("--grain", choices=PERIOD_FORMATS, default=DEFAULT_GRAIN, help="periods of a new table")
     daily.add_argument("--table", default="stocks.daily_features")
     daily.add_argument("--full", action="store_true", help="recompute all history")
     daily.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="day to count listing ages to")
@@ -138,15 +168,14 @@ def _parser() -> argparse.ArgumentParser:
     dataset.add_argument("--integer-time", action="store_true", help="use integer calendar fields")
 
     experiment = with_task(command("experiment", _experiment, "fit, choose and score a forecaster"))
-    experiment.add_argument("--model", choices=EXPERIMENTS, default="linear")
-    for splitting in (dataset, experiment):
-        splitting.add_argument("--split", choices=SPLIT_RULES, default="ratio")
-
-    forecast = with_task(command("forecast", _forecast, "predict past each series' end with an experiment's model"))
-    forecast.add_argument("--model", choices=FORECASTS, default="linear")
+    experiment.add_argument("--original-units", action="store_true", help="don't scale predictions and errors")
+    with_task(command("forecast", _forecast, "predict past each series' end with an experiment's model"))
 
     command("load-csv", _load_csv, "load a folder of CSV series").add_argument("--target", default=csv_files.CSV_TARGET)
-    with_lengths(command("forecast-csv", _forecast_csv, "forecast a folder of CSV series"), csv_files.CSV_TARGET)
+    on_files = with_file_task(command("experiment-csv", _experiment_csv, "fit and score forecasters of CSV series"))
+    past_files = with_file_task(command("forecast-csv", _forecast_csv, "predict past the end of each CSV series"))
+    for splitting in (dataset, experiment, on_files, past_files):
+        splitting.add_argument("--split", choices=SPLIT_RULES, default="ratio")
 
     report = command("report", _report, "run any report with its default settings", needs_output=False)
     report.add_argument("name", choices=reports(), metavar="name", help="as shown by 'tickloom list'")

@@ -3,6 +3,7 @@
 Timestamps carry no zone and are taken as written.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -35,7 +36,6 @@ SCALED_FIELDS = {
     "t": ("minute({ts}) / 59", "hour({ts}) / 23", *_DAY_FRACTIONS),
     "s": ("second({ts}) / 59", "minute({ts}) / 59", "hour({ts}) / 23", *_DAY_FRACTIONS),
 }
-MAX_SCALED_FIELDS = max(map(len, SCALED_FIELDS.values()))
 
 UNIT_SECONDS = {"s": 1, "t": 60, "h": 3600, "d": 86400}
 # Units that fall on the last day of a calendar period, with that period's name and length in months.
@@ -53,6 +53,10 @@ class Frequencies:
 
     periods: Mapping[str, tuple[int, str]] = field(default_factory=USUAL_PERIODS.copy)
 
+    def including(self, names: Sequence[str]) -> "Frequencies":
+        """These frequencies and further ones, each named by a unit with an optional multiple: `30min`, `6h`, `2w`."""
+        return Frequencies({**self.periods, **{name: _period_of(name) for name in names}})
+
     def with_fields(self, scaled: bool = True) -> list[str]:
         """The names that have scaled fields, or integer ones."""
         return [name for name, (_, unit) in self.periods.items() if scaled or unit in CALENDAR_FIELDS]
@@ -71,14 +75,6 @@ class Frequencies:
         """The scaled fields, or an empty array for an unknown frequency."""
         return f"coalesce({self.fields(ts)}, array())"
 
-    def padded_fields(self, ts: str) -> str:
-        """The scaled fields with zeros in front up to `MAX_SCALED_FIELDS`, for one model across frequencies.
-
-        From days down to seconds, each field then has the same place.
-        """
-        width = MAX_SCALED_FIELDS
-        return f"slice(array_repeat(0D, {width}) || {self.fields_or_none(ts)}, -{width}, {width})"
-
     def later(self, ts: str, steps: str) -> str:
         """The time `steps` (1 or more) periods after `ts`, keeping the time of day for periods of a day or longer.
 
@@ -98,6 +94,12 @@ class Frequencies:
         return f"(CASE freq {branches} END)"
 
 
+def _period_of(name: str) -> tuple[int, str]:
+    if not (found := re.fullmatch(rf"([1-9][0-9]*)?(min|{'|'.join(SCALED_FIELDS)})", name.lower())):
+        raise ValueError(f"{name!r} is not a multiple of min, {', '.join(SCALED_FIELDS)}.")
+    return int(found[1] or 1), "t" if found[2] == "min" else found[2]
+
+
 def _array(fields: Sequence[str], ts: str, element_type: str) -> str:
     return f"cast(array({', '.join(fields).format(ts=ts)}) AS array<{element_type}>)"
 

@@ -1,10 +1,11 @@
 """Cutting each series in time order into train, validation and test rows."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.periods import UNIT_SECONDS
 from tickloom.functions.text import literal
 
 SPLITS = ("train", "val", "test")
@@ -19,6 +20,10 @@ class RatioSplit:
     train: float = 0.7
     test: float = 0.2
 
+    def knowing(self, periods: Mapping[str, tuple[int, str]]) -> "RatioSplit":
+        """Shares suit any frequency."""
+        return self
+
     @property
     def ends(self) -> dict[str, str]:
         """Where each split ends, from the series' `row_count`. The products are doubles: 70% of 720 rows is 503."""
@@ -41,6 +46,13 @@ class FixedSplit:
     test: int = 4
     rows_per_day: Mapping[str, int] = field(default_factory=ROWS_PER_DAY.copy)
 
+    def knowing(self, periods: Mapping[str, tuple[int, str]]) -> "FixedSplit":
+        """The same months, also for those of these further frequencies that divide a day."""
+        day = UNIT_SECONDS["d"]
+        seconds = {name: count * UNIT_SECONDS[unit] for name, (count, unit) in periods.items() if unit in UNIT_SECONDS}
+        further = {name: day // length for name, length in seconds.items() if day % length == 0}
+        return replace(self, rows_per_day={**further, **self.rows_per_day})
+
     @property
     def ends(self) -> dict[str, str]:
         """Where each split ends, from the series' `freq`."""

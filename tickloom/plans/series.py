@@ -21,9 +21,9 @@ from tickloom.operators.ordering import sort_order
 from tickloom.operators.relational import first_distinct_rows
 from tickloom.operators.scaling import number_and_measure, standardized, statistics_by_channel
 from tickloom.operators.splits import SPLITS, FixedSplit, RatioSplit, SplitRule, rows_by_split
-from tickloom.sources.inputs import CHANNELS, TARGET, read_input
+from tickloom.sources.inputs import CHANNELS, TARGET, read_input, read_readings
 from tickloom.sources.samples import null_count, packed, packed_rows, unpacked, write_samples
-from tickloom.workspace import materialize, new_folder
+from tickloom.workspace import materialize, new_folder, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,10 @@ class Units(StrEnum):
 
 @dataclass(frozen=True)
 class Task:
-    """A forecasting problem: `pred_len` rows from the `seq_len` before them, of which `label_len` start the decoder."""
+    """A forecasting problem: `pred_len` rows from the `seq_len` before them, of which `label_len` start the decoder.
+
+    The `channels` are columns of the readings. `frequencies` names those of the catalog beyond the usual ones.
+    """
 
     mode: Mode = Mode.ALL_TO_ALL
     seq_len: int = 96
@@ -56,6 +59,7 @@ class Task:
     label_len: int = 48
     target: str = TARGET
     channels: Sequence[str] = CHANNELS
+    frequencies: Sequence[str] = ()
 
     def __post_init__(self):
         if self.mode not in Mode:
@@ -99,6 +103,13 @@ class Series:
     def read(cls, spark: SparkSession, data_dir: str, rule: SplitRule = RatioSplit()) -> "Series":
         return cls(read_input(spark, data_dir, "series_readings"), read_input(spark, data_dir, "series_catalog"), rule)
 
+    @classmethod
+    def of_task(cls, spark: SparkSession, data_dir: str, task: Task, rule: SplitRule = RatioSplit()) -> "Series":
+        """The series of a data folder with the task's own channels and frequencies."""
+        tables = read_readings(spark, data_dir, task.inputs), read_input(spark, data_dir, "series_catalog")
+        further = Frequencies({}).including(task.frequencies)
+        return cls(*tables, rule.knowing(further.periods), Frequencies().including(task.frequencies))
+
     def with_frequency(self, only: Collection[str] | None = None) -> "Series":
         """Put `freq` on the readings. With `only`, the series of any other or no frequency are left out."""
         known = self.catalog.select("series_id", "freq")
@@ -121,7 +132,7 @@ class Series:
     def supported(self, report: str | None, scaled_time: bool = True) -> "Series":
         """The other series, with their frequency, after writing the `unsupported` ones to the folder `report`."""
         report = report or new_folder(self.readings.sparkSession, "unsupported-series")
-        self.unsupported(scaled_time).write.parquet(report)
+        write_and_read(self.unsupported(scaled_time), report)
         log.info("Series without a supported frequency are listed in %s.", report)
         return self.with_frequency(self.frequencies.with_fields(scaled_time))
 
@@ -273,7 +284,7 @@ def write_dataset(
         matrices["raw"] = f"array({name_list(task.inputs)})"
     blocks = series.supported(f"{output}/unsupported_series", scaled_time).sample_blocks(task, **matrices)
     blocks = materialize(blocks.withColumns({name: packed(F.flatten(name)) for name in matrices}))
-    statistics_by_channel(blocks.where("first_row = 0"), task.inputs).write.parquet(f"{output}/scaling")
+    write_and_read(statistics_by_channel(blocks.where("first_row = 0"), task.inputs), f"{output}/scaling")
 
     def rows(matrix: str, offset: int, count: int) -> str:
         return packed_rows(matrix, "size(times)", f"start + {offset}", count)
@@ -299,7 +310,7 @@ def forecast_dataset_build(
     spark: SparkSession, data_dir: str, task: Task = Task(), rule: SplitRule = RatioSplit(), output: str | None = None
 ) -> DataFrame:
     """Write the train, validation and test samples of all series, and return an index of what was written."""
-    samples = write_dataset(Series.read(spark, data_dir, rule), task, output or new_folder(spark, "dataset"))
+    samples = write_dataset(Series.of_task(spark, data_dir, task, rule), task, output or new_folder(spark, "dataset"))
     x_rows, y_rows = task.seq_len, task.label_len + task.pred_len
     edges = {
         "x_first": packed_rows("x", x_rows, 0),

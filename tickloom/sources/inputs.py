@@ -5,6 +5,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.text import quoted
+
 CHANNELS = ("load_1", "load_2", "load_3", "load_4", "load_5", "load_6", "temperature")
 TARGET = "temperature"
 BAR_KEY = ("trade_date", "symbol")
@@ -59,6 +61,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_readings(spark: SparkSession, data_dir: str, channels: Sequence[str]) -> DataFrame:
+    """`series_readings` with these channels, which may have any names and numeric types."""
+    if set(channels) <= set(CHANNELS):
+        return read_input(spark, data_dir, "series_readings")
+    stored = spark.read.parquet(input_path(data_dir, "series_readings"))
+    types = {"series_id": "bigint", "ts": "timestamp_ntz"} | dict.fromkeys(channels, "double")
+    return stored.selectExpr(*(f"cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in types))
+
+
 def run_sql(
     spark: SparkSession,
     data_dir: str,
