@@ -1,55 +1,36 @@
-"""Shared networks: their gradients, the epoch schedule, checkpoints and held-out accuracy."""
+"""The shared forecaster: its gradient, the epoch schedule, checkpoints and held-out accuracy."""
 
 import numpy as np
 import pandas as pd
-import pytest
 from pytest import approx
 
 from tests import brute_force
 from tests.awkward import waves
-from tests.support import tuples, write_inputs
-from tickloom.models.attention import Architecture, AttentionNetwork
+from tests.support import assert_same_rows, session_settings, tuples, write_inputs
 from tickloom.models.linear import SharedLinear
 from tickloom.operators.training import Schedule
-from tickloom.plans.networks import WEIGHT_COLUMNS, attention_forecaster_training, train_with_early_stopping
-from tickloom.plans.series import Mode, Task
+from tickloom.plans.networks import WEIGHT_COLUMNS, train_with_early_stopping
 from tickloom.sources.runs import RunStore
 
-PLAIN = Architecture(precision="float64", sparsity=None, distil=False, highway=False)
-STACKED = Architecture(precision="float64", sparsity=1, encoder_depths=(3, 2), decoder_depth=2)
-NETWORKS = [
-    SharedLinear(13, 4),
-    AttentionNetwork(13, 6, 4, marks=2, inputs=3, outputs=3, architecture=PLAIN),
-    AttentionNetwork(13, 6, 4, marks=2, inputs=3, outputs=1, architecture=STACKED),
-]
 
-
-def random_problem(network) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(5)
-    weights, windows = network.initial_weights(random), random.normal(size=(3, 17, 5))
-    if network.accepts_gaps:
-        windows[0, [2, 15], 4] = np.nan
-    return weights + random.normal(0, 0.1, len(weights)), windows
-
-
-@pytest.mark.parametrize("network", NETWORKS)
-def test_gradient_equals_the_slope_of_the_error(network):
-    weights, windows = random_problem(network)
+def test_error_and_gradient_from_products_equal_those_of_the_cases():
+    model, random = SharedLinear(13, 4), np.random.default_rng(5)
+    weights, rows, starts = random.normal(0, 0.1, 14 * 4), random.normal(size=(40, 1)), np.array([0, 3, 4, 23])
+    means = model.products(rows, starts) / len(starts)
 
     def error(at: np.ndarray) -> float:
-        return np.nanmean((network.predict(at, windows) - windows[:, 13:, -network.outputs :]) ** 2)
+        return np.mean((model.predict(at, model.lags(rows, starts)) - model.targets(rows, starts)) ** 2)
 
-    gradient = network.gradient(weights, windows, np.random.default_rng(0))
-    for step in np.random.default_rng(6).normal(0, 1e-7, (3, len(weights))):
+    assert model.error(weights, means) == approx(error(weights))
+    gradient = model.gradient(weights, means)
+    for step in random.normal(0, 1e-7, (3, len(weights))):
         assert gradient @ step == approx((error(weights + step) - error(weights - step)) / 2, rel=1e-5)
 
 
-@pytest.mark.parametrize("network", NETWORKS)
-def test_a_prediction_sees_neither_its_horizon_nor_other_cases(network):
-    weights, windows = random_problem(network)
-    changed = windows.copy()
-    changed[:, 13:, 2:], changed[1:] = 9, 9
-    assert network.predict(weights, changed)[0] == approx(network.predict(weights, windows)[0])
+def test_the_history_is_the_same_on_8_and_on_64_partitions(spark, sample_dir):
+    on_8 = train_with_early_stopping(spark, sample_dir).toArrow()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 64}):
+        assert_same_rows(train_with_early_stopping(spark, sample_dir), on_8, atol=1e-12)
 
 
 def test_history_describes_the_reloaded_best_checkpoint(spark, awkward_dir, tmp_path):
@@ -61,8 +42,8 @@ def test_history_describes_the_reloaded_best_checkpoint(spark, awkward_dir, tmp_
     (final,) = RunStore(spark, str(tmp_path)).load("weights", WEIGHT_COLUMNS).collect()
     scaled = [brute_force.scale(rows["temperature"].to_numpy()) for _, rows in brute_force.each_series(awkward_dir)]
     for split in ("train", "val"):
-        cases = np.vstack([values[brute_force.case_rows(values, split)] for values in scaled])[:, :, None]
-        mse = np.mean((SharedLinear().predict(np.array(final.weights), cases) - cases[:, 96:]) ** 2)
+        cases = np.vstack([values[brute_force.case_rows(values, split)] for values in scaled])
+        mse = np.mean((SharedLinear().predict(np.array(final.weights), cases[:, :96]) - cases[:, 96:]) ** 2)
         assert (best[f"{split}_cases"], best[f"{split}_mse"]) == (len(cases), approx(mse))
     assert best.baseline_mse == approx(np.mean(cases[:, 96:] ** 2))
 
@@ -79,17 +60,3 @@ def test_without_validation_cases_there_are_no_epochs(spark, tmp_path):
     readings = waves(1, pd.date_range("2023-01-01", periods=200, freq="h"))
     data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[])
     assert train_with_early_stopping(spark, data_dir).isEmpty()
-    assert attention_forecaster_training(spark, data_dir).isEmpty()
-
-
-@pytest.mark.parametrize("highway", [True, False])
-def test_attention_network_learns_held_out_waves_and_drops_no_sample(spark, tmp_path, highway):
-    hours = pd.date_range("2023-01-01", periods=1500, freq="h")
-    readings = waves(1, hours) + waves(2, hours, load_1=None)
-    data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[(1, None, "h")])
-    task = Task(Mode.ALL_TO_ALL, 24, 6, 12, channels=["load_1", "temperature"])
-    schedule = Schedule(learning_rate=0.01, epochs=3, batch_size=8)
-    metrics = attention_forecaster_training(spark, data_dir, task, Architecture(highway=highway), schedule)
-    result = metrics.orderBy("series_id").collect()
-    assert [row.test_points for row in result] == [295 * 6 * 2, 295 * 6]
-    assert all(row.mse < 0.3 * row.baseline_mse for row in result)

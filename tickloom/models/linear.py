@@ -86,24 +86,41 @@ FAMILIES = {"ridge": LagRidge, "stationary": StationaryRidge}
 
 
 @dataclass(frozen=True)
-class SharedLinear:
-    """One linear map from the target's lags to its horizon, for all series together, trained by gradient steps."""
+class SharedLinear(_Windowed):
+    """One linear map from the target's lags to its horizon, for all series together, trained by gradient steps.
+
+    Its flat weights hold the intercepts and then one row per lag. `means` are `products` divided by their cases.
+    """
 
     seq_len: int = 96
     pred_len: int = 24
-    outputs = 1
-    accepts_gaps = False
 
-    def initial_weights(self, random: np.random.Generator) -> np.ndarray:
+    def initial_weights(self) -> np.ndarray:
         return np.zeros((self.seq_len + 1) * self.pred_len)
 
-    def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def predict(self, weights: np.ndarray, lags: np.ndarray) -> np.ndarray:
         matrix = weights.reshape(-1, self.pred_len)
-        return (windows[:, : self.seq_len, -1] @ matrix[1:] + matrix[0])[:, :, None]
+        return lags @ matrix[1:] + matrix[0]
+
+    def products(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The sums over some cases of the products of any two of: 1, the lags and the targets."""
+        cases = np.hstack([np.ones((len(starts), 1)), self.lags(rows, starts), self.targets(rows, starts)])
+        return cases.T @ cases
+
+    def error(self, weights: np.ndarray, means: np.ndarray) -> float:
+        residual = self._residual(weights)
+        return float(np.vdot(residual, means @ residual)) / self.pred_len
+
+    def gradient(self, weights: np.ndarray, means: np.ndarray) -> np.ndarray:
+        return (means[: self.seq_len + 1] @ self._residual(weights)).ravel() * 2 / self.pred_len
+
+    def curvature(self, means: np.ndarray) -> float:
+        """The error's largest second derivative."""
+        return np.linalg.eigvalsh(means[: self.seq_len + 1, : self.seq_len + 1])[-1] * 2 / self.pred_len
 
-    def gradient(self, weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        errors = self.predict(weights, windows)[:, :, 0] - windows[:, self.seq_len :, -1]
-        return np.vstack([errors.sum(axis=0), windows[:, : self.seq_len, -1].T @ errors]).ravel() * (2 / errors.size)
+    def _residual(self, weights: np.ndarray) -> np.ndarray:
+        """The map from a whole case to its errors."""
+        return np.vstack([weights.reshape(-1, self.pred_len), -np.eye(self.pred_len)])
 
 
 def _stretches(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

@@ -1,46 +1,24 @@
-"""Training one network on all series, in epochs, across the cluster.
+"""Training one linear forecaster on all series, in epochs.
 
-In each pass every task runs mini-batch Adam over its own blocks from the same weights, and Spark averages the results
-by the number of cases (local SGD; Stich, 2019). Only weights travel, whose size does not depend on the data. Tasks
-share nothing and are seeded by their partition, so a lost one is simply run again.
+Under squared error, a linear model's error and gradient over any number of cases follow from the mean products of
+their values. Spark adds those up in one pass over the blocks. Every step then learns from all train cases at once, so
+the result does not depend on how the data is partitioned, and an epoch costs nothing that grows with it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from tickloom.models.linear import SharedLinear
 from tickloom.operators.blocks import Record, case_starts, map_records, scaled_rows
 from tickloom.operators.columns import aggregates
-from tickloom.operators.forecasting import HORIZON_COLUMNS
 
-# A task shuffles its cases within pools of about this many rows.
-POOL_ROWS = 250_000
-CASES_AT_ONCE = 128
-ADAM_DECAYS = (0.9, 0.999)
-ADAM_EPSILON = 1e-8
-
-
-class Network(Protocol):
-    """A model with one flat weight vector.
-
-    Windows are indexed by (case, row, column), and the last `outputs` columns are predicted. Unless the model
-    `accepts_gaps`, it only gets windows without nulls.
-    """
-
-    seq_len: int
-    pred_len: int
-    outputs: int
-    accepts_gaps: bool
-
-    def initial_weights(self, random: np.random.Generator) -> np.ndarray: ...
-
-    def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray: ...
-
-    def gradient(self, weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray: ...
+MOMENTUM = 0.9
+# A longer gradient is shortened to this, so that too high a rate makes the error large rather than infinite.
+MAX_GRADIENT_NORM = 1.0
 
 
 def halving(epoch: int) -> float:
@@ -50,20 +28,13 @@ def halving(epoch: int) -> float:
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train.
-
-    An epoch's cases are dealt out over its `passes`, after each of which the tasks' weights are averaged.
-    `measure_train` also scores the train split after each epoch, which takes one more look at all of it.
-    """
+    """How to train. The `learning_rate` is relative to the error's sharpest curvature; up to 1 is always stable."""
 
-    learning_rate: float = 0.005
+    learning_rate: float = 1.0
     rate_factor: Callable[[int], float] = halving
     epochs: int = 6
     patience: int = 3
-    batch_size: int = 32
-    passes: int = 1
-    measure_train: bool = True
-    seed: int = 0
+    steps_per_epoch: int = 12
 
 
 @dataclass(frozen=True)
@@ -75,34 +46,35 @@ class Epoch:
     train_cases: int
     val_cases: int
     baseline_mse: float
-    train_mse: float | None
+    train_mse: float
     val_mse: float
     improved: bool
 
 
 def train(
-    blocks: DataFrame, network: Network, schedule: Schedule, save_checkpoint: Callable[[int, np.ndarray], None]
+    blocks: DataFrame, model: SharedLinear, schedule: Schedule, save_checkpoint: Callable[[int, np.ndarray], None]
 ) -> list[Epoch]:
     """Train until the epochs or the patience run out, saving the weights whenever validation is at its best so far.
 
-    Without both train and validation cases there are no epochs.
+    The steps are those of gradient descent with Nesterov's momentum. Without both train and validation cases there are
+    no epochs.
     """
-    weights = network.initial_weights(np.random.default_rng(schedule.seed))
-    history: list[Epoch] = []
+    train_sums, val_sums = _summed_products(blocks, model, ("train", "val"))
+    cases = int(train_sums[0, 0]), int(val_sums[0, 0])
+    if not all(cases):
+        return []
+    train_means, val_means = train_sums / cases[0], val_sums / cases[1]
+    weights = velocity = model.initial_weights()
+    baseline, history = model.error(weights, val_means), []
     for epoch in range(1, schedule.epochs + 1):
-        cases = 0
-        for turn in range(schedule.passes):
-            weights, learned_from = _train_once(blocks, network, weights, schedule, epoch, turn)
-            cases += learned_from
-        errors = _errors(blocks, network, weights, ("train", "val") if schedule.measure_train else ("val",))
-        if not cases or "val" not in errors:
-            break
-        val, train_mse = errors["val"], errors["train"].mse if "train" in errors else None
-        if not np.isfinite(val.mse):
-            raise ArithmeticError(f"Training diverged in epoch {epoch}; lower the learning rate.")
-        improved = all(val.mse <= earlier.val_mse for earlier in history)
-        rate = schedule.rate_factor(epoch)
-        history.append(Epoch(epoch, rate, cases, val.cases, val.baseline, train_mse, val.mse, improved))
+        rate = schedule.learning_rate * schedule.rate_factor(epoch) / model.curvature(train_means)
+        for _ in range(schedule.steps_per_epoch):
+            gradient = model.gradient(weights + MOMENTUM * velocity, train_means)
+            velocity = MOMENTUM * velocity - rate * gradient / max(np.linalg.norm(gradient) / MAX_GRADIENT_NORM, 1)
+            weights = weights + velocity
+        train_mse, val_mse = model.error(weights, train_means), model.error(weights, val_means)
+        improved = all(val_mse <= earlier.val_mse for earlier in history)
+        history.append(Epoch(epoch, schedule.rate_factor(epoch), *cases, baseline, train_mse, val_mse, improved))
         if improved:
             save_checkpoint(epoch, weights)
         elif not any(recent.improved for recent in history[-schedule.patience :]):
@@ -110,113 +82,26 @@ def train(
     return history
 
 
-def predict_with(
-    blocks: DataFrame, network: Network, weights: np.ndarray, split: str, run_id: str, channels: Sequence[str]
-) -> DataFrame:
-    """One row per case of a split and predicted channel, with its `origin` and scaled `preds` and `actuals`."""
-
-    def predict(partition: Iterator[Record]) -> Iterator[Record]:
-        for block in partition:
-            for starts, preds, actuals in _forecasts(block, network, weights, split):
-                cases = block | {"run_id": run_id, "origin": block["times"][starts + network.seq_len - 1]}
-                for place, channel in enumerate(channels):
-                    yield cases | {"channel": channel, "preds": preds[:, :, place], "actuals": actuals[:, :, place]}
-
-    return map_records(blocks, predict, HORIZON_COLUMNS)
-
-
-def _train_once(
-    blocks: DataFrame, network: Network, weights: np.ndarray, schedule: Schedule, epoch: int, turn: int
-) -> tuple[np.ndarray, int]:
-    """The weights after one pass, and the number of cases that it learned from."""
-    rate = schedule.learning_rate * schedule.rate_factor(epoch)
-
-    def descend(partition: Iterator[Record]) -> Iterator[Record]:
-        random = np.random.default_rng([schedule.seed, epoch, turn, TaskContext.get().partitionId()])
-        own, momentum, spread, cases = weights.copy(), 0.0, 0.0, 0
-        for step, windows in enumerate(_mini_batches(partition, network, schedule, turn, random), start=1):
-            gradient = network.gradient(own, windows, random)
-            momentum = ADAM_DECAYS[0] * momentum + (1 - ADAM_DECAYS[0]) * gradient
-            spread = ADAM_DECAYS[1] * spread + (1 - ADAM_DECAYS[1]) * gradient**2
-            scale = np.sqrt(spread / (1 - ADAM_DECAYS[1] ** step)) + ADAM_EPSILON
-            own -= rate / (1 - ADAM_DECAYS[0] ** step) * momentum / scale
-            cases += len(windows)
-        if cases:
-            yield {"place": np.arange(len(own), dtype=np.int32), "weight": own, "cases": cases}
-
-    train_blocks = blocks.where("first_row < train_end").drop("times")
-    results = map_records(train_blocks, descend, "place int, weight double, cases bigint")
-    average = {"weight": "sum(weight * cases) / sum(cases)", "cases": "sum(cases)"}
-    merged = results.groupBy("place").agg(*aggregates(average)).toArrow().sort_by("place")
-    return (merged["weight"].to_numpy(), merged["cases"][0].as_py()) if merged.num_rows else (weights, 0)
-
-
-def _mini_batches(
-    blocks: Iterable[Record], network: Network, schedule: Schedule, turn: int, random: np.random.Generator
-) -> Iterator[np.ndarray]:
-    """This pass's train windows in random order, mixed across series."""
-    for pool in _pools(blocks):
-        matrices, starts, offset = [], [], 0
-        for block in pool:
-            matrices.append(scaled_rows(block))
-            starts.append(_starts(block, matrices[-1], network, "train")[turn :: schedule.passes] + offset)
-            offset += len(matrices[-1])
-        rows, order = np.vstack(matrices), random.permutation(np.concatenate(starts))
-        for first in range(0, len(order), schedule.batch_size):
-            yield _windows(rows, order[first : first + schedule.batch_size], network)
-
-
-def _pools(blocks: Iterable[Record]) -> Iterator[list[Record]]:
-    pool, rows = [], 0
-    for block in blocks:
-        pool.append(block)
-        rows += block["owned"]
-        if rows >= POOL_ROWS:
-            yield pool
-            pool, rows = [], 0
-    if pool:
-        yield pool
-
-
-def _errors(blocks: DataFrame, network: Network, weights: np.ndarray, splits: Sequence[str]) -> dict[str, Row]:
-    """The `cases`, `mse` and `baseline` of those of the splits that have anything to score."""
+def _summed_products(blocks: DataFrame, model: SharedLinear, splits: tuple[str, ...]) -> list[np.ndarray]:
+    """For each split, `SharedLinear.products` over all of its cases."""
+    width = 1 + model.seq_len + model.pred_len
 
     def measure(partition: Iterator[Record]) -> Iterator[Record]:
-        totals = {split: np.zeros(4) for split in splits}
+        totals = {split: np.zeros((width, width)) for split in splits}
         for block in partition:
+            rows = scaled_rows(block)
             for split, total in totals.items():
-                for starts, preds, actuals in _forecasts(block, network, weights, split):
-                    known = ~np.isnan(actuals)
-                    errors = np.where(known, preds - actuals, 0)
-                    total += len(starts), known.sum(), np.vdot(errors, errors), np.nansum(actuals**2)
+                starts = case_starts(block, ~np.isnan(rows[:, -1]), split, model.seq_len, model.pred_len)
+                if len(starts):
+                    total += model.products(rows, starts)
         for split, total in totals.items():
-            if total[1]:
-                yield {"split": split, "sums": np.where(np.isnan(total), np.inf, total)}
-
-    means = {
-        "cases": "bigint(sum(sums[0]))",
-        "mse": "sum(sums[2]) / sum(sums[1])",
-        "baseline": "sum(sums[3]) / sum(sums[1])",
-    }
-    sums = map_records(blocks.where("first_row < val_end").drop("times"), measure, "split string, sums array<double>")
-    return {row.split: row for row in sums.groupBy("split").agg(*aggregates(means)).collect()}
-
-
-def _forecasts(
-    block: Record, network: Network, weights: np.ndarray, split: str
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    rows = scaled_rows(block)
-    starts = _starts(block, rows, network, split)
-    for first in range(0, len(starts), CASES_AT_ONCE):
-        some = starts[first : first + CASES_AT_ONCE]
-        windows = _windows(rows, some, network)
-        yield some, network.predict(weights, windows), windows[:, network.seq_len :, -network.outputs :]
-
-
-def _starts(block: Record, rows: np.ndarray, network: Network, split: str) -> np.ndarray:
-    usable = network.accepts_gaps | ~np.isnan(rows).any(axis=1)
-    return case_starts(block, usable, split, network.seq_len, network.pred_len)
-
-
-def _windows(rows: np.ndarray, starts: np.ndarray, network: Network) -> np.ndarray:
-    return rows.take(starts[:, None] + np.arange(network.seq_len + network.pred_len), axis=0)
+            yield {"split": split, "place": np.arange(total.size, dtype=np.int32), "product": total.ravel()}
+
+    reaching = blocks.where(f"first_row < {splits[-1]}_end").drop("times")
+    parts = map_records(reaching, measure, "split string, place int, product double")
+    cells = parts.groupBy("split", "place").agg(*aggregates({"product": "sum(product)"})).toArrow()
+    sums = [np.zeros((width, width)) for _ in splits]
+    for split, total in zip(splits, sums):
+        own = cells.filter(pc.field("split") == split)
+        total.flat[own["place"].to_numpy()] = own["product"].to_numpy()
+    return sums

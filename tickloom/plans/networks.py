@@ -1,4 +1,4 @@
-"""Forecasters that all series share, trained in epochs with checkpoints and early stopping."""
+"""The forecaster that all series share, trained in epochs with checkpoints and early stopping."""
 
 import json
 from collections.abc import Sequence
@@ -10,73 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickloom.functions.periods import MAX_SCALED_FIELDS
-from tickloom.functions.text import literal
-from tickloom.models.attention import Architecture, AttentionNetwork
 from tickloom.models.linear import SharedLinear
 from tickloom.operators.forecasting import model_blocks
-from tickloom.operators.splits import RatioSplit, SplitRule
-from tickloom.operators.training import Network, Schedule, predict_with, train
-from tickloom.plans.experiments import save_scores
+from tickloom.operators.training import Schedule, train
 from tickloom.plans.series import Mode, Series, Task
-from tickloom.sources.runs import Attempt, RunStore
-from tickloom.workspace import materialize
-
-# Small blocks give every task a mix of many series to learn from.
-TRAINING_BLOCK_ROWS = 512
-ATTENTION_SCHEDULE = Schedule(epochs=2, passes=2, measure_train=False)
+from tickloom.sources.runs import RunStore
 
 WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
-SCALING_COLUMNS = "run_id string, series_id bigint, means array<double>, deviations array<double>"
 HISTORY_COLUMNS = (
     "run_id string, epoch int, rate_factor double, train_cases bigint, val_cases bigint, baseline_mse double, "
     "train_mse double, val_mse double, improved boolean, is_best boolean"
 )
 
 
-def training_blocks(series: Series, task: Task, marks: str = "array()") -> DataFrame:
-    numbered = series.numbered(task.inputs).where(f"row_count >= {task.window}")
-    block_rows = max(TRAINING_BLOCK_ROWS, 2 * task.window)
-    return materialize(model_blocks(numbered, task.inputs, task.window, marks, block_rows))
-
-
-def train_run(
-    blocks: DataFrame, network: Network, schedule: Schedule, attempt: Attempt, run_id: str
-) -> tuple[DataFrame, np.ndarray | None]:
-    """Train a network, saving its `checkpoints`, its `history`, and the best checkpoint as its final `weights`.
-
-    Returns the history and those weights as reloaded, or None for them if there was nothing to train on.
-    """
-    spark = blocks.sparkSession
-
-    def save_checkpoint(epoch: int, weights: np.ndarray) -> None:
-        checkpoint = {"run_id": run_id, "network": json.dumps(asdict(network)), "epoch": epoch, "weights": weights}
-        attempt.save("checkpoints", _frame(spark, [checkpoint], WEIGHT_COLUMNS))
-
-    epochs = train(blocks, network, schedule, save_checkpoint)
-    best = max((epoch.epoch for epoch in epochs if epoch.improved), default=None)
-    rows = [asdict(epoch) | {"run_id": run_id, "is_best": epoch.epoch == best} for epoch in epochs]
-    history = attempt.save("history", _frame(spark, rows, HISTORY_COLUMNS))
-    if best is None:
-        return history, None
-    final = attempt.save("weights", attempt.load("checkpoints", WEIGHT_COLUMNS).where(f"epoch = {best}"))
-    return history, np.array(final.first().weights)
-
-
-def attention_run(task: Task) -> str:
-    return f"attention_{task.name}"
-
-
-def load_attention(store: RunStore, task: Task) -> tuple[AttentionNetwork, np.ndarray, DataFrame]:
-    """The attention network that was trained for a task, its weights, and the scaling of the series it saw."""
-    saved = store.load("weights", WEIGHT_COLUMNS, attention_run(task)).first()
-    if saved is None:
-        raise LookupError(f"{store.folder} has no trained run {attention_run(task)}.")
-    described = json.loads(saved.network)
-    network = AttentionNetwork(**described | {"architecture": Architecture(**described["architecture"])})
-    return network, np.array(saved.weights), store.load("scaling", SCALING_COLUMNS, attention_run(task))
-
-
 def train_with_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -84,39 +30,25 @@ def train_with_early_stopping(
     schedule: Schedule = Schedule(),
     runs: str | None = None,
 ) -> DataFrame:
-    """Train one linear forecaster of the target on all series together, and report each epoch."""
-    run_id, attempt = f"shared_{task.name}", RunStore.at(spark, runs).new_attempt()
-    blocks = training_blocks(Series.read(spark, data_dir), task)
-    history, _ = train_run(blocks, SharedLinear(task.seq_len, task.pred_len), schedule, attempt, run_id)
-    attempt.finish([run_id])
-    return history.drop("run_id")
+    """Train one linear forecaster of the target on all series together, and report each epoch.
 
+    The run holds the `checkpoints`, the `history`, and the best checkpoint, read back, as its final `weights`.
+    """
+    run_id, attempt = f"shared_{task.name}", RunStore.at(spark, runs).new_attempt()
+    model = SharedLinear(task.seq_len, task.pred_len)
 
-def attention_forecaster_training(
-    spark: SparkSession,
-    data_dir: str,
-    task: Task = Task(),
-    architecture: Architecture = Architecture(),
-    schedule: Schedule = ATTENTION_SCHEDULE,
-    rule: SplitRule = RatioSplit(),
-    runs: str | None = None,
-) -> DataFrame:
-    """Train the sparse-attention network on every sample of every series, and score the test split with its best epoch.
+    def save_checkpoint(epoch: int, weights: np.ndarray) -> None:
+        checkpoint = {"run_id": run_id, "network": json.dumps(asdict(model)), "epoch": epoch, "weights": weights}
+        attempt.save("checkpoints", _frame(spark, [checkpoint], WEIGHT_COLUMNS))
 
-    Nulls drop no sample: they enter as the train mean and stay out of the errors. Returns each series' scaled errors.
-    """
-    run_id, attempt = attention_run(task), RunStore.at(spark, runs).new_attempt()
-    lengths = (task.seq_len, task.label_len, task.pred_len)
-    network = AttentionNetwork(*lengths, MAX_SCALED_FIELDS, len(task.inputs), len(task.outputs), architecture)
-    series = Series.read(spark, data_dir, rule)
-    blocks = training_blocks(series.with_frequency(), task, series.frequencies.padded_fields("ts"))
-    _, weights = train_run(blocks, network, schedule, attempt, run_id)
-    first_blocks = blocks.where("first_row = 0")
-    attempt.save("scaling", first_blocks.selectExpr(f"{literal(run_id)} AS run_id", "series_id", "means", "deviations"))
-    scored = blocks.where("false") if weights is None else blocks
-    metrics = save_scores(predict_with(scored, network, weights, "test", run_id, task.outputs), attempt)
+    numbered = Series.of_task(spark, data_dir, task).numbered([task.target]).where(f"row_count >= {task.window}")
+    epochs = train(model_blocks(numbered, [task.target], task.window), model, schedule, save_checkpoint)
+    best = max((epoch.epoch for epoch in epochs if epoch.improved), default=0)
+    rows = [asdict(epoch) | {"run_id": run_id, "is_best": epoch.epoch == best} for epoch in epochs]
+    history = attempt.save("history", _frame(spark, rows, HISTORY_COLUMNS))
+    attempt.save("weights", attempt.load("checkpoints", WEIGHT_COLUMNS).where(f"epoch = {best}"))
     attempt.finish([run_id])
-    return metrics.drop("run_id")
+    return history.drop("run_id")
 
 
 def _frame(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
