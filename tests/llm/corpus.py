@@ -66,7 +66,7 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 
 
 def collected(df: DataFrame, *columns: str, passes_through: bool = False) -> list[tuple]:
-    """Some columns of all rows. With `passes_through`, each clashing column must be there once, unchanged or asked for."""
+    """Some columns of all rows. `passes_through`: each clashing column is there once, unchanged or asked for."""
     table = df.toArrow()
     if passes_through:
         names = Counter(name.lower() for name in table.column_names)

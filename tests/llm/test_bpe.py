@@ -36,7 +36,8 @@ def test_odd_rows_make_the_round_trip(odd_docs, tokenizer):
 
 def test_split_characters_and_unknown_ids(spark, tokenizer):
     smiley = token_ids("a😀")
-    lists = frame(spark, list(enumerate([smiley, smiley[:-1], [], [50256], None, [64, None], [-1], [10**6]])), "n int, ids array<int>")
+    given = [smiley, smiley[:-1], [], [50256], None, [64, None], [-1], [10**6]]
+    lists = frame(spark, list(enumerate(given)), "n int, ids array<int>")
     decoders = (bpe.decode_bytes, bpe.decode, bpe.decode_tokens)
     decoded = lists.select("n", *(decode(lists.ids, tokenizer).alias(decode.__name__) for decode in decoders))
     assert [row[1:] for row in sorted(collected(decoded))] == [

@@ -14,7 +14,8 @@ def test_the_result_is_that_of_the_definitions_in_turn_even_if_shuffle_output_is
     good = {doc_id for doc_id, _, _, predicted in collected(reports.compression_quality(spark, tiny_dir)) if predicted}
     given = stored_rows(tiny_dir, "documents", "doc_id", "text")
     accepted = [row for row in given if row[0] in good]
-    unique = [row for row, (_, _, first) in zip(accepted, brute_force.near_duplicate_groups(accepted)) if row[0] == first]
+    groups = brute_force.near_duplicate_groups(accepted)
+    unique = [row for row, (_, _, first) in zip(accepted, groups) if row[0] == first]
     cuts = brute_force.without_repeats(unique)
     left = [(doc_id, text) for doc_id, _, _, text in cuts if text]
     leaks = brute_force.contamination(left, stored_rows(tiny_dir, "benchmark", "item_id", "text"))
@@ -49,4 +50,5 @@ def test_unlabelled_odd_rows_pass_the_quality_filter_and_are_encoded(spark, tiny
 
 def test_the_length_of_a_cut_text_is_brought_up_to_date(spark, tiny_dir, odd_docs):
     docs = odd_docs.where("doc_id IN (-5, 4)").select("doc_id", "text", F.lit(600).cast("bigint").alias("n_chars"))
-    assert sorted(collected(corpus_pipeline.cut_repeated_passages(spark, docs, tiny_dir))) == [(-5, "again", 5), (4, "One", 600)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, tiny_dir)
+    assert sorted(collected(cut)) == [(-5, "again", 5), (4, "One", 600)]

@@ -28,7 +28,7 @@ def test_held_out_accuracy_and_calibration(spark, sample_dir):
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
     scored = collected(reports.compression_quality(spark, sample_dir))
     assert len(scored) == len(stored_rows(sample_dir, "documents", "doc_id"))
-    unseen = [(labels[key], score, predicted) for key, held_out, score, predicted in scored if held_out and key in labels]
+    unseen = [(labels[key], *judged) for key, held_out, *judged in scored if held_out and key in labels]
     truth, scores, predicted = np.array(unseen).T
     assert (predicted == (scores >= 0.7)).all()
     assert predicted[truth == 1].mean() >= 0.97 and predicted[truth == 0].mean() <= 0.1

@@ -25,7 +25,7 @@ def test_a_shard_gives_the_exact_top(shape):
     vectors, ids = SHAPES[shape].astype(np.int64), np.random.default_rng(7).permutation(2000)
     shard = Shard.from_bytes(Shard.of(ids, vectors).to_bytes())
     for query in [*vectors[:25], *-vectors[:25], np.zeros_like(vectors[0])]:
-        expected = sorted((-score, key) for score, key in zip((vectors @ query).tolist(), ids.tolist()) if key != ids[0])
+        expected = sorted(zip((-vectors[1:] @ query).tolist(), ids[1:].tolist()))
         found_ids, scores = shard.top(query, 10, ids[0])
         assert list(zip(-scores, found_ids)) == expected[:10]
 
@@ -49,7 +49,7 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, in_smal
 
 
 def test_odd_rows(spark):
-    taking_part = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-0.25, 1.5]), (2, [1.0]), (2, [1.0]), (3, []), (4, [0, 1, 9.0])]
+    taking_part = [(0, [1, 2]), (0, [1, 2]), (1, [-0.25, 1.5]), (2, [1]), (2, [1]), (3, []), (4, [0, 1, 9])]
     left_out = [(5, None), (6, [1.0, None]), (7, [nan, 1.0]), (8, [-inf, 1.0]), (9, [3e38, 1.0]), (None, [1.0, 1.0])]
     given = with_clashing_columns(spark, taking_part + left_out, "vec_id bigint, embedding array<float>")
     vectors = integer_vectors(given, scale=2)

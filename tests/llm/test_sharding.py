@@ -19,7 +19,8 @@ def moved(spark, tree):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    tree = [Shard(0, "n", "a", 1), Shard(1, "n", "a", 3), Shard(2, "n", "b", 2), Shard(5, "s", "a", 4), Shard(6, "w", "c", 0)]
+    tree = [Shard(0, "n", "a", 1), Shard(1, "n", "a", 3), Shard(2, "n", "b", 2), Shard(5, "s", "a", 4)]
+    tree.append(Shard(6, "drained", "c", 0))
     keys = spark.range(ROWS)
     shares = dict(collected(keys.groupBy(placement(keys.id, tree)["shard"].alias("shard")).count()))
     assert shares == pytest.approx({shard.number: ROWS * shard.weight / 10 for shard in tree[:4]}, rel=0.04)
@@ -68,7 +69,8 @@ def test_impossible_trees_are_refused(spark, tree):
 
 
 def test_the_report_on_sample_documents(spark, tiny_dir):
-    found = collected(reports.hash_tree_sharding(spark, tiny_dir), "doc_id", "size", "text_crc32", "shard", "grown_shard")
+    report = reports.hash_tree_sharding(spark, tiny_dir)
+    found = collected(report, "doc_id", "size", "text_crc32", "shard", "grown_shard")
     texts = [(doc_id, text.encode()) for doc_id, text in stored_rows(tiny_dir, "documents", "doc_id", "text")]
     assert sorted(row[:3] for row in found) == sorted((doc_id, len(text) + 1, crc32(text)) for doc_id, text in texts)
     assert {grown for *_, shard, grown in found if grown != shard} == {8}

@@ -64,7 +64,7 @@ def test_components_larger_than_a_block_are_joined_across_tasks(spark):
 
 def test_odd_rows_and_large_groups_of_copies(spark, in_small_pieces):
     original = prose(900, 1)
-    rows = [*ODD_ROWS, *((100 + n, edited(original, 1, n)) for n in range(40)), *((200 + n, original) for n in range(40))]
+    rows = [*ODD_ROWS, *((100 + n, edited(original, n % 2, n)) for n in range(80))]
     found = unsigned_groups(documents(spark, rows))
     assert in_any_order(found) == in_any_order(brute_force.near_duplicate_groups(rows))
 

@@ -53,4 +53,5 @@ def test_a_long_shared_passage_is_compacted_into_one_unitig(spark):
     rows = [(n, f"{prose(50 * n, n)} {prose(1000, 0)} {prose(50, 10 + n)}") for n in (1, 2, 3)]
     texts = keyed_texts(documents(spark, rows), "doc_id", "text")
     unitigs = substrings._unitigs(substrings._stretches(texts, 20), 20).where("stop - start > 40")
-    assert sorted(collected(unitigs.select("doc.id", "start", "stop"))) == [(n, 50 * n, 50 * n + 981) for n in (1, 2, 3)]
+    places = collected(unitigs.select("doc.id", "start", "stop"))
+    assert sorted(places) == [(n, 50 * n, 50 * n + 981) for n in (1, 2, 3)]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from tickloom.llm import reports
 from tickloom.session import build_session
+from tickloom.workspace import write_and_read
 
 REPORTS = {
     report.__name__: report
@@ -30,11 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, report in REPORTS.items():
         command = commands.add_parser(name, help=inspect.getdoc(report).splitlines()[0])
         command.add_argument("--data", required=True, help="folder of the inputs")
-        command.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
+        command.add_argument("--output", help="folder to write the result to")
         command.add_argument("--master", help="Spark master, if spark-submit names none")
     options = parser.parse_args(arguments)
     result = REPORTS[options.report](build_session(options.master), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    (write_and_read(result, options.output) if options.output else result).show(truncate=40)

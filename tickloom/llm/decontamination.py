@@ -140,7 +140,8 @@ def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int
     hashed = distinct.select(F.split(F.col("text").cast("string"), " ").alias("words"), "item_ids", shingles("text"))
     sized = hashed.toDF("words", "item_ids", "hashes").withColumn("length", F.size("words"))
     sized = sized.withColumn("width", F.least("length", F.lit(shingle_words)))
-    return sized.selectExpr("* EXCEPT (hashes)", "posexplode(slice(hashes, 1, length - width + 1)) AS (offset, shingle)")
+    each_shingle = "posexplode(slice(hashes, 1, length - width + 1)) AS (offset, shingle)"
+    return sized.selectExpr("* EXCEPT (hashes)", each_shingle)
 
 
 def _prefixes(shingles: DataFrame, texts: DataFrame, containment: float) -> DataFrame:

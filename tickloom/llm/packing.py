@@ -71,7 +71,7 @@ def pack(docs: DataFrame, packing: Packing, id_column: str = "doc_id", tokens_co
 def write_packed(
     docs: DataFrame, folder: str, packing: Packing, id_column: str = "doc_id", tokens_column: str = "token_ids"
 ) -> DataFrame:
-    """Write the rows of `pack` as Parquet to a new folder, each matrix in one piece, and return them as stored."""
+    """Write the rows of `pack` as Parquet to a folder, each matrix in one piece, and return them as stored."""
     return write_and_read(pack(docs, packing, id_column, tokens_column), folder)
 
 
@@ -89,7 +89,7 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 
 
 class _OpenRows:
-    """Rows by the room they have left. In a segment tree over all amounts of room, a node holds the largest on offer."""
+    """Rows by the room they have left. In a segment tree over the amounts of room, a node holds the most on offer."""
 
     def __init__(self, capacity: int):
         self._first_leaf = 1 << capacity.bit_length()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import quoted
 from tickloom.llm.frames import bytes_of
+from tickloom.workspace import escaped, write_and_read
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 2000
@@ -47,11 +48,11 @@ class QualityModel:
         return _logistic(_evidence(texts, self.bad_dictionary, self.good_dictionary) @ self.weights)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        spark.createDataFrame(pa.Table.from_pylist([vars(self)]), _MODEL_COLUMNS).write.parquet(folder)
+        write_and_read(spark.createDataFrame(pa.Table.from_pylist([vars(self)]), _MODEL_COLUMNS), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
-        return cls(**spark.read.schema(_MODEL_COLUMNS).parquet(folder).toArrow().to_pylist()[0])
+        return cls(**spark.read.schema(_MODEL_COLUMNS).parquet(escaped(folder)).toArrow().to_pylist()[0])
 
 
 def fit_quality_model(

@@ -9,7 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, decontamination, licenses, packing, quality, search, sharding, simhash, substrings, unigram
+from tickloom.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    packing,
+    quality,
+    search,
+    sharding,
+    simhash,
+    substrings,
+    unigram,
+)
 from tickloom.llm.frames import bytes_of
 from tickloom.llm.inputs import BPE_FILE, PIECES_FILE, read_table, tokenizer_file
 from tickloom.workspace import new_folder

@@ -51,7 +51,7 @@ def integer_vectors(
 
 
 def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
-    """The index of all `integer_vectors`, one row per shard. It is built without a shuffle and can be stored as it is."""
+    """The index of all `integer_vectors`, one row per shard. It is built without a shuffle and can be stored."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,8 +84,9 @@ def search(
     stripes = ceil(PIECES_PER_TASK * tasks / blocks)
     in_blocks = asked.groupBy(F.expr(f"pmod(hash(query), {blocks}) AS block"))
     packed = in_blocks.agg(F.collect_list(F.struct("query", "vec_id", "vector")).alias("queries"))
+    striped = index.selectExpr("shard", f"pmod(hash(shard), {stripes}) AS stripe")
     sides = (
-        index.selectExpr("shard", f"pmod(hash(shard), {stripes}) AS stripe", f"explode(sequence(0, {blocks - 1})) block"),
+        striped.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block"),
         packed.selectExpr("*", f"explode(sequence(0, {stripes - 1})) AS stripe"),
     )
     shards, query_blocks = (side.repartition(tasks, "block", "stripe") for side in sides)

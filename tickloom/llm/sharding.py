@@ -89,7 +89,7 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key_column: str = "doc
 
 
 def write_shards(rows: DataFrame, tree: Sequence[Shard], folder: str, key_column: str = "doc_id") -> DataFrame:
-    """Write the rows of `assign_shards` to a new folder, as `region=/rack=/shard=` with each file in slot order."""
+    """Write the rows of `assign_shards` to a folder, as `region=/rack=/shard=` with each file in slot order."""
     return write_and_read(assign_shards(rows, tree, key_column).sortWithinPartitions(*LEVELS, "slot"), folder, LEVELS)
 
 
