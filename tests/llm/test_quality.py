@@ -24,15 +24,23 @@ def model(spark):
     return fit_quality_model(documents(spark, rows), frame(spark, [(n, min(n % 3, 1)) for n in range(120)], LABEL))
 
 
-def test_held_out_accuracy_and_calibration(spark, sample_dir):
-    labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
-    scored = collected(reports.compression_quality(spark, sample_dir))
-    assert len(scored) == len(stored_rows(sample_dir, "documents", "doc_id"))
-    unseen = [(labels[key], *judged) for key, held_out, *judged in scored if held_out and key in labels]
-    truth, scores, predicted = np.array(unseen).T
+def held_out_results(spark, data_dir):
+    labels = dict(stored_rows(data_dir, "labels", "doc_id", "quality"))
+    scored = collected(reports.compression_quality(spark, data_dir))
+    assert len(scored) == len(stored_rows(data_dir, "documents", "doc_id"))
+    return np.array([(labels[key], *judged) for key, held_out, *judged in scored if held_out and key in labels]).T
+
+
+def test_held_out_accuracy_and_calibration_with_thousands_of_labels(spark, data_root):
+    truth, scores, predicted = held_out_results(spark, f"{data_root}/sf0.1")
     assert (predicted == (scores >= 0.7)).all()
-    assert predicted[truth == 1].mean() >= 0.97 and predicted[truth == 0].mean() <= 0.1
-    assert np.mean((scores - truth) ** 2) < 0.02
+    assert predicted[truth == 1].mean() >= 0.99 and predicted[truth == 0].mean() <= 0.05
+    assert np.mean((scores - truth) ** 2) < 0.01
+
+
+def test_with_few_labels_some_junk_passes_but_good_texts_stay(spark, sample_dir):
+    truth, _, predicted = held_out_results(spark, sample_dir)
+    assert predicted[truth == 1].mean() >= 0.97 and (predicted == truth).mean() >= 0.95
 
 
 def test_a_quarter_of_the_labels_is_never_learnt_from(spark, sample_dir):

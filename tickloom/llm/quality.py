@@ -118,7 +118,7 @@ def _fit(texts: Sequence[bytes], good: np.ndarray, good_share: float, dictionary
         return [_dictionary(compress(texts, used & side), dictionary_bytes) for side in (~good, good)]
 
     if good.all() or not good.any():
-        return QualityModel(b"", b"", [float(np.log(good_share / (1 - good_share))), 0.0, 0.0, 0.0])
+        return QualityModel(b"", b"", [float(np.log(good_share / (1 - good_share))), 0.0, 0.0, 0.0, 0.0])
     folds = [np.arange(len(texts)) % _FOLDS == fold for fold in range(_FOLDS)]
     evidence = np.concatenate([_evidence(compress(texts, fold), *dictionaries(~fold)) for fold in folds])
     weights = _calibrate(evidence, np.concatenate([good[fold] for fold in folds]), good_share)
@@ -139,7 +139,7 @@ def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
 
 
 def _evidence(texts: Iterable[bytes], *dictionaries: bytes) -> np.ndarray:
-    """Per text: 1, its shortness, and the bytes that the good dictionary saves, per raw and per compressed byte."""
+    """Per text: 1, then the damping and the bytes that the good dictionary saves, per raw and per compressed byte."""
     options = {"level": _LEVEL, "write_content_size": False, "write_dict_id": False}
     loaded = map(zstandard.ZstdCompressionDict, dictionaries)
     packers = [zstandard.ZstdCompressor(dict_data=dictionary, **options) for dictionary in loaded]
@@ -148,9 +148,9 @@ def _evidence(texts: Iterable[bytes], *dictionaries: bytes) -> np.ndarray:
         blocks = _blocks(text)
         sizes.append([len(text), *(sum(map(len, map(packer.compress, blocks))) for packer in packers)])
     raw, with_bad, with_good = np.array(sizes, float).reshape(-1, 3).T
-    saved, raw, packed = with_bad - with_good, raw + _DAMPING_BYTES, (with_bad + with_good) / 2 + _DAMPING_BYTES
-    savings = np.arcsinh(np.column_stack([saved / raw, saved / packed]) / _CLEAR_SAVINGS)
-    return np.column_stack([np.ones(len(raw)), _DAMPING_BYTES / raw, savings])
+    damped = np.column_stack([raw, (with_bad + with_good) / 2]) + _DAMPING_BYTES
+    savings = np.arcsinh((with_bad - with_good)[:, None] / damped / _CLEAR_SAVINGS)
+    return np.column_stack([np.ones(len(raw)), _DAMPING_BYTES / damped, savings])
 
 
 def _calibrate(evidence: np.ndarray, good: np.ndarray, good_share: float) -> np.ndarray:
