@@ -58,8 +58,9 @@ def drop_near_duplicates(
     grouped = _grouped(keyed_texts(docs, id_column, text_column), shingle_words, max_distance)
     key = unused_name(docs, "doc")
     later = grouped.where("doc != first_doc").select(F.col("doc").alias(key)).distinct()
-    once = docs.withColumn(key, document_key(id_column, text_column)).dropDuplicates([key])
-    return once.join(later, key, "left_anti").drop(key)
+    # With the very same type on both sides, the join reuses the shuffle that removed the repeated rows.
+    keyed = docs.withColumn(key, document_key(id_column, text_column).cast(later.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(later, key, "left_anti").drop(key)
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
