@@ -42,6 +42,7 @@ def test_notices_headers_and_whole_licences_among_odd_rows(spark):
         f"{prose(30_000, 1)}\nreleased UNDER the MIT licence!": ("MIT", 1.0),
         "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", 1.0),
         "Licensed under CC BY 4.0.": ("CC-BY-4.0", 1.0),
+        "This work is licensed under CC BY-NC-ND 3.0": ("CC-BY-NC-ND-3.0", 1.0),
         "(c) 2031 Example Holder. All rights reserved. Thanks": ("All-Rights-Reserved", 1.0),
         "Now licensed under the Apache License, Version 2.0": ("Apache-2.0", 14 / 15),
         WRAPPED_HEADER: ("GPL-2.0", 1.0),

@@ -6,20 +6,28 @@ Licences go by their SPDX identifiers. A text that reserves all rights is report
 # The ways in which a notice leads up to a licence's name.
 _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
+# The kinds and versions of Creative Commons licences.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # The names that notices use.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    **{
+        f"CC-{short}-{version}": (f"CC {short} {version}", f"a Creative Commons {terms} {version} {reach} License")
+        for short, terms in _COMMONS_TERMS.items()
+        for version, reach in _COMMONS_VERSIONS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
