@@ -9,7 +9,7 @@ from tests.awkward import waves
 from tests.support import assert_same_rows, session_settings, tuples, write_inputs
 from tickloom.models.linear import SharedLinear
 from tickloom.operators.training import Schedule
-from tickloom.plans.networks import WEIGHT_COLUMNS, train_with_early_stopping
+from tickloom.plans.shared_model import WEIGHT_COLUMNS, train_with_early_stopping
 from tickloom.sources.runs import RunStore
 
 

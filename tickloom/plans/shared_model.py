@@ -16,7 +16,7 @@ from tickloom.operators.training import Schedule, train
 from tickloom.plans.series import Mode, Series, Task
 from tickloom.sources.runs import RunStore
 
-WEIGHT_COLUMNS = "run_id string, network string, epoch int, weights array<double>"
+WEIGHT_COLUMNS = "run_id string, model string, epoch int, weights array<double>"
 HISTORY_COLUMNS = (
     "run_id string, epoch int, rate_factor double, train_cases bigint, val_cases bigint, baseline_mse double, "
     "train_mse double, val_mse double, improved boolean, is_best boolean"
@@ -38,7 +38,7 @@ def train_with_early_stopping(
     model = SharedLinear(task.seq_len, task.pred_len)
 
     def save_checkpoint(epoch: int, weights: np.ndarray) -> None:
-        checkpoint = {"run_id": run_id, "network": json.dumps(asdict(model)), "epoch": epoch, "weights": weights}
+        checkpoint = {"run_id": run_id, "model": json.dumps(asdict(model)), "epoch": epoch, "weights": weights}
         attempt.save("checkpoints", _frame(spark, [checkpoint], WEIGHT_COLUMNS))
 
     numbered = Series.of_task(spark, data_dir, task).numbered([task.target]).where(f"row_count >= {task.window}")
