@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose, stored_rows
 from tests.support import frame
@@ -76,7 +75,8 @@ def test_odd_rows_are_scored_by_their_text_alone(odd_docs, model):
 def test_without_both_classes_every_text_gets_the_share_of_good_labels(spark, odd_docs, labels, share):
     model = fit_quality_model(odd_docs, frame(spark, labels, LABEL))
     assert not model.tells_apart
-    assert collected(score_quality(odd_docs, model).select(F.round("score", 9)).distinct()) == [(share,)]
+    scored = collected(score_quality(odd_docs, model), "text", "score")
+    assert [score for _, score in scored] == pytest.approx([share if text else 0 for text, _ in scored])
 
 
 def test_two_labelled_texts_are_enough_to_fit(spark, odd_docs):

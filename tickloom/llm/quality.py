@@ -6,6 +6,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,8 @@ def score_quality(
 ) -> DataFrame:
     """Add `score`, the probability that the whole text is good, and `predicted`: 1 from `threshold` on, else 0.
 
-    Only the text counts, so equal texts get equal scores. Null and empty texts compress alike with both dictionaries,
-    and get the score that the model gives to the shortest texts. Nothing is shuffled.
+    Only the text counts, so equal texts get equal scores and repeated rows stay repeated. Null and empty texts have
+    nothing to offer and score 0. Nothing is shuffled.
     """
     scored = docs.withColumn("score", _score(model)(bytes_of(text_column)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -108,7 +109,8 @@ def keep_good(
 def _score(model: QualityModel):
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(text.as_py() for text in texts))
+        scores = model.probabilities(text.as_py() for text in texts)
+        return pa.array(np.where(pc.binary_length(texts).to_numpy() > 0, scores, 0.0))
 
     return quality
 
