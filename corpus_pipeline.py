@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality filter, near-duplicates, repeated passages, benchmark leaks, encoding.
 
 Every stage takes all that the one before kept. Its result is written as Parquet to the shared folder and read again,
-so no stage is computed twice when executors are lost. All stages but the last return the columns of the documents.
+so no stage is computed twice when executors are lost. All stages but the last return the columns of the documents,
+whatever further ones these have. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,29 @@ from tickloom.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from their labels rejects. Without both kinds of label, all stay."""
+    """Drop the documents that score below 0.7 with a classifier learnt from their labels.
+
+    Only the text counts: null and empty ones go, and repeated rows stay or go together. If the labels don't show both
+    good and bad text, there is no classifier and all documents stay.
+    """
     model = quality.fit_quality_model(docs, training_labels(spark, sf_dir))
     return quality.keep_good(docs, model) if model.tells_apart else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close fingerprints. Wordless texts are one group."""
+    """Keep one document of each group of fingerprints within 2 bits: that with the smallest id, null ids last.
+
+    Null and wordless texts are one group. Of repeated rows one stays; between texts with one id, their hash decides.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that came before. A document that loses all its words goes."""
+    """Cut passages of 20 words or more that came before, and bring `n_chars` of the cut texts up to date.
+
+    A document that loses all its words goes. All others keep their spacing, and null and wordless texts stay as they
+    are. Null ids come last, and repeated rows are one document, so they don't cut each other.
+    """
     others = F.struct(*(docs[quoted(name)] for name in docs.columns if name != "text")).alias("others")
     cut = substrings.remove_repeats(docs.select("doc_id", "text", others)).where("n_removed < greatest(n_words, 1)")
     columns = {name: cut.others[name] for name in docs.columns} | {"text": cut.text}
@@ -36,12 +48,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 10 consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold 10 consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Each row is judged by its own text, whatever its id. Null and wordless texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by `n_tokens` and its byte-level BPE `token_ids`; a null text has none."""
+    """Replace each text by `n_tokens` and its byte-level BPE `token_ids`, which take the place of namesakes.
+
+    Every row is encoded by itself, also if it is repeated. Null and empty texts have no tokens.
+    """
     return bpe.encode(docs, bpe.ByteLevelBpe(tokenizer_file(BPE_FILE)))
 
 

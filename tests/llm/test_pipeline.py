@@ -1,11 +1,13 @@
 """Every stage of the corpus pipeline acts on all that the stage before kept."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, collected, in_any_order, stored_rows
+from tests.llm.corpus import ODD_ROWS, collected, in_any_order, stored_rows, with_clashing_columns
 from tests.test_lost_executors import losing_shuffle_output
 from tickloom.llm import reports
 
@@ -42,6 +44,15 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, tiny_dir, odd_docs, stage,
     assert result.dtypes == odd_docs.dtypes and len(collected(result, "doc_id", passes_through=True)) == rows
 
 
+def test_the_quality_filter_judges_odd_rows_by_their_text(spark, tiny_dir):
+    given = stored_rows(tiny_dir, "documents", "doc_id", "text")
+    rows = [*given, *((None, text) for _, text in [*given, *given, *ODD_ROWS])]
+    filtered = corpus_pipeline.filter_quality(spark, with_clashing_columns(spark, rows), tiny_dir)
+    kept = Counter(text for _, text in collected(filtered, "doc_id", "text", passes_through=True))
+    assert len(given) > len(kept) > len(given) / 2 and all(kept)
+    assert kept == Counter(text for _, text in rows if text in kept)
+
+
 def test_unlabelled_odd_rows_pass_the_quality_filter_and_are_encoded(spark, tiny_dir, odd_docs):
     kept = corpus_pipeline.filter_quality(spark, odd_docs.withColumn("doc_id", F.col("doc_id") + 10**6), tiny_dir)
     encoded = collected(corpus_pipeline.encode(spark, kept, tiny_dir), "token_ids", "n_tokens", passes_through=True)

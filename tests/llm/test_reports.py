@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.llm.corpus import SCHEMAS
 from tests.support import arrow_table, assert_same_rows
 from tickloom.llm import reports, reports_sql
 from tickloom.llm.cli import REPORTS, main
-from tickloom.llm.inputs import SCHEMAS
 from tickloom.sources.inputs import input_path
 
 JOBS = REPORTS | {"pipeline": corpus_pipeline.run}

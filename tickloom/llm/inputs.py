@@ -1,4 +1,8 @@
-"""The tables of a corpus, each a Parquet file or folder `<name>.parquet`, and the tokenizer files."""
+"""The tables of a corpus, each a Parquet file or folder `<name>.parquet`, and the tokenizer files.
+
+The tables and the columns that they need are `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark`
+(item_id, text) and `embeddings` (vec_id, embedding).
+"""
 
 import os
 from pathlib import Path
@@ -7,19 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.inputs import input_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as it is stored. `SCHEMAS` has the usual columns; others, and other types of ids, are fine too."""
+    """One table with all the columns and types that it is stored with."""
     return spark.read.parquet(input_path(data_dir, name))
 
 
