@@ -5,6 +5,9 @@ so no stage is computed twice when executors are lost. All stages but the last r
 whatever further ones these have. Texts of any length are processed whole, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,28 @@ from tickloom.llm.inputs import BPE_FILE, read_table, tokenizer_file
 from tickloom.llm.reports import training_labels
 from tickloom.workspace import materialize
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "12m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen their size.
+
+    The joins of one stage fill an executor's heap, and at Spark's 64 MB the buffers and Python workers of the next take
+    a gigabyte beside it. A stage's rows are computed after it has returned, so the setting stays on the session.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@_in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score below 0.7 with a classifier learnt from their labels.
 
@@ -25,6 +49,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.keep_good(docs, model) if model.tells_apart else docs
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of fingerprints within 2 bits: that with the smallest id, null ids last.
 
@@ -33,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that came before, and bring `n_chars` of the cut texts up to date.
 
@@ -47,6 +73,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold 10 consecutive words of a benchmark item, or the whole of a shorter one.
 
@@ -55,6 +82,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by `n_tokens` and its byte-level BPE `token_ids`, which take the place of namesakes.
 
