@@ -21,9 +21,10 @@ def test_ids_and_offsets_on_every_mix_of_character_classes(spark, in_small_piece
     chosen = random.Random(4)
     rows = [(n, "".join(chosen.choices(FRAGMENTS, k=n % 90))) for n in range(700)]
     whole = Tokenizer.from_file(str(tokenizer_file(BPE_FILE)))
-    encoded = sorted(collected(bpe.encode(documents(spark, rows), tokenizer, offsets=True)))
-    for (_, text), (_, count, ids, offsets) in zip(rows, encoded, strict=True):
+    encoded = sorted(collected(bpe.encode(documents(spark, rows), tokenizer, list(bpe.OUTPUTS))))
+    for (_, text), (_, count, ids, packed, offsets, decoded) in zip(rows, encoded, strict=True):
         assert ids == token_ids(text) and count == len(ids)
+        assert packed == struct.pack(f"<{count}I", *ids) and decoded == text.encode()
         assert [(span["start"], span["stop"]) for span in offsets] == whole.encode(text).offsets
 
 

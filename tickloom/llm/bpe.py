@@ -3,7 +3,7 @@
 import codecs
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -17,6 +17,14 @@ from tokenizers import Tokenizer
 from tickloom.llm.batches import chunk_slices, cut_bytes, distinct_pieces, flat_bytes, list_bounds
 from tickloom.llm.frames import valid_bytes_of, with_computed
 
+OUTPUTS = {
+    "n_tokens": "bigint",
+    "token_ids": "array<int>",
+    "packed_ids": "binary",
+    "offsets": "array<struct<start: int, stop: int>>",
+    "decoded": "binary",
+}
+
 _PIECES_AT_ONCE = 1000
 
 
@@ -44,14 +52,26 @@ class ByteLevelBpe:
         self.token_bytes = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.binary())
         self._definition = json.dumps(definition | {"added_tokens": [], "truncation": None, "padding": None})
 
-    def encode_batch(self, texts: pa.Array, offsets: bool) -> Iterator[list[pa.Array]]:
-        """Token counts, ids and, if wanted, offsets for a batch of UTF-8 texts, a chunk of rows at a time."""
+    def encode_batch(self, texts: pa.Array, outputs: Sequence[str]) -> Iterator[list[pa.Array]]:
+        """Some of the `OUTPUTS` for a batch of UTF-8 texts, a chunk of rows at a time."""
         pieces, numbers = distinct_pieces(texts, _certain_splits)
         encoded = self._encode_pieces(pieces)
         for rows in chunk_slices(pc.binary_length(texts)):
             per_piece = encoded.take(numbers[rows].flatten())
             ids = pa.ListArray.from_arrays(list_bounds(per_piece)[list_bounds(numbers[rows])], per_piece.flatten())
-            yield [ids.value_lengths().cast(pa.int64()), ids, *([self._offsets(texts[rows], ids)] if offsets else [])]
+            yield [self._output(name, texts[rows], ids) for name in outputs]
+
+    def _output(self, name: str, texts: pa.Array, ids: pa.ListArray) -> pa.Array:
+        match name:
+            case "n_tokens":
+                return ids.value_lengths().cast(pa.int64())
+            case "packed_ids":
+                return cut_bytes(ids.flatten().to_numpy().astype("<u4"), 4 * list_bounds(ids))
+            case "offsets":
+                return self._offsets(texts, ids)
+            case "decoded":
+                return _joined_bytes(ids, self.token_bytes)
+        return ids
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Tokens cover their text byte for byte, so their sizes tell which piece each belongs to."""
@@ -81,16 +101,21 @@ class ByteLevelBpe:
         return Tokenizer.from_str(self._definition)
 
 
-def encode(docs: DataFrame, tokenizer: ByteLevelBpe, offsets: bool = False, text_column: str = "text") -> DataFrame:
-    """Replace the text of every row by `n_tokens` and `token_ids`. Nothing is shuffled.
+def encode(
+    docs: DataFrame,
+    tokenizer: ByteLevelBpe,
+    outputs: Sequence[str] = ("n_tokens", "token_ids"),
+    text_column: str = "text",
+) -> DataFrame:
+    """Replace the text of every row by the chosen `OUTPUTS`, in one pass and without a shuffle.
 
-    `offsets` adds the characters that each token covers, from `start` up to `stop`; tokens that share a character each
-    cover it. Null and empty texts have no tokens, malformed bytes are encoded as U+FFFD, the names of special tokens
-    are ordinary text, and repeated rows stay repeated.
+    `packed_ids` are the `token_ids` as little-endian unsigned 32-bit integers. `offsets` are the characters that each
+    token covers, from `start` up to `stop`; tokens that share a character each cover it. `decoded` is what
+    `decode_bytes` makes of the ids, to check a round trip. Null and empty texts have no tokens, malformed bytes are
+    encoded as U+FFFD, the names of special tokens are ordinary text, and repeated rows stay repeated.
     """
-    added = "n_tokens bigint, token_ids array<int>" + ", offsets array<struct<start: int, stop: int>>" * offsets
-    text = valid_bytes_of(text_column)
-    return with_computed(docs, [text], lambda texts: tokenizer.encode_batch(texts, offsets), added, [text_column])
+    added, text = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), valid_bytes_of(text_column)
+    return with_computed(docs, [text], lambda texts: tokenizer.encode_batch(texts, outputs), added, [text_column])
 
 
 def decode_bytes(ids: Column, tokenizer: ByteLevelBpe) -> Column:
@@ -99,12 +124,8 @@ def decode_bytes(ids: Column, tokenizer: ByteLevelBpe) -> Column:
 
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
-        decoded = []
-        for rows in chunk_slices(lists.value_lengths()):
-            tokens = _tokens(lists[rows], token_bytes)
-            data, bounds = flat_bytes(tokens.values)
-            decoded.append(pc.if_else(tokens.is_valid(), cut_bytes(data, bounds[list_bounds(lists[rows])]), None))
-        return pa.concat_arrays(decoded)
+        chunks = chunk_slices(lists.value_lengths())
+        return pa.concat_arrays([_joined_bytes(lists[rows], token_bytes) for rows in chunks])
 
     return to_bytes(ids)
 
@@ -133,6 +154,12 @@ def decode_tokens(ids: Column, tokenizer: ByteLevelBpe) -> Column:
     return to_texts(ids)
 
 
+def _joined_bytes(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    tokens = _tokens(lists, token_bytes)
+    data, bounds = flat_bytes(tokens.values)
+    return pc.if_else(tokens.is_valid(), cut_bytes(data, bounds[list_bounds(lists)]), None)
+
+
 def _tokens(lists: pa.ListArray, token_bytes: pa.Array) -> pa.ListArray:
     """The bytes of each id, and null for a list that cannot be decoded."""
     ids, bounds = lists.flatten().fill_null(-1).to_numpy(), list_bounds(lists)

@@ -3,9 +3,6 @@
 Long outputs are reported as digests, so that two runs or two copies of a corpus can be compared row by row.
 """
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +53,9 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded by byte-level BPE and decoded again: the number of ids, and digests of ids and bytes."""
     tokenizer = bpe.ByteLevelBpe(tokenizer_file(BPE_FILE, tokenizer_dir))
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return bpe.encode(_texts(spark, data_dir), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes(F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(_texts(spark, data_dir), tokenizer, ["n_tokens", "packed_ids", "decoded"])
+    digests = ["sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"]
+    return encoded.selectExpr("doc_id", "n_tokens", *digests)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
