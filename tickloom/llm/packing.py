@@ -2,19 +2,21 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.text import quoted
 from tickloom.llm.batches import cut_bytes, flat_bytes, list_bounds
-from tickloom.workspace import write_and_read
+from tickloom.llm.bpe import ByteLevelBpe
+from tickloom.llm.frames import valid_bytes_of
+from tickloom.workspace import escaped, write_and_read
 
 _ROW_COLUMNS = (
     "matrix_id bigint, row_no int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -59,20 +61,34 @@ def pack(docs: DataFrame, packing: Packing, id_column: str = "doc_id", tokens_co
     outside the vocabulary is an error. Null ids and repeated rows are packed like any other.
     """
     tokens = docs.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(tokens_column)).alias("tokens"))
-    schema = T.StructType.fromDDL(_ROW_COLUMNS).add("doc_ids", T.ArrayType(tokens.schema["id"].dataType))
+    return tokens.mapInArrow(lambda batches: _matrices(batches, packing), _row_schema(tokens))
 
-    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, pool in enumerate(_pools(batches, packing.matrix_tokens), TaskContext.get().partitionId() << 32):
-            yield _matrix(pool, number, packing)
 
-    return tokens.mapInArrow(matrices, schema)
+def pack_texts(
+    docs: DataFrame, tokenizer: ByteLevelBpe, packing: Packing, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """`pack` the ids that `bpe.encode` gives, in the same pass, so that they never leave the task unpacked."""
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["id"]
+            for (tokens,) in tokenizer.encode_batch(batch["text"], ["token_ids"]):
+                yield pa.record_batch({"id": doc_ids[: len(tokens)], "tokens": tokens})
+                doc_ids = doc_ids[len(tokens) :]
+
+    texts = docs.select(F.col(quoted(id_column)).alias("id"), valid_bytes_of(text_column).alias("text"))
+    return texts.mapInArrow(lambda batches: _matrices(encoded(batches), packing), _row_schema(texts))
+
+
+def write_packed(rows: DataFrame, packing: Packing, folder: str) -> DataFrame:
+    """Write packed rows as Parquet, each matrix in one piece and their form in the schema. Returns them as stored."""
+    return write_and_read(rows.withMetadata("input_ids", asdict(packing)), folder)
 
-def write_packed(
-    docs: DataFrame, folder: str, packing: Packing, id_column: str = "doc_id", tokens_column: str = "token_ids"
-) -> DataFrame:
-    """Write the rows of `pack` as Parquet to a folder, each matrix in one piece, and return them as stored."""
-    return write_and_read(pack(docs, packing, id_column, tokens_column), folder)
+
+def read_packed(spark: SparkSession, folder: str) -> tuple[DataFrame, Packing]:
+    """Written rows, with the form that turns them into matrices."""
+    rows = spark.read.parquet(escaped(folder))
+    return rows, Packing(**rows.schema["input_ids"].metadata)
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
@@ -119,6 +135,15 @@ class _OpenRows:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
+def _row_schema(docs: DataFrame) -> T.StructType:
+    return T.StructType.fromDDL(_ROW_COLUMNS).add("doc_ids", T.ArrayType(docs.schema["id"].dataType))
+
+
+def _matrices(batches: Iterator[pa.RecordBatch], packing: Packing) -> Iterator[pa.RecordBatch]:
+    for number, pool in enumerate(_pools(batches, packing.matrix_tokens), TaskContext.get().partitionId() << 32):
+        yield _matrix(pool, number, packing)
+
+
 def _pools(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
     """Regroup whole documents into batches that end as soon as they have this many tokens, counting their ends."""
     waiting, held = [], 0

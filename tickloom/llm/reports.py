@@ -77,9 +77,9 @@ def packed_token_rows(
     """All documents as byte-level BPE ids, each followed by an end mark, packed into rows and written to `output`."""
     tokenizer = bpe.ByteLevelBpe(tokenizer_file(BPE_FILE, tokenizer_dir))
     end = tokenizer.special_ids[END_OF_TEXT]
-    rows = packing.Packing(length, len(tokenizer.token_bytes), end_id=end, pad_id=end)
-    tokens = bpe.encode(_texts(spark, data_dir), tokenizer)
-    return packing.write_packed(tokens, output or new_folder(spark, "packed"), rows)
+    form = packing.Packing(length, len(tokenizer.token_bytes), end_id=end, pad_id=end)
+    rows = packing.pack_texts(_texts(spark, data_dir), tokenizer, form)
+    return packing.write_packed(rows, form, output or new_folder(spark, "packed"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
