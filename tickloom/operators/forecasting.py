@@ -34,6 +34,7 @@ _FITTED_ON = f"{_KEY_COLUMNS}, means array<double>, deviations array<double>, tr
 _MOMENTS = f"{_FITTED_ON}, moments array<double>"
 MODEL_COLUMNS = f"{_FITTED_ON}, family string, seq_len int, pred_len int, penalty double, parameters array<double>"
 HORIZON_COLUMNS = f"{_KEY_COLUMNS}, origin timestamp_ntz, preds array<double>, actuals array<double>"
+NO_MARKS = "array()"
 
 # With more tasks than this, a long series' moments are added up in two steps.
 MAX_MOMENTS_PER_SUM = 256
@@ -59,7 +60,7 @@ def block_rows(window: int) -> int:
 
 
 def model_blocks(
-    numbered: DataFrame, channels: Sequence[str], window: int, marks: str = "array()", rows: int | None = None
+    numbered: DataFrame, channels: Sequence[str], window: int, marks: str = NO_MARKS, rows: int | None = None
 ) -> DataFrame:
     """Blocks of measured readings whose rows hold the array `marks`, which is not scaled, and then the `channels`."""
     per_series = {
@@ -72,21 +73,27 @@ def model_blocks(
     return with_formulas(blocks, {"values": "flatten(`values`)"}).sortWithinPartitions("series_id", "first_row")
 
 
-def channel_blocks(numbered: DataFrame, channels: Sequence[str], window: int) -> DataFrame:
-    """Blocks of measured readings for each channel by itself. Channels that cannot be scaled are left out."""
+def channel_blocks(numbered: DataFrame, channels: Sequence[str], window: int, marks: str = NO_MARKS) -> DataFrame:
+    """Like `model_blocks`, for each channel by itself. Channels that cannot be scaled are left out."""
     per_row = {"times": "ts"} | {f"_values_{place}": quoted(name) for place, name in enumerate(channels)}
     per_series = {
         "_means": f"array({', '.join(map(mean_of, channels))})",
         "_deviations": f"array({', '.join(map(deviation_of, channels))})",
     }
+    values, width = "_values_{}", "0"
+    if marks != NO_MARKS:
+        per_row["_marks"] = marks
+        values, width = "flatten(zip_with(_marks, _values_{}, (mark, x) -> mark || array(x)))", "size(_marks[0])"
     each = ", ".join(
-        f"""struct({literal(name)} AS channel, array(_means[{place}]) AS means,
-            array(_deviations[{place}]) AS deviations, _values_{place} AS `values`)"""
+        f"""struct({literal(name)} AS channel,
+            array_repeat(0D, {width}) || array(_means[{place}]) AS means,
+            array_repeat(1D, {width}) || array(_deviations[{place}]) AS deviations,
+            {values.format(place)} AS `values`)"""
         for place, name in enumerate(channels)
     )
     blocks = pack_blocks(numbered, per_row, per_series, window, block_rows(window))
     apart = blocks.selectExpr(*(name for name in blocks.columns if not name.startswith("_")), f"inline(array({each}))")
-    return apart.where("deviations[0] > 0").sortWithinPartitions(*CHANNEL_KEY)
+    return apart.where("element_at(deviations, -1) > 0").sortWithinPartitions(*CHANNEL_KEY)
 
 
 def fit_candidates(blocks: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -157,19 +164,22 @@ def predict_split(
 ) -> DataFrame:
     """One row per model and case of a split: its `origin`, `preds` and `actuals`, and if wanted the steps' `times`.
 
-    In original units the rows also have their `train_mean`, which in scaled units is 0.
+    `last_input` is the channel's value at the origin. In original units that and the actuals are the values as they
+    were read, and the rows also have their `train_mean`, which in scaled units is 0.
     """
 
     def predict(pairs: Iterator[Record]) -> Iterator[Record]:
         for pair in _with_weights(pairs):
             mean, deviation = (pair["means"][-1], pair["deviations"][-1]) if original_units else (0.0, 1.0)
-            for starts, preds, actuals in _forecasts(pair, split):
-                times = sliding_window_view(pair["times"], pair["pred_len"] + 1)[starts + pair["seq_len"] - 1]
-                values = {"preds": preds * deviation + mean, "actuals": actuals * deviation + mean}
+            rows = pair["values"].reshape(-1, len(pair["means"])) if original_units else scaled_rows(pair)
+            for starts, preds, _ in _forecasts(pair, split):
+                from_origin = starts[:, None] + pair["seq_len"] - 1 + np.arange(pair["pred_len"] + 1)
+                times, seen = pair["times"][from_origin], rows[from_origin, -1]
+                values = {"preds": preds * deviation + mean, "actuals": seen[:, 1:], "last_input": seen[:, 0]}
                 yield pair | values | {"origin": times[:, 0], "times": times[:, 1:], "train_mean": mean}
 
-    columns = HORIZON_COLUMNS + ", times array<timestamp_ntz>" * with_times + ", train_mean double" * original_units
-    return map_records(_paired(blocks, models, split), predict, columns)
+    optional = ", times array<timestamp_ntz>" * with_times + ", train_mean double" * original_units
+    return map_records(_paired(blocks, models, split), predict, f"{HORIZON_COLUMNS}, last_input double{optional}")
 
 
 def predict_ahead(tails: DataFrame, models: DataFrame, carried: str) -> DataFrame:

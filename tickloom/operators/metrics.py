@@ -22,6 +22,7 @@ def error_metrics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     One zero actual makes the two relative errors null. `rse` is the root error over the actuals' spread, and
     `baseline_mse` the error of always predicting the column `train_mean`, or without it 0, as in scaled units.
+    Points that have a `last_input` also give `last_input_mse`, the error of repeating it.
     """
     off_mean = "(actual - train_mean)" if "train_mean" in points.columns else "actual"
     scored = with_formulas(points, {"error": "pred - actual", "actual": "if(pred IS NULL, NULL, actual)"})
@@ -35,6 +36,8 @@ def error_metrics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         "rse": "if(min(actual) < max(actual), try_divide(sqrt(avg(error * error)), stddev_pop(actual)), NULL)",
         "baseline_mse": f"avg({off_mean} * {off_mean})",
     }
+    if "last_input" in points.columns:
+        measures["last_input_mse"] = "avg((actual - last_input) * (actual - last_input))"
     return scored.groupBy(*map(quoted, keys)).agg(*aggregates(measures))
 
 

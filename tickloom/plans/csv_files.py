@@ -1,8 +1,8 @@
 """Users' own CSV series, of any width: loading them into one table, testing forecasts on them and forecasting ahead."""
 
 import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,9 @@ from tickloom.functions.periods import Frequencies
 from tickloom.functions.text import literal, literal_list
 from tickloom.operators.blocks import pack_blocks
 from tickloom.operators.columns import aggregates, with_formulas
-from tickloom.operators.forecasting import MODEL_COLUMNS, Fit, block_rows, predict_ahead, predict_split
+from tickloom.operators.forecasting import MODEL_COLUMNS, NO_MARKS, Fit, block_rows, predict_ahead, predict_split
 from tickloom.operators.joins import join_per_key
-from tickloom.operators.metrics import as_points, error_metrics
+from tickloom.operators.metrics import HEADLINE_METRICS, as_points, error_metrics
 from tickloom.operators.scaling import exact_statistics
 from tickloom.operators.splits import RatioSplit, SplitRule
 from tickloom.plans.experiments import PENALTIES, family_of, fit_and_choose
@@ -35,7 +35,8 @@ class FileTask:
     """A forecasting problem on files that each have channels of their own.
 
     `channels` names those to use beside the target, as far as a file has them; by default all are used. `freq` is the
-    files' period, such as `h` or `30min`. With `time_features`, the model of mode MS also sees the calendar.
+    files' period, such as `h` or `30min`. With `time_features` the models also see the calendar: as fractions around
+    0, or without `scaled_time` as integers.
     """
 
     mode: Mode = Mode.ALL_TO_TARGET
@@ -45,6 +46,11 @@ class FileTask:
     freq: str = "h"
     time_features: bool = False
     rule: SplitRule = RatioSplit()
+    scaled_time: bool = True
+
+    def __post_init__(self):
+        if self.freq not in self.frequencies.with_fields(self.scaled_time):
+            raise ValueError(f"The frequency {self.freq!r} has no integer calendar fields.")
 
     @property
     def frequencies(self) -> Frequencies:
@@ -52,7 +58,8 @@ class FileTask:
 
     @property
     def fit(self) -> Fit:
-        family, seen = family_of(self.mode), hashlib.sha256(f"{self._used} {self._marks}".encode()).hexdigest()[:8]
+        family = family_of(self.mode, self.time_features)
+        seen = hashlib.sha256(f"{self._used} {self._marks}".encode()).hexdigest()[:8]
         run_id = f"{family}_csv_{self.mode}_in{self.seq_len}_out{self.pred_len}_{seen}"
         return Fit(run_id, family, self.seq_len, self.pred_len, PENALTIES)
 
@@ -64,14 +71,15 @@ class FileTask:
         seen = f"array({self._used})" if self.mode != Mode.ALL_TO_ALL else f"transform({self._used}, at -> array(at))"
         own = {
             "channel": "names[element_at(seen, -1)]",
-            "values": f"flatten(zip_with(times, rows, (ts, row) -> {self._marks} || transform(seen, at -> row[at])))",
+            "values": "flatten(zip_with(marks, rows, (mark, row) -> mark || transform(seen, at -> row[at])))",
         }
         for name, unscaled in (("means", "0D"), ("deviations", "1D")):
             if name in stretches.columns:
-                own[name] = f"array_repeat({unscaled}, size({self._marks})) || transform(seen, at -> {name}[at])"
+                own[name] = f"array_repeat({unscaled}, size(marks[0])) || transform(seen, at -> {name}[at])"
         each = f"transform({seen}, seen -> named_struct({', '.join(f'{literal(key)}, {own[key]}' for key in own)}))"
-        timed = with_formulas(stretches, {"freq": literal(self.freq), "ts": "times[0]"})
-        return timed.selectExpr(*timed.drop("ts", "rows", "names", *own).columns, f"inline({each})")
+        timed = with_formulas(stretches, {"freq": literal(self.freq)})
+        marked = with_formulas(timed, {"marks": f"transform(times, ts -> cast({self._marks} AS array<double>))"})
+        return marked.selectExpr(*timed.drop("rows", "names", *own).columns, f"inline({each})")
 
     @property
     def _used(self) -> str:
@@ -82,7 +90,10 @@ class FileTask:
 
     @property
     def _marks(self) -> str:
-        return self.frequencies.fields("ts") if self.time_features and self.mode == Mode.ALL_TO_TARGET else "array()"
+        return self.frequencies.fields("ts", self.scaled_time) if self.time_features else NO_MARKS
+
+
+MULTICHANNEL_TASKS = tuple(FileTask(mode, time_features=True) for mode in (Mode.ALL_TO_ALL, Mode.TARGET_ONLY))
 
 
 def check_files(spark: SparkSession, folder: str, output: str, target: str = CSV_TARGET) -> CsvSeries:
@@ -107,7 +118,7 @@ def forecast_files(files: CsvSeries, store: RunStore, task: FileTask = FileTask(
     predictions = attempt.save("predictions", predict_split(blocks, models, "test", original_units=True))
     errors = error_metrics(as_points(predictions), ["run_id", "series_id", "channel"]).join(identities, "series_id")
     sizes = ["size(names) AS channels", f"points div {task.pred_len} AS test_cases"]
-    shown = errors.selectExpr("run_id", "file", "channel", *sizes, "baseline_mse", "mae", "mse")
+    shown = errors.selectExpr("run_id", "file", "channel", *sizes, "baseline_mse", *HEADLINE_METRICS)
     metrics = attempt.save("metrics", shown)
     attempt.finish([task.fit.run_id])
     return metrics.drop("run_id")
@@ -117,7 +128,7 @@ def forecast_files_ahead(files: CsvSeries, store: RunStore, task: FileTask = Fil
     """The periods after each file's end in original units, from the task's saved models, which are fitted if absent.
 
     A model only serves the file that it was fitted on, while that has the same channels. The part `skipped` of the
-    forecasts' run lists every other channel with the reason.
+    forecasts' run lists every other channel with the reason, also those of files without a good header or line.
     """
     run_id = task.fit.run_id
     if store.load("files", FILE_COLUMNS, run_id).isEmpty():
@@ -125,17 +136,18 @@ def forecast_files_ahead(files: CsvSeries, store: RunStore, task: FileTask = Fil
         _fit(files, task, attempt)
         attempt.finish([run_id])
     identities, models = store.load("files", FILE_COLUMNS, run_id), store.load("models", MODEL_COLUMNS, run_id)
+    fault = "coalesce(header_fault, if(origin IS NULL, 'no good line', NULL))"
     latest = (
         files.rows()
         .where(f"row_no >= row_count - {task.seq_len}")
         .groupBy("file")
         .agg(*aggregates({"origin": "max(ts)", "each": "sort_array(collect_list(struct(ts, `values`)))"}))
-        .join(files.headers.selectExpr("file", "channels AS names"), "file")
+        .join(files.headers.selectExpr("file", "channels AS names", "header_fault"), "file", "right")
         .join(identities, ["file", "names"], "left")
-        .selectExpr("* EXCEPT (each)", "each.ts AS times", "each.`values` AS rows")
+        .selectExpr("* EXCEPT (each, header_fault)", "each.ts AS times", "each.`values` AS rows", f"{fault} AS fault")
     )
     tails = materialize(task.per_model(latest))
-    horizons = predict_ahead(tails, models, f"{ORIGIN_COLUMNS}, file string")
+    horizons = predict_ahead(tails.where("fault IS NULL"), models, f"{ORIGIN_COLUMNS}, file string")
     return save_future(tails, horizons, models, task.frequencies, store, run_id, "file")
 
 
@@ -154,20 +166,39 @@ def csv_quarantine_summary(spark: SparkSession, data_dir: str, output: str | Non
 
 def csv_forecast_experiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast the target of every uploaded file, keeping models, predictions and metrics in `<output>/runs`."""
-    return forecast_files(*_uploaded(spark, data_dir, output)).selectExpr(_FILE_ID, "* EXCEPT (file, channel)")
+    errors = forecast_files(*_uploaded(spark, data_dir, output))
+    return errors.selectExpr(_FILE_ID, "channels", "test_cases", "baseline_mse", "mae", "mse")
+
+
+def csv_multichannel_experiment(
+    spark: SparkSession, data_dir: str, tasks: Sequence[FileTask] = MULTICHANNEL_TASKS, output: str | None = None
+) -> DataFrame:
+    """Forecast all channels of every uploaded file, and its target from itself alone, with errors in original units.
+
+    Each task keeps its models, predictions and metrics in a run of its own in `<output>/runs`.
+    """
+    files, store = _uploaded(spark, data_dir, output)
+    return _by_mode(tasks, lambda task: forecast_files(files, store, task)).drop("channels")
 
 
 def csv_forecast_future(
     spark: SparkSession,
     data_dir: str,
-    modes: Sequence[Mode] = tuple(Mode),
-    task: FileTask = FileTask(),
+    tasks: Sequence[FileTask] = (*MULTICHANNEL_TASKS, FileTask()),
     output: str | None = None,
 ) -> DataFrame:
-    """The next periods of every uploaded file in each mode, in original units, from the models in `<output>/runs`."""
+    """The next periods of every uploaded file in each mode, in original units, from the models in `<output>/runs`.
+
+    These are the models that the two experiments on uploaded files save there. Only absent ones are fitted.
+    """
     files, store = _uploaded(spark, data_dir, output)
-    forecasts = {mode: forecast_files_ahead(files, store, replace(task, mode=mode)) for mode in modes}
-    named = (rows.selectExpr(_FILE_ID, f"'{mode}' AS mode", "* EXCEPT (file)") for mode, rows in forecasts.items())
+    return _by_mode(tasks, lambda task: forecast_files_ahead(files, store, task))
+
+
+def _by_mode(tasks: Sequence[FileTask], run: Callable[[FileTask], DataFrame]) -> DataFrame:
+    if not tasks or len({task.mode for task in tasks}) < len(tasks):
+        raise ValueError("There must be a task, and no two in one mode, whose results could not be told apart.")
+    named = (run(task).selectExpr(f"'{task.mode}' AS mode", _FILE_ID, "* EXCEPT (file)") for task in tasks)
     return reduce(lambda left, right: left.union(right), named)
 
 

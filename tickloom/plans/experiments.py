@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.text import literal
 from tickloom.operators.columns import aggregates
 from tickloom.operators.forecasting import (
+    NO_MARKS,
     Fit,
     channel_blocks,
     chosen_models,
@@ -20,6 +21,7 @@ from tickloom.operators.forecasting import (
 )
 from tickloom.operators.metrics import HEADLINE_METRICS, as_points, error_metrics
 from tickloom.operators.splits import RatioSplit, SplitRule
+from tickloom.plans.market import Market
 from tickloom.plans.series import Mode, Series, Task
 from tickloom.sources.runs import Attempt, RunStore
 from tickloom.workspace import materialize
@@ -32,26 +34,33 @@ BENCHMARK_TASKS = (
     *(Task(Mode.TARGET_ONLY, 720, pred_len) for pred_len in (24, 48, 168, 336, 720)),
 )
 
+STOCK_CHANNELS = ("ret", "adj_volume", "traded_value", "cap", "adj_close")
+STOCK_TASK = Task(Mode.ALL_TO_TARGET, target="adj_close", channels=STOCK_CHANNELS)
+
 _GRID_METRICS = ("baseline_mse", "mae", "mse")
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """One run of a task. Each channel is predicted from its own past; in mode MS the others help predict the target."""
+    """One run of a task. Each channel is predicted from its own past; in mode MS the others help predict the target.
+
+    With a `freq`, the models also see that frequency's time features.
+    """
 
     task: Task
     prefix: str = ""
     penalties: Sequence[float] = PENALTIES
+    freq: str | None = None
 
     @property
     def fit(self) -> Fit:
-        task, family = self.task, family_of(self.task.mode)
-        run_id = f"{self.prefix}{family}_{task.name}"
+        task, family = self.task, family_of(self.task.mode, time_features=bool(self.freq))
+        run_id = f"{self.prefix}{family}_{task.name}" + (f"_{self.freq}" if self.freq else "")
         return Fit(run_id, family, task.seq_len, task.pred_len, self.penalties, task.outputs)
 
 
-def family_of(mode: Mode) -> str:
-    return "ridge" if mode == Mode.ALL_TO_TARGET else "stationary"
+def family_of(mode: Mode, time_features: bool) -> str:
+    return "ridge" if mode == Mode.ALL_TO_TARGET or time_features else "stationary"
 
 
 def experiment_blocks(series: Series, tasks: Sequence[Task]) -> DataFrame:
@@ -60,7 +69,8 @@ def experiment_blocks(series: Series, tasks: Sequence[Task]) -> DataFrame:
     windows = [task.window for task in tasks]
     numbered = series.numbered(channels).where(f"least(train_end, row_count) >= {min(windows)}")
     pack = model_blocks if tasks[0].mode == Mode.ALL_TO_TARGET else channel_blocks
-    return materialize(pack(numbered, channels, max(windows)))
+    marks = series.frequencies.fields("ts") if series.common_frequency else NO_MARKS
+    return materialize(pack(numbered, channels, max(windows), marks))
 
 
 def fit_and_choose(blocks: DataFrame, fits: Sequence[Fit], attempt: Attempt) -> DataFrame:
@@ -72,10 +82,41 @@ def fit_and_choose(blocks: DataFrame, fits: Sequence[Fit], attempt: Attempt) ->
 def save_scores(predictions: DataFrame, attempt: Attempt) -> DataFrame:
     """Save test predictions with their actuals, and each series' metrics as computed from the saved copy."""
     metrics = error_metrics(as_points(attempt.save("predictions", predictions)), ["run_id", "series_id"])
-    shown = ["run_id", "series_id", "points AS test_points", "baseline_mse", *HEADLINE_METRICS]
+    shown = ["run_id", "series_id", "points AS test_points", "baseline_mse", *HEADLINE_METRICS, "last_input_mse"]
     return attempt.save("metrics", metrics.selectExpr(*shown))
 
 
+def run_experiment(series: Series, task: Task, store: RunStore, original_units: bool = False) -> DataFrame:
+    """Run one task on the series of a data folder or of any table, and return each series' test errors.
+
+    The run holds the `models` with their scaling, `predictions` with actuals, `metrics`, and the catalog as `series`.
+    Predictions and errors are scaled, unless they are wanted in `original_units`.
+    """
+    fit, attempt = Experiment(task, freq=series.common_frequency).fit, store.new_attempt()
+    attempt.save("series", series.catalog.selectExpr(f"{literal(fit.run_id)} AS run_id", "*"))
+    blocks = experiment_blocks(series, [task])
+    models = fit_and_choose(blocks, [fit], attempt)
+    metrics = save_scores(predict_split(blocks, models, "test", original_units), attempt)
+    attempt.finish([fit.run_id])
+    return metrics.drop("run_id")
+
+
+def table_experiment(
+    table: DataFrame,
+    key: str,
+    time: str,
+    task: Task,
+    freq: str,
+    store: RunStore,
+    rule: SplitRule = RatioSplit(),
+    original_units: bool = False,
+) -> DataFrame:
+    """`run_experiment` on a table with its own column names, such as `Series.of_table` takes, by `series_key`."""
+    series = Series.of_table(table, key, time, task, freq, rule)
+    metrics = run_experiment(series, task, store, original_units)
+    return series.catalog.join(metrics, "series_id").drop("series_id", "freq")
+
+
 def forecast_experiment(
     spark: SparkSession,
     data_dir: str,
@@ -88,12 +129,23 @@ def forecast_experiment(
 
     Predictions and errors are scaled, unless they are wanted in `original_units`.
     """
-    fit, attempt = Experiment(task).fit, RunStore.at(spark, runs).new_attempt()
-    blocks = experiment_blocks(Series.of_task(spark, data_dir, task, rule), [task])
-    models = fit_and_choose(blocks, [fit], attempt)
-    metrics = save_scores(predict_split(blocks, models, "test", original_units), attempt)
-    attempt.finish([fit.run_id])
-    return metrics.drop("run_id")
+    series = Series.of_task(spark, data_dir, task, rule)
+    return run_experiment(series, task, RunStore.at(spark, runs), original_units).drop("last_input_mse")
+
+
+def stock_panel_forecast_experiment(
+    spark: SparkSession, data_dir: str, task: Task = STOCK_TASK, runs: str | None = None
+) -> DataFrame:
+    """Forecast each stock's adjusted close 24 sessions ahead, with errors in price units beside two naive rules'."""
+    panel, store = Market.read(spark, data_dir).panel(), RunStore.at(spark, runs)
+    return table_experiment(panel, "symbol", "trade_date", task, "b", store, original_units=True).selectExpr(
+        "series_key AS symbol",
+        f"test_points div {task.pred_len} AS test_cases",
+        "baseline_mse",
+        "last_input_mse AS last_close_mse",
+        "mae",
+        "mse",
+    )
 
 
 def experiment_grid(

@@ -60,7 +60,10 @@ def save_future(
     model_run: str,
     named_by: str = "series_id",
 ) -> DataFrame:
-    """Save the horizons, one row per step, and every channel of the `tails` that has none with the reason."""
+    """Save the horizons, one row per step, and every channel of the `tails` that has none with the reason.
+
+    Tails may bring a reason of their own as `fault`.
+    """
     run_id, attempt = f"future_{model_run}", store.new_attempt()
     identity = [f"{literal(run_id)} AS run_id", named_by, "channel"]
     forecasts = horizons.selectExpr("*", "explode(sequence(1, size(preds))) AS step").selectExpr(
@@ -77,6 +80,8 @@ def save_future(
         WHEN freq IS NULL THEN 'no supported frequency'
         WHEN has_model THEN 'incomplete last window'
         ELSE 'no model' END"""
+    if "fault" in tails.columns:
+        reason = f"coalesce(fault, {reason})"
     skipped = (
         tails.join(saved.where("step = 1"), [named_by, "channel"], "left_anti")
         .join(models.selectExpr(*CHANNEL_KEY, "true AS has_model"), list(CHANNEL_KEY), "left")

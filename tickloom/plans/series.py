@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.periods import Frequencies
-from tickloom.functions.text import literal_list, name_list, quoted
+from tickloom.functions.text import literal, literal_list, name_list, quoted
 from tickloom.operators.blocks import pack_blocks, rows_of, window_starts
 from tickloom.operators.columns import aggregates, aliased
 from tickloom.operators.joins import join_per_key
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 SAMPLES_PER_BLOCK = 1024
 
+_WORKING_COLUMNS = ("series_id", "series_key", "ts", "freq", "row_no", "row_count", *(f"{name}_end" for name in SPLITS))
+
 
 class Mode(StrEnum):
     """Which channels predict which."""
@@ -92,12 +94,16 @@ class Task:
 
 @dataclass(frozen=True)
 class Series:
-    """Readings, the catalog that gives each series' frequency, the rule that splits them, and the known frequencies."""
+    """Readings, the catalog that gives each series' frequency, the rule that splits them, and the known frequencies.
+
+    Series that all have one `common_frequency` carry it on their readings, and experiments see its time features.
+    """
 
     readings: DataFrame
     catalog: DataFrame
     rule: SplitRule = RatioSplit()
     frequencies: Frequencies = Frequencies()
+    common_frequency: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, rule: SplitRule = RatioSplit()) -> "Series":
@@ -110,6 +116,33 @@ class Series:
         further = Frequencies({}).including(task.frequencies)
         return cls(*tables, rule.knowing(further.periods), Frequencies().including(task.frequencies))
 
+    @classmethod
+    def of_table(
+        cls, table: DataFrame, key: str, time: str, task: Task, freq: str, rule: SplitRule = RatioSplit()
+    ) -> "Series":
+        """The series of any table: one per value of `key`, ordered by `time`, with the task's channels.
+
+        The catalog gives the `series_key` that each `series_id` stands for. Rows without a key or a time are left out,
+        rows that agree in both are taken for copies, and a value that is not finite counts as null.
+        """
+        if unknown := [name for name in (key, time, *task.channels) if name not in table.columns]:
+            raise ValueError(f"The table has no column {', '.join(unknown)}; it has {', '.join(table.columns)}.")
+        if reserved := [name for name in task.inputs if name.lower() in _WORKING_COLUMNS]:
+            raise ValueError(f"A channel cannot be called {', '.join(reserved)}.")
+        frequencies = Frequencies({}).including([freq])
+        rule = rule.knowing(frequencies.periods)
+        if isinstance(rule, FixedSplit) and freq not in rule.rows_per_day:
+            raise ValueError(f"Fixed splits need a frequency that divides a day, not {freq!r}.")
+        numbers = {name: f"double({quoted(name)})" for name in task.inputs}
+        finite = {name: f"if(abs({number}) < double('inf'), {number}, NULL)" for name, number in numbers.items()}
+        identity = {"series_key": quoted(key), "ts": f"cast({quoted(time)} AS timestamp_ntz)"}
+        usable = "series_key IS NOT NULL AND ts IS NOT NULL"
+        rows = materialize(table.selectExpr(*aliased(identity | finite)).where(usable))
+        listed = {"series_id": "monotonically_increasing_id()", "freq": literal(freq)}
+        catalog = materialize(rows.select("series_key").distinct().selectExpr("*", *aliased(listed)))
+        readings = join_per_key(rows, catalog, ["series_key"], "inner", ["ts"]).drop("series_key")
+        return cls(readings, catalog, rule, frequencies, freq)
+
     def with_frequency(self, only: Collection[str] | None = None) -> "Series":
         """Put `freq` on the readings. With `only`, the series of any other or no frequency are left out."""
         known = self.catalog.select("series_id", "freq")
