@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tests.support import frame, tuples
+from tickloom.plans.compaction import compact_table
 from tickloom.plans.evaluation import archive_forecasts
 from tickloom.sources.inputs import SCHEMAS
 from tickloom.sources.runs import RunStore
@@ -202,3 +203,28 @@ def test_compacting_can_leave_quiet_periods_alone(spark, database):
     table.compact(min_loads=2)
     assert tuples(table.rows()) == [(JANUARY, "a", 5), *STORED[1:]]
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["2024-01"] * 2
+
+
+def test_compaction_frees_its_own_files_and_only_names_those_of_earlier_runs(spark, database):
+    earlier = create_table(spark, f"{database}.versions", COLUMNS, Layout(["day", "code"], ["value"], "day"))
+    earlier.append(frame(spark, [(JANUARY, "a", 5)], COLUMNS))
+    table = open_table(spark, f"{database}.versions")
+    table.append(frame(spark, [*STORED, STORED[0], STORED[2]], COLUMNS))
+    assert tuples(compact_table(table)) == [(JANUARY, "a", 2), (FEBRUARY, "a", 1)]
+    current = [(JANUARY, "a", 5), *STORED[1:]]
+    assert tuples(table.rows()) == current
+    assert tuples(spark.read.parquet(table.location, recursiveFileLookup=True)) == [current[0], *current]
+    assert [earlier.writer in folder for folder in table.unused_folders()] == [True]
+
+    files = set(table.rows().inputFiles())
+    assert compact_table(table).isEmpty() and set(table.rows().inputFiles()) == files
+
+
+def test_a_rerun_completes_a_compaction_that_stopped_before_dropping_the_old_loads(spark, database):
+    table = create_table(spark, f"{database}.versions", COLUMNS, Layout(["code"], ["value"], "day"))
+    assert compact_table(table).isEmpty()
+    table.append(frame(spark, STORED, COLUMNS))
+    table.append(table.current())
+    assert tuples(table.current()) == STORED[1:]
+    compact_table(table)
+    assert tuples(spark.read.parquet(table.location, recursiveFileLookup=True)) == tuples(table.rows()) == STORED[1:]

@@ -1,8 +1,8 @@
 """Parquet tables in Spark's catalog that can be appended to and merged into safely.
 
 A write goes to a new folder, and only then does the catalog point partitions at it. Readers therefore never see the
-files of a job that stopped half-way, and no stored file is overwritten or removed. A table has one writer at a time,
-and outlives the session only if the catalog does.
+files of a job that stopped half-way, and no stored file is overwritten. A table has one writer at a time, and outlives
+the session only if the catalog does.
 """
 
 import json
@@ -10,6 +10,7 @@ import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from dataclasses import field as attribute
 from datetime import date
 from urllib.parse import unquote
 
@@ -21,7 +22,7 @@ from tickloom.functions.text import literal, literal_list, name_list, quoted
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.relational import latest_versions
 from tickloom.session import default_settings
-from tickloom.workspace import matching_paths, new_folder, qualified
+from tickloom.workspace import matching_paths, new_folder, qualified, remove_own
 
 LAYOUT_PROPERTY = "tickloom.layout"
 MAX_ROWS_PER_FILE = 1_000_000
@@ -70,13 +71,17 @@ class Layout:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table as the catalog describes it. Use `create_table` or `open_table` to get one."""
+    """A stored table as the catalog describes it. Use `create_table` or `open_table` to get one.
+
+    Each opening is a `writer` of its own, whose name is in the folders that it makes.
+    """
 
     spark: SparkSession
     name: str
     location: str
     schema: T.StructType
     layout: Layout
+    writer: str = attribute(default_factory=lambda: uuid.uuid4().hex, compare=False, kw_only=True)
 
     def rows(self, since: date | None = None) -> DataFrame:
         """Every stored row, superseded versions included. With `since`, earlier periods are not read."""
@@ -105,6 +110,17 @@ class Table:
         written = matching_paths(self.spark, self.location, f"files-*/{_PERIOD}=*")
         return [folder for folder in written if folder.rpartition("/files-")[2] not in used]
 
+    def free_space(self) -> list[str]:
+        """Remove the `unused_folders` that this writer made itself, and return the others.
+
+        A reader that started before they were superseded may still need them, so call this when there is none.
+        """
+        own = set(matching_paths(self.spark, self.location, f"files-{self.writer}-*/{_PERIOD}=*"))
+        unused = self.unused_folders()
+        for folder in own.intersection(unused):
+            remove_own(self.spark, folder)
+        return [folder for folder in unused if folder not in own]
+
     def describe(self) -> DataFrame:
         """One row per column: position, stored type, place in the key, and how many stored rows fill it."""
         key = list(self.layout.key)
@@ -155,7 +171,7 @@ class Table:
 
     def _stage(self, rows: DataFrame) -> tuple[int, dict[str, str]]:
         """Write rows where no reader looks yet. Returns their count and the folder of each period."""
-        folder = f"{self.location}/files-{uuid.uuid4().hex}"
+        folder = f"{self.location}/files-{self.writer}-{uuid.uuid4().hex}"
         written = Observation()
         observed = self._by_period(rows).observe(written, F.expr("count(*) AS count"))
         observed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(_PERIOD).parquet(folder)
@@ -188,7 +204,11 @@ class AppendOnlyTable(Table):
         return self.append(batch)
 
     def compact(self, min_loads: int = 1) -> None:
-        """Fold the periods that have at least `min_loads` loads into one with only the newest versions. Files stay."""
+        """Fold the periods that have at least `min_loads` loads into one with only the newest versions.
+
+        The new load is added before the old ones are dropped, so a stop loses nothing and a rerun completes it. Their
+        files stay until `free_space`.
+        """
         if not self.layout.version:
             raise ValueError(f"{self.name} keeps no versions, so it has none to compact.")
         partitions = self._partitions()

@@ -81,8 +81,13 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         _write(df, folder)
         yield _read(df, folder)
     finally:
-        file_system, path = _resolve(df.sparkSession, folder)
-        file_system.delete(path, True)
+        remove_own(df.sparkSession, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
