@@ -1,4 +1,4 @@
-"""Forecasts past the end of users' CSV files, against least squares on each whole file."""
+"""Experiments and forecasts on users' own CSV files and tables, against least squares on each whole series."""
 
 import numpy as np
 import pandas as pd
@@ -8,11 +8,20 @@ from pytest import approx
 
 from tests import brute_force
 from tests.awkward import waves
-from tests.support import tuples, write_inputs
+from tests.support import frame, tuples, write_inputs
+from tickloom import cli
 from tickloom.operators.splits import FixedSplit
-from tickloom.plans.csv_files import FileTask, check_files, csv_forecast_future, forecast_files, forecast_files_ahead
-from tickloom.plans.experiments import PENALTIES
-from tickloom.plans.series import Mode
+from tickloom.plans.csv_files import (
+    FileTask,
+    check_files,
+    csv_forecast_future,
+    csv_multichannel_experiment,
+    forecast_files,
+    forecast_files_ahead,
+)
+from tickloom.plans.experiments import PENALTIES, stock_panel_forecast_experiment
+from tickloom.plans.market import adjusted_panel
+from tickloom.plans.series import Mode, Series, Task
 from tickloom.sources.runs import RunStore
 
 LAGS, STEPS = 24, 3
@@ -27,7 +36,7 @@ def as_csv(file: pd.DataFrame) -> str:
     return file.to_csv(date_format="%Y-%m-%d %H:%M:%S")
 
 
-def next_values(target: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+def forecasts(target: np.ndarray, others: np.ndarray | None, windows: np.ndarray) -> np.ndarray:
     """From the lags alone, fitted on the zero-padded train rows, or from the lags and the other columns."""
     scaled = brute_force.scale(target)
 
@@ -47,17 +56,26 @@ def next_values(target: np.ndarray, others: np.ndarray | None = None) -> np.ndar
     val = brute_force.case_rows(scaled, "val", LAGS, STEPS)
     best = min(PENALTIES, key=lambda penalty: np.mean((predict(val, penalty) - scaled[val[:, LAGS:]]) ** 2))
     mean, deviation = brute_force.train_statistics(target)
-    return predict(np.arange(len(scaled))[None, -LAGS:], best)[0] * deviation + mean
+    return predict(windows, best) * deviation + mean
+
+
+def errors_on_test_split(target: pd.Series, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The errors of all test cases, and their whole windows."""
+    values = target.to_numpy()
+    windows = brute_force.case_rows(values, "test", LAGS, STEPS)
+    return forecasts(values, others, windows) - values[windows[:, LAGS:]], values[windows]
 
 
 def horizon(file: pd.DataFrame, channel: str, others: np.ndarray | None = None) -> list[tuple]:
-    period, values = file.index[1] - file.index[0], next_values(file[channel].to_numpy(), others)
+    period, last_window = file.index[1] - file.index[0], np.arange(len(file))[None, -LAGS:]
+    (values,) = forecasts(file[channel].to_numpy(), others, last_window)
     return [(channel, file.index[-1] + step * period, approx(value)) for step, value in enumerate(values, 1)]
 
 
 def test_every_file_is_continued_in_every_mode(spark, tmp_path):
     files = {1: readings(1, 300, "h", "b", "target", "a"), 2: readings(2, 200, "h", "target")}
     texts = {file_id: as_csv(file) for file_id, file in files.items()} | {3: as_csv(files[2][:30])}
+    texts |= {4: "date,target", 5: "date"}
     lines = [(file_id, *line) for file_id, text in texts.items() for line in enumerate(text.splitlines(), 1)]
     expected = []
     for file_id, file in files.items():
@@ -65,11 +83,12 @@ def test_every_file_is_continued_in_every_mode(spark, tmp_path):
         expected += [(file_id, "M", *row) for channel in sorted(file) for row in horizon(file, channel)]
         expected += [(file_id, "MS", *row) for row in horizon(file, "target", others)]
         expected += [(file_id, "S", *row) for row in horizon(file, "target")]
-    data_dir, task = write_inputs(tmp_path, series_csv_lines=lines), FileTask(seq_len=LAGS, pred_len=STEPS)
-    forecasts = csv_forecast_future(spark, data_dir, task=task, output=f"{tmp_path}/out")
-    assert tuples(forecasts.select("file_id", "mode", "channel", "ts", "pred")) == expected
+    data_dir, tasks = write_inputs(tmp_path, series_csv_lines=lines), [FileTask(mode, LAGS, STEPS) for mode in Mode]
+    future = csv_forecast_future(spark, data_dir, tasks, f"{tmp_path}/out")
+    assert tuples(future.select("file_id", "mode", "channel", "ts", "pred")) == expected
     skipped = RunStore(spark, f"{tmp_path}/out/runs").load("skipped", "file string, reason string")
-    assert tuples(skipped) == [("file_id=3", "no model")] * 3
+    reasons = [("file_id=3", "no model"), ("file_id=4", "no good line"), ("file_id=5", "header lacks the target")]
+    assert tuples(skipped) == sorted(reasons * 3)
 
 
 @pytest.fixture
@@ -93,11 +112,70 @@ def test_saved_models_with_chosen_columns_and_time_features_serve_a_later_upload
     calendar = [ts.minute / 59, ts.hour / 23, ts.weekday / 6, (ts.day - 1) / 30, (ts.dayofyear - 1) / 365]
     others = np.column_stack([np.column_stack(calendar) - 0.5, brute_force.scale(file["wind"].to_numpy())])
     too_short_to_fit = upload("second", plant=file[-LAGS:], renamed=file.rename(columns={"wind": "sun"}))
-    forecasts = forecast_files_ahead(*too_short_to_fit, task)
-    assert tuples(forecasts.select("channel", "ts", "pred")) == horizon(file, "power", others)
+    future = forecast_files_ahead(*too_short_to_fit, task)
+    assert tuples(future.select("channel", "ts", "pred")) == horizon(file, "power", others)
 
 
 def test_fixed_splits_count_the_files_own_periods(upload):
     task = FileTask(Mode.ALL_TO_ALL, LAGS, STEPS, freq="12h", rule=FixedSplit(2, 1, 1))
     errors = forecast_files(*upload("files", plant=readings(4, 300, "12h", "power", "wind")), task)
     assert tuples(errors.select("channel", "test_cases")) == [("power", 58), ("wind", 58)]
+
+
+def test_every_channel_is_scored_against_the_values_as_read(spark, tmp_path):
+    file = readings(5, 300, "h", "target", "a") + 0.1
+    file.loc[file.index[-5], "a"] = 0.0
+    lines, ts = [(7, *line) for line in enumerate(as_csv(file).splitlines(), 1)], file.index
+    expected = []
+    for channel in sorted(file):
+        errors, windows = errors_on_test_split(file[channel], np.column_stack([ts.month, ts.day, ts.weekday, ts.hour]))
+        mape = None if channel == "a" else approx(np.abs(errors / windows[:, LAGS:]).mean())
+        expected.append(("M", 7, channel, len(errors), approx(np.mean(errors**2)), mape))
+    task = FileTask(Mode.ALL_TO_ALL, LAGS, STEPS, time_features=True, scaled_time=False)
+    scores = csv_multichannel_experiment(spark, write_inputs(tmp_path, series_csv_lines=lines), [task])
+    assert tuples(scores.select("mode", "file_id", "channel", "test_cases", "mse", "mape")) == expected
+
+
+@pytest.mark.parametrize("mode", ["MS", "S"])
+def test_an_experiment_takes_a_table_with_its_own_names_and_frequency(spark, tmp_path, monkeypatch, mode):
+    file = readings(6, 300, "12h", "wind.speed", "power")
+    file.reset_index().assign(plant="north").to_parquet(tmp_path / "plants.parquet", coerce_timestamps="us")
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    names = "--key plant --time date --channels wind.speed --target power --freq 12h --original-units"
+    places = f"--data {tmp_path}/plants.parquet --output {tmp_path}/runs"
+    cli.main(f"experiment-table {places} {names} --mode {mode} --seq-len {LAGS} --pred-len {STEPS}".split())
+
+    ts = file.index
+    others = np.column_stack([ts.hour / 23, ts.weekday / 6, (ts.day - 1) / 30, (ts.dayofyear - 1) / 365]) - 0.5
+    if mode == "MS":
+        others = np.column_stack([others, brute_force.scale(file["wind.speed"].to_numpy())])
+    errors, windows = errors_on_test_split(file["power"], others)
+    standing_still = windows[:, LAGS:] - windows[:, [LAGS - 1]]
+    store = RunStore(spark, f"{tmp_path}/runs")
+    assert tuples(store.load("series", "series_key string")) == [("north",)]
+    saved = tuples(store.load("metrics", "mse double, last_input_mse double"))
+    assert saved == [(approx(np.mean(errors**2)), approx(np.mean(standing_still**2)))]
+
+
+@pytest.mark.parametrize(
+    ("channel", "freq", "complaint"),
+    [("y", "h", "no column y"), ("freq", "h", "be called"), ("x", "often", "multiple"), ("x", "b", "divides")],
+)
+def test_unusable_names_and_frequencies_of_a_table_are_refused(spark, channel, freq, complaint):
+    table = frame(spark, [], "key string, day date, x double, freq double")
+    with pytest.raises(ValueError, match=complaint):
+        Series.of_table(table, "key", "day", Task(target=channel, channels=[channel]), freq, FixedSplit())
+
+
+def test_every_stock_with_cases_is_scored_and_the_models_beat_the_train_mean(spark, sample_dir):
+    expected = []
+    for symbol, rows in adjusted_panel(spark, sample_dir).toPandas().sort_values("trade_date").groupby("symbol"):
+        closes = rows["adj_close"].to_numpy()
+        train, test = (brute_force.case_rows(brute_force.scale(closes), split) for split in ("train", "test"))
+        if len(train) and len(test):
+            naive = (brute_force.train_statistics(closes)[0], closes[test[:, [95]]])
+            errors = (approx(np.mean((closes[test[:, 96:]] - guess) ** 2)) for guess in naive)
+            expected.append((symbol, len(test), *errors))
+    scores = stock_panel_forecast_experiment(spark, sample_dir)
+    assert tuples(scores.drop("mae", "mse")) == expected
+    assert scores.selectExpr("median(try_divide(mse, baseline_mse))").first()[0] < 0.9

@@ -110,6 +110,22 @@ def test_an_ordinary_day_reads_only_the_lookback_and_no_stored_features(spark, d
     assert database not in plan
 
 
+@pytest.mark.parametrize("options", [{}, {"createTableColumnTypes": "share_class VARCHAR(9)"}])
+def test_a_database_is_asked_for_dates_but_does_not_compare_texts(spark, options):
+    source, name = session_database(spark), "한글 'quoted' "
+    classes = {"000010": "보통주", "000020": "보통주 "}
+    listings = [listing(day, code, share_class=kind, name=name) for day in DAYS[:3] for code, kind in classes.items()]
+    replace(source, options=options).append(frame(spark, listings, SCHEMAS["listings"]), "master")
+    source.append(frame(spark, [bar(DAYS[1], "000010", 1.0, cap=2**62 + 1)], SCHEMAS["prices"]), "bars")
+    index = [{"version_ts": STAMPS[0], "trade_date": DAYS[1], "index_name": "코스피"}]
+    market = Market.read_database(spark, source, "master", "bars", frame(spark, index, SCHEMAS["market_index"]))
+    panel = market.panel().select("trade_date", "symbol", "name", "cap")
+    assert tuples(panel) == [(DAYS[1], "000010", name, 2**62 + 1)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(market.universe()))[1]
+    assert f"GreaterThanOrEqual(trade_date,{DAYS[1]})" in pushed and "보통주" not in pushed
+
+
 def test_the_daily_job_reads_a_database_and_survives_a_value_that_is_too_large(spark, database, monkeypatch, caplog):
     source, days = session_database(spark), DAYS[:5]
     rows = {

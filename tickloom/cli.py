@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import plans, streaming
 from tickloom.functions.finance import Convention
 from tickloom.operators.splits import FixedSplit, RatioSplit
-from tickloom.plans import csv_files, experiments, future, refresh, series, strategy
+from tickloom.plans import compaction, csv_files, experiments, future, refresh, series, strategy
 from tickloom.plans.features import FeatureSettings
 from tickloom.plans.market import INPUTS, Market
 from tickloom.session import build_session
 from tickloom.sources.csv_series import CsvSeries
+from tickloom.sources.inputs import read_input
 from tickloom.sources.jdbc import Database
 from tickloom.sources.runs import RunStore
-from tickloom.sources.tables import DEFAULT_GRAIN, PERIOD_FORMATS
-from tickloom.workspace import write_and_read
+from tickloom.sources.tables import DEFAULT_GRAIN, PERIOD_FORMATS, open_table
+from tickloom.workspace import escaped, write_and_read
 
 SPLIT_RULES = {"ratio": RatioSplit(), "fixed": FixedSplit()}
+PERSISTENT_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 # Credentials come from the environment, since a command line is visible to other users.
 CREDENTIAL_VARIABLES = {"user": "TICKLOOM_JDBC_USER", "password": "TICKLOOM_JDBC_PASSWORD"}
 
@@ -66,7 +68,14 @@ def _market(spark: SparkSession, options: argparse.Namespace) -> Market:
     if not options.data.startswith("jdbc:"):
         return Market.read(spark, options.data)
     credentials = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
-    return Market.read_database(spark, Database(options.data, credentials), options.source_tables)
+    listings, prices, index = options.source_tables
+    if options.index_data:
+        index = read_input(spark, options.index_data, "market_index")
+    return Market.read_database(spark, Database(options.data, credentials), listings, prices, index)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return compaction.compact_table(open_table(spark, options.table))
 
 
 def _strategy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,6 +93,14 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return experiments.forecast_experiment(spark, options.data, task, rule, options.output, options.original_units)
 
 
+def _experiment_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    channels = list(dict.fromkeys([*options.channels, options.target]))
+    task = series.Task(options.mode, options.seq_len, options.pred_len, 0, options.target, channels)
+    given = (spark.read.parquet(escaped(options.data)), options.key, options.time, task, options.freq)
+    store, rule = RunStore(spark, options.output), SPLIT_RULES[options.split]
+    return experiments.table_experiment(*given, store, rule, options.original_units)
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return future.experiment_future(spark, options.data, _task(options), options.output)
 
@@ -101,8 +118,9 @@ def _forecast_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 
 def _file_job(spark: SparkSession, options: argparse.Namespace) -> tuple[CsvSeries, RunStore, csv_files.FileTask]:
-    shape = (options.mode, options.seq_len, options.pred_len, options.channels)
-    task = csv_files.FileTask(*shape, options.freq, options.time_features, SPLIT_RULES[options.split])
+    shape = (options.mode, options.seq_len, options.pred_len, options.channels, options.freq)
+    time_features = options.time_features or options.integer_time
+    task = csv_files.FileTask(*shape, time_features, SPLIT_RULES[options.split], not options.integer_time)
     files = csv_files.check_files(spark, options.data, options.output, options.target)
     return files, RunStore(spark, f"{options.output}/runs"), task
 
@@ -147,17 +165,24 @@ def _parser() -> argparse.ArgumentParser:
 
     def with_file_task(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         options.add_argument("--freq", default="h", help="the files' period, such as h or 30min")
-        options.add_argument("--time-features", action="store_true", help="let mode MS see the calendar")
+        options.add_argument("--time-features", action="store_true", help="let the models see the calendar")
+        options.add_argument("--integer-time", action="store_true", help="the same, with integer calendar fields")
         return with_shape(options, csv_files.FileTask(), csv_files.CSV_TARGET)
 
     daily = command("daily", _daily, "update the feature table; --data may be a JDBC address", needs_output=False)
     daily.add_argument("--source-tables", nargs=3, default=INPUTS, metavar=INPUTS, help="their names in the database")
+    daily.add_argument("--index-data", help="folder that holds market_index, if the database does not")
     daily.add_argument("--grain", choices=PERIOD_FORMATS, default=DEFAULT_GRAIN, help="periods of a new table")
     daily.add_argument("--table", default="stocks.daily_features")
     daily.add_argument("--full", action="store_true", help="recompute all history")
     daily.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="day to count listing ages to")
     daily.add_argument("--convention", type=Convention, choices=list(Convention), default=Convention.HOUSE)
-    daily.set_defaults(settings={"spark.sql.catalogImplementation": "hive"})
+    daily.set_defaults(settings=PERSISTENT_CATALOG)
+
+    compact = commands.add_parser("compact", help="keep only the current rows of a versioned table")
+    compact.add_argument("--table", required=True)
+    compact.add_argument("--master", help="Spark master, if spark-submit names none")
+    compact.set_defaults(job=_compact, settings=PERSISTENT_CATALOG)
 
     backtest = command("strategy", _strategy, "evaluate the moving-average strategy on every stock")
     for name, default in vars(strategy.Strategy()).items():
@@ -168,13 +193,19 @@ def _parser() -> argparse.ArgumentParser:
     dataset.add_argument("--integer-time", action="store_true", help="use integer calendar fields")
 
     experiment = with_task(command("experiment", _experiment, "fit, choose and score a forecaster"))
-    experiment.add_argument("--original-units", action="store_true", help="don't scale predictions and errors")
+    on_table = command("experiment-table", _experiment_table, "the same on any Parquet table, given as --data")
+    with_shape(on_table, task, task.target).set_defaults(channels=())
+    on_table.add_argument("--key", required=True, help="column that tells the series apart")
+    on_table.add_argument("--time", required=True, help="date or timestamp column")
+    on_table.add_argument("--freq", required=True, help="the series' period, such as b or 30min")
+    for scored in (experiment, on_table):
+        scored.add_argument("--original-units", action="store_true", help="don't scale predictions and errors")
     with_task(command("forecast", _forecast, "predict past each series' end with an experiment's model"))
 
     command("load-csv", _load_csv, "load a folder of CSV series").add_argument("--target", default=csv_files.CSV_TARGET)
     on_files = with_file_task(command("experiment-csv", _experiment_csv, "fit and score forecasters of CSV series"))
     past_files = with_file_task(command("forecast-csv", _forecast_csv, "predict past the end of each CSV series"))
-    for splitting in (dataset, experiment, on_files, past_files):
+    for splitting in (dataset, experiment, on_table, on_files, past_files):
         splitting.add_argument("--split", choices=SPLIT_RULES, default="ratio")
 
     report = command("report", _report, "run any report with its default settings", needs_output=False)

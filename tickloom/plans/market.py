@@ -20,7 +20,7 @@ from tickloom.operators.joins import join_histories, per_day
 from tickloom.operators.ordering import with_average_ranks
 from tickloom.operators.rolling import TrailingWindows
 from tickloom.sources.inputs import BAR_KEY, SCHEMAS, read_input
-from tickloom.sources.jdbc import Database
+from tickloom.sources.jdbc import Database, with_exact_texts
 
 INPUTS = ("listings", "prices", "market_index")
 
@@ -59,13 +59,27 @@ class Market:
         return cls(*(read_input(spark, data_dir, name) for name in INPUTS))
 
     @classmethod
-    def read_database(cls, spark: SparkSession, database: Database, tables: Sequence[str] = INPUTS) -> "Market":
-        """The listings, prices and index figures from these database tables, each read in parallel by date."""
+    def read_database(
+        cls,
+        spark: SparkSession,
+        database: Database,
+        listings: str = "listings",
+        prices: str = "prices",
+        index: str | DataFrame = "market_index",
+    ) -> "Market":
+        """The inputs from these database tables, each read in parallel by date. The index may be a frame instead.
+
+        The database is asked only for the columns and dates that a job uses, and never for rows before the first
+        session or bars after the last. Texts compare exactly, whatever its own rules are.
+        """
 
         def read(name: str, table: str) -> DataFrame:
-            return database.read(spark, table, split_by="trade_date").to(T.StructType.fromDDL(SCHEMAS[name]))
+            stored = database.read(spark, table, split_by="trade_date")
+            return with_exact_texts(stored.to(T.StructType.fromDDL(SCHEMAS[name])))
 
-        return cls(*map(read, INPUTS, tables))
+        figures = read("market_index", index) if isinstance(index, str) else index
+        whole, day = cls(read("listings", listings), read("prices", prices), figures), F.col("trade_date")
+        return cls(whole.listings.where(day >= whole.span[0]), whole.prices.where(day.between(*whole.span)), figures)
 
     def indices(self) -> DataFrame:
         """The newest figures of the headline indices per date and market, with both markets' totals."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickloom.functions.text import literal, quoted
 from tickloom.session import is_single_process
@@ -125,6 +126,15 @@ def session_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:memory:tickloom_{uuid.uuid4().hex};create=true")
 
 
+def with_exact_texts(df: DataFrame) -> DataFrame:
+    """The same rows, with all conditions on their texts left to Spark. Those on other columns still reach the database.
+
+    A database may ignore case or trailing spaces, or refuse to compare long texts at all.
+    """
+    texts = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
+    return df.withColumns({name: F.col(quoted(name)).cast("binary").cast("string") for name in texts})
+
+
 def is_exactly(column: str, *texts: str) -> Column:
     """A text comparison that gives the same rows on any database.
 
