@@ -43,7 +43,10 @@ def test_odd_rows_copies_and_a_passage_in_most_documents(spark, in_small_pieces)
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(2, 60), (8, 3), (13, 2)])
-def test_a_graph_that_branches_and_loops_everywhere(spark, window, vocabulary):
+def test_a_graph_that_branches_and_loops_everywhere(spark, monkeypatch, window, vocabulary):
+    # Only some of the junctions count as busy, so both ways of finding their visits are taken.
+    monkeypatch.setattr(substrings, "_BUSY_VISITS", 3)
+    monkeypatch.setattr(substrings, "_BUSY_JUNCTIONS", 20)
     rows = [(n * 37 % 101, prose(n, n, vocabulary)) for n in range(100)]
     cut = remove_repeats(documents(spark, rows), window, keep_spacing=False)
     assert sorted(collected(cut, *RESULT)) == sorted(brute_force.without_repeats(rows, window))
@@ -55,3 +58,10 @@ def test_a_long_shared_passage_is_compacted_into_one_unitig(spark):
     unitigs = substrings._unitigs(substrings._stretches(texts, 20), 20).where("stop - start > 40")
     places = collected(unitigs.select("doc.id", "start", "stop"))
     assert sorted(places) == [(n, 50 * n, 50 * n + 981) for n in (1, 2, 3)]
+
+
+def test_a_task_reports_a_frequent_minimizer_only_once(spark, in_small_pieces):
+    copies = documents(spark, [(n, prose(25, 1)) for n in range(200)]).coalesce(1)
+    seen = substrings._minimizers(copies.selectExpr("xxhash64(doc_id) AS owner", "binary(text) AS text"), 20, 8)
+    keys, twice = zip(*collected(seen, "minimizer", "twice"))
+    assert all(twice) and len(set(keys)) == len(keys) >= 200

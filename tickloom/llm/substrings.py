@@ -30,6 +30,11 @@ from tickloom.workspace import materialize
 WINDOW_WORDS = 20
 # Shorter minimizers make fewer rows, and longer ones let fewer unrepeated windows into the graph.
 _MINIMIZER_SHARE = 0.4
+# A task remembers up to this many minimizers that it has already reported as repeated.
+_REMEMBERED_MINIMIZERS = 1 << 18
+# Of the junctions with so many visits, this many are broadcast. Any other has at most one in as many of all visits.
+_BUSY_VISITS = 1000
+_BUSY_JUNCTIONS = 100_000
 
 
 def remove_repeats(
@@ -67,12 +72,13 @@ def remove_repeats(
     return cut.withColumn(text_column, F.col(text).cast("string")).select(*map(quoted, in_order))
 
 
-def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
-    """`(doc, start, stop, text)`: runs of windows, by their first words, that include all windows that occur twice."""
-    minimizer_words = max(round(_MINIMIZER_SHARE * window_words), 1)
+def _minimizers(texts: DataFrame, window_words: int, minimizer_words: int) -> DataFrame:
+    """`(minimizer, owner, start, twice)` per run of windows with one minimizer; `twice` if its task saw another."""
     choices = window_words - minimizer_words + 1
 
     def minimizers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each slot starts with a value that belongs in another.
+        remembered = ~np.arange(_REMEMBERED_MINIMIZERS)
         for chunk in text_chunks(batches):
             words = Words(chunk["text"])
             hashes, windows = words.window_hashes(minimizer_words), words.window_starts(window_words)
@@ -80,11 +86,23 @@ def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
             new = np.flatnonzero(np.diff(chosen, prepend=-1))
             starts, values = windows[new], hashes[chosen[new]]
             owners, places = chunk["owner"].to_numpy()[words.rows[starts]], words.places(starts)
-            _, first, same, uses = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
-            # One row of a chunk speaks for a minimizer. Further ones get keys of their own, so that none is hot.
+            distinct, first, same, uses = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+            slots = distinct % len(remembered)
+            reported = remembered[slots] == distinct
+            twice = reported | (uses > 1)
+            remembered[slots[twice]] = distinct[twice]
+            # One row speaks for a minimizer. Further ones get keys of their own, so that none is hot.
             keys = scramble((owners + places).view(np.uint64)).view(np.int64)
-            keys[first] = values[first]
-            yield pa.record_batch({"minimizer": keys, "owner": owners, "start": places, "twice": uses[same] > 1})
+            keys[first[~reported]] = distinct[~reported]
+            yield pa.record_batch({"minimizer": keys, "owner": owners, "start": places, "twice": twice[same]})
+
+    return texts.mapInArrow(minimizers, "minimizer bigint, owner bigint, start int, twice boolean")
+
+
+def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
+    """`(doc, start, stop, text)`: runs of windows, by their first words, that include all windows that occur twice."""
+    minimizer_words = max(round(_MINIMIZER_SHARE * window_words), 1)
+    choices = window_words - minimizer_words + 1
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -97,7 +115,7 @@ def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
             yield pa.record_batch({"doc": chunk["doc"].take(words.rows[first]), **places, "text": text})
 
     texts = texts.withColumn("owner", F.xxhash64("doc"))
-    seen = texts.drop("doc").mapInArrow(minimizers, "minimizer bigint, owner bigint, start int, twice boolean")
+    seen = _minimizers(texts.drop("doc"), window_words, minimizer_words)
     shared = seen.selectExpr("*", "count(*) OVER (PARTITION BY minimizer) AS uses").where("twice OR uses > 1")
     suspects = materialize(shared.groupBy("owner").agg(F.collect_set("start").alias("starts")))
     schema = schema_with(texts, "doc", "start int, stop int, text binary")
@@ -135,13 +153,21 @@ def _unitigs(stretches: DataFrame, window_words: int) -> DataFrame:
     distinct = stretches.groupBy("text").agg(F.min(F.struct("doc", "start")).alias("source"))
     walks = materialize(distinct.select(F.monotonically_increasing_id().alias("walk"), "source.*", "text"))
     visited = walks.select("walk", "text").mapInArrow(visits, "node bigint, turn bigint, walk bigint, step int")
-    branching = visited.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches"))
-    junctions = materialize(branching.where("branches").select("node"))
-    steps = visited.join(junctions, "node", "left_semi").groupBy("walk").agg(F.collect_list("step").alias("steps"))
+    steps = _at_junctions(visited).groupBy("walk").agg(F.collect_list("step").alias("steps"))
     schema = schema_with(walks, "doc", "start int, stop int, digest binary")
     return walks.join(steps, "walk", "left").mapInArrow(cut_up, schema)
 
 
+def _at_junctions(visited: DataFrame) -> DataFrame:
+    """The visits to nodes at which walks take different turns. Those to the busiest are spread over all tasks."""
+    nodes = visited.groupBy("node").agg(F.expr("min(turn) != max(turn) AS branches"), F.count("*").alias("visits"))
+    junctions = materialize(nodes.where("branches").select("node", "visits"))
+    busiest = junctions.where(F.col("visits") >= _BUSY_VISITS).orderBy(F.desc("visits"), "node").limit(_BUSY_JUNCTIONS)
+    marked = visited.join(F.broadcast(busiest.selectExpr("node", "true AS busy")), "node", "left")
+    spread = marked.withColumn("node", F.expr("if(busy, xxhash64(walk, step), node)"))
+    return spread.join(junctions, "node", "left").where("busy OR visits IS NOT NULL")
+
+
 def _originals(unitigs: DataFrame) -> DataFrame:
     earliest = unitigs.groupBy("digest").agg(F.min(F.struct("doc", "start", "stop")).alias("source"))
     return earliest.select("source.*")
