@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Words, chunk_slices, text_chunks
 from tickloom.llm.frames import bytes_of, document_key, keyed_texts, schema_with, unused_name, with_findings
+from tickloom.operators.joins import join_per_key
 from tickloom.workspace import materialize
 
 MAX_SIEVE_BITS = 1 << 28
@@ -163,7 +164,10 @@ def _prefixes(shingles: DataFrame, texts: DataFrame, containment: float) -> Data
 
 
 def _occurrences(texts: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
-    """The windows that occur, with their `doc` and `start`. Only the words around a prefix shingle are shuffled."""
+    """The windows that occur, with their `doc` and `start`. Only the words around a prefix shingle are shuffled.
+
+    If the prefixes are too many to broadcast, the shingles that very many documents hold are salted.
+    """
     sieve = _Sieve.of(prefixes)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +182,9 @@ def _occurrences(texts: DataFrame, prefixes: DataFrame, window_words: int) -> Da
                 yield pa.record_batch(found | {"n_words": words.counts[rows]} | around)
 
     columns = "shingle bigint, place int, n_words bigint, context_start int, context binary"
+    probes = texts.mapInArrow(probe, schema_with(texts, "doc", columns))
     candidates = (
-        texts.mapInArrow(probe, schema_with(texts, "doc", columns))
-        .join(prefixes, "shingle")
+        join_per_key(probes, prefixes, ["shingle"], "inner", spread_by=["doc", "place"])
         .withColumn("start", F.expr("place - offset"))
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
         .withColumn("found", F.expr("slice(split(string(context), ' '), start - context_start + 1, length)"))
