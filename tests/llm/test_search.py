@@ -8,7 +8,6 @@ import pytest
 from tests.llm.corpus import collected, with_clashing_columns
 from tests.support import frame
 from tickloom.llm.search import Shard, build_index, integer_vectors, search
-from tickloom.workspace import materialize
 
 RANDOM = np.random.default_rng(6)
 SHAPES = {
@@ -40,7 +39,7 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, in_smal
     vectors = np.random.default_rng(8).integers(-20, 20, (240, 5))
     vectors[::3] = vectors[0]
     rows = frame(spark, list(enumerate(vectors.tolist())), "vec_id bigint, vector array<bigint>")
-    found = search(materialize(build_index(rows, 60)), rows.where("vec_id % 20 = 0"), 4, queries_per_block=3)
+    found = search(build_index(rows, 60), rows.where("vec_id % 20 = 0"), 4, queries_per_block=3)
     expected = []
     for query in range(0, 240, 20):
         scored = sorted((-score, key) for key, score in enumerate((vectors @ vectors[query]).tolist()) if key != query)

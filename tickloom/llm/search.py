@@ -22,7 +22,7 @@ from tickloom.workspace import materialize
 
 SCALE = 1024
 SHARD_COMPONENTS = 1 << 20
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_BLOCK = 1 << 14
 
 _LEVELS = 32
 # Reading on is not worth while once no more than this share of a shard is left to score exactly.
@@ -51,7 +51,7 @@ def integer_vectors(
 
 
 def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
-    """The index of all `integer_vectors`, one row per shard. It is built without a shuffle and can be stored."""
+    """The index of all `integer_vectors`, one row per shard. It is built without a shuffle, as a stored table."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +62,7 @@ def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) ->
                     matrix = rows["vector"].flatten().to_numpy().reshape(len(rows), length)
                     yield pa.record_batch({"shard": [Shard.of(rows["vec_id"].to_numpy(), matrix).to_bytes()]})
 
-    return vectors.select("vec_id", "vector").mapInArrow(shards, "shard binary")
+    return materialize(vectors.select("vec_id", "vector").mapInArrow(shards, "shard binary"))
 
 
 def search(
@@ -75,12 +75,16 @@ def search(
     queries are answered once, and different queries with one id each by themselves. Missing trailing components are 0.
 
     Queries go to the shards in blocks, and only the k best of each shard come back, so neither side is broadcast.
+    The index is shuffled once per block, so a block is as large as a shard unless that would leave tasks idle.
     """
     if k < 1:
         raise ValueError("A search must ask for at least one result.")
     numbered = queries.select("vec_id", "vector").distinct().withColumn("query", F.monotonically_increasing_id())
     asked = materialize(numbered)
-    tasks, blocks = shuffle_partitions(index.sparkSession), max(ceil(asked.count() / queries_per_block), 1)
+    count, components = asked.selectExpr("count(*)", "coalesce(sum(size(vector)), 0)").first()
+    tasks = shuffle_partitions(index.sparkSession)
+    for_all_tasks = PIECES_PER_TASK * tasks / max(index.count(), 1)
+    blocks = ceil(max(count / queries_per_block, components / SHARD_COMPONENTS, for_all_tasks))
     stripes = ceil(PIECES_PER_TASK * tasks / blocks)
     in_blocks = asked.groupBy(F.expr(f"pmod(hash(query), {blocks}) AS block"))
     packed = in_blocks.agg(F.collect_list(F.struct("query", "vec_id", "vector")).alias("queries"))
