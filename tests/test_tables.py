@@ -170,6 +170,14 @@ def test_writing_a_run_again_replaces_only_that_run_and_only_when_finished(spark
     assert len(list(folder.glob("run=*"))) == 2
 
 
+def test_a_run_that_is_named_beforehand_is_stored_like_any_other(spark, tmp_path):
+    store, run = RunStore(spark, f"{tmp_path}/out[1]"), "it's 100%/한"
+    for pred, attempt in enumerate([store.new_attempt(), store.new_attempt(run)]):
+        saved = attempt.save("points", frame(spark, [(run, pred)], "run_id string, pred int"))
+        attempt.finish([run])
+        assert tuples(saved) == tuples(store.load("points", saved.schema)) == [(run, pred)]
+
+
 def test_an_output_can_be_written_again_after_a_stop_and_after_success(spark, tmp_path):
     folder = f"{tmp_path}/out[1]"
     assert tuples(write_and_read(spark.range(1), folder)) == [(0,)]

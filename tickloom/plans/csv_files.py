@@ -113,7 +113,7 @@ def forecast_files(files: CsvSeries, store: RunStore, task: FileTask = FileTask(
 
     The run holds the models and predictions by `series_id`; its part `files` says which file that is.
     """
-    attempt = store.new_attempt()
+    attempt = store.new_attempt(task.fit.run_id)
     identities, blocks, models = _fit(files, task, attempt)
     predictions = attempt.save("predictions", predict_split(blocks, models, "test", original_units=True))
     errors = error_metrics(as_points(predictions), ["run_id", "series_id", "channel"]).join(identities, "series_id")
@@ -132,7 +132,7 @@ def forecast_files_ahead(files: CsvSeries, store: RunStore, task: FileTask = Fil
     """
     run_id = task.fit.run_id
     if store.load("files", FILE_COLUMNS, run_id).isEmpty():
-        attempt = store.new_attempt()
+        attempt = store.new_attempt(run_id)
         _fit(files, task, attempt)
         attempt.finish([run_id])
     identities, models = store.load("files", FILE_COLUMNS, run_id), store.load("models", MODEL_COLUMNS, run_id)

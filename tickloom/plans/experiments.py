@@ -92,7 +92,8 @@ def run_experiment(series: Series, task: Task, store: RunStore, original_units:
     The run holds the `models` with their scaling, `predictions` with actuals, `metrics`, and the catalog as `series`.
     Predictions and errors are scaled, unless they are wanted in `original_units`.
     """
-    fit, attempt = Experiment(task, freq=series.common_frequency).fit, store.new_attempt()
+    fit = Experiment(task, freq=series.common_frequency).fit
+    attempt = store.new_attempt(fit.run_id)
     attempt.save("series", series.catalog.selectExpr(f"{literal(fit.run_id)} AS run_id", "*"))
     blocks = experiment_blocks(series, [task])
     models = fit_and_choose(blocks, [fit], attempt)

@@ -38,7 +38,7 @@ def fit_ridge(blocks: DataFrame, task: Task, penalties: Sequence[float] = (DEFAU
 
 def save_models(store: RunStore, task: Task, models: DataFrame) -> DataFrame:
     """Make these the task's models in the store, in place of any earlier ones, and return them as loaded from it."""
-    attempt = store.new_attempt()
+    attempt = store.new_attempt(ridge_run(task))
     attempt.save("models", models)
     attempt.finish([ridge_run(task)])
     return load_models(store, task)

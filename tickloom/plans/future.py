@@ -40,7 +40,7 @@ def experiment_future(spark: SparkSession, data_dir: str, task: Task = Task(), r
     series, store, fit = Series.of_task(spark, data_dir, task), RunStore.at(spark, runs), Experiment(task).fit
     models = store.load("models", MODEL_COLUMNS, fit.run_id)
     if models.isEmpty():
-        attempt = store.new_attempt()
+        attempt = store.new_attempt(fit.run_id)
         models = fit_and_choose(experiment_blocks(series, [task]), [fit], attempt)
         attempt.finish([fit.run_id])
     tails = _tails(series, task.inputs, task.seq_len)
@@ -64,7 +64,8 @@ def save_future(
 
     Tails may bring a reason of their own as `fault`.
     """
-    run_id, attempt = f"future_{model_run}", store.new_attempt()
+    run_id = f"future_{model_run}"
+    attempt = store.new_attempt(run_id)
     identity = [f"{literal(run_id)} AS run_id", named_by, "channel"]
     forecasts = horizons.selectExpr("*", "explode(sequence(1, size(preds))) AS step").selectExpr(
         *identity,

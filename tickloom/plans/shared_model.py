@@ -34,7 +34,8 @@ def train_with_early_stopping(
 
     The run holds the `checkpoints`, the `history`, and the best checkpoint, read back, as its final `weights`.
     """
-    run_id, attempt = f"shared_{task.name}", RunStore.at(spark, runs).new_attempt()
+    run_id = f"shared_{task.name}"
+    attempt = RunStore.at(spark, runs).new_attempt(run_id)
     model = SharedLinear(task.seq_len, task.pred_len)
 
     def save_checkpoint(epoch: int, weights: np.ndarray) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickloom.functions.text import literal, literal_list
+from tickloom.operators.columns import with_formulas
 from tickloom.workspace import escaped, matching_paths, move, new_folder
 
 # A readable name that is safe in a path, and a digest that keeps apart the ids that it would mix up.
@@ -36,8 +37,9 @@ class RunStore:
         """The store in `folder`, or a new one in the shared folder."""
         return cls(spark, folder or new_folder(spark, "runs"))
 
-    def new_attempt(self) -> "Attempt":
-        return Attempt(self, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    def new_attempt(self, only_run: str | None = None) -> "Attempt":
+        """Start to write runs. If there is just one, naming it spares sorting all that is saved by run."""
+        return Attempt(self, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", only_run)
 
     def load(self, part: str, schema: T.StructType | str, run_id: str | None = None) -> DataFrame:
         """A part of the latest finished attempt of every run, or of one."""
@@ -57,15 +59,20 @@ class RunStore:
 
 @dataclass(frozen=True)
 class Attempt:
-    """One writing of any number of runs."""
+    """One writing of any number of runs, or of the `only_run`."""
 
     store: RunStore
     name: str
+    only_run: str | None = None
 
     def save(self, part: str, rows: DataFrame) -> DataFrame:
         """Write rows to the folders of their `run_id`, all runs in one job, and return them as stored."""
-        placed = rows.selectExpr("*", f"{_RUN_FOLDER} AS run", f"'{self.name}' AS attempt", f"{literal(part)} AS part")
-        placed.write.mode("append").partitionBy("run", "attempt", "part").parquet(self.store.folder)
+        if self.only_run is None:
+            levels = {"run": _RUN_FOLDER, "attempt": literal(self.name), "part": literal(part)}
+            with_formulas(rows, levels).write.mode("append").partitionBy(*levels).parquet(self.store.folder)
+        else:
+            run = f"{self.store.folder}/run={_run_folder(self.only_run)}"
+            rows.write.mode("append").parquet(f"{run}/attempt={self.name}/part={part}")
         return self.load(part, rows.schema)
 
     def load(self, part: str, schema: T.StructType | str) -> DataFrame:
