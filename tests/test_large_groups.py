@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, session_settings, tuples
-from tickloom.operators.joins import MAX_GROUP_SETTING, join_histories, join_per_key, large_groups, rows_not_in
+from tickloom.operators.joins import (
+    MAX_GROUP_SETTING,
+    join_histories,
+    join_per_key,
+    join_summary,
+    large_groups,
+    rows_not_in,
+)
 from tickloom.operators.ordering import number_rows, sort_order, with_average_ranks, with_position
 from tickloom.operators.relational import first_distinct_rows
 
@@ -94,6 +101,14 @@ def test_salted_join(spark, skewed, how):
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_summary_tells_its_large_keys_without_another_count(skewed, monkeypatch):
+    monkeypatch.delattr("tickloom.operators.joins.large_groups")
+    summary = skewed.groupBy("key").agg(F.count("*").alias("_rows"), F.min("id").alias("first_id"))
+    joined = join_summary(skewed, summary, ["key"], spread_by=["id"])
+    assert tuples(joined) == tuples(skewed.selectExpr("*", "min(id) OVER (PARTITION BY key) AS first_id"))
+    assert largest_task_share(joined) < 0.2
+
+
 def test_an_often_repeated_row_is_split_when_looking_for_new_rows(spark, skewed):
     missing = rows_not_in(skewed.selectExpr("string(key) AS key"), spark.range(7, 8).toDF("key"))
     assert tuples(missing) == tuples(skewed.select("key").where("key IS DISTINCT FROM 7"))

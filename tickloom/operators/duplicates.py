@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.text import name_list, quoted
 from tickloom.operators.columns import aggregates
-from tickloom.operators.joins import join_per_key
+from tickloom.operators.joins import join_summary
 
 # 2^16 registers give a standard error of 0.4% from at most 64 KB per group.
 SKETCH_BITS = 16
@@ -29,9 +29,11 @@ def audit_keys(df: DataFrame, keys: Sequence[str], probe: str) -> DataFrame:
 
 def rows_of_duplicated_keys(df: DataFrame, keys: Sequence[str], load: str, probe: str) -> DataFrame:
     """Every row, from any load, of the keys that a single load stored with more than one `probe` value."""
-    probed = _with_whole_key(df, [*keys, probe]).groupBy(*map(quoted, [load, *keys]))
-    duplicated = probed.agg(*aggregates({"_rows": "count(*)"})).where("_rows > 1").select(*map(quoted, keys))
-    return join_per_key(_with_whole_key(df, keys), duplicated.distinct(), keys, "left_semi", [load, probe])
+    rows = _with_whole_key(df, keys)
+    counts = {"_rows": "count(*)", "_probed": f"count({quoted(probe)})"}
+    per_load = rows.groupBy(*map(quoted, [load, *keys])).agg(*aggregates(counts))
+    per_key = per_load.groupBy(*map(quoted, keys)).agg(*aggregates({"_rows": "sum(_rows)", "_probed": "max(_probed)"}))
+    return join_summary(rows, per_key.where("_probed > 1").drop("_probed"), keys, "left_semi", [load, probe])
 
 
 def count_copies(df: DataFrame, ignored: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import quoted
 from tickloom.operators.columns import with_formulas
 from tickloom.session import fits_broadcast, on_all_cores, shuffle_partitions
+from tickloom.workspace import materialize
 
 # Splitting a group smaller than this costs more than it saves.
 MIN_LARGE_GROUP_SETTING = "spark.tickloom.minLargeGroupRows"
@@ -56,12 +57,16 @@ def large_groups(df: DataFrame, keys: Sequence[str], min_rows: int | None = None
     Only the largest are returned: `MAX_LARGE_GROUPS`, or as many as there are shuffle partitions, which covers all
     above a task's share. So the result is safe to broadcast. None if there are none.
     """
-    spark = df.sparkSession
+    return _largest(df.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _rows")), keys, min_rows)
+
+
+def _largest(counted: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> DataFrame | None:
+    spark = counted.sparkSession
     tasks = shuffle_partitions(spark)
     if min_rows is None:
         min_rows = int(spark.conf.get(MIN_LARGE_GROUP_SETTING, str(MIN_LARGE_GROUP_ROWS)))
     seen = Observation()
-    sizes = df.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _rows")).observe(seen, F.expr("sum(_rows) AS total"))
+    sizes = counted.select(*map(quoted, keys), "_rows").observe(seen, F.expr("sum(_rows) AS total"))
     by_size = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows"))
     largest = by_size.limit(max(tasks, MAX_LARGE_GROUPS)).toArrow()
     if largest.num_rows == 0:
@@ -107,7 +112,26 @@ def join_per_key(
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    large = large_groups(rows, keys, min_rows)
+    return _join_salted(rows, lookup, keys, how, spread_by, large_groups(rows, keys, min_rows))
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `join_per_key`, for an aggregate of these very rows that has one row per key and counts them as `_rows`.
+
+    The summary is stored, so its real size decides on a broadcast, and it tells the large keys without another pass.
+    """
+    stored = materialize(summary)
+    lookup = stored.drop("_rows")
+    if fits_broadcast(stored):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return _join_salted(rows, lookup, keys, how, spread_by, _largest(stored, keys))
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], large: DataFrame | None
+) -> DataFrame:
     if large is None:
         return join_null_safe(rows, lookup, keys, how)
     # Even identical rows get another salt in each input partition, and a task that is run again gives the same salts.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.text import name_list, quoted
 from tickloom.operators.columns import aggregates, with_formulas
-from tickloom.operators.joins import join_per_key
+from tickloom.operators.joins import join_summary
 
 IS_SCORED = "pred IS NOT NULL AND actual IS NOT NULL"
 ERROR_MEANS = {"mae": "avg(abs(error))", "mse": "avg(error * error)", "rmse": "sqrt(avg(error * error))"}
@@ -50,9 +50,9 @@ def step_correlation(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_channel = [*keys, "channel"]
     scored = points.where(IS_SCORED)
     varies = "min(actual) < max(actual) AND min(pred) < max(pred)"
-    means = {"actual_mean": f"if({varies}, avg(actual), NULL)", "pred_mean": "avg(pred)"}
+    means = {"actual_mean": f"if({varies}, avg(actual), NULL)", "pred_mean": "avg(pred)", "_rows": "count(*)"}
     centres = scored.groupBy(*per_channel).agg(*aggregates(means))
-    centred = join_per_key(scored, centres, per_channel, spread_by=["origin"]).selectExpr(
+    centred = join_summary(scored, centres, per_channel, spread_by=["origin"]).selectExpr(
         *per_channel, "actual - actual_mean AS a", "pred - pred_mean AS b"
     )
     scores = {
