@@ -98,13 +98,17 @@ def test_states_are_rebuilt_if_absent_and_carried_from_run_to_run(spark, databas
     assert_same_rows(table.current().drop("version_ts"), expected.drop("version_ts"))
 
 
-def test_an_ordinary_day_reads_only_the_lookback_and_no_stored_features(spark, database, market):
+def test_an_ordinary_day_reads_only_the_lookback_and_no_stored_features(spark, database, market, monkeypatch):
     steady = replace(market, listings=market.listings.where("symbol IN ('STEADY', 'HALTED')"))
     states = materialize(symbol_states(until(steady, CUT).panel(), SETTINGS))
     stored = create_feature_table(spark, f"{database}.features", SETTINGS).rows()
     increment = Increment(steady, stored, states, DAYS[CUT + 1], DAYS[CUT - 719], SETTINGS)
+    steps = []
+    monkeypatch.setattr("tickloom.plans.refresh.materialize", lambda rows: steps.append(rows) or materialize(rows))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
-        plan = "".join(map(plan_of, (increment.restated_symbols(), increment.rows(STAMPS[1]), increment.next_states())))
+        results = plan_of(increment.rows(STAMPS[1])) + plan_of(increment.next_states())
+        plan = results + "".join(map(plan_of, (increment.restated_symbols(), *steps)))
+    assert "prices.parquet" in plan and not re.search(r"(listings|prices)\.parquet", results)
     scans = re.findall(r"FileScan .*/(?:listings|prices)\.parquet.*", plan)
     assert scans and all(f"GreaterThanOrEqual(trade_date,{DAYS[CUT - 719]})" in scan for scan in scans)
     assert database not in plan
@@ -127,20 +131,23 @@ def test_a_database_is_asked_for_dates_but_does_not_compare_texts(spark, options
 
 
 def test_the_daily_job_reads_a_database_and_survives_a_value_that_is_too_large(spark, database, monkeypatch, caplog):
-    source, days = session_database(spark), DAYS[:5]
+    source, days = session_database(spark), DAYS[:6]
     rows = {
         "listings": [listing(day, symbol) for day in days for symbol in ("BIG", "SMALL")],
         "prices": [bar(day, symbol, 10.0, traded_value=value) for day in days for symbol, value in TRADED.items()],
         "market_index": [{"version_ts": STAMPS[0], "trade_date": day, "index_name": "코스피"} for day in days],
     }
-    for name, table_rows in rows.items():
-        typed = frame(spark, table_rows, SCHEMAS[name])
-        texts = ", ".join(f"{column} VARCHAR(40)" for column, kind in typed.dtypes if kind == "string")
-        replace(source, options={"createTableColumnTypes": texts}).append(typed.fillna(""), name)
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    cli.main(["daily", "--data", source.url, "--table", f"{database}.features"])
-    last_day = open_table(spark, f"{database}.features").current(since=days[-1])
-    assert tuples(last_day.select("symbol", "close_ma_5", "value_sum_5")) == [("ABIG", 10, None), ("ASMALL", 10, 500)]
+    for delivered in (days[:5], days[5:]):
+        for name, table_rows in rows.items():
+            typed = frame(spark, table_rows, SCHEMAS[name]).where(F.col("trade_date").isin(delivered))
+            texts = ", ".join(f"{column} VARCHAR(40)" for column, kind in typed.dtypes if kind == "string")
+            replace(source, options={"createTableColumnTypes": texts}).append(typed.fillna(""), name)
+        cli.main(["daily", "--data", source.url, "--table", f"{database}.features"])
+        table = open_table(spark, f"{database}.features")
+        last_day = table.current(since=delivered[-1]).select("symbol", "close_ma_5", "value_sum_5")
+        assert tuples(last_day) == [("ABIG", 10, None), ("ASMALL", 10, 500)]
+    assert table.rows().count() == len(days) * len(TRADED)
     assert "1 values of value_sum_5 were too large" in caplog.text and "ABIG" in caplog.text
 
 
