@@ -53,7 +53,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """
     target = qualified(spark, folder)
     parent, _, name = target.rpartition("/")
-    if matching_paths(spark, target, "*") and not matching_paths(spark, target, _PUBLISHED_MARK):
+    if matching_paths(spark, target, "*") and not is_published(spark, target):
         raise FileExistsError(f"{folder} holds files that are not an earlier output.")
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     yield staging
@@ -64,6 +64,11 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     move(spark, staging, target)
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is a finished output of `publishing`."""
+    return bool(matching_paths(spark, folder, _PUBLISHED_MARK))
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, into a scratch table that survives lost executors and goes when the application ends."""
     folder = new_folder(df.sparkSession, "scratch")
