@@ -13,26 +13,19 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import quoted
 from tickloom.llm import bpe, decontamination, quality, simhash, substrings
-from tickloom.llm.inputs import BPE_FILE, read_table, tokenizer_file
+from tickloom.llm.inputs import BPE_FILE, read_table, tokenizer_file, use_small_batches
 from tickloom.llm.reports import training_labels
 from tickloom.workspace import materialize
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "12m"
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Have Spark hand texts to Python in small batches, unless the session has chosen their size.
-
-    The joins of one stage fill an executor's heap, and at Spark's 64 MB the buffers and Python workers of the next take
-    a gigabyte beside it. A stage's rows are computed after it has returned, so the setting stays on the session.
-    """
+    """Bound the memory of a stage by `use_small_batches`, also where it is called by itself."""
 
     @wraps(stage)
     def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+        use_small_batches(spark)
         return stage(spark, docs, sf_dir)
 
     return bounded

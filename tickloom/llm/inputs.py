@@ -14,6 +14,8 @@ from tickloom.sources.inputs import input_path
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "12m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen their size.
+
+    Joins fill an executor's heap, and at Spark's 64 MB the buffers and Python workers take a gigabyte beside it. A
+    job's rows are computed after it has returned them, so the setting stays on the session.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in the given folder, or else in the one that the environment variable `TOKENIZER_DIR` names."""
     if not (folder := folder or os.environ.get(TOKENIZER_VARIABLE)):

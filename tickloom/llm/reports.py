@@ -19,7 +19,7 @@ from tickloom.llm import (
     unigram,
 )
 from tickloom.llm.frames import bytes_of
-from tickloom.llm.inputs import BPE_FILE, PIECES_FILE, read_table, tokenizer_file
+from tickloom.llm.inputs import BPE_FILE, PIECES_FILE, read_table, tokenizer_file, use_small_batches
 from tickloom.workspace import new_folder
 
 END_OF_TEXT = "<|endoftext|>"
@@ -60,6 +60,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 20-word passages that came before, and a digest of the words it keeps."""
+    use_small_batches(spark)
     cut = substrings.remove_repeats(_texts(spark, data_dir), keep_spacing=False)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(bytes_of("text"), 256).alias("kept_sha256"))
 
