@@ -3,9 +3,12 @@
 Every stage takes all that the one before kept. Its result is written as Parquet to the shared folder and read again,
 so no stage is computed twice when executors are lost. All stages but the last return the columns of the documents,
 whatever further ones these have. Texts of any length are processed whole, and an empty table stays empty.
+
+From the command line: `python corpus_pipeline.py --data <folder> --output <folder>`.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import quoted
 from tickloom.llm import bpe, decontamination, quality, simhash, substrings
-from tickloom.llm.inputs import BPE_FILE, read_table, tokenizer_file, use_small_batches
+from tickloom.llm.inputs import BPE_FILE, files_digest, read_documents, read_table, tokenizer_file, use_small_batches
 from tickloom.llm.reports import training_labels
-from tickloom.workspace import materialize
+from tickloom.session import build_session
+from tickloom.workspace import escaped, is_published, materialize, write_and_read
+
+INPUTS = ("documents", "labels", "benchmark")
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -95,7 +101,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder that also holds `labels` and `benchmark`."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's result in `<output>/inputs-<digest>/<stage>`. Returns these folders by stage.
+
+    Finished stages are not computed again, so a job that stopped goes on where it was. The digest stands for the input
+    files: once one of them changes, all stages start afresh. After changing a stage, name another `output`.
+    """
+    results = f"{output}/inputs-{files_digest(spark, sf_dir, INPUTS)}"
+    folders, docs = {name: f"{results}/{name}" for name, _ in STAGES}, read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if not is_published(spark, folders[name]):
+            write_and_read(stage(spark, docs, sf_dir), folders[name])
+        docs = spark.read.parquet(escaped(folders[name]))
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, de-duplicate and encode a text corpus on Spark.")
+    parser.add_argument("--data", required=True, help=f"folder of the tables {', '.join(INPUTS)}")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; finished ones are reused")
+    parser.add_argument("--master", help="Spark master, if spark-submit names none")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    for name, folder in store_stages(spark, options.data, options.output).items():
+        print(f"{name}: {spark.read.parquet(escaped(folder)).count():,} documents in {folder}")
+
+
+if __name__ == "__main__":
+    main()

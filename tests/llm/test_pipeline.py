@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline acts on all that the stage before kept."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -10,6 +11,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, collected, in_any_order, stored_rows, with_clashing_columns
 from tests.test_lost_executors import losing_shuffle_output
 from tickloom.llm import reports
+from tickloom.sources.inputs import input_path
+from tickloom.workspace import escaped
 
 
 def test_the_result_is_that_of_the_definitions_in_turn_even_if_shuffle_output_is_lost(spark, tiny_dir):
@@ -63,3 +66,30 @@ def test_the_length_of_a_cut_text_is_brought_up_to_date(spark, tiny_dir, odd_doc
     docs = odd_docs.where("doc_id IN (-5, 4)").select("doc_id", "text", F.lit(600).cast("bigint").alias("n_chars"))
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, tiny_dir)
     assert sorted(collected(cut)) == [(-5, "again", 5), (4, "One", 600)]
+
+
+def test_a_stopped_job_goes_on_after_its_finished_stages_unless_an_input_changed(
+    spark, tiny_dir, sample_dir, tmp_path, monkeypatch
+):
+    started = []
+
+    def without_multiples_of(number):
+        def stage(spark, docs, sf_dir):
+            started.append(number)
+            return docs.where("raise_error('stopped') IS NULL" if started == [2, 3] else f"doc_id % {number} != 0")
+
+        return f"without_{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(without_multiples_of, (2, 3))))
+    for table in corpus_pipeline.INPUTS:
+        shutil.copyfile(input_path(tiny_dir, table), input_path(tmp_path, table))
+    job = spark, str(tmp_path), f"{tmp_path}/out[1]"
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.store_stages(*job)
+    folders = corpus_pipeline.store_stages(*job)
+    assert corpus_pipeline.store_stages(*job) == folders and started == [2, 3, 3]
+    expected = [row for row in stored_rows(tiny_dir, "documents", "doc_id") if row[0] % 2 and row[0] % 3]
+    assert sorted(collected(spark.read.parquet(escaped(folders["without_3"])), "doc_id")) == sorted(expected)
+
+    shutil.copyfile(input_path(sample_dir, "labels"), input_path(tmp_path, "labels"))
+    assert corpus_pipeline.store_stages(*job) != folders and started == [2, 3, 3, 2, 3]

@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import SCHEMAS
-from tests.support import arrow_table, assert_same_rows
-from tickloom.llm import reports, reports_sql
+from tests.llm.corpus import SCHEMAS, collected, stored_rows
+from tests.support import arrow_table, assert_same_rows, plan_of
+from tickloom.llm import inputs, reports, reports_sql
 from tickloom.llm.cli import REPORTS, main
 from tickloom.sources.inputs import input_path
 
@@ -46,3 +46,12 @@ def test_the_command_line_writes_a_report(spark, tiny_dir, tmp_path, monkeypatch
     monkeypatch.setattr("tickloom.llm.cli.build_session", lambda master: spark)
     main(["unigram_token_counts", "--data", tiny_dir, "--output", f"{tmp_path}/counts"])
     assert pq.read_table(f"{tmp_path}/counts").column_names == ["doc_id", "n_tokens"]
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.1"
+    ids, tasks = zip(*collected(inputs.read_documents(spark, folder).selectExpr("doc_id", "spark_partition_id()")))
+    assert sorted(zip(ids)) == sorted(stored_rows(folder, "documents", "doc_id"))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(inputs, "_SMALLEST_SPLIT_BYTES", 1000)
+    assert "Exchange" not in plan_of(inputs.read_documents(spark, folder))

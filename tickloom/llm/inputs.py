@@ -5,10 +5,12 @@ The tables and the columns that they need are `documents` (doc_id, text), `label
 """
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import estimated_bytes
 from tickloom.sources.inputs import input_path
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
@@ -17,12 +19,31 @@ PIECES_FILE = "piece_bpe_32k.model"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "12m"
 
+# By default Spark cuts no file into smaller pieces than this, though a quarter of it is a task's worth of text.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_TASK_BYTES = _SMALLEST_SPLIT_BYTES // 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table with all the columns and types that it is stored with."""
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents`. A table that is too small for Spark to give every core a piece is dealt out by id."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = estimated_bytes(docs)
+    tasks = min(size // _TASK_BYTES, cores)
+    return docs.repartition(tasks, "doc_id") if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else docs
+
+
+def files_digest(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """A name for the present state of some tables, from the paths, sizes and times of their files. None is read."""
+    paths = [input_path(data_dir, table) for table in tables]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("format_string('%016x', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark hand texts to Python in small batches, unless the session has chosen their size.
 

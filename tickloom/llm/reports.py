@@ -19,7 +19,7 @@ from tickloom.llm import (
     unigram,
 )
 from tickloom.llm.frames import bytes_of
-from tickloom.llm.inputs import BPE_FILE, PIECES_FILE, read_table, tokenizer_file, use_small_batches
+from tickloom.llm.inputs import BPE_FILE, PIECES_FILE, read_documents, read_table, tokenizer_file, use_small_batches
 from tickloom.workspace import new_folder
 
 END_OF_TEXT = "<|endoftext|>"
@@ -119,4 +119,4 @@ def _held_out() -> Column:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
