@@ -4,12 +4,17 @@ They see a block as a matrix of scaled rows with the target in the last column,
 window starts. The per-series ones are fitted from moments that add up over blocks, so no task needs a whole series.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import isqrt
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+CASES_AT_ONCE = 512
+STEPS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class _Windowed:
@@ -22,6 +27,12 @@ class _Windowed:
     def targets(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return _stretches(rows[:, -1], starts + self.seq_len, self.pred_len)
 
+    def target_squares(self, rows: np.ndarray, starts: np.ndarray) -> float:
+        """The sum of the squared `targets`, from how many horizons each row is in."""
+        places = np.arange(len(rows)) - self.seq_len
+        uses = np.searchsorted(starts, places, "right") - np.searchsorted(starts, places - self.pred_len, "right")
+        return uses[uses > 0] @ rows[uses > 0, -1] ** 2
+
 
 class LagRidge(_Windowed):
     """Ridge regression on the target's lags and on the other columns at the origin, with a free intercept.
@@ -47,6 +58,11 @@ class LagRidge(_Windowed):
     def weights(self, parameters: np.ndarray) -> np.ndarray:
         return parameters.reshape(self.pred_len, -1).T
 
+    def errors(self, parameters: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Prediction minus target for every case and step, some cases at a time."""
+        for some in in_batches(starts):
+            yield self.features(rows, some) @ self.weights(parameters) - self.targets(rows, some)
+
 
 class StationaryRidge(_Windowed):
     """Ridge regression on the target's lags, with normal equations built from its autocovariances.
@@ -68,18 +84,41 @@ class StationaryRidge(_Windowed):
         return np.concatenate(([moments[0] + penalty], moments[1:]))
 
     def weights(self, parameters: np.ndarray) -> np.ndarray:
-        """Solve for the first step only. The equations of each later step are those of the one before, shifted."""
-        lags = self.seq_len
-        mirrored = np.concatenate((parameters[lags - 1 : 0 : -1], parameters[:lags]))
-        covariances = sliding_window_view(mirrored, lags)[::-1]
-        wanted = np.column_stack([parameters[lags:0:-1], np.arange(lags) == 0])
-        first_step, oldest_lag_only = np.linalg.solve(covariances, wanted).T.copy()
-        steps = [first_step]
-        for oldest_covariance in parameters[lags + 1 :]:
-            shifted = steps[-1][-1] * first_step
-            shifted[1:] += steps[-1][:-1]
-            steps.append(shifted + (oldest_covariance - covariances[0] @ shifted) * oldest_lag_only)
-        return np.array(steps).T
+        filters, multiples = self._recursion(parameters)
+        steps = multiples @ filters[:, :-1]
+        for before, step in zip(steps[:, :-1], steps[1:, 1:]):
+            step += before
+        return steps.T
+
+    def errors(self, parameters: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Prediction minus target for every step and case, some steps at a time, at a cost that ignores `seq_len`.
+
+        A step's weights are those of the step before, shifted, plus multiples of two fixed filters. So its error is
+        the next case's error of the step before, plus the same multiples of what the filters give for this case.
+        Each result is overwritten by the next.
+        """
+        filters, multiples = self._recursion(parameters)
+        values = rows[starts[0] : starts[-1] + self.seq_len + self.pred_len, -1]
+        values = np.concatenate((np.where(np.isfinite(values), values, 0), np.zeros(2 * STEPS_AT_ONCE)))
+        filtered = np.array([np.correlate(values, taps) for taps in filters])
+        following = np.vstack([filtered[:, ahead : ahead - STEPS_AT_ONCE] for ahead in range(STEPS_AT_ONCE)])
+        earlier = np.arange(self.pred_len)[:, None] - np.arange(STEPS_AT_ONCE)
+        mixes = np.vstack([multiples, np.zeros((STEPS_AT_ONCE, 2))])[earlier].reshape(self.pred_len, -1)
+
+        gapless = np.split(starts - starts[0], np.flatnonzero(np.diff(starts) > 1) + 1)
+        stretches = [slice(cases[0], cases[-1] + 1) for cases in gapless]
+        by_target = np.zeros((STEPS_AT_ONCE, starts[-1] - starts[0] + self.pred_len))
+        scratch = np.empty(by_target.size)
+        for step in range(0, self.pred_len, STEPS_AT_ONCE):
+            errors = by_target[: self.pred_len - step, step:]
+            added, wanted = (np.ndarray((len(errors), size), buffer=scratch) for size in (errors.shape[1], len(starts)))
+            errors += np.matmul(mixes[step : step + STEPS_AT_ONCE], following[:, : errors.shape[1]], out=added)
+            yield np.concatenate([errors[:, stretch] for stretch in stretches], axis=1, out=wanted)
+
+    def _recursion(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two filters over the lags and the next row, and the multiples of them that each step adds."""
+        filters = _levinson(parameters[: self.seq_len + 1].tobytes())
+        return filters, np.column_stack([np.correlate(parameters, filters[1]), -np.correlate(parameters, filters[0])])
 
 
 FAMILIES = {"ridge": LagRidge, "stationary": StationaryRidge}
@@ -123,6 +162,29 @@ class SharedLinear(_Windowed):
         return np.vstack([weights.reshape(-1, self.pred_len), -np.eye(self.pred_len)])
 
 
+def in_batches(starts: np.ndarray) -> list[np.ndarray]:
+    """Cases some hundreds at a time, so that their windows stay small."""
+    return [starts[first : first + CASES_AT_ONCE] for first in range(0, len(starts), CASES_AT_ONCE)]
+
+
+@lru_cache(maxsize=256)
+def _levinson(packed_covariances: bytes) -> np.ndarray:
+    """Two filters, oldest lag first: the one-step error, and the first column of the lags' inverse covariance matrix.
+
+    They do not depend on the horizon, so models that differ only in that share them.
+    """
+    covariances = np.frombuffer(packed_covariances)
+    lags = len(covariances) - 1
+    whitening, variance, backwards = np.eye(1, lags + 1)[0], covariances[0], covariances[::-1].copy()
+    for order in range(1, lags + 1):
+        if order == lags:
+            first_column = whitening[:lags] / variance
+        reflection = whitening[:order].dot(backwards[lags - order : lags]) / variance
+        whitening[1 : order + 1] -= reflection * whitening[order - 1 :: -1]
+        variance *= 1 - reflection * reflection
+    return np.array([-whitening[::-1], np.append(first_column, 0)])
+
+
 def _stretches(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """The `length` values from each of the ascending starts. Starts without gaps can be copied much faster."""
     every = sliding_window_view(np.ascontiguousarray(values), length)

@@ -12,12 +12,11 @@ from math import isqrt
 from operator import itemgetter
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import literal, name_list, quoted
-from tickloom.models.linear import FAMILIES, LagRidge, StationaryRidge
+from tickloom.models.linear import FAMILIES, LagRidge, StationaryRidge, in_batches
 from tickloom.operators.blocks import Record, case_starts, map_records, pack_blocks, scaled_rows
 from tickloom.operators.columns import aggregates, with_formulas
 from tickloom.operators.joins import join_per_key
@@ -38,7 +37,6 @@ NO_MARKS = "array()"
 
 # With more tasks than this, a long series' moments are added up in two steps.
 MAX_MOMENTS_PER_SUM = 256
-CASES_AT_ONCE = 512
 MIN_BLOCK_ROWS = 4096
 
 
@@ -127,12 +125,8 @@ def split_errors(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     """Per model that has `cases` in a split: its `points`, `baseline_mse`, `mae` and `mse`, in scaled units."""
 
     def measure(pairs: Iterator[Record]) -> Iterator[Record]:
-        for pair in _with_weights(pairs):
-            cases, sums = 0, np.zeros(3)
-            for starts, preds, actuals in _forecasts(pair, split):
-                errors = preds - actuals
-                cases += len(starts)
-                sums += np.vdot(actuals, actuals), np.vdot(errors, errors), np.abs(errors, out=errors).sum()
+        for pair in pairs:
+            cases, sums = _error_sums(pair, split)
             if cases:
                 yield pair | {"cases": cases, "points": cases * pair["pred_len"], "sums": sums}
 
@@ -172,14 +166,15 @@ def predict_split(
         for pair in _with_weights(pairs):
             mean, deviation = (pair["means"][-1], pair["deviations"][-1]) if original_units else (0.0, 1.0)
             rows = pair["values"].reshape(-1, len(pair["means"])) if original_units else scaled_rows(pair)
-            for starts, preds, _ in _forecasts(pair, split):
+            for starts, preds in _forecasts(pair, split):
                 from_origin = starts[:, None] + pair["seq_len"] - 1 + np.arange(pair["pred_len"] + 1)
                 times, seen = pair["times"][from_origin], rows[from_origin, -1]
                 values = {"preds": preds * deviation + mean, "actuals": seen[:, 1:], "last_input": seen[:, 0]}
                 yield pair | values | {"origin": times[:, 0], "times": times[:, 1:], "train_mean": mean}
 
     optional = ", times array<timestamp_ntz>" * with_times + ", train_mean double" * original_units
-    return map_records(_paired(blocks, models, split), predict, f"{HORIZON_COLUMNS}, last_input double{optional}")
+    by_model = _paired(blocks, models, split).sortWithinPartitions(*_CANDIDATE_KEY)
+    return map_records(by_model, predict, f"{HORIZON_COLUMNS}, last_input double{optional}")
 
 
 def predict_ahead(tails: DataFrame, models: DataFrame, carried: str) -> DataFrame:
@@ -240,13 +235,13 @@ def _gathered(moments: DataFrame) -> DataFrame:
 def _paired(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     """The blocks that reach into a split, each with its channel's models, whose scaling replaces the block's own."""
     place = SPLITS.index(split)
-    block_end = "first_row + size(`values`) div size(means)"
-    reaching = blocks.where(f"first_row < {split}_end AND {block_end} > {f'{SPLITS[place - 1]}_end' if place else 0}")
+    own_start = f"{SPLITS[place - 1]}_end" if place else "0"
+    reaching = blocks.where(f"first_row < {split}_end AND first_row + size(`values`) div size(means) > {own_start}")
     spread = reaching.drop("means", "deviations").repartition(
         shuffle_partitions(blocks.sparkSession), *CHANNEL_KEY, "first_row"
     )
     pairs = join_per_key(spread, models, CHANNEL_KEY, "inner", spread_by=["first_row"], min_rows=1)
-    return pairs.sortWithinPartitions(*_CANDIDATE_KEY)
+    return pairs.where(f"{split}_end - {own_start} >= pred_len")
 
 
 def _with_weights(pairs: Iterable[Record]) -> Iterator[Record]:
@@ -257,10 +252,25 @@ def _with_weights(pairs: Iterable[Record]) -> Iterator[Record]:
         yield from (pair | solved for pair in chain([first], same_model))
 
 
-def _forecasts(pair: Record, split: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The starts, scaled predictions and scaled actuals of a block's cases, some hundreds at a time."""
-    forecaster, rows = _forecaster(pair), scaled_rows(pair)
-    starts = case_starts(pair, ~np.isnan(rows[:, -1]), split, forecaster.seq_len, forecaster.pred_len)
-    if len(starts):
-        for some in np.split(starts, range(CASES_AT_ONCE, len(starts), CASES_AT_ONCE)):
-            yield some, forecaster.features(rows, some) @ pair["weights"], forecaster.targets(rows, some)
+def _forecasts(pair: Record, split: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and scaled predictions of a block's cases, some hundreds at a time."""
+    rows, starts = _cases(pair, split)
+    for some in in_batches(starts):
+        yield some, _forecaster(pair).features(rows, some) @ pair["weights"]
+
+
+def _error_sums(pair: Record, split: str) -> tuple[int, np.ndarray]:
+    """The number of a block's cases, and their sums of squared actuals, squared errors and absolute errors."""
+    forecaster, (rows, starts) = _forecaster(pair), _cases(pair, split)
+    if len(starts) == 0:
+        return 0, np.zeros(3)
+    squared = absolute = 0.0
+    for errors in forecaster.errors(pair["parameters"], rows, starts):
+        squared += np.vdot(errors, errors)
+        absolute += np.abs(errors, out=errors).sum()
+    return len(starts), np.array([forecaster.target_squares(rows, starts), squared, absolute])
+
+
+def _cases(pair: Record, split: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = scaled_rows(pair)
+    return rows, case_starts(pair, ~np.isnan(rows[:, -1]), split, pair["seq_len"], pair["pred_len"])
