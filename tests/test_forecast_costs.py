@@ -1,10 +1,14 @@
 """What keeps forecasting cheap on long series and on many: its time, its memory and the bytes that it moves."""
 
+import weakref
+
 import numpy as np
 import pytest
 from pytest import approx
 
+from tests.support import session_settings
 from tickloom.models.linear import StationaryRidge
+from tickloom.operators.blocks import map_records
 
 
 @pytest.mark.parametrize("seq_len, pred_len", [(1, 1), (5, 3), (3, 17), (48, 24), (336, 720), (720, 25)])
@@ -25,3 +29,17 @@ def test_errors_of_all_steps_need_neither_the_windows_nor_a_dense_solve(monkeypa
     np.testing.assert_allclose(model.weights(parameters), weights, atol=1e-10)
     np.testing.assert_allclose(errors, expected, atol=1e-10)
     assert model.target_squares(rows, starts) == approx(np.sum(targets**2), rel=1e-12)
+
+
+def test_waiting_results_do_not_keep_their_input_batches(spark):
+    def count_held(blocks):
+        inputs = []
+        for block in blocks:
+            inputs.append(weakref.ref(block["means"].base))
+            yield block | {"held": sum(reference() is not None for reference in inputs)}
+
+    blocks = spark.range(0, 50, 1, 1).selectExpr("array(double(id)) AS means")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        rows = map_records(blocks, count_held, "means array<double>, held int").collect()
+    assert [row.means for row in rows] == [[number] for number in range(50)]
+    assert max(row.held for row in rows) <= 2

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickloom.functions.text import quoted
 from tickloom.operators.columns import aggregates, aliased
 from tickloom.operators.splits import SPLITS, with_split_ranges
-from tickloom.session import shuffle_partitions
+from tickloom.session import bound_python_batches, shuffle_partitions
 
 Record = dict[str, Any]
 
@@ -78,13 +78,14 @@ def map_records(df: DataFrame, function: Callable[[Iterator[Record]], Iterable[R
     It yields dicts too, which are sent on in large batches. An array with one dimension more than its column gives
     several rows, and the other values are repeated for them. NaN stands for null in both directions.
     """
+    bound_python_batches(df.sparkSession)
     columns = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for record in function(record for batch in batches for record in _records(batch)):
-            pending.append([record[name] for name in columns.names])
+            pending.append([_detached(record[name]) for name in columns.names])
             size += sum(getattr(value, "size", 1) for value in pending[-1])
             if size >= VALUES_PER_BATCH:
                 yield _batch(pending, arrow_schema)
@@ -123,6 +124,11 @@ def _records(batch: pa.RecordBatch) -> Iterator[Record]:
     return (dict(zip(names, row)) for row in zip(*columns))
 
 
+def _detached(value: Any) -> Any:
+    """A value that can wait for its batch. Even the smallest view would keep all of its input batch in memory."""
+    return value.copy() if isinstance(value, np.ndarray) and value.base is not None else value
+
+
 def _batch(records: list[list], schema: pa.Schema) -> pa.RecordBatch:
     is_list = [pa.types.is_list(field.type) for field in schema]
     counts = [

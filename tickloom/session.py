@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+PYTHON_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+PYTHON_BATCH_BYTES = "12m"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +47,15 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(partitions, key) if partitions <= spark.sparkContext.defaultParallelism else df
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Hand large rows to Python a few megabytes at a time, unless the user has chosen a size.
+
+    Spark reads the setting only when a result is computed, so it stays on the session.
+    """
+    if spark.conf.get(PYTHON_BATCH_SETTING, None) is None:
+        spark.conf.set(PYTHON_BATCH_SETTING, PYTHON_BATCH_BYTES)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which runs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
