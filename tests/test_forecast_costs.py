@@ -3,12 +3,31 @@
 import weakref
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.support import session_settings
+from tests.awkward import waves
+from tests.support import assert_same_rows, session_settings, tuples, write_inputs
 from tickloom.models.linear import StationaryRidge
+from tickloom.operators import forecasting
 from tickloom.operators.blocks import map_records
+from tickloom.plans.experiments import Experiment, experiment_blocks
+from tickloom.plans.series import Mode, Series, Task
+from tickloom.workspace import materialize
+
+TASK = Task(Mode.ALL_TO_TARGET, 12, 6, 6, channels=["load_1", "temperature"])
+
+
+@pytest.fixture(scope="module")
+def blocks(spark, tmp_path_factory):
+    """Series without a validation case, in one block, with only test rows in a second block, and in three blocks."""
+    hours = pd.date_range("2023-01-01", periods=600, freq="h")
+    readings = [row for key, count in enumerate((30, 150, 240, 600)) for row in waves(key, hours[:count])]
+    data_dir = write_inputs(tmp_path_factory.mktemp("series"), series_readings=readings, series_catalog=[])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forecasting, "MIN_BLOCK_ROWS", 200)
+        return experiment_blocks(Series.of_task(spark, data_dir, TASK), [TASK])
 
 
 @pytest.mark.parametrize("seq_len, pred_len", [(1, 1), (5, 3), (3, 17), (48, 24), (336, 720), (720, 25)])
@@ -43,3 +62,13 @@ def test_waiting_results_do_not_keep_their_input_batches(spark):
         rows = map_records(blocks, count_held, "means array<double>, held int").collect()
     assert [row.means for row in rows] == [[number] for number in range(50)]
     assert max(row.held for row in rows) <= 2
+
+
+def test_only_series_of_several_blocks_store_their_candidates(blocks, monkeypatch):
+    fits, stored = [Experiment(TASK).fit], []
+    candidates = materialize(forecasting.fit_candidates(blocks, fits))
+    expected = forecasting.chosen_models(candidates, forecasting.validate(blocks, candidates)).toArrow()
+    monkeypatch.setattr(forecasting, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    assert expected.num_rows == 4
+    assert_same_rows(forecasting.fit_best(blocks, fits), expected)
+    assert [tuples(rows.select("series_id")) for rows in stored] == [[(3,)] * 3]

@@ -20,10 +20,11 @@ from tickloom.models.linear import FAMILIES, LagRidge, StationaryRidge, in_batch
 from tickloom.operators.blocks import Record, case_starts, map_records, pack_blocks, scaled_rows
 from tickloom.operators.columns import aggregates, with_formulas
 from tickloom.operators.joins import join_per_key
-from tickloom.operators.metrics import mark_best
+from tickloom.operators.metrics import best_of, mark_best
 from tickloom.operators.scaling import deviation_of, mean_of
 from tickloom.operators.splits import SPLITS
 from tickloom.session import shuffle_partitions
+from tickloom.workspace import materialize
 
 CHANNEL_KEY = ("series_id", "channel")
 MODEL_KEY = ("run_id", *CHANNEL_KEY)
@@ -153,6 +154,31 @@ def chosen_models(candidates: DataFrame, validated: DataFrame) -> DataFrame:
     return candidates.join(validated.where("chosen"), _CANDIDATE_KEY, "left_semi")
 
 
+def fit_best(blocks: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Of each fit's candidates for a series and channel, the one that `validate` chooses.
+
+    Candidates can be far larger than a short series. If one block holds all train and validation rows, they are
+    compared in the task that fits them, and only the best leaves it.
+    """
+    by_run = {fit.run_id: fit for fit in fits}
+
+    def choose(partition: Iterator[Record]) -> Iterator[Record]:
+        for total in (total for block in partition for total in _block_moments(block, fits) if total["train_cases"]):
+            fit, candidates, errors = by_run[total["run_id"]], {}, {}
+            for penalty in map(float, fit.penalties):
+                parameters = _forecaster(vars(fit)).solve(total["moments"], penalty)
+                candidates[penalty] = vars(fit) | total | {"penalty": penalty, "parameters": parameters}
+                cases, sums = _error_sums(candidates[penalty], "val")
+                errors[penalty] = sums[1] / (cases * fit.pred_len) if cases else np.nan
+            yield candidates[best_of(errors)]
+
+    needed, is_whole = blocks.where("first_row < val_end").drop("times"), F.expr("val_end <= owned")
+    long = needed.where(~is_whole)
+    stored = materialize(fit_candidates(long, fits))
+    short = map_records(needed.where(is_whole), choose, MODEL_COLUMNS)
+    return chosen_models(stored, validate(long, stored)).unionByName(short)
+
+
 def predict_split(
     blocks: DataFrame, models: DataFrame, split: str, original_units: bool = False, with_times: bool = False
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Measuring forecasts, given as points: rows with a `pred` and an `actual`. Points that lack either are skipped."""
 
 from collections.abc import Mapping, Sequence
+from math import isnan
 
 from pyspark.sql import DataFrame
 
@@ -84,6 +85,13 @@ def mark_best(candidates: DataFrame, keys: Sequence[str], error: str, name: str)
     return compared.selectExpr("* EXCEPT (_lowest)", f"{quoted(name)} = {winner} AS chosen")
 
 
+def best_of(errors: Mapping[float, float]) -> float:
+    """The name that `mark_best` chooses among one group's candidates, of which those without an error have NaN."""
+    known = {name: error for name, error in errors.items() if not isnan(error)}
+    tied = [name for name, error in known.items() if error <= min(known.values()) * (1 + TIE_TOLERANCE)]
+    return max(tied or errors)
+
+
 def as_points(horizons: DataFrame) -> DataFrame:
     """One point per `step`, from 1, of rows that hold whole horizons as `preds` and `actuals`."""
     steps = horizons.selectExpr("*", "posexplode(preds) AS (_place, pred)")

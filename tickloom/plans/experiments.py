@@ -12,12 +12,10 @@ from tickloom.operators.forecasting import (
     NO_MARKS,
     Fit,
     channel_blocks,
-    chosen_models,
-    fit_candidates,
+    fit_best,
     model_blocks,
     predict_split,
     split_errors,
-    validate,
 )
 from tickloom.operators.metrics import HEADLINE_METRICS, as_points, error_metrics
 from tickloom.operators.splits import RatioSplit, SplitRule
@@ -75,8 +73,7 @@ def experiment_blocks(series: Series, tasks: Sequence[Task]) -> DataFrame:
 
 def fit_and_choose(blocks: DataFrame, fits: Sequence[Fit], attempt: Attempt) -> DataFrame:
     """Fit every candidate, and save each channel's best one with its scaling statistics."""
-    candidates = materialize(fit_candidates(blocks, fits))
-    return attempt.save("models", chosen_models(candidates, validate(blocks, candidates)))
+    return attempt.save("models", fit_best(blocks, fits))
 
 
 def save_scores(predictions: DataFrame, attempt: Attempt) -> DataFrame:
