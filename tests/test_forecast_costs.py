@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from tests.awkward import waves
-from tests.support import assert_same_rows, session_settings, tuples, write_inputs
+from tests.support import assert_same_rows, plan_of, session_settings, tuples, write_inputs
 from tickloom.models.linear import StationaryRidge
 from tickloom.operators import forecasting
 from tickloom.operators.blocks import map_records
@@ -72,3 +72,12 @@ def test_only_series_of_several_blocks_store_their_candidates(blocks, monkeypatc
     assert expected.num_rows == 4
     assert_same_rows(forecasting.fit_best(blocks, fits), expected)
     assert [tuples(rows.select("series_id")) for rows in stored] == [[(3,)] * 3]
+
+
+def test_blocks_are_shuffled_once_to_meet_models_that_are_too_many_to_broadcast(spark, blocks):
+    models = materialize(forecasting.fit_candidates(blocks, [Experiment(TASK, penalties=[10.0]).fit]))
+    expected = forecasting.predict_split(blocks, models, "test").toArrow()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        predictions = forecasting.predict_split(blocks, models, "test")
+        assert "REPARTITION" not in plan_of(predictions)
+        assert_same_rows(predictions, expected)

@@ -23,7 +23,7 @@ from tickloom.operators.joins import join_per_key
 from tickloom.operators.metrics import best_of, mark_best
 from tickloom.operators.scaling import deviation_of, mean_of
 from tickloom.operators.splits import SPLITS
-from tickloom.session import shuffle_partitions
+from tickloom.session import fits_broadcast, shuffle_partitions
 from tickloom.workspace import materialize
 
 CHANNEL_KEY = ("series_id", "channel")
@@ -263,9 +263,10 @@ def _paired(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     place = SPLITS.index(split)
     own_start = f"{SPLITS[place - 1]}_end" if place else "0"
     reaching = blocks.where(f"first_row < {split}_end AND first_row + size(`values`) div size(means) > {own_start}")
-    spread = reaching.drop("means", "deviations").repartition(
-        shuffle_partitions(blocks.sparkSession), *CHANNEL_KEY, "first_row"
-    )
+    spread = reaching.drop("means", "deviations")
+    # A join that shuffles spreads the blocks by itself.
+    if fits_broadcast(models):
+        spread = spread.repartition(shuffle_partitions(blocks.sparkSession), *CHANNEL_KEY, "first_row")
     pairs = join_per_key(spread, models, CHANNEL_KEY, "inner", spread_by=["first_row"], min_rows=1)
     return pairs.where(f"{split}_end - {own_start} >= pred_len")
 
