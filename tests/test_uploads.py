@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from tests.support import evaluate, frame, tuples, write_inputs
+from tests.support import evaluate, frame, plan_of, tuples, write_inputs
 from tickloom.functions import parsing
 from tickloom.operators.conform import conform, try_conform
 from tickloom.plans.prices import bar_upload_load
 from tickloom.sources.inputs import input_path
-from tickloom.sources.tables import open_table
+from tickloom.sources.tables import create_table, open_table
 from tickloom.workspace import matching_paths
 
 NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
@@ -148,3 +148,24 @@ def test_a_second_batch_joins_the_same_table_and_quarantine(spark, database, tmp
         bar_upload_load(spark, data_dir, f"{database}.bars", f"{tmp_path}/rejects")
     assert tuples(open_table(spark, f"{database}.bars").rows().select("upload_id")) == [(1,), (2,)]
     assert tuples(spark.read.parquet(f"{tmp_path}/rejects").select("upload_id")) == [(-2,), (-1,)]
+
+
+@pytest.mark.parametrize("target", ["decimal(18,3)", "decimal(18,6)", "decimal(9,4)", "decimal(38,0)", "decimal(2,2)"])
+def test_doubles_are_rounded_by_arithmetic_to_the_decimals_that_a_cast_gives(spark, target):
+    random, schema = Random(5), T.StructType.fromDDL(f"x {target}")
+    unit = 10.0 ** -schema["x"].dataType.scale
+    ties = [(random.randrange(10**digits) + 0.5) * unit for digits in range(19) for _ in range(100)]
+    values = [tie * (1 + off * 2.0**-52) for tie in ties for off in (-6, -1, 0, 1, 6)]
+    values += [10 ** random.uniform(-9, 22) for _ in range(5000)] + [0.0, 1e308, float("inf"), float("nan")]
+    rows = frame(spark, [(None,), *((sign * value,) for value in values for sign in (1, -1))], "x double").coalesce(1)
+    typed = try_conform(rows.selectExpr("x", f"try_cast(x AS {target}) AS plain"), schema, carry=["plain"])
+    assert "rint" in plan_of(try_conform(spark.range(1).selectExpr("id / 7 AS x"), schema))
+    assert typed.where("x IS DISTINCT FROM plain").collect() == []
+
+
+def test_a_wide_table_is_described_from_columnar_scans(spark, database):
+    table = create_table(spark, f"{database}.wide", ", ".join(f"c{number} bigint" for number in range(130)))
+    table.append(spark.range(130).selectExpr(*(f"if(id < {number}, id, NULL) AS c{number}" for number in range(130))))
+    described = table.describe()
+    assert "Batched: false" not in plan_of(described)
+    assert tuples(described.select("position", "filled_rows")) == [(number + 1, number) for number in range(130)]
