@@ -17,7 +17,7 @@ from tickloom.plans.market import IS_COMMON_STOCK, Market, look_up_symbols, rest
 from tickloom.plans.prices import REVISION_ORDER, newest_revisions
 from tickloom.sources.inputs import BAR_KEY, read_input
 from tickloom.sources.tables import DEFAULT_GRAIN, AppendOnlyTable, Layout, create_table
-from tickloom.streaming.runner import Inbox, StreamRun, destination
+from tickloom.streaming.runner import Inbox, StreamRun, destination, state_partitions
 from tickloom.workspace import materialized
 
 MEAN_LENGTH = 20
@@ -134,7 +134,8 @@ def total_by_market(listings: DataFrame, bars: DataFrame, table: AppendOnlyTable
         totals = both.groupBy(*table.layout.key).agg(*aggregates(sums))
         run.append(table, totals.where("is_new").drop("is_new"), batch_id)
 
-    return run.start(pairs, add_to_totals)
+    with state_partitions(pairs.sparkSession):
+        return run.start(pairs, add_to_totals)
 
 
 def stream_price_upsert(

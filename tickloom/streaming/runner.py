@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+STATE_PARTITIONS = 48
 THINNING_BYTES = 64 * 2**20
 BATCH_BYTES = 16 * 2**30
 
@@ -79,7 +81,25 @@ class StreamRun:
 
     def publish(self, stream: DataFrame, table: AppendOnlyTable, mode: str) -> StreamingQuery:
         """Append each batch of a stream's output to a table."""
-        return self.start(stream, lambda rows, batch_id: self.append(table, rows, batch_id), mode)
+        with state_partitions(stream.sparkSession):
+            return self.start(stream, lambda rows, batch_id: self.append(table, rows, batch_id), mode)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a stateful job that first starts in the block at most `STATE_PARTITIONS` partitions, or one per core.
+
+    Every task reports the metrics of all partitions' state stores, so what the driver receives grows with the square
+    of their number. The state is on disk, where it needs no more partitions as it grows.
+    """
+    most = max(STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {SHUFFLE_SETTING: str(shuffle_partitions(spark))}):
+        chosen = spark.conf.get(SHUFFLE_SETTING)
+        spark.conf.set(SHUFFLE_SETTING, str(min(int(chosen), most)))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_SETTING, chosen)
 
 
 def destination(spark: SparkSession, table: str | None, checkpoint: str | None) -> tuple[str, StreamRun]:
