@@ -8,12 +8,13 @@ import pytest
 from pytest import approx
 
 from tests.awkward import waves
-from tests.support import assert_same_rows, plan_of, session_settings, tuples, write_inputs
+from tests.support import assert_same_rows, frame, plan_of, session_settings, tuples, write_inputs
 from tickloom.models.linear import StationaryRidge
 from tickloom.operators import forecasting
 from tickloom.operators.blocks import map_records
 from tickloom.plans.experiments import Experiment, experiment_blocks
-from tickloom.plans.series import Mode, Series, Task
+from tickloom.plans.series import Mode, Series, Task, forecast_dataset_build
+from tickloom.sources.samples import null_count, packed, unless_complete
 from tickloom.workspace import materialize
 
 TASK = Task(Mode.ALL_TO_TARGET, 12, 6, 6, channels=["load_1", "temperature"])
@@ -81,3 +82,19 @@ def test_blocks_are_shuffled_once_to_meet_models_that_are_too_many_to_broadcast(
         predictions = forecasting.predict_split(blocks, models, "test")
         assert "REPARTITION" not in plan_of(predictions)
         assert_same_rows(predictions, expected)
+
+
+def test_only_matrices_that_may_hold_a_null_are_kept_for_counting(spark):
+    astride = np.frombuffer(b"\1" * 4 + np.float64("nan").tobytes() + b"\1" * 4).tolist()
+    cells = [[1.0, 2.0], [None, 1.0, None], [-float("nan")], astride, [], [float("inf")]]
+    rows = frame(spark, list(enumerate(cells)), "id int, x array<double>").withColumn("x", packed("x"))
+    kept = rows.selectExpr("id", f"{unless_complete('x')} AS kept", "length(kept) AS bytes")
+    counted = kept.select("id", "bytes", null_count("kept").alias("nulls"))
+    assert tuples(counted) == [(0, 0, 0), (1, 24, 2), (2, 8, 1), (3, 16, 0), (4, 0, 0), (5, 0, 0)]
+
+
+def test_samples_are_cut_down_before_they_go_to_python(spark, tmp_path):
+    readings = waves(1, pd.date_range("2023-01-01", periods=30, freq="h"))
+    data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[(1, None, "h")])
+    calls = [line for line in plan_of(forecast_dataset_build(spark, data_dir, TASK)).splitlines() if "Python" in line]
+    assert len(calls) == 1 and "substring" not in calls[0]
