@@ -14,6 +14,7 @@ from tickloom.operators import forecasting
 from tickloom.operators.blocks import map_records
 from tickloom.plans.experiments import Experiment, experiment_blocks
 from tickloom.plans.series import Mode, Series, Task, forecast_dataset_build
+from tickloom.session import PYTHON_BATCH_SETTING
 from tickloom.sources.samples import null_count, packed, unless_complete
 from tickloom.workspace import materialize
 
@@ -98,3 +99,14 @@ def test_samples_are_cut_down_before_they_go_to_python(spark, tmp_path):
     data_dir = write_inputs(tmp_path, series_readings=readings, series_catalog=[(1, None, "h")])
     calls = [line for line in plan_of(forecast_dataset_build(spark, data_dir, TASK)).splitlines() if "Python" in line]
     assert len(calls) == 1 and "substring" not in calls[0]
+
+
+def test_large_blocks_reach_python_a_few_megabytes_at_a_time(spark):
+    def batch_bytes(blocks):
+        return ({"bytes": block["values"].base.nbytes} for block in blocks)
+
+    blocks = spark.range(0, 200, 1, 1).selectExpr("array_repeat(double(id), 25000) AS `values`")
+    with session_settings(spark, {PYTHON_BATCH_SETTING: "1m"}):
+        assert max(map_records(blocks, batch_bytes, "bytes bigint").collect()).bytes < 2 * 2**20
+        spark.conf.unset(PYTHON_BATCH_SETTING)
+        assert max(map_records(blocks, batch_bytes, "bytes bigint").collect()).bytes < 13 * 2**20
