@@ -15,7 +15,7 @@ from tickloom import cli
 from tickloom.operators.conform import conform
 from tickloom.plans.features import FeatureSettings, full_history
 from tickloom.plans.features_sql import DAILY_FEATURES_FULL
-from tickloom.plans.market import Market
+from tickloom.plans.market import RANKS, Market
 from tickloom.plans.refresh import (
     Increment,
     RefreshResult,
@@ -187,3 +187,15 @@ def test_the_stored_table_describes_itself(spark, tiny_dir):
     key = {name: row.key_position for name, row in described.items() if row.key_position}
     assert key == {"trade_date": 1, "symbol": 2}
     assert [name for name, row in described.items() if row.is_version] == ["version_ts"]
+
+
+def test_rows_that_only_fill_windows_are_stored_without_their_other_values(market):
+    inputs = (market.listings, market.prices, market.index)
+    earlier = Market(*(rows.where(F.col("trade_date") <= DAYS[CUT]) for rows in inputs))
+    settings = replace(SETTINGS, crossovers={"intraday": ("adj_close", "adj_open")})
+    states = materialize(symbol_states(earlier.panel(), settings))
+    stored = full_history(earlier, settings, STAMPS[0], ["trade_date", "symbol", *RANKS])
+    panel = Increment(market, stored, states, DAYS[CUT + 1], DAYS[CUT - 719], settings)._panel
+    steady = panel.where("symbol = 'STEADY'")
+    filled = steady.selectExpr("publish", *(f"{name} IS NOT NULL" for name in ("name", "cap_rank", "cap", "adj_open")))
+    assert tuples(filled.distinct()) == [(False, False, False, True, True), (True, True, True, True, True)]

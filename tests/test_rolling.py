@@ -7,7 +7,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 from pytest import approx
 
-from tests.support import evaluate, frame, session_settings, tuples
+from tests.support import evaluate, frame, plan_of, session_settings, tuples
 from tickloom.functions.finance import Convention, annualized_return, restated_shares
 from tickloom.functions.signals import crossover, side_of
 from tickloom.operators.momentum import Momentum, with_momentum
@@ -67,6 +67,22 @@ def test_any_lengths_equal_brute_force(spark, lengths):
         np.testing.assert_allclose(result[name].to_numpy(), wanted, rtol=1e-12, err_msg=name)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 17, 10_000])
+def test_windows_after_a_last_step_take_no_lags_and_give_the_same_doubles(spark, batch_rows):
+    values = np.random.default_rng(4).normal(1, 0.1, (12, 70)).astype(object)
+    values[0, [5, 66]], values[1, 30], values[2, 8], values[3] = None, np.nan, np.inf, 0.1
+    rows = frame(spark, [(*at, x) for at, x in np.ndenumerate(values)], "key int, place int, x double")
+    windows, formulas = TrailingWindows("key", "place"), {"key": "key", "place": "place"}
+    for length in (5, 14, 60):
+        formulas |= {f"{how}{length}": getattr(windows, how)("x", length) for how in ("sum", "product", "max", "min")}
+        formulas[f"deviation{length}"] = windows.deviation("x", length, sample=True)
+    expected = windows.select(rows, formulas).where("place > 2")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = windows.select(rows, formulas, lambda df: with_momentum(df, "key", "place", "x")).where("place > 2")
+        assert "lag(" not in plan_of(found)
+        assert repr(tuples(found, "key", "place")) == repr(tuples(expected, "key", "place"))
+
+
 def test_an_empty_window_is_refused():
     with pytest.raises(ValueError, match="at least one row"):
         TrailingWindows("key", "place").sum("x", 0)
