@@ -21,6 +21,8 @@ from tickloom.session import bound_python_batches, shuffle_partitions
 Record = dict[str, Any]
 
 VALUES_PER_BATCH = 500_000
+# However few values a waiting record has, its Python objects take about a kilobyte.
+RECORDS_PER_BATCH = 1000
 
 
 def pack_blocks(
@@ -87,7 +89,7 @@ def map_records(df: DataFrame, function: Callable[[Iterator[Record]], Iterable[R
         for record in function(record for batch in batches for record in _records(batch)):
             pending.append([_detached(record[name]) for name in columns.names])
             size += sum(getattr(value, "size", 1) for value in pending[-1])
-            if size >= VALUES_PER_BATCH:
+            if size >= VALUES_PER_BATCH or len(pending) >= RECORDS_PER_BATCH:
                 yield _batch(pending, arrow_schema)
                 pending, size = [], 0
         if pending:
