@@ -110,3 +110,18 @@ def test_large_blocks_reach_python_a_few_megabytes_at_a_time(spark):
         assert max(map_records(blocks, batch_bytes, "bytes bigint").collect()).bytes < 2 * 2**20
         spark.conf.unset(PYTHON_BATCH_SETTING)
         assert max(map_records(blocks, batch_bytes, "bytes bigint").collect()).bytes < 13 * 2**20
+
+
+@pytest.mark.parametrize("split", ["train", "val", "test"])
+def test_candidates_are_scored_on_just_the_rows_of_their_split(blocks, monkeypatch, split):
+    candidates, cells = materialize(forecasting.fit_candidates(blocks, [Experiment(TASK).fit])), []
+
+    def counting(pairs, *arguments):
+        cells.append(pairs.where("series_id = 1").selectExpr("max(size(`values`) div size(means))").first()[0])
+        return map_records(pairs, *arguments)
+
+    monkeypatch.setattr(forecasting, "map_records", counting)
+    errors = forecasting.split_errors(blocks, candidates, split).toArrow()
+    assert cells == [{"train": 105, "val": 12 + 15, "test": 12 + 30}[split]]
+    monkeypatch.setattr(forecasting, "_cut_to_split", lambda pairs, split: pairs)
+    assert_same_rows(errors, forecasting.split_errors(blocks, candidates, split))

@@ -139,7 +139,7 @@ def split_errors(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
         "mse": "sum(sums[1]) / sum(points)",
         "mae": "sum(sums[2]) / sum(points)",
     }
-    per_block = map_records(_paired(blocks.drop("times"), models, split), measure, columns)
+    per_block = map_records(_cut_to_split(_paired(blocks.drop("times"), models, split), split), measure, columns)
     return per_block.groupBy(*_CANDIDATE_KEY).agg(*aggregates(totals))
 
 
@@ -260,8 +260,7 @@ def _gathered(moments: DataFrame) -> DataFrame:
 
 def _paired(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     """The blocks that reach into a split, each with its channel's models, whose scaling replaces the block's own."""
-    place = SPLITS.index(split)
-    own_start = f"{SPLITS[place - 1]}_end" if place else "0"
+    own_start = _own_start(split)
     reaching = blocks.where(f"first_row < {split}_end AND first_row + size(`values`) div size(means) > {own_start}")
     spread = reaching.drop("means", "deviations")
     # A join that shuffles spreads the blocks by itself.
@@ -271,6 +270,20 @@ def _paired(blocks: DataFrame, models: DataFrame, split: str) -> DataFrame:
     return pairs.where(f"{split}_end - {own_start} >= pred_len")
 
 
+def _own_start(split: str) -> str:
+    place = SPLITS.index(split)
+    return f"{SPLITS[place - 1]}_end" if place else "0"
+
+
+def _cut_to_split(pairs: DataFrame, split: str) -> DataFrame:
+    """Keep only the `values` that a split's windows cover, since a block goes to Python once for each of its models."""
+    skipped = f"greatest({_own_start(split)} - seq_len - first_row, 0)"
+    cells = f"least(({split}_end - first_row - {skipped}) * size(means), size(`values`))"
+    values = f"slice(`values`, int({skipped} * size(means)) + 1, int({cells}))"
+    cut = {"values": values, "first_row": f"first_row + {skipped}", "owned": f"owned - {skipped}"}
+    return with_formulas(pairs, cut)
+
+
 def _with_weights(pairs: Iterable[Record]) -> Iterator[Record]:
     """Add `weights` to pairs that are sorted by model, solving for them once per model."""
     for _, same_model in groupby(pairs, itemgetter(*_CANDIDATE_KEY)):
