@@ -18,7 +18,7 @@ from tickloom.operators.ordering import label_dictionary, with_label_codes
 from tickloom.plans.market import IS_COMMON_STOCK, NO_PAR, WHOLE_HISTORY, market_of
 from tickloom.session import shuffle_partitions
 from tickloom.sources.inputs import BAR_KEY, read_input
-from tickloom.sources.samples import write_samples
+from tickloom.sources.samples import CELL, packed, unpack_windows, write_samples
 from tickloom.workspace import materialize, new_folder, publishing, write_and_read
 
 # The headline index of each main market, as the raw quotes name it.
@@ -74,8 +74,11 @@ class Research:
         """The label dictionary of the markets that have stocks."""
         return label_dictionary(materialize(self._always_with_par().select("market").distinct()), ["market"])
 
-    def samples(self, market_codes: DataFrame, length: int = 60) -> DataFrame:
-        """Per symbol and split, each close as a `label` with the `SAMPLE_FEATURES` of the `length` rows before it."""
+    def samples(self, market_codes: DataFrame, length: int = 60, pack: bool = False) -> DataFrame:
+        """Per symbol and split, each close as a `label` with the `SAMPLE_FEATURES` of the `length` rows before it.
+
+        Those `features` are an array of rows, or with `pack` a `packed` matrix, which is far cheaper to store.
+        """
         dates = self.quotes().selectExpr("sort_array(collect_set(trade_date)) AS dates")
         test_start = dates.selectExpr(f"get(dates, greatest(size(dates) - {self.test_sessions}, 0))").scalar()
         split = F.when(F.col("trade_date") >= test_start, "test").otherwise("train")
@@ -91,6 +94,11 @@ class Research:
             .where(f"size(rows) > {length}")
             .selectExpr("symbol", "split", "rows.trade_date AS dates", "rows.close AS closes", "rows.features")
         )
+        window = f"slice(features, start + 1, {length})"
+        if pack:
+            histories = histories.withColumn("features", packed(F.flatten("features"), keep_nan=True))
+            row_bytes = len(SAMPLE_FEATURES) * CELL.itemsize
+            window = f"substring(features, start * {row_bytes} + 1, {length * row_bytes})"
         # Samples are far larger than their histories, so even few histories are worth spreading over all tasks.
         spread = materialize(histories.repartition(shuffle_partitions(histories.sparkSession), "symbol", "split"))
         starts = spread.selectExpr("*", f"explode(sequence(0, size(dates) - {length + 1})) AS start")
@@ -99,7 +107,7 @@ class Research:
             f"dates[start + {length}] AS label_date",
             "split",
             "dates[start] AS start_date",
-            f"slice(features, start + 1, {length}) AS features",
+            f"{window} AS features",
             f"closes[start + {length}] AS label",
         )
 
@@ -168,11 +176,15 @@ def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def research_training_set(spark: SparkSession, data_dir: str, length: int = 60, output: str | None = None) -> DataFrame:
-    """Write next-close samples to `<output>/samples`, one folder per split, and their market codes beside them."""
+    """Write next-close samples to `<output>/samples`, one folder per split, and their market codes beside them.
+
+    The files hold the `features` packed. They are returned as read back from there, as arrays of rows.
+    """
     output = output or new_folder(spark, "training-set")
     research = Research.read(spark, data_dir)
     codes = write_and_read(research.market_codes(), f"{output}/market_codes")
-    return write_samples(research.samples(codes, length), f"{output}/samples", ("train", "test"))
+    stored = write_samples(research.samples(codes, length, pack=True), f"{output}/samples", ("train", "test"))
+    return unpack_windows(stored, "features", length)
 
 
 def next_close_model(
