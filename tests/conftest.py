@@ -55,6 +55,12 @@ def database(spark: SparkSession) -> str:
     return new_database(spark)
 
 
+@pytest.fixture
+def as_if_on_a_cluster(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Give the session the database of one whose executors run in other processes."""
+    monkeypatch.setattr("tickloom.sources.jdbc.is_single_process", lambda _: False)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: nothing fits a broadcast, and big groups exceed a task."""

@@ -151,6 +151,17 @@ def test_the_daily_job_reads_a_database_and_survives_a_value_that_is_too_large(s
     assert "1 values of value_sum_5 were too large" in caplog.text and "ABIG" in caplog.text
 
 
+def test_runs_from_a_clusters_own_database_equal_a_run_from_files(spark, database, market, as_if_on_a_cluster):
+    source, table = session_database(spark), create_feature_table(spark, f"{database}.features", SETTINGS, "year")
+    source.append(market.listings, "listings")
+    source.append(market.prices, "prices")
+    for session, stamp, mode in zip((CUT, -1), STAMPS, ("full", "incremental")):
+        stored = Market.read_database(spark, source, index=until(market, session).index)
+        assert refresh_features(stored, table, stamp, settings=SETTINGS).mode == mode
+    expected = conform(full_history(market, SETTINGS, STAMPS[0]), table.schema)
+    assert_same_rows(table.current().drop("version_ts"), expected.drop("version_ts"))
+
+
 @pytest.mark.parametrize(
     ("latest", "full", "expected"),
     [
