@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import arrow_table, frame, tuples
+from tests.awkward import listing
+from tests.support import arrow_table, frame, tuples, write_inputs
+from tickloom.plans.listings import relational_table_extract
 from tickloom.session import fits_broadcast
 from tickloom.sources.jdbc import session_database
 from tickloom.sources.sqlite import SqliteDatabase
@@ -79,3 +81,20 @@ def test_a_cluster_gets_a_new_database_in_its_shared_folder(spark, tmp_path, mon
     monkeypatch.setattr("tickloom.workspace.shared_folder", lambda _: "http://storage.example.com/shared")
     with pytest.raises(RuntimeError, match="spark.tickloom.jdbcUrl"):
         session_database(spark)
+
+
+def test_a_cluster_extracts_listings_without_a_database_server(spark, tmp_path, as_if_on_a_cluster):
+    name, listed = "한글 'quoted' ", date(2001, 1, 2)
+    listings = [
+        *(listing(day, "000010", name=name) for day in DAYS[1:]),
+        listing(DAYS[0], "000010", name=None, par=None),
+        listing(DAYS[0], "000005", name="", market="KOSDAQ", par="0500", listing_date=None),
+        listing(DAYS[0], "000020", share_class="보통주 "),
+        listing(DAYS[0], "000030", market="kospi"),
+        listing(DAYS[0], "000040", security_type=None),
+    ]
+    assert tuples(relational_table_extract(spark, write_inputs(tmp_path, listings=listings))) == [
+        (1, "000005", "", "KOSDAQ", "0500", None),
+        (2, "000010", name, "KOSPI", "500", listed),
+        (3, "000010", None, "KOSPI", None, listed),
+    ]

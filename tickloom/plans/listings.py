@@ -8,7 +8,7 @@ from tickloom.operators.ordering import label_dictionary, sort_order, with_label
 from tickloom.operators.relational import Condition, extract, latest_with_last_known
 from tickloom.plans.market import COMMON_SHARE, MAIN_MARKETS, STOCK_CERTIFICATE
 from tickloom.sources.inputs import BAR_KEY, read_input
-from tickloom.sources.jdbc import Database, is_exactly, session_database
+from tickloom.sources.jdbc import AnyDatabase, is_exactly, session_database
 from tickloom.workspace import materialize
 
 
@@ -31,7 +31,7 @@ def label_encode(
 def relational_table_extract(
     spark: SparkSession,
     data_dir: str,
-    database: Database | None = None,
+    database: AnyDatabase | None = None,
     columns: Sequence[str] = ("symbol AS code", "name", "market", "par", "listing_date"),
     conditions: Sequence[Condition] | None = None,
     distinct: bool = True,
