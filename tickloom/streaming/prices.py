@@ -15,9 +15,10 @@ from tickloom.operators.momentum import Momentum
 from tickloom.operators.relational import latest_versions
 from tickloom.plans.market import IS_COMMON_STOCK, Market, look_up_symbols, restated
 from tickloom.plans.prices import REVISION_ORDER, newest_revisions
+from tickloom.session import default_settings
 from tickloom.sources.inputs import BAR_KEY, read_input
 from tickloom.sources.tables import DEFAULT_GRAIN, AppendOnlyTable, Layout, create_table
-from tickloom.streaming.runner import Inbox, StreamRun, destination, state_partitions
+from tickloom.streaming.runner import UNCOUNTED_STATE, Inbox, StreamRun, destination, state_partitions
 from tickloom.workspace import materialized
 
 MEAN_LENGTH = 20
@@ -134,7 +135,7 @@ def total_by_market(listings: DataFrame, bars: DataFrame, table: AppendOnlyTable
         totals = both.groupBy(*table.layout.key).agg(*aggregates(sums))
         run.append(table, totals.where("is_new").drop("is_new"), batch_id)
 
-    with state_partitions(pairs.sparkSession):
+    with state_partitions(pairs.sparkSession), default_settings(pairs.sparkSession, UNCOUNTED_STATE):
         return run.start(pairs, add_to_totals)
 
 

@@ -21,6 +21,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default every key is looked up before it is written, only to report `numRowsTotal` in a query's progress.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 STATE_PARTITIONS = 48
 THINNING_BYTES = 64 * 2**20
 BATCH_BYTES = 16 * 2**30
