@@ -1,13 +1,17 @@
 """The stored next-close samples."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.awkward import bar, listing
-from tests.support import tuples, write_inputs
+from tests.support import plan_of, tuples, write_inputs
+from tickloom.plans.market import NO_PAR
 from tickloom.plans.research import SAMPLE_FEATURES, Research, research_training_set
 from tickloom.sources.samples import unpack_windows
+from tickloom.workspace import materialize
 
 
 def test_samples_are_stored_packed_and_come_back_with_their_nulls_and_nans(spark, tmp_path):
@@ -31,3 +35,42 @@ def test_samples_are_stored_packed_and_come_back_with_their_nulls_and_nans(spark
     first = np.frombuffer(train["features"][0].as_py()).reshape(4, -1)
     assert train.num_rows == 12
     assert first[:, SAMPLE_FEATURES.index("close")].tolist() == [100, 101, 102, 103]
+
+
+def test_listings_are_read_once_for_the_codes_and_once_for_the_samples(spark, tiny_dir, monkeypatch):
+    plans = []
+
+    def materialize_noting_plan(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr("tickloom.plans.research.materialize", materialize_noting_plan)
+    research_training_set(spark, tiny_dir)
+    assert [len(re.findall(r"FileScan parquet \[[^]]*share_class", plan)) for plan in plans] == [1, 1]
+    assert plans[1].count("Window [") == 2
+
+
+def test_no_par_excludes_only_a_named_symbol_and_only_on_a_quoted_day(spark, tmp_path):
+    unquoted, *days = pd.bdate_range("2020-01-01", periods=3).date
+    listings = [
+        *(listing(days[0], "MOVED", market="KOSDAQ"), listing(days[1], "MOVED", par=NO_PAR)),
+        *(listing(days[0], None, par=NO_PAR), listing(days[1], None)),
+        *(listing(days[0], "ZERO", par="0"), listing(days[1], "ZERO", par=None)),
+        *(listing(unquoted, "TWICE", par=NO_PAR), listing(days[0], "TWICE", par="1000")),
+        *[listing(days[1], "TWICE")] * 2,
+    ]
+    quotes = [{"trade_date": day, "index_name": name} for day in days for name in ("코스피", "코스닥지수")]
+    bars = [bar(day, symbol, 100.0) for day in days for symbol in ("MOVED", None, "ZERO", "TWICE")]
+
+    def build(name, rows):
+        data_dir = write_inputs(tmp_path / name, index_quotes=quotes, listings=rows, prices=bars)
+        samples = research_training_set(spark, data_dir, 1, f"{data_dir}/out")
+        before = (f"features[0][{SAMPLE_FEATURES.index(column)}] AS {column}" for column in ("par", "close"))
+        codes = spark.read.parquet(f"{data_dir}/out/market_codes")
+        return tuples(codes.select("label", "code")), tuples(samples.selectExpr("symbol", *before, "label"))
+
+    assert build("odd", listings) == (
+        [("KOSPI", 0)],
+        [("TWICE", 500, None, 100), ("TWICE", 1000, 50, None), ("ZERO", None, None, None), (None, None, None, 100)],
+    )
+    assert build("empty", []) == ([], [])

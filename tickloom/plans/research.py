@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.finance import par_value
 from tickloom.functions.text import literal, literal_list
-from tickloom.operators.columns import aliased, with_formulas
+from tickloom.operators.columns import aggregates, aliased, with_formulas
 from tickloom.operators.joins import join_histories, per_day
 from tickloom.operators.ordering import label_dictionary, with_label_codes
 from tickloom.plans.market import IS_COMMON_STOCK, NO_PAR, WHOLE_HISTORY, market_of
@@ -72,7 +72,9 @@ class Research:
 
     def market_codes(self) -> DataFrame:
         """The label dictionary of the markets that have stocks."""
-        return label_dictionary(materialize(self._always_with_par().select("market").distinct()), ["market"])
+        summary = {"trade_date": "min(trade_date)", "par": "min(par)"}
+        stocks = self._always_with_par(self._listed().groupBy("symbol", "market").agg(*aggregates(summary)))
+        return label_dictionary(materialize(stocks.select("market").distinct()), ["market"])
 
     def samples(self, market_codes: DataFrame, length: int = 60, pack: bool = False) -> DataFrame:
         """Per symbol and split, each close as a `label` with the `SAMPLE_FEATURES` of the `length` rows before it.
@@ -112,21 +114,25 @@ class Research:
         )
 
     def _listed(self) -> DataFrame:
+        """The common stocks of the quoted days. `par` is 0 where a symbol has no par value, else positive or null."""
         quotes = self.quotes()
         listed = F.col("listing_date") <= quotes.selectExpr("max(trade_date)").scalar()
         common = self.listings.where(F.expr(IS_COMMON_STOCK) & listed).select(*_DAY, "symbol", "par")
-        return common.join(per_day(quotes.select(*_DAY)), _DAY, "left_semi")
+        par = f"if(symbol IS NOT NULL AND par = {literal(NO_PAR)}, 0, {par_value('par')})"
+        return with_formulas(common.join(per_day(quotes.select(*_DAY)), _DAY, "left_semi"), {"par": par})
 
-    def _always_with_par(self) -> DataFrame:
-        listed = self._listed()
-        flagged = listed.where(f"par = {literal(NO_PAR)}").select("symbol").distinct()
-        return with_formulas(listed.join(flagged, "symbol", "left_anti"), {"par": par_value("par")})
+    @staticmethod
+    def _always_with_par(rows: DataFrame) -> DataFrame:
+        """The rows of the symbols whose `par` is never 0. Unlike a join, a window needs no second read of them."""
+        marked = rows.selectExpr("*", f"min(par) OVER ({WHOLE_HISTORY}) AS lowest_par")
+        return marked.where("lowest_par IS DISTINCT FROM 0").drop("lowest_par")
 
     def _stocks(self) -> DataFrame:
         bars = self.prices.select(*BAR_KEY, *(name for name in STOCK_COLUMNS if name != "par"))
-        priced = join_histories(self._always_with_par(), bars, "symbol", "trade_date")
-        scaled = priced.selectExpr("*", f"last(par, true) OVER ({WHOLE_HISTORY}) / par AS factor")
-        return with_formulas(scaled, {"close": "close * factor", "volume": "volume / factor"})
+        priced = join_histories(self._listed(), bars, "symbol", "trade_date")
+        with_latest = priced.selectExpr("*", f"last(par, true) OVER ({WHOLE_HISTORY}) AS latest_par")
+        scaled = self._always_with_par(with_latest).selectExpr("*", "try_divide(latest_par, par) AS factor")
+        return with_formulas(scaled, {"close": "close * factor", "volume": "try_divide(volume, factor)"})
 
 
 def model_inputs(samples: DataFrame) -> DataFrame:
