decoder_input: shuffle only the test split into blocks

Symptom: Building the decoder's samples wrote 353 MB of shuffle for 0.04 GB of readings.
Evidence: 217 MB of it packed 2.96 million scaled rows into blocks, although samples are cut from the test split alone, about a fifth of each series.
Fix: Series.sample_blocks takes a split and keeps only its rows before that shuffle. Every reading is still numbered, and the statistics still come from all train rows. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1001 -> 1099 s, shuffle 3.54 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4254 -> 3757 s, shuffle 21.25 -> 11.04 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1091 -> 888 s, shuffle 3.54 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.periods import UNIT_SECONDS
 from tickloom.functions.text import literal
+from tickloom.operators.columns import with_formulas
 
 SPLITS = ("train", "val", "test")
 DAYS_PER_MONTH = 30
@@ -70,10 +71,9 @@ def with_split_ranges(df: DataFrame, overlap: int) -> DataFrame:
 
     Validation and test start `overlap` rows early, so that their first own row has a whole input window.
     """
-    starts = ["0L", *(f"greatest({split}_end - {overlap}, 0L)" for split in SPLITS[:-1])]
     ranges = ", ".join(
         f"struct({literal(split)} AS split, {start} AS split_start, {split}_end AS split_end)"
-        for split, start in zip(SPLITS, starts)
+        for split, start in _starts(overlap).items()
     )
     return df.selectExpr("*", f"inline(array({ranges}))")
 
@@ -82,3 +82,15 @@ def rows_by_split(numbered: DataFrame, overlap: int) -> DataFrame:
     """Each numbered row once for every split that holds it, with its `position` there from 0."""
     inside = with_split_ranges(numbered, overlap).where("row_no >= split_start AND row_no < split_end")
     return inside.selectExpr("* EXCEPT (split_start, split_end)", "row_no - split_start AS position")
+
+
+def only_split(numbered: DataFrame, split: str, overlap: int) -> DataFrame:
+    """The numbered rows that one split holds, with `row_no` and the splits' ends counted from its start."""
+    start = _starts(overlap)[split]
+    inside = numbered.where(f"row_no >= {start} AND row_no < {split}_end")
+    places = ["row_no", *(f"{name}_end" for name in SPLITS)]
+    return with_formulas(inside, {place: f"{place} - {start}" for place in places})
+
+
+def _starts(overlap: int) -> dict[str, str]:
+    return dict(zip(SPLITS, ["0L", *(f"greatest({split}_end - {overlap}, 0L)" for split in SPLITS[:-1])]))

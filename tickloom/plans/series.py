@@ -20,7 +20,7 @@ from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import sort_order
 from tickloom.operators.relational import first_distinct_rows
 from tickloom.operators.scaling import number_and_measure, standardized, statistics_by_channel
-from tickloom.operators.splits import SPLITS, FixedSplit, RatioSplit, SplitRule, rows_by_split
+from tickloom.operators.splits import SPLITS, FixedSplit, RatioSplit, SplitRule, only_split, rows_by_split
 from tickloom.sources.inputs import CHANNELS, TARGET, read_input, read_readings
 from tickloom.sources.samples import null_count, packed, packed_rows, unless_complete, unpacked, write_samples
 from tickloom.workspace import materialize, new_folder, write_and_read
@@ -181,9 +181,14 @@ class Series:
         """Each series' last `count` readings; `place` is 1 on the newest."""
         return first_distinct_rows(self.readings, ["series_id"], sort_order(["ts"], descending=["ts"]), count)
 
-    def sample_blocks(self, task: Task, **per_row: str) -> DataFrame:
-        """Blocks to cut the task's samples from, with `times`, these arrays and the train statistics."""
+    def sample_blocks(self, task: Task, split: str | None = None, **per_row: str) -> DataFrame:
+        """Blocks to cut the task's samples from, with `times`, these arrays and the train statistics.
+
+        With a `split`, only its rows are shuffled into blocks, and `first_row` counts from its start.
+        """
         numbered = self.numbered(task.inputs).where(f"row_count >= {task.window}")
+        if split is not None:
+            numbered = only_split(numbered, split, task.seq_len)
         statistics = {name: quoted(name) for name in numbered.columns if name.endswith(("_mean", "_deviation"))}
         return pack_blocks(numbered, {"times": "ts"} | per_row, statistics, task.window, SAMPLES_PER_BLOCK)
 
@@ -272,7 +277,7 @@ def decoder_input(
     if padding not in (0, 1):
         raise ValueError(f"The padding is 0 or 1, not {padding!r}.")
     series = Series.read(spark, data_dir)
-    blocks = series.sample_blocks(task, scaled=scaled_row(task.inputs), target=standardized(task.target))
+    blocks = series.sample_blocks(task, "test", scaled=scaled_row(task.inputs), target=standardized(task.target))
     padding_rows = f"array_repeat(array_repeat({padding:d}D, {len(task.inputs)}), {task.pred_len})"
     start_rows = rows_of("scaled", task.seq_len - task.label_len, task.label_len)
     samples = window_starts(blocks, task.seq_len, task.pred_len).where("split = 'test'")
